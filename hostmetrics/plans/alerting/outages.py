@@ -1,0 +1,62 @@
+"""The thresholds judged against real outages."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hostmetrics.functions.times import MICROSECOND, MINUTE, bucket_number, micros_between
+from hostmetrics.operators.readings import SAMPLE_COLUMNS, sample_usage
+from hostmetrics.operators.scans import MAX, MIN, SUM
+from hostmetrics.operators.trailing import Trailing, with_trailing
+from hostmetrics.sources.scratch import checkpoint
+from hostmetrics.wire import RESOURCES, THRESHOLDS, Thresholds
+
+
+def warning_lead(
+    samples: DataFrame, outages: DataFrame, lookback: timedelta = 30 * MINUTE, thresholds: Thresholds = THRESHOLDS
+) -> DataFrame:
+    """For each outage ticket: whether its host showed a warning or critical reading shortly before, and how early."""
+    block = bucket_number("started_at", lookback)
+    watched_blocks = outages.select("host_id", F.explode(F.array(block - 1, block)).alias("block"))
+    nearby = samples.withColumn("block", bucket_number("sampled_at", lookback)).join(
+        watched_blocks, ["host_id", "block"], "left_semi"
+    )
+    # A ticket looks back from the last instant before the outage.
+    tickets = outages.select(
+        "outage_id", "host_id", "started_at", (F.col("started_at") - MICROSECOND).alias("sampled_at")
+    )
+    timeline = checkpoint(_symptoms(nearby, thresholds).unionByName(tickets, allowMissingColumns=True))
+    figures = {
+        "readings": Trailing(SUM, "known_usages", lookback),
+        "peak_usage": Trailing(MAX, "worst_usage", lookback),
+        "first_warning_at": Trailing(MIN, "warning_at", lookback),
+        "first_critical": Trailing(MIN, "critical", lookback),
+    }
+    judged = with_trailing(timeline, ["host_id"], "sampled_at", "outage_id", figures, F.col("outage_id").isNotNull())
+    return judged.select(
+        "outage_id",
+        "host_id",
+        "started_at",
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        "peak_usage",
+        "first_warning_at",
+        F.col("first_critical.sampled_at").alias("first_critical_at"),
+        F.col("first_critical.resource").alias("first_critical_resource"),
+        micros_between("first_critical.sampled_at", "started_at").alias("lead_micros"),
+    )
+
+
+def _symptoms(samples: DataFrame, thresholds: Thresholds) -> DataFrame:
+    worst_usage = F.greatest(*RESOURCES)
+    criticals = (
+        F.when(F.col(name) >= thresholds.critical, F.expr(f"struct(sampled_at, {rank} AS rank, '{name}' AS resource)"))
+        for rank, name in enumerate(RESOURCES)
+    )
+    return sample_usage(samples).select(
+        *SAMPLE_COLUMNS,
+        sum(F.col(name).isNotNull().cast("int") for name in RESOURCES).alias("known_usages"),
+        worst_usage.alias("worst_usage"),
+        F.when(worst_usage >= thresholds.warning, F.col("sampled_at")).alias("warning_at"),
+        F.coalesce(*criticals).alias("critical"),
+    )
