@@ -20,6 +20,7 @@ class Scan:
         carry: what a slice inherits, as a function of the summaries over the window of all slices.
         combine: the final value, from ``within`` and ``carry``.
         backward: whether both windows run from the last row to the first.
+        ignores_copies: whether a summary stays the same when rows are repeated.
     """
 
     within: Callable[[WindowSpec], Column]
@@ -28,6 +29,7 @@ class Scan:
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     backward: bool = False
+    ignores_copies: bool = False
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,12 @@ class Reducer:
 
     aggregate: Callable[[ColumnOrName], Column]
     merge: Callable[[Column, Column], Column]
+    ignores_copies: bool
 
 
-SUM = Reducer(F.sum, lambda a, b: F.coalesce(a + b, a, b))
-MIN = Reducer(F.min, F.least)
-MAX = Reducer(F.max, F.greatest)
+SUM = Reducer(F.sum, lambda a, b: F.coalesce(a + b, a, b), ignores_copies=False)
+MIN = Reducer(F.min, F.least, ignores_copies=True)
+MAX = Reducer(F.max, F.greatest, ignores_copies=True)
 
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:
@@ -72,6 +75,7 @@ def _neighbour(value: Column, shift: Callable[[Column], Column], at_edge: Callab
         summarize=at_edge,
         carry=lambda edge, slices: shift(edge).over(slices),
         combine=F.coalesce,
+        ignores_copies=True,
     )
 
 
@@ -88,9 +92,7 @@ def recent(column: ColumnOrName, count: int) -> Scan:
             F.collect_list(F.when(value.isNotNull(), F.struct(place, value.alias("value"))))
         )["value"],
         carry=lambda tail, slices: newest(F.flatten(F.collect_list(tail).over(slices.rowsBetween(-count, -1)))),
-        combine=lambda own, inherited: F.coalesce(
-            F.when(F.size(own) < count, newest(F.concat(inherited, own))), own
-        ),
+        combine=lambda own, inherited: F.coalesce(F.when(F.size(own) < count, newest(F.concat(inherited, own))), own),
     )
 
 
@@ -117,6 +119,7 @@ def _nearest_known(value: Column, at_edge: Callable[[Column, Column], Column], b
         carry=lambda known, slices: F.last(known, ignorenulls=True).over(_before(slices)),
         combine=F.coalesce,
         backward=backward,
+        ignores_copies=True,
     )
 
 
@@ -129,6 +132,7 @@ def running(reducer: Reducer, column: ColumnOrName, backward: bool = False) -> S
         carry=lambda total, slices: reducer.aggregate(total).over(_before(slices)),
         combine=reducer.merge,
         backward=backward,
+        ignores_copies=reducer.ignores_copies,
     )
 
 
@@ -140,6 +144,7 @@ def overall(reducer: Reducer, column: ColumnOrName) -> Scan:
         summarize=lambda value, place: reducer.aggregate(value),
         carry=lambda total, slices: reducer.aggregate(total).over(_everything(slices)),
         combine=lambda own, whole: F.coalesce(whole, own),
+        ignores_copies=reducer.ignores_copies,
     )
 
 

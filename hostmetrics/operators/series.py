@@ -1,38 +1,36 @@
 """Window functions that hold up when one key owns a large share of all rows.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and fixed time buckets don't help with a key that is
-dense rather than long-lived, such as the name under which every unconfigured machine reports. A ``Series`` samples its
-input, cuts the keys that are too long into slices of about equal size, and runs windows per slice. What a slice needs
-to know about the others comes from a table of one summary row per slice. Results don't depend on where the cuts fall.
+dense rather than long-lived, such as the name under which every unconfigured machine reports. A ``Series`` cuts the
+keys that are too long into slices and runs its windows per slice. What a slice needs to know about the others comes
+from a table of one summary row per slice. Results don't depend on where the cuts fall.
 
 Keys of ordinary size are not cut. Without any long key the plan is a plain window: one shuffle and one sort.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostmetrics.operators.scans import Scan
+from hostmetrics.operators.slicing import LONG_KEY, SLICE, Cuts
 from hostmetrics.session import slice_rows
 from hostmetrics.sources.scratch import checkpoint, scratch_folder
 
-# Upper bound on the number of cuts, and so on everything that is broadcast. Larger inputs get larger slices.
-MAX_CUTS = 100_000
-
-_DRAWS_PER_SLICE = 32
-_SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` (null is a key like any other) and sorted by ``order`` within each group."""
 
-    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_sliced: bool
+    _rows: DataFrame
+    # The same rows before the shuffle, copies included, for as long as no window has added to them.
+    _unshuffled: DataFrame | None
+    _had_copies: bool
 
     @classmethod
     def of(
@@ -43,52 +41,56 @@ class Series:
         drop_copies: bool = False,
         rows_per_slice: int | None = None,
     ) -> "Series":
-        """Arrange the rows as series. ``order`` should tell all rows of a key apart, except for exact copies.
+        """Arrange the rows as series.
 
-        ``rows`` is read more than once, so it should be a scan or a checkpoint rather than a costly plan.
-        With ``drop_copies``, rows that are equal in all columns count once, at no extra shuffle.
-        ``rows_per_slice`` overrides the session's setting, for rows that are unusually wide.
+        Args:
+            rows: read more than once, so it should be a scan or a checkpoint rather than a costly plan.
+            order: should tell all rows of a key apart, except for exact copies.
+            drop_copies: keep one of the rows that are equal in keys and order, at no extra shuffle or sort.
+            rows_per_slice: overrides the session's setting, for rows that are unusually wide.
         """
-        keys, order = tuple(keys), tuple(order)
-        cuts = _Cuts.find(rows, keys, order, rows_per_slice or slice_rows(rows.sparkSession))
-        if cuts is None:
-            arranged = rows.repartition(*keys)
-        else:
-            # Copies can't be cut apart. If there are very many of one row, they collapse before they travel.
-            source = rows.distinct() if drop_copies and cuts.has_mass_copies else rows
-            arranged = cuts.number_slices(source).repartition(*keys, _SLICE)
-        return cls(arranged.distinct() if drop_copies else arranged, keys, order, cuts is not None)
+        cuts = Cuts.find(rows, keys, order, rows_per_slice or slice_rows(rows.sparkSession))
+        if cuts is not None:
+            # Very many copies of one row collapse in every task before they travel.
+            rows = cuts.apply(rows.distinct() if drop_copies and cuts.has_mass_copies else rows)
+        series = cls(tuple(keys), tuple(order), cuts is not None, rows, rows if cuts else None, drop_copies)
+        arranged = rows.repartition(*series._group)
+        if drop_copies:
+            window = series._window()
+            is_first = F.row_number().over(window) == F.rank().over(window)
+            arranged = arranged.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return replace(series, _rows=arranged)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, laid out so that aggregating them by key combines almost everything before the shuffle."""
-        return self._rows.drop(_SLICE) if self.is_sliced else self._rows
+        return self._rows.drop(LONG_KEY, SLICE) if self.is_sliced else self._rows
 
     def with_columns(self, **columns: Column) -> "Series":
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._row_by_row(lambda rows: rows.withColumns(columns))
 
     def where(self, condition: Column | str) -> "Series":
-        return replace(self, _rows=self._rows.where(condition))
+        return self._row_by_row(lambda rows: rows.where(condition))
 
     def annotate(self, **scans: Scan) -> "Series":
         """Add one column per scan. Successive calls share the shuffle."""
-        rows = self._rows.withColumns({name: scan.within(self._window(scan)) for name, scan in scans.items()})
-        if not self.is_sliced:
-            return replace(self, _rows=rows)
-        carried = self._carried(scans)
-        own_slice = (F.col(_SLICE) == F.col("_carried_slice")) & (F.struct(*self.keys) == F.col("_carried_keys"))
-        combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-        joined = rows.join(F.broadcast(carried), own_slice, "left")
-        return replace(self, _rows=joined.withColumns(combined).drop(*carried.columns))
+        own = {name: scan.within(self._window(scan.backward)) for name, scan in scans.items()}
+        rows = self._rows.withColumns(own)
+        if self.is_sliced:
+            carried = self.long_series()._carried(scans)
+            own_slice = (F.col(SLICE) == F.col("_carried_slice")) & (F.struct(*self.keys) == F.col("_carried_keys"))
+            combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+            rows = rows.join(F.broadcast(carried), own_slice, "left").withColumns(combined).drop(*carried.columns)
+        return replace(self, _rows=rows, _unshuffled=None)
 
     def short_series(self) -> DataFrame:
         """Rows of the series that were not cut: each lies in one partition, contiguous and in order."""
-        short = self.where(F.col(_SLICE).isNull()) if self.is_sliced else self
-        return short.rows.sortWithinPartitions(*self.keys, *self.order)
+        short = self.where(f"{LONG_KEY} IS NULL") if self.is_sliced else self
+        return short._rows.sortWithinPartitions(*self._group, *self.order).drop(LONG_KEY, SLICE)
 
-    def long_series(self) -> "Series | None":
-        """The series that were cut, if there are any."""
-        return self.where(F.col(_SLICE).isNotNull()) if self.is_sliced else None
+    def long_series(self) -> "Series":
+        """The series that were cut. Only for a series that ``is_sliced``."""
+        return self.where(f"{LONG_KEY} IS NOT NULL")
 
     def waves(self) -> Iterator[DataFrame]:
         """All rows in portions that, taken one after the other, keep every series in order.
@@ -100,84 +102,49 @@ class Series:
             return
         spark = self._rows.sparkSession
         folder = scratch_folder(spark, "waves")
-        long_rows = self.long_series()._rows.withColumnRenamed(_SLICE, "wave")
+        long_rows = self.long_series()._rows.drop(LONG_KEY).withColumnRenamed(SLICE, "wave")
         long_rows.write.partitionBy("wave").parquet(folder)
         stored = spark.read.schema(long_rows.schema).parquet(folder)
-        for (wave,) in sorted(stored.select("wave").distinct().collect()):
+        for wave in range(stored.select(F.max("wave")).first()[0] + 1):
             portion = stored.where(F.col("wave") == wave).drop("wave")
             yield portion.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
 
-    def _window(self, scan: Scan) -> WindowSpec:
-        group = (*self.keys, _SLICE) if self.is_sliced else self.keys
-        return _ordered_window(group, self.order, scan.backward)
+    @property
+    def _group(self) -> tuple[str, ...]:
+        return (*self.keys, LONG_KEY, SLICE) if self.is_sliced else self.keys
+
+    def _window(self, backward: bool = False) -> WindowSpec:
+        return _ordered_window(self._group, self.order, backward)
+
+    def _row_by_row(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
+        unshuffled = None if self._unshuffled is None else change(self._unshuffled)
+        return replace(self, _rows=change(self._rows), _unshuffled=unshuffled)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice inherits from the other slices of its series: at most two rows per cut."""
-        contributions = self.long_series()._rows.select(
-            F.struct(*self.keys).alias("_carried_keys"),
-            F.col(_SLICE).alias("_carried_slice"),
+        # Summaries are aggregates. Where they can be taken from the unshuffled rows, only partial results travel.
+        copies_matter = self._had_copies and not all(scan.ignores_copies for scan in scans.values())
+        rows = self._rows if self._unshuffled is None or copies_matter else self._unshuffled
+        contributions = rows.select(
+            *self._group,
             F.struct(*self.order).alias("_place"),
-            *(scan.contribution(self._window(scan)).alias(name) for name, scan in scans.items()),
+            *(scan.contribution(self._window(scan.backward)).alias(name) for name, scan in scans.items()),
         )
-        summaries = contributions.groupBy("_carried_keys", "_carried_slice").agg(
+        summaries = contributions.groupBy(*self._group).agg(
             *(scan.summarize(F.col(name), F.col("_place")).alias(name) for name, scan in scans.items())
         )
         inherited = (
-            scan.carry(F.col(name), _ordered_window(["_carried_keys"], ["_carried_slice"], scan.backward)).alias(name)
+            scan.carry(F.col(name), _ordered_window(self.keys, [SLICE], scan.backward)).alias(name)
             for name, scan in scans.items()
         )
-        return checkpoint(summaries.select("_carried_keys", "_carried_slice", F.struct(*inherited).alias("_carried")))
+        return checkpoint(
+            summaries.select(
+                F.struct(*self.keys).alias("_carried_keys"),
+                F.col(SLICE).alias("_carried_slice"),
+                F.struct(*inherited).alias("_carried"),
+            )
+        )
 
 
 def _ordered_window(group: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*(map(F.desc, order) if backward else order))
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """Where long series are cut: one row per series with the hash of its keys and a sorted array of places.
-
-    Two series that happen to share a hash share their cuts, which does no harm.
-    """
-
-    table: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    most_per_series: int
-    has_mass_copies: bool
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], rows_per_slice: int) -> "_Cuts | None":
-        total = rows.count()
-        rows_per_slice = max(rows_per_slice, 2 * total // MAX_CUTS)
-        if total <= rows_per_slice:
-            return None
-        stride = min(_DRAWS_PER_SLICE, rows_per_slice)
-        drawn = rows.select(F.xxhash64(*keys).alias("_series"), F.struct(*order).alias("place"))
-        in_order = Window.partitionBy("_series").orderBy("place")
-        table = checkpoint(
-            drawn.sample(fraction=stride / rows_per_slice, seed=0)
-            .withColumns({"position": F.row_number().over(in_order), "first_equal": F.rank().over(in_order)})
-            .where(F.pmod("position", stride) == 0)
-            .groupBy("_series")
-            .agg(
-                F.sort_array(F.collect_set("place")).alias("_cuts"),
-                F.max(F.col("position") - F.col("first_equal")).alias("copies"),
-            )
-        )
-        count, most, copies = table.selectExpr("sum(size(_cuts))", "max(size(_cuts))", "max(copies)").first()
-        if count is None:
-            return None
-        if count > MAX_CUTS:
-            raise RuntimeError("the input grew while it was being read; pass a table or a checkpoint")
-        return cls(table.drop("copies"), keys, order, most, has_mass_copies=copies >= stride)
-
-    def number_slices(self, rows: DataFrame) -> DataFrame:
-        """Give rows of long series the number of cuts before them, by binary search. Other rows get null."""
-        place, cuts, found = F.struct(*self.order), F.col("_cuts"), F.col(_SLICE)
-        rows = rows.join(F.broadcast(self.table), F.xxhash64(*self.keys) == F.col("_series"), "left")
-        rows = rows.withColumn(_SLICE, F.when(cuts.isNotNull(), 0))
-        for bit in reversed(range(self.most_per_series.bit_length())):
-            further = found + 2**bit
-            rows = rows.withColumn(_SLICE, F.when(F.get(cuts, further - 1) < place, further).otherwise(found))
-        return rows.drop("_series", "_cuts")

@@ -41,16 +41,18 @@ def with_trailing(
 ) -> DataFrame:
     """The distinct rows that meet ``wanted``, each with one column per figure over all distinct rows of its key.
 
-    Rows of one instant get the same figures. Keys, times and ``row_id`` must not be null. ``rows`` is read more than
-    once. Spark's range frames aggregate every frame anew, which is the fastest way for a series with a reading a
-    minute and quadratic for a dense one, so dense series take another route.
+    Rows with the same ``row_id`` are copies, and rows of one instant get the same figures. Keys, times and ids must not
+    be null. ``rows`` is read more than once.
+
+    Spark's range frames aggregate every frame anew. That is the fastest way for a series with a reading a minute and
+    quadratic for a dense one, so dense series take another route.
     """
     rows = rows.withColumn("_wanted", F.lit(True) if wanted is None else wanted)
     longest = max(figure.span for figure in figures.values())
     dense_keys = _dense_keys(rows, keys, at, longest * _SPANS_PER_CHUNK)
     if dense_keys is None:
-        return _by_range_frames(rows, keys, at, figures, longest)
-    sparse = _by_range_frames(rows.join(dense_keys, list(keys), "left_anti"), keys, at, figures, longest)
+        return _by_range_frames(rows, keys, at, row_id, figures)
+    sparse = _by_range_frames(rows.join(dense_keys, list(keys), "left_anti"), keys, at, row_id, figures)
     dense = _by_running_blocks(rows.join(dense_keys, list(keys), "left_semi"), keys, at, row_id, figures)
     return sparse.unionByName(dense)
 
@@ -69,24 +71,26 @@ def _dense_keys(rows: DataFrame, keys: Sequence[str], at: str, chunk: timedelta)
 
 
 def _by_range_frames(
-    rows: DataFrame, keys: Sequence[str], at: str, figures: Mapping[str, Trailing], longest: timedelta
+    rows: DataFrame, keys: Sequence[str], at: str, row_id: str, figures: Mapping[str, Trailing]
 ) -> DataFrame:
     """Windows per key and chunk of time. Rows near the end of a chunk are lent to the next one."""
+    longest = max(figure.span for figure in figures.values())
     chunk = longest * _SPANS_PER_CHUNK
     own_chunk = bucket_number(at, chunk)
     chunked = rows.withColumn("_chunk", F.explode(F.sequence(own_chunk, bucket_number(F.col(at) + longest, chunk))))
     in_time = Window.partitionBy(*keys, "_chunk").orderBy("_micros")
+    by_row = in_time.orderBy("_micros", row_id)
     frames = {
         name: figure.reducer.aggregate(figure.column).over(in_time.rangeBetween(1 - figure.span // MICROSECOND, 0))
         for name, figure in figures.items()
     }
     return (
-        chunked.repartition(*keys, "_chunk")
-        .distinct()
-        .withColumn("_micros", epoch_micros(at))
+        chunked.withColumn("_micros", epoch_micros(at))
+        .withColumn("_is_copy", F.row_number().over(by_row) > F.rank().over(by_row))
+        .where("NOT _is_copy")
         .withColumns(frames)
         .where(F.col("_wanted") & (F.col("_chunk") == own_chunk))
-        .drop("_wanted", "_chunk", "_micros")
+        .drop("_wanted", "_chunk", "_micros", "_is_copy")
     )
 
 

@@ -33,7 +33,8 @@ def warning_lead(
         "first_warning_at": Trailing(MIN, "warning_at", lookback),
         "first_critical": Trailing(MIN, "critical", lookback),
     }
-    judged = with_trailing(timeline, ["host_id"], "sampled_at", "outage_id", figures, F.col("outage_id").isNotNull())
+    identified = timeline.withColumn("row_id", F.struct("outage_id", "sample_id"))
+    judged = with_trailing(identified, ["host_id"], "sampled_at", "row_id", figures, F.col("outage_id").isNotNull())
     return judged.select(
         "outage_id",
         "host_id",
