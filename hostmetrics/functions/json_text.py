@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hostmetrics.functions import ColumnOrName, as_column
+from hostmetrics.functions import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -17,10 +17,7 @@ def parse_strictly(text: ColumnOrName, data_type: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit(",null]}"))
     parsed = F.from_json(wrapped, f"values array<{data_type}>, corrupt string", _STRICT)
-    # Passing the parse through a lambda has it evaluated once, however often its fields are used.
-    return F.transform(
-        F.array(parsed), lambda it: F.when(it["corrupt"].isNull() & (F.size(it["values"]) == 2), it["values"][0])
-    )[0]
+    return let(parsed, lambda it: F.when(it["corrupt"].isNull() & (F.size(it["values"]) == 2), it["values"][0]))
 
 
 def compact_json(value: Column) -> Column:

@@ -3,18 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostmetrics.functions.json_text import parse_strictly, utf8_text
+from hostmetrics.functions.envelopes import envelope_values
 from hostmetrics.functions.rules import first_broken_rule
 from hostmetrics.functions.times import parse_iso
-from hostmetrics.wire import BODY_MEMBERS, HEADER_MEMBERS, METRIC_COLUMNS, METRIC_MESSAGE
+from hostmetrics.wire import HEADER_COLUMNS, METRIC_COLUMNS, METRIC_MESSAGE
 
 # Of several records with one trace id, the one that is smallest in these columns counts.
 DELIVERY_ORDER = ("appended_at", "partition_no", "log_offset")
 
-_HEADER_TYPE = ", ".join(f"{member} string" for member in HEADER_MEMBERS)
-_BODY_TYPE = ", ".join(f"{member} {'double' if member == 'usagePercent' else 'string'}" for member in BODY_MEMBERS)
-_ENVELOPE_TYPE = f"struct<header struct<{_HEADER_TYPE}>, body struct<{_BODY_TYPE}>>"
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression.
@@ -25,31 +21,16 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def unwrap_values(records: DataFrame) -> DataFrame:
-    """Add ``was_wrapped`` and ``plain_value``: the record's value as text, taken out of its JSON string if in one."""
-    text = utf8_text("msg_value")
-    was_wrapped = F.btrim(F.col("msg_value").cast("string"), F.lit(" \t\r\n")).startswith('"')
-    plain_value = F.when(F.col("was_wrapped"), parse_strictly(text, "string")).otherwise(text)
-    return with_column_once(records.withColumn("was_wrapped", was_wrapped), "plain_value", plain_value)
-
-
 def decode_messages(records: DataFrame) -> DataFrame:
-    """Add ``is_valid``, the ten header and body fields, and the columns of ``unwrap_values``.
+    """Add ``is_valid`` and the ten header and body fields; see ``envelope_values`` for what is valid.
 
-    A valid record is a UTF-8 JSON object, plain or wrapped once, with a header object and a body object whose usage
-    is a number, null or absent. Unknown members are ignored. The fields of an invalid record are null, and so is a
-    ``published_at`` that is not a real time.
+    The fields of an invalid record are null, and so is a ``published_at`` that is not a real time.
     """
-    parsed = with_column_once(unwrap_values(records), "_envelope", parse_strictly("plain_value", _ENVELOPE_TYPE))
-    fields = [
-        f"if(is_valid, _envelope.{section}.{member}, NULL) AS {column}"
-        for section, members in (("header", HEADER_MEMBERS), ("body", BODY_MEMBERS))
-        for member, column in members.items()
-    ]
+    fields = (f"_values[{index}] AS {name}" for index, name in enumerate((*HEADER_COLUMNS, *METRIC_COLUMNS)))
     return (
-        parsed.selectExpr("*", "_envelope.header IS NOT NULL AND _envelope.body IS NOT NULL AS is_valid")
-        .selectExpr("* EXCEPT (_envelope)", *fields)
-        .withColumn("published_at", parse_iso("published_at"))
+        with_column_once(records, "_values", envelope_values("msg_value"))
+        .selectExpr("* EXCEPT (_values)", "_values IS NOT NULL AS is_valid", *fields)
+        .withColumns({"published_at": parse_iso("published_at"), "usage_percent": F.expr("double(usage_percent)")})
     )
 
 

@@ -12,14 +12,13 @@ from hostmetrics.operators.as_of import join_as_of
 from hostmetrics.operators.scans import Reducer, running
 from hostmetrics.operators.series import Series
 from hostmetrics.session import slice_rows
-from hostmetrics.sources.scratch import checkpoint, materialize
+from hostmetrics.sources.scratch import broadcast_if_few, checkpoint, materialize
 
 # Sparse series are windowed in chunks of this many spans; a chunk with more rows makes its series dense.
 _SPANS_PER_CHUNK = 24
 _ROWS_PER_CHUNK = 16_000
 
 _DRAWS_PER_CHUNK = 32
-_MAX_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,10 +63,7 @@ def _dense_keys(rows: DataFrame, keys: Sequence[str], at: str, chunk: timedelta)
     drawn = rows.select(*keys, at).sample(fraction=draws / rows_per_chunk, seed=0)
     crowded = drawn.groupBy(*keys, bucket_number(at, chunk)).count().where(F.col("count") > draws)
     dense_keys = checkpoint(crowded.select(*keys).distinct())
-    count = dense_keys.count()
-    if count == 0:
-        return None
-    return F.broadcast(dense_keys) if count <= _MAX_BROADCAST_KEYS else dense_keys
+    return None if dense_keys.isEmpty() else broadcast_if_few(dense_keys)
 
 
 def _by_range_frames(

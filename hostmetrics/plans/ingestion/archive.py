@@ -10,7 +10,7 @@ from hostmetrics.operators.decoding import decode_messages, first_deliveries, re
 from hostmetrics.operators.readings import READING_ORDER, SERIES_KEYS
 from hostmetrics.schemas import METRIC_HISTORY
 from hostmetrics.sources.merging import not_stored
-from hostmetrics.sources.scratch import cached
+from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.sources.table import Table
 from hostmetrics.wire import THRESHOLDS
 
@@ -23,8 +23,8 @@ def store_archive(history: DataFrame, path: str) -> Table:
 def merge_topic(archive: Table, records: DataFrame) -> DataFrame:
     """Add the topic's metric messages that the archive lacks, and return them. Archived rows are never rewritten."""
     accepted = decode_messages(records).where(rejection_reason().isNull())
-    with cached(first_deliveries(accepted).select(METRIC_HISTORY.names)) as messages:
-        archive.append(not_stored(messages, archive.read(), ["trace_id"]) if archive.exists else messages)
+    messages = checkpoint(first_deliveries(accepted).select(METRIC_HISTORY.names))
+    archive.append(not_stored(messages, archive.read(), ["trace_id"]) if archive.exists else messages)
     return archive.read_last_written()
 
 

@@ -16,7 +16,7 @@ from hostmetrics.operators.sample_lines import parse_sample_lines
 from hostmetrics.operators.scans import previous
 from hostmetrics.schemas import HOST_SAMPLES
 from hostmetrics.sources.merging import match_stored, upsert
-from hostmetrics.sources.scratch import cached
+from hostmetrics.sources.scratch import cached, checkpoint
 from hostmetrics.sources.table import Table
 
 # What a clean sample satisfies, by the name under which a failure is reported.
@@ -54,11 +54,11 @@ def merge_corrections(table: Table, lines: DataFrame) -> Table:
     """
     sample = F.struct(*HOST_SAMPLES.names)
     versions = parse_sample_lines(lines).where("is_valid").groupBy("sample_id")
-    with cached(versions.agg(F.max_by(sample, "line_id").alias("latest")).select("latest.*")) as latest:
-        stored_sample = F.struct(*(f"stored.{name}" for name in HOST_SAMPLES.names))
-        changes = match_stored(latest, table.read(), "sample_id").where(sample != stored_sample)
-        outcome = F.expr("if(stored IS NULL OR stored.outcome = 'inserted', 'inserted', 'updated')")
-        upsert(table, changes.withColumn("outcome", outcome), "sample_id")
+    latest = checkpoint(versions.agg(F.max_by(sample, "line_id").alias("latest")).select("latest.*"))
+    stored_sample = F.struct(*(f"stored.{name}" for name in HOST_SAMPLES.names))
+    changes = match_stored(latest, table.read(), "sample_id").where(sample != stored_sample)
+    outcome = F.expr("if(stored IS NULL OR stored.outcome = 'inserted', 'inserted', 'updated')")
+    upsert(table, changes.withColumn("outcome", outcome), "sample_id")
     return table
 
 
@@ -80,7 +80,7 @@ def check_samples(samples: DataFrame) -> DataFrame:
 def screen_samples(samples: DataFrame, clean_path: str, quarantine_path: str) -> tuple[Table, Table]:
     """Put every distinct sample into the clean table or, with the rules it breaks, into the quarantine."""
     spark = samples.sparkSession
-    with cached(check_samples(samples)) as checked:
-        clean = checked.where("size(broken_rules) = 0").select(samples.columns)
-        faulty = checked.where("size(broken_rules) > 0")
-        return Table(spark, clean_path, "sampled_at").overwrite(clean), Table(spark, quarantine_path).overwrite(faulty)
+    checked = checkpoint(check_samples(samples))
+    clean = checked.where("size(broken_rules) = 0").select(samples.columns)
+    faulty = checked.where("size(broken_rules) > 0")
+    return Table(spark, clean_path, "sampled_at").overwrite(clean), Table(spark, quarantine_path).overwrite(faulty)

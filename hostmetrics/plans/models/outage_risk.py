@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import MINUTE, bucket_number, local_time
 from hostmetrics.operators.readings import complete_usage
-from hostmetrics.sources.scratch import cached, checkpoint
+from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.wire import THRESHOLDS
 
 HORIZON = 10 * MINUTE
@@ -63,18 +63,15 @@ def train_risk_model(samples: DataFrame, outages: DataFrame, cutoff: datetime, m
     examples = labelled.select(*_USAGES, "fails_soon").union(samples.sparkSession.sql(_PRIOR))
     # To the whole percent there are about a million kinds of example at most, which bounds the cost of iterating.
     kinds = examples.groupBy(*(F.round(usage).alias(usage) for usage in _USAGES), "fails_soon").count()
-    with cached(kinds.select(_features(), F.col("fails_soon").cast("double").alias("label"), "count")) as training:
-        LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(training).save(model_path)
+    training = checkpoint(kinds.select(_features(), F.col("fails_soon").cast("double").alias("label"), "count"))
+    logistic = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.1, tol=1e-3)
+    logistic.fit(training).save(model_path)
 
 
 def score_risk(samples: DataFrame, model_path: str) -> DataFrame:
     """Each distinct sample with three sound usages, with its ``worst_usage`` and its ``risk`` by the stored model."""
     usage = complete_usage(samples).distinct()
-    scored = LogisticRegressionModel.load(model_path).transform(usage.select("*", _features()))
-    return scored.select(
-        "sample_id",
-        "host_id",
-        "sampled_at",
-        F.expr(_WORST_USAGE).alias("worst_usage"),
-        vector_to_array(F.col("probability"))[1].alias("risk"),
+    scored = GeneralizedLinearRegressionModel.load(model_path).transform(usage.select("*", _features()))
+    return scored.selectExpr(
+        "sample_id", "host_id", "sampled_at", f"{_WORST_USAGE} AS worst_usage", "prediction AS risk"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostmetrics.functions.envelopes import is_wrapped, unwrapped_text
 from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.sources.scratch import cached
 from hostmetrics.sources.table import Table
@@ -18,16 +19,17 @@ def reencode_plain(records: DataFrame, target: Topic, quarantine_path: str, topi
     The text is unwrapped, not parsed and written again, so unknown members and notation survive. A key's messages from
     one source partition keep their order. Invalid records go to the quarantine as they are.
     """
-    decoded = decode_messages(records).select(*records.columns, "is_valid", "was_wrapped", "plain_value", "server_name")
-    with cached(decoded.withColumn("msg_value", F.when(~F.col("is_valid"), F.col("msg_value")))) as checked:
-        rejected = checked.where("NOT is_valid").select(records.columns)
-        Table(records.sparkSession, quarantine_path).overwrite(rejected)
-        messages = checked.where("is_valid").select(
+
+    def encode(in_order: DataFrame) -> DataFrame:
+        return in_order.select(
             F.col("partition_no").alias("source_partition"),
             F.col("log_offset").alias("source_offset"),
-            "was_wrapped",
+            is_wrapped("msg_value").alias("was_wrapped"),
             F.lit(topic_name).alias("topic"),
             F.col("server_name").alias("msg_key"),
-            F.col("plain_value").alias("msg_value"),
+            unwrapped_text("msg_value").alias("msg_value"),
         )
-        publish(messages, target, order_by=["source_partition", "source_offset"])
+
+    with cached(decode_messages(records).select(*records.columns, "is_valid", "server_name")) as checked:
+        Table(records.sparkSession, quarantine_path).overwrite(checked.where("NOT is_valid").select(records.columns))
+        publish(checked.where("is_valid"), target, ["partition_no", "log_offset"], "server_name", encode)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostmetrics.functions.envelopes import SECTIONS, unwrapped_text
 from hostmetrics.functions.identifiers import is_uuid
 from hostmetrics.functions.json_text import parse_strictly
 from hostmetrics.functions.rules import broken_rules
 from hostmetrics.functions.usage import alert_level
-from hostmetrics.operators.decoding import decode_messages, unwrap_values, with_column_once
+from hostmetrics.operators.decoding import decode_messages, with_column_once
 from hostmetrics.wire import BODY_MEMBERS, HEADER_MEMBERS, METRIC_MESSAGE, RESOURCES
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -72,11 +73,9 @@ def _envelope_shapes(records: DataFrame) -> DataFrame:
     Read as text, the number 5 and the string "5" look alike. So every string, names included, is first given a
     leading "s", with which no other JSON value can start.
     """
-    marked = F.regexp_replace("plain_value", _JSON_STRING, '"s$1"')
-    parsed = with_column_once(
-        unwrap_values(records), "envelope", parse_strictly(marked, "struct<sheader string, sbody string>")
-    )
-    for section in ("header", "body"):
+    marked = F.regexp_replace(unwrapped_text("msg_value"), _JSON_STRING, '"s$1"')
+    parsed = with_column_once(records, "envelope", parse_strictly(marked, "struct<sheader string, sbody string>"))
+    for section in SECTIONS:
         text = F.col(f"envelope.s{section}")
         parsed = with_column_once(
             parsed, section, F.when(text.startswith("{"), F.map_entries(F.from_json(text, "map<string, string>")))

@@ -5,36 +5,36 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostmetrics.sources.scratch import cached
+from hostmetrics.sources.scratch import broadcast_if_few, checkpoint
 from hostmetrics.sources.table import Period, Table
 
 
 def match_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Add the struct ``stored``: the stored row with the same key, or null. The key is unique on both sides.
+    """Add to checkpointed rows the struct ``stored``: the stored row with the same key, or null. Keys are unique.
 
-    The table is first narrowed to the keys at hand. While those are few, Spark broadcasts them and only scans the
-    table instead of shuffling it.
+    The table is first narrowed to the keys at hand. While those are few, it is only scanned, not shuffled.
     """
-    known = stored.join(rows.select(key), key, "left_semi")
+    known = stored.join(broadcast_if_few(rows.select(key)), key, "left_semi")
     return rows.join(known.select(key, F.struct(*stored.columns).alias("stored")), key, "left")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys no stored row has, null counting as equal to null. Narrows like ``match_stored``."""
+    """Of checkpointed rows, those whose keys no stored row has. Null equals null. Narrows like ``match_stored``."""
     identity = F.struct(*keys)
     stored_keys, row_keys = (side.select(identity.alias("_identity")) for side in (stored, rows))
-    return rows.join(stored_keys.join(row_keys, "_identity", "left_semi"), identity == F.col("_identity"), "left_anti")
+    known = stored_keys.join(broadcast_if_few(row_keys), "_identity", "left_semi")
+    return rows.join(known, identity == F.col("_identity"), "left_anti")
 
 
 def upsert(table: Table, changes: DataFrame, key: str, batch: str | None = None) -> None:
     """Write rows from ``match_stored``: each replaces its stored row, even one of another period, or is added."""
-    with cached(changes):
-        outdated = changes.where("stored IS NOT NULL").select("stored.*")
-        periods = table.periods_of(outdated)
-        rows = changes.drop("stored")
-        if periods:
-            rows = rows.unionByName(table.read(periods).join(outdated.select(key), key, "left_anti"))
-        table.replace(periods, rows, batch)
+    changes = checkpoint(changes)
+    outdated = changes.where("stored IS NOT NULL").select("stored.*")
+    periods = table.periods_of(outdated)
+    rows = changes.drop("stored")
+    if periods:
+        rows = rows.unionByName(table.read(periods).join(broadcast_if_few(outdated.select(key)), key, "left_anti"))
+    table.replace(periods, rows, batch)
 
 
 def append_unseen(journal: Table, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
@@ -46,16 +46,21 @@ def append_unseen(journal: Table, rows: DataFrame, keys: Sequence[str], batch: s
     if not journal.exists:
         journal.append(rows.distinct(), batch)
     elif not journal.has_applied(batch):
-        with cached(rows.distinct()) as distinct:
-            journal.append(not_stored(distinct, journal.read(journal.periods_of(distinct)), keys), batch)
+        distinct = checkpoint(rows.distinct())
+        journal.append(not_stored(distinct, journal.read(journal.periods_of(distinct)), keys), batch)
     return journal.read_last_written()
 
 
 def fold_into(
-    table: Table, rows: DataFrame, periods: Collection[Period], combine: Callable[[DataFrame], DataFrame], batch: str
+    table: Table,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    batch: str,
+    periods: Collection[Period] | None = None,
 ) -> None:
-    """Replace the given periods by ``combine`` of their rows together with the new ones."""
-    if table.has_applied(batch):
-        return
-    together = rows.unionByName(table.read(periods).select(rows.columns)) if table.exists else rows
-    table.replace(periods, combine(together), batch)
+    """Replace periods by ``combine`` of their rows together with the new ones: by default, those the new ones are in."""
+    if not table.exists:
+        table.append(combine(rows), batch)
+    elif not table.has_applied(batch):
+        periods = table.periods_of(rows) if periods is None else periods
+        table.replace(periods, combine(rows.unionByName(table.read(periods).select(rows.columns))), batch)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -43,8 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while the block writes them to several places. Lost parts are recomputed."""
+    """Keep parsed rows on the executors while the block writes them to several places. Lost parts are recomputed."""
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count checkpointed join keys, whose size Spark can only guess. Few are broadcast; many are left to a shuffle."""
+    return keys.hint("broadcast") if keys.count() <= _MAX_BROADCAST_KEYS else keys

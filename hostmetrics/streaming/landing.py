@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hostmetrics.operators.decoding import DELIVERY_ORDER, decode_messages, first_deliveries, rejection_reason
 from hostmetrics.operators.readings import SERIES_KEYS
 from hostmetrics.sources.merging import fold_into, match_stored, upsert
-from hostmetrics.sources.scratch import cached
+from hostmetrics.sources.scratch import cached, checkpoint
 from hostmetrics.sources.table import Table
 from hostmetrics.streaming.runner import StreamRun
 from hostmetrics.wire import METRIC_COLUMNS
@@ -43,12 +43,11 @@ def _merge_deliveries(table: Table, messages: DataFrame, batch: str) -> None:
     if not table.exists:
         table.append(messages, batch)
         return
-    with cached(messages):
-        # A reused trace id can come with any time, so it is looked up in all periods, by these columns alone.
-        stored = table.read().select("trace_id", "published_at", *DELIVERY_ORDER)
-        came_first = F.struct(*DELIVERY_ORDER) < F.struct(*(f"stored.{name}" for name in DELIVERY_ORDER))
-        changes = match_stored(messages, stored, "trace_id").where(F.col("stored").isNull() | came_first)
-        upsert(table, changes, "trace_id", batch)
+    # A reused trace id can come with any time, so it is looked up in all periods, by these columns alone.
+    stored = table.read().select("trace_id", "published_at", *DELIVERY_ORDER)
+    came_first = F.struct(*DELIVERY_ORDER) < F.struct(*(f"stored.{name}" for name in DELIVERY_ORDER))
+    changes = match_stored(checkpoint(messages), stored, "trace_id").where(F.col("stored").isNull() | came_first)
+    upsert(table, changes, "trace_id", batch)
 
 
 def track_server_status(records: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
@@ -61,6 +60,6 @@ def track_server_status(records: DataFrame, table_path: str, run: StreamRun) ->
     def handle(rows: DataFrame, batch: str) -> None:
         usable = decode_messages(rows).dropna(subset=[*SERIES_KEYS, "published_at", "usage_percent"])
         table = Table(rows.sparkSession, table_path)
-        fold_into(table, usable.select(*SERIES_KEYS, *_STATUS), table.periods, newest, batch)
+        fold_into(table, usable.select(*SERIES_KEYS, *_STATUS), newest, batch, table.periods)
 
     return run.start(records, handle)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,21 +27,21 @@ class Replay:
     stream: DataFrame
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, deliveries: int = DELIVERIES) -> "Replay":
-        """Rows are dealt out in turn: every delivery holds late rows, and copies come in different ones."""
+    def of_rows(cls, rows: DataFrame, delivery: Column | None = None) -> "Replay":
+        """``delivery`` gives each row's delivery as a digit. By default rows come in the order they are stored in."""
         spark = rows.sparkSession
         folder = SharedPath(spark, scratch_folder(spark, "replay"))
-        dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
+        dealt = _in_stretches(rows) if delivery is None else rows.withColumn("delivery", delivery)
         _stage(folder, dealt.write.partitionBy("delivery").format("parquet"), rows.write.format("parquet"))
         options = {"recursiveFileLookup": "true"}
         return cls(folder, read_files(spark, f"{folder}/inbox", rows.schema, streaming=True, options=options))
 
     @classmethod
-    def of_lines(cls, lines: DataFrame, deliveries: int = DELIVERIES) -> "Replay":
+    def of_lines(cls, lines: DataFrame) -> "Replay":
         """Collectors' lines become text files again. All parts of one file come in the same delivery."""
         spark = lines.sparkSession
         folder = SharedPath(spark, scratch_folder(spark, "replay"))
-        dealt = lines.select("line_text", "file_name", F.pmod(F.hash("file_name"), deliveries).alias("delivery"))
+        dealt = lines.select("line_text", "file_name", F.pmod(F.hash("file_name"), DELIVERIES).alias("delivery"))
         texts = lines.select("line_text")
         _stage(folder, dealt.write.partitionBy("delivery", "file_name").format("text"), texts.write.format("text"))
         return cls(folder, read_sample_lines(spark, f"{folder}/inbox", streaming=True, options={"lineSep": "\n"}))
@@ -66,6 +66,13 @@ class Replay:
                 raise
 
 
+def _in_stretches(rows: DataFrame) -> DataFrame:
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    bounds = placed.approxQuantile("place", [n / DELIVERIES for n in range(1, DELIVERIES)], relativeError=0.01)
+    delivery = sum(((F.col("place") > bound).cast("int") for bound in bounds), start=F.lit(0))
+    return placed.withColumn("delivery", delivery).drop("place")
+
+
 def _stage(folder: SharedPath, dealt: DataFrameWriter, undivided: DataFrameWriter) -> None:
     """An empty table still makes one delivery, so that the job runs and creates its outputs."""
     dealt.save(f"{folder}/waiting")

@@ -35,8 +35,7 @@ def track_sliding_usage(
             usage.alias("max_usage"),
             usage.alias("usage_sum"),
         )
-        table = Table(spark, table_path, "window_start")
-        fold_into(table, additions, table.periods_of(additions) if table.exists else (), _add_up_windows, batch)
+        fold_into(Table(spark, table_path, "window_start"), additions, _add_up_windows, batch)
 
     return run.start(records, handle)
 
@@ -66,8 +65,7 @@ def track_hourly_usage(samples: DataFrame, table_path: str, run: StreamRun) -> S
             F.col("usage_percent").alias("max_usage"),
             thousandths("usage_percent").alias("usage_thousandths"),
         )
-        table = Table(spark, table_path, "hour_start")
-        fold_into(table, additions, table.periods_of(additions) if table.exists else (), _add_up_hours, batch)
+        fold_into(Table(spark, table_path, "hour_start"), additions, _add_up_hours, batch)
 
     return run.start(samples, handle)
 
