@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostmetrics import schemas
+from hostmetrics.sources.table import Table
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +23,12 @@ def read_files(
     streaming: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Files of a known schema as a table, or as a stream that follows the folder. CSV files start with a header."""
+    """Files of a known schema, at once or as a stream that follows the folder. CSV files start with a header.
+
+    Outside a stream the path may also be that of a ``Table``, so one job's output can be the next one's input.
+    """
+    if not streaming and (table := Table(spark, path)).exists:
+        return table.read().select(schema.names)
     reader = spark.readStream if streaming else spark.read
     defaults = {"header": "true"} if fmt == "csv" else {}
     return reader.schema(schema).format(fmt).options(**{**defaults, **(options or {})}).load(path)
@@ -48,5 +54,11 @@ def read_sample_lines(
     """
     reader = spark.readStream if streaming else spark.read
     lines = reader.format("text").options(**{"recursiveFileLookup": "true", **(options or {})}).load(folder)
-    file_name = F.regexp_extract("_metadata.file_path", r"([^/]+)(/part-[^/]*\.txt)?$", 1)
+    name = F.expr(
+        """if(_metadata.file_name LIKE 'part-%.txt',
+              replace(split_part(_metadata.file_path, '/', -2), 'file_name='),
+              _metadata.file_name)"""
+    )
+    # Spark reports paths percent-encoded, but leaves plus signs as they are.
+    file_name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))

@@ -11,6 +11,7 @@ An interrupted change is never seen, and readers keep the version they started w
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -25,6 +26,8 @@ from hostmetrics.sources.folders import SharedPath
 # Number of a stretch of time. None stands for rows without a time, and for all rows of an unpartitioned table.
 Period = int | None
 
+MAX_FOLDERS_PER_PERIOD = 32
+
 _VERSION_FILE = "{:010d}.json"
 _PERIOD = "period"
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
@@ -111,6 +114,7 @@ class Table:
         """
         if batch is not None and self.has_applied(batch):
             return self
+        self._compact(except_periods=periods)
         return self._publish(periods, self._write(rows), rows.schema, batch)
 
     def retired_folders(self, keep_versions: int = 1) -> list[str]:
@@ -120,6 +124,14 @@ class Table:
         written = (folder for number in range(1, oldest_kept) for folder in self._load(number).last_written)
         return [f"{self.path}/{folder}" for folder in written if folder not in needed]
 
+    def _compact(self, except_periods: Collection[Period]) -> None:
+        """Rewrite periods that many appends have scattered over too many folders."""
+        folders = Counter(period for period in self._version.folders.values() if period not in except_periods)
+        scattered = {period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD}
+        if scattered:
+            rows = self.read(scattered)
+            self._publish(scattered, self._write(rows), rows.schema, None)
+
     def _period(self) -> Column:
         return bucket_number(self._version.time_column, self._version.period_hours * HOUR)
 

@@ -23,11 +23,15 @@ _SEGMENT = "segment-{:010d}"
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package; ``options`` go to that connector."""
+    """A Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package; ``options`` go to that connector.
+
+    Without a ``name``, messages go to the topic that they carry, and reading means the metrics topic.
+    """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
-    subscribe: str = METRIC_MESSAGE.topic
+    name: str | None = None
+    connector: str = "kafka"
 
     def in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
         """Kafka keeps the order of one producer only, so a busy key is sent one slice after the other."""
@@ -36,14 +40,16 @@ class Broker:
     def send(self, messages: DataFrame) -> None:
         # Every in-sync replica must acknowledge, and the producer's own retries neither repeat nor reorder.
         safe = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
-        options = {"kafka.bootstrap.servers": self.servers, **safe, **self.options}
+        target = {"topic": self.name} if self.name else {}
+        options = {"kafka.bootstrap.servers": self.servers, **safe, **target, **self.options}
         records = messages.selectExpr("topic", "binary(msg_key) AS key", "binary(msg_value) AS value")
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(self.connector).options(**options).mode("append").save()
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.subscribe, "startingOffsets": "earliest"}
+        name = self.name or METRIC_MESSAGE.topic
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": name, "startingOffsets": "earliest"}
         reader = spark.readStream if streaming else spark.read
-        return reader.load(format="kafka", **{**options, **self.options}).selectExpr(
+        return reader.load(format=self.connector, **{**options, **self.options}).selectExpr(
             "offset AS log_offset",
             "bigint(partition) AS partition_no",
             "topic",
@@ -101,7 +107,7 @@ def topic_at(location: str, options: Mapping[str, str] | None = None) -> Topic:
     if not location.startswith("kafka://"):
         return TopicFolder(location, options or {})
     servers, _, name = location.removeprefix("kafka://").partition("/")
-    return Broker(servers, options or {}, name or METRIC_MESSAGE.topic)
+    return Broker(servers, options or {}, name or None)
 
 
 def publish(

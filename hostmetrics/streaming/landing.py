@@ -33,7 +33,7 @@ def land_topic(records: DataFrame, table_path: str, quarantine_path: str, run: S
         )
         with cached(checked):
             rejected = checked.where("reason IS NOT NULL").select(*rows.columns, "reason")
-            Table(rows.sparkSession, quarantine_path).append(rejected, batch)
+            Table(rows.sparkSession, quarantine_path, "appended_at").append(rejected, batch)
             _merge_deliveries(table, first_deliveries(checked.where("reason IS NULL")), batch)
 
     return run.start(records, handle)

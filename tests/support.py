@@ -1,15 +1,19 @@
-"""Running SQL definitions, and comparing whole results."""
+"""Building small tables, running SQL definitions, and comparing whole results."""
 
+import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hostmetrics.definitions import sql_definition
-from hostmetrics.schemas import TABLES
+from hostmetrics.schemas import HOST_SAMPLES, METRIC_HISTORY, TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,9 +50,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
+def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
         spark.conf.set(key, str(value))
     try:
         yield
@@ -58,3 +62,49 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def fetch(data_dir: str, sql: str, **definitions: str) -> list[tuple]:
+    """Rows of a statement in which ``{name}`` stands for the SQL definition given under that name."""
+    with connect(data_dir) as connection:
+        parts = {name: f"({sql_definition(definition)})" for name, definition in definitions.items()}
+        return connection.sql(sql.format(**parts)).fetchall()
+
+
+def at(minutes: float) -> datetime:
+    """A time so many minutes after the start of an ordinary day."""
+    return datetime(2025, 3, 3) + timedelta(minutes=minutes)
+
+
+def make_samples(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One sound sample of host 7 per dictionary, a minute apart, with the dictionary's values in place of the usual."""
+    usual = dict(zip(HOST_SAMPLES.names[2:], (7, 1, 0.5, 16 * 2**30, 4 * 2**30, 500 * 2**30, 50 * 2**30)))
+    rows = [{"sample_id": n, "sampled_at": at(n), **usual, **changed} for n, changed in enumerate(changes, start=1)]
+    return make_table(spark, [tuple(row.values()) for row in rows], HOST_SAMPLES)
+
+
+def make_history(spark: SparkSession, readings: list[tuple]) -> DataFrame:
+    """Archive rows from (minute, server, resource, usage), optionally followed by an address."""
+    rows = [
+        (f"t{number:06d}", at(minute), resource, float(usage), None, server, address[0] if address else None)
+        for number, (minute, server, resource, usage, *address) in enumerate(readings)
+    ]
+    return make_table(spark, rows, METRIC_HISTORY)
+
+
+def make_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """Through Arrow, so that reading the rows starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def values(rows: DataFrame, *columns) -> list:
+    """One column as a list of values, or several as a list of tuples."""
+    return [row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
