@@ -9,13 +9,13 @@ from hostmetrics.wire import BODY_MEMBERS, HEADER_MEMBERS
 
 SECTIONS = {"header": HEADER_MEMBERS, "body": BODY_MEMBERS}
 
-_USAGE = "usagePercent"
-_MEMBERS = [*HEADER_MEMBERS, *BODY_MEMBERS]
+USAGE_MEMBER = "usagePercent"
+MEMBERS = [*HEADER_MEMBERS, *BODY_MEMBERS]
 
 
 def _envelope_type() -> str:
     def section(name: str) -> str:
-        members = (f"{member} {'double' if member == _USAGE else 'string'}" for member in SECTIONS[name])
+        members = (f"{member} {'double' if member == USAGE_MEMBER else 'string'}" for member in SECTIONS[name])
         return f"{name} struct<{', '.join(members)}>"
 
     return f"struct<{section('header')}, {section('body')}>"
@@ -27,7 +27,7 @@ def _usual_layout(wrapped: bool) -> str:
     text, number = rf'{quote}([^"\\\x00-\x1f]*+){quote}', r"((?:0|[1-9]\d?\d?)\.\d{1,17})"
 
     def section(name: str) -> str:
-        members = (f"{quote}{member}{quote}:{number if member == _USAGE else text}" for member in SECTIONS[name])
+        members = (f"{quote}{member}{quote}:{number if member == USAGE_MEMBER else text}" for member in SECTIONS[name])
         return rf"{quote}{name}{quote}:\{{{','.join(members)}\}}"
 
     return rf"\A{outer}\{{{section('header')},{section('body')}\}}{outer}\z"
@@ -44,25 +44,30 @@ def unwrapped_text(value: ColumnOrName) -> Column:
     return F.when(is_wrapped(value), parse_strictly(text, "string")).otherwise(text)
 
 
+def usual_values(value: ColumnOrName) -> Column:
+    """``envelope_values`` for a message in the layout that producers write; null for any other.
+
+    One pattern match takes such a message apart in a fraction of the time of two JSON parses.
+    """
+
+    def joined(wrapped: bool) -> Column:
+        groups = '"'.join(f"${number}" for number in range(1, len(MEMBERS) + 1))
+        return F.regexp_replace(utf8_text(value), rf"{_usual_layout(wrapped)}|\A(?s:.*)", groups)
+
+    # No match leaves every group empty, which a matched usage never is.
+    values = F.split(F.when(is_wrapped(value), joined(True)).otherwise(joined(False)), '"')
+    return let(values, lambda it: F.when(it[MEMBERS.index(USAGE_MEMBER)] != "", it))
+
+
 def envelope_values(value: ColumnOrName) -> Column:
     """The ten members of header and body as an array of text, in wire order. Null for a record that is not valid.
 
     A valid record is a UTF-8 JSON object, plain or wrapped once, with a header object and a body object whose usage
     is a number, null or absent. Unknown members are ignored.
-
-    Nearly all messages have the same layout, and one pattern match takes those apart in a fifth of the time of two
-    JSON parses. Every other message goes to the JSON parser.
     """
 
-    def by_pattern(wrapped: bool) -> Column:
-        # No match leaves every group empty, which a matched usage never is.
-        groups = '"'.join(f"${number}" for number in range(1, len(_MEMBERS) + 1))
-        return F.regexp_replace(utf8_text(value), rf"{_usual_layout(wrapped)}|\A(?s:.*)", groups)
-
     def as_array(envelope: Column) -> Column:
         members = (envelope[name][member].cast("string") for name in SECTIONS for member in SECTIONS[name])
         return F.when(envelope["header"].isNotNull() & envelope["body"].isNotNull(), F.array(*members))
 
-    matched = F.split(F.when(is_wrapped(value), by_pattern(True)).otherwise(by_pattern(False)), '"')
-    parsed = let(parse_strictly(unwrapped_text(value), _envelope_type()), as_array)
-    return let(matched, lambda values: F.when(values[_MEMBERS.index(_USAGE)] != "", values).otherwise(parsed))
+    return F.coalesce(usual_values(value), let(parse_strictly(unwrapped_text(value), _envelope_type()), as_array))

@@ -25,10 +25,10 @@ def compact_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def quote_json(compact: ColumnOrName) -> Column:
-    """Compact JSON text encoded again as a JSON string. It holds no control characters, so two escapes suffice."""
-    escaped = F.replace(F.replace(compact, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    return F.concat(F.lit('"'), escaped, F.lit('"'))
+def quote_json(text: ColumnOrName) -> Column:
+    """Text as a JSON string. ``to_json`` takes no bare string, so it gets an array whose brackets are then cut off."""
+    in_brackets = F.to_json(F.array(text))
+    return F.substring(in_brackets.cast("binary"), 2, F.octet_length(in_brackets) - 2).cast("string")
 
 
 def utf8_text(data: ColumnOrName) -> Column:

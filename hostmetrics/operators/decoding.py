@@ -6,21 +6,13 @@ from pyspark.sql import functions as F
 from hostmetrics.functions.envelopes import envelope_values
 from hostmetrics.functions.rules import first_broken_rule
 from hostmetrics.functions.times import parse_iso
+from hostmetrics.operators.columns import with_column_once
 from hostmetrics.wire import HEADER_COLUMNS, METRIC_COLUMNS, METRIC_MESSAGE
 
 # Of several records with one trace id, the one that is smallest in these columns counts.
 DELIVERY_ORDER = ("appended_at", "partition_no", "log_offset")
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression.
-
-    Spark copies a projected expression into every filter that it pushes past it, and so would parse a message once
-    per condition. It pushes no filter past the generator of a column, here one that yields a single row.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def decode_messages(records: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the ten header and body fields; see ``envelope_values`` for what is valid.
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
+from hostmetrics.functions import let
 from hostmetrics.functions.json_text import parse_strictly
 from hostmetrics.functions.times import parse_iso
-from hostmetrics.operators.decoding import with_column_once
+from hostmetrics.operators.columns import with_column_once
 from hostmetrics.schemas import HOST_SAMPLES
 
 # What a CSV field of each type looks like. Times are checked afterwards, together with those of JSON lines.
@@ -17,22 +18,15 @@ _CSV_FIELDS = {
 }
 _CSV_LINE = r"\A" + ",".join(f"(?:{_CSV_FIELDS[field.dataType]})?" for field in HOST_SAMPLES) + r"\z"
 
+# The sample schema with the time still as text.
+_FIELDS = ", ".join(f"{it.name} {'string' if it.name == 'sampled_at' else it.dataType.typeName()}" for it in HOST_SAMPLES)
 
-def _type_in_file(field: StructField) -> str:
-    return "string" if field.dataType == TimestampNTZType() else field.dataType.simpleString()
 
-
-def _from_json() -> Column:
-    members = ", ".join(f"{field.name} {_type_in_file(field)}" for field in HOST_SAMPLES)
-    return parse_strictly("line_text", f"struct<{members}>")
-
-
-def _from_csv() -> Column:
-    texts = {field.name: f"nullif(_fields[{index}], '')" for index, field in enumerate(HOST_SAMPLES)}
-    values = {field.name: f"try_cast({texts[field.name]} AS {_type_in_file(field)})" for field in HOST_SAMPLES}
-    nothing_overflows = " AND ".join(f"({texts[name]} IS NULL OR {values[name]} IS NOT NULL)" for name in values)
-    sample = ", ".join(f"{value} AS {name}" for name, value in values.items())
-    return F.expr(f"if(_fields IS NOT NULL AND {nothing_overflows}, struct({sample}), NULL)")
+def _from_csv(text: Column) -> Column:
+    # The pattern rules out what the CSV parser would forgive; the parser still has to find integers that overflow.
+    parsed = F.from_csv(text, f"{_FIELDS}, corrupt string", {"columnNameOfCorruptRecord": "corrupt"})
+    sound = let(parsed, lambda it: F.when(it["corrupt"].isNull(), it.dropFields("corrupt")))
+    return F.when(text.rlike(_CSV_LINE), sound)
 
 
 def parse_sample_lines(lines: DataFrame) -> DataFrame:
@@ -44,11 +38,10 @@ def parse_sample_lines(lines: DataFrame) -> DataFrame:
     """
     text, is_json = F.col("line_text"), F.col("file_name").endswith(".jsonl")
     content = lines.where((F.trim(text) != "") & (is_json | ~text.startswith("sample_id,")))
-    split = with_column_once(content, "_fields", F.when(~is_json & text.rlike(_CSV_LINE), F.split(text, ",")))
-    parsed = with_column_once(split, "_sample", F.when(is_json, _from_json()).otherwise(_from_csv()))
+    sample = F.when(is_json, parse_strictly(text, f"struct<{_FIELDS}>")).otherwise(_from_csv(text))
     values = {name: "_time" if name == "sampled_at" else f"_sample.{name}" for name in HOST_SAMPLES.names}
     return (
-        with_column_once(parsed, "_time", parse_iso("_sample.sampled_at"))
+        with_column_once(with_column_once(content, "_sample", sample), "_time", parse_iso("_sample.sampled_at"))
         .selectExpr("*", "_sample.sample_id IS NOT NULL AND isnull(_time) = isnull(_sample.sampled_at) AS is_valid")
         .selectExpr(
             *(name for name in lines.columns if name != "line_text"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import MINUTE
 from hostmetrics.functions.usage import alert_level
-from hostmetrics.operators.readings import SERIES_KEYS, reading_series
-from hostmetrics.operators.scans import last_known, previous, recent, run_start
+from hostmetrics.operators.readings import READING_ORDER, SERIES_KEYS, reading_series
+from hostmetrics.operators.scans import MIN, previous, recent, run_start, running, running_count
 from hostmetrics.wire import THRESHOLDS, Thresholds
 
 
@@ -45,21 +45,21 @@ def sustained_alerts(history: DataFrame, in_a_row: int = 3, thresholds: Threshol
     if in_a_row < 2:
         raise ValueError("a sustained alert takes at least two readings")
     usage, at = F.col("usage_percent"), F.col("published_at")
+    is_calm = usage < thresholds.warning
     is_sustained = (F.size("lead_in") == in_a_row - 1) & (F.least(F.array_min("lead_in"), usage) >= thresholds.critical)
-    is_open = F.col("is_open")
+    # Every calm reading ends a stretch, and a stretch holds at most one alert. With stretches numbered downwards, the
+    # running minimum is the first sustained reading of the latest stretch that has one.
+    stretch = is_calm.cast("int") - F.col("calm_readings")
     return (
         reading_series(history)
-        .annotate(lead_in=recent(usage, in_a_row - 1))
-        .annotate(is_open=last_known(F.when(is_sustained, True).when(usage < thresholds.warning, False)))
-        .where(is_open.isNotNull())
-        .annotate(was_open=previous(is_open))
-        .where("is_open OR was_open")
-        .annotate(opening_trace_id=run_start("trace_id", F.col("was_open")))
-        .rows.groupBy("opening_trace_id", *SERIES_KEYS)
+        .annotate(lead_in=recent(usage, in_a_row - 1), calm_readings=running_count(is_calm))
+        .annotate(opening=running(MIN, F.when(is_sustained, F.struct(stretch.alias("stretch"), *READING_ORDER))))
+        .rows.where(F.col("opening.stretch") == stretch)
+        .groupBy(F.col("opening.trace_id").alias("opening_trace_id"), *SERIES_KEYS)
         .agg(
             F.min(at).alias("opened_at"),
-            F.max(F.when(~is_open, at)).alias("cleared_at"),
-            F.count_if(is_open).alias("readings"),
+            F.max(F.when(is_calm, at)).alias("cleared_at"),
+            F.count_if(~is_calm).alias("readings"),
             F.max(usage).alias("peak_usage"),
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import local_time
+from hostmetrics.operators.columns import with_column_once
 from hostmetrics.operators.percentiles import from_percentile_on, ranked
 from hostmetrics.operators.readings import SERIES_KEYS, archive_readings, complete_usage, host_series
 from hostmetrics.operators.scans import MIN, SUM, overall, overall_count
@@ -45,7 +46,7 @@ def anomaly_scores(samples: DataFrame, min_score: float = 16.0, min_samples: int
         *(f"{a}{b} - x{a} * x{b} / xx AS {a}{b}" for a, b in ("yy", "yz", "zz")),
     )
     score = "score_x + y * y / yy + pow(z - y * yz / yy, 2) / (zz - yz * yz / yy)"
-    return given_x.selectExpr(*sample, f"{score} AS score").where(F.col("score") > min_score)
+    return with_column_once(given_x, "score", F.expr(score)).where(F.col("score") > min_score).select(*sample, "score")
 
 
 def learned_thresholds(history: DataFrame, cutoff: datetime, min_readings: int = 30) -> DataFrame:

@@ -1,14 +1,16 @@
 """Whether producers send what consumers expect."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostmetrics.functions.envelopes import SECTIONS, unwrapped_text
+from hostmetrics.functions import let
+from hostmetrics.functions.envelopes import MEMBERS, SECTIONS, USAGE_MEMBER, unwrapped_text, usual_values
 from hostmetrics.functions.identifiers import is_uuid
 from hostmetrics.functions.json_text import parse_strictly
 from hostmetrics.functions.rules import broken_rules
 from hostmetrics.functions.usage import alert_level
-from hostmetrics.operators.decoding import decode_messages, with_column_once
+from hostmetrics.operators.columns import with_column_once
+from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.wire import BODY_MEMBERS, HEADER_MEMBERS, METRIC_MESSAGE, RESOURCES
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -68,27 +70,53 @@ def envelope_census(records: DataFrame) -> DataFrame:
 
 
 def _envelope_shapes(records: DataFrame) -> DataFrame:
-    """Records counted by version and by the names and first characters of their members. Few such shapes exist.
-
-    Read as text, the number 5 and the string "5" look alike. So every string, names included, is first given a
-    leading "s", with which no other JSON value can start.
-    """
-    marked = F.regexp_replace(unwrapped_text("msg_value"), _JSON_STRING, '"s$1"')
-    parsed = with_column_once(records, "envelope", parse_strictly(marked, "struct<sheader string, sbody string>"))
-    for section in SECTIONS:
-        text = F.col(f"envelope.s{section}")
-        parsed = with_column_once(
-            parsed, section, F.when(text.startswith("{"), F.map_entries(F.from_json(text, "map<string, string>")))
-        )
-    version = "try_element_at(filter(header, it -> it.key = 'sversion'), -1).value"
-    outline = "transform({0}, it -> struct(it.key AS name, left(it.value, 1) AS initial)) AS {0}"
+    """Records counted by version and by the names and first characters of their members. Few such shapes exist."""
+    shape = F.coalesce(_usual_shape(), _parsed_shape())
     return (
-        parsed.selectExpr("appended_at", f"{version} AS version", outline.format("header"), outline.format("body"))
-        .withColumn("msg_version", F.expr("if(startswith(version, 's'), substr(version, 2), 'unknown')"))
-        .groupBy("msg_version", "header", "body")
+        with_column_once(records, "shape", shape)
+        .groupBy("shape.msg_version", "shape.header", "shape.body")
         .agg(
             F.count("*").alias("records"),
             F.min("appended_at").alias("first_seen"),
             F.max("appended_at").alias("last_seen"),
         )
     )
+
+
+def _usual_shape() -> Column:
+    """A message in the producers' layout needs no parsing: only its version can differ."""
+
+    def outline(section: str) -> Column:
+        initials = {member: "0" if member == USAGE_MEMBER else "s" for member in SECTIONS[section]}
+        members = (f"struct('s{member}' AS name, '{initial}' AS initial)" for member, initial in initials.items())
+        return F.expr(f"array({', '.join(members)})").alias(section)
+
+    def shape(version: Column) -> Column:
+        return F.when(version.isNotNull(), F.struct(version.alias("msg_version"), *map(outline, SECTIONS)))
+
+    return let(usual_values("msg_value")[MEMBERS.index("version")], shape)
+
+
+def _parsed_shape() -> Column:
+    """Read as text, the number 5 and the string "5" look alike.
+
+    So every string, names included, is first given a leading "s", with which no other JSON value can start.
+    """
+
+    def members(text: Column) -> Column:
+        return F.when(text.startswith("{"), F.map_entries(F.from_json(text, "map<string, string>")))
+
+    def outline(member: Column) -> Column:
+        return F.struct(member["key"].alias("name"), member["value"].substr(1, 1).alias("initial"))
+
+    def shape(sections: Column) -> Column:
+        versions = F.filter(sections["header"], lambda member: member["key"] == "sversion")
+        version = F.try_element_at(versions, F.lit(-1))["value"]
+        return F.struct(
+            F.when(version.startswith("s"), F.substr(version, F.lit(2))).otherwise("unknown").alias("msg_version"),
+            *(F.transform(sections[section], outline).alias(section) for section in SECTIONS),
+        )
+
+    marked = F.regexp_replace(unwrapped_text("msg_value"), _JSON_STRING, '"s$1"')
+    texts = parse_strictly(marked, "struct<sheader string, sbody string>")
+    return let(let(texts, lambda it: F.struct(*(members(it[f"s{name}"]).alias(name) for name in SECTIONS))), shape)

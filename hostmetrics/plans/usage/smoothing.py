@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import MICROSECOND, MINUTE, bucket_number, floor_time
+from hostmetrics.operators.columns import with_column_once
 from hostmetrics.operators.readings import SERIES_KEYS, archive_readings, reading_series
 from hostmetrics.operators.scans import MAX, SUM, following, previous, recent, run_start, running_count
 from hostmetrics.operators.trailing import Trailing, with_trailing
@@ -82,11 +83,10 @@ def spikes(history: DataFrame, baseline: int = 20, min_jump: float = 10.0, devia
     """Readings that leave the mean of the ``baseline`` readings before them, both in points and in deviations."""
     jump = F.abs(F.col("usage_percent") - F.col("baseline_mean"))
     squares = F.expr("aggregate(before, 0D, (total, it) -> total + (it - baseline_mean) * (it - baseline_mean))")
+    mean = F.expr("aggregate(before, 0D, (total, it) -> total + it)") / baseline
+    readings = reading_series(history).annotate(before=recent("usage_percent", baseline)).rows
     return (
-        reading_series(history)
-        .annotate(before=recent("usage_percent", baseline))
-        .rows.where(F.size("before") == baseline)
-        .withColumn("baseline_mean", F.expr("aggregate(before, 0D, (total, it) -> total + it)") / baseline)
+        with_column_once(readings.where(F.size("before") == baseline), "baseline_mean", mean)
         .where((jump > min_jump) & (jump > F.sqrt(squares / (baseline - 1)) * deviations))
         .selectExpr(
             *_READING, "usage_percent", "baseline_mean", "if(usage_percent > baseline_mean, 'up', 'down') AS direction"

@@ -15,6 +15,8 @@ from hostmetrics.streaming.runner import BatchHandler, StreamRun
 
 DELIVERIES = 3
 
+_MIN_ROWS_PER_FILE = 8_000
+
 # Starts a streaming job on the given stream.
 Job = Callable[[DataFrame, StreamRun], StreamingQuery]
 
@@ -32,7 +34,10 @@ class Replay:
         spark = rows.sparkSession
         folder = SharedPath(spark, scratch_folder(spark, "replay"))
         dealt = _in_stretches(rows) if delivery is None else rows.withColumn("delivery", delivery)
-        _stage(folder, dealt.write.partitionBy("delivery").format("parquet"), rows.write.format("parquet"))
+        # Even a small delivery comes as several files, so that all cores share in reading it.
+        rows_per_file = max(rows.count() // (DELIVERIES * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+        writer = dealt.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
+        _stage(folder, writer.format("parquet"), rows.write.format("parquet"))
         options = {"recursiveFileLookup": "true"}
         return cls(folder, read_files(spark, f"{folder}/inbox", rows.schema, streaming=True, options=options))
 
@@ -41,9 +46,10 @@ class Replay:
         """Collectors' lines become text files again. All parts of one file come in the same delivery."""
         spark = lines.sparkSession
         folder = SharedPath(spark, scratch_folder(spark, "replay"))
-        dealt = lines.select("line_text", "file_name", F.pmod(F.hash("file_name"), DELIVERIES).alias("delivery"))
-        texts = lines.select("line_text")
-        _stage(folder, dealt.write.partitionBy("delivery", "file_name").format("text"), texts.write.format("text"))
+        dealt = lines.withColumn("delivery", F.pmod(F.hash("file_name"), DELIVERIES))
+        # Ranges keep the lines of a small file together and spread a large one over several tasks.
+        writer = dealt.repartitionByRange("file_name", "line_id").drop("line_id").write.partitionBy("delivery", "file_name")
+        _stage(folder, writer.format("text"), lines.select("line_text").write.format("text"))
         return cls(folder, read_sample_lines(spark, f"{folder}/inbox", streaming=True, options={"lineSep": "\n"}))
 
     def run(self, job: Job, crash_in: int | None = None) -> None:
