@@ -10,6 +10,7 @@ from hostmetrics.plans.capacity import queries as capacity
 from hostmetrics.plans.ingestion import queries as ingestion
 from hostmetrics.plans.models import queries as models
 from hostmetrics.plans.publishing import queries as publishing
+from hostmetrics.plans.reliability import queries as reliability
 from hostmetrics.plans.stages import queries as stages
 from hostmetrics.plans.topic import queries as topic
 from hostmetrics.plans.usage import queries as usage
@@ -19,7 +20,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (stages, publishing, ingestion, topic, alerting, usage, capacity, models, streaming)
+    for module in (stages, publishing, ingestion, topic, alerting, usage, capacity, reliability, models, streaming)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

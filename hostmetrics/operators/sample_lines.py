@@ -19,7 +19,9 @@ _CSV_FIELDS = {
 _CSV_LINE = r"\A" + ",".join(f"(?:{_CSV_FIELDS[field.dataType]})?" for field in HOST_SAMPLES) + r"\z"
 
 # The sample schema with the time still as text.
-_FIELDS = ", ".join(f"{it.name} {'string' if it.name == 'sampled_at' else it.dataType.typeName()}" for it in HOST_SAMPLES)
+_FIELDS = ", ".join(
+    f"{field.name} {'string' if field.name == 'sampled_at' else field.dataType.typeName()}" for field in HOST_SAMPLES
+)
 
 
 def _from_csv(text: Column) -> Column:

@@ -36,25 +36,25 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> "Cuts | None":
-        """Estimate cuts from a random sample of bounded size. None if no key needs cutting."""
-        total = rows.count()
-        rows_per_slice = max(rows_per_slice, 2 * total // MAX_CUTS)
-        if total <= rows_per_slice:
-            return None
+        """Estimate cuts from a random sample, in one pass over the rows. None if no key needs cutting.
+
+        The sample only decides where rows go; every row is still processed.
+        """
         stride = min(_DRAWS_PER_SLICE, rows_per_slice)
-        drawn = rows.sample(fraction=stride / rows_per_slice, seed=0).select(
-            F.xxhash64(*keys).alias("_cut_key"), F.struct(*order).alias("_cut_place")
-        )
+        drawn = rows.sample(fraction=stride / rows_per_slice, seed=0)
+        if len(drawn.select().take(stride + 1)) <= stride:
+            return None
+        drawn = checkpoint(drawn.select(F.xxhash64(*keys).alias("_cut_key"), F.struct(*order).alias("_cut_place")))
+        while (draws := drawn.count()) > MAX_CUTS * stride:
+            drawn = checkpoint(drawn.sample(fraction=0.9 * MAX_CUTS * stride / draws, seed=draws))
         in_order = Window.partitionBy("_cut_key").orderBy("_cut_place")
         table = checkpoint(
             drawn.withColumns({"draw": F.row_number().over(in_order), "first_equal": F.rank().over(in_order)})
             .withColumn("_cut_number", F.expr(f"int(draw div {stride})"))
             .where(F.col("draw") == F.col("_cut_number") * stride)
         )
-        count, most, copies = table.selectExpr("count(*)", "max(_cut_number)", "max(draw - first_equal)").first()
-        if count > MAX_CUTS:
-            raise RuntimeError("the input grew while it was being read; pass a table or a checkpoint")
-        return cls(table.drop("draw", "first_equal"), keys, order, most, copies >= stride) if count else None
+        most, copies = table.selectExpr("max(_cut_number)", "max(draw - first_equal)").first()
+        return cls(table.drop("draw", "first_equal"), keys, order, most, copies >= stride) if most else None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``LONG_KEY`` and ``SLICE``, the number of cuts before the row.

@@ -1,5 +1,6 @@
 """Aggregates over a trailing stretch of time, in linear time however dense a series is."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,11 +15,12 @@ from hostmetrics.operators.series import Series
 from hostmetrics.session import slice_rows
 from hostmetrics.sources.scratch import broadcast_if_few, checkpoint, materialize
 
-# Sparse series are windowed in chunks of this many spans; a chunk with more rows makes its series dense.
-_SPANS_PER_CHUNK = 24
-_ROWS_PER_CHUNK = 16_000
+# A series is dense if one span of it holds more rows than this, judging by so many draws from them.
+_ROWS_PER_SPAN = 2048
+_DRAWS_PER_SPAN = 16
 
-_DRAWS_PER_CHUNK = 32
+# Sparse series are windowed in chunks of this many spans.
+_SPANS_PER_CHUNK = 24
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ def with_trailing(
     """
     rows = rows.withColumn("_wanted", F.lit(True) if wanted is None else wanted)
     longest = max(figure.span for figure in figures.values())
-    dense_keys = _dense_keys(rows, keys, at, longest * _SPANS_PER_CHUNK)
+    dense_keys = _dense_keys(rows, keys, at, longest)
     if dense_keys is None:
         return _by_range_frames(rows, keys, at, row_id, figures)
     sparse = _by_range_frames(rows.join(dense_keys, list(keys), "left_anti"), keys, at, row_id, figures)
@@ -56,12 +58,12 @@ def with_trailing(
     return sparse.unionByName(dense)
 
 
-def _dense_keys(rows: DataFrame, keys: Sequence[str], at: str, chunk: timedelta) -> DataFrame | None:
+def _dense_keys(rows: DataFrame, keys: Sequence[str], at: str, span: timedelta) -> DataFrame | None:
     """Estimated from a sample. A misjudged key costs time, not accuracy."""
-    rows_per_chunk = min(_ROWS_PER_CHUNK, slice_rows(rows.sparkSession))
-    draws = min(_DRAWS_PER_CHUNK, rows_per_chunk)
-    drawn = rows.select(*keys, at).sample(fraction=draws / rows_per_chunk, seed=0)
-    crowded = drawn.groupBy(*keys, bucket_number(at, chunk)).count().where(F.col("count") > draws)
+    rows_per_span = min(_ROWS_PER_SPAN, math.ceil(slice_rows(rows.sparkSession) / _SPANS_PER_CHUNK))
+    draws = min(_DRAWS_PER_SPAN, rows_per_span)
+    drawn = rows.select(*keys, at).sample(fraction=draws / rows_per_span, seed=0)
+    crowded = drawn.groupBy(*keys, bucket_number(at, span)).count().where(F.col("count") > draws)
     dense_keys = checkpoint(crowded.select(*keys).distinct())
     return None if dense_keys.isEmpty() else broadcast_if_few(dense_keys)
 

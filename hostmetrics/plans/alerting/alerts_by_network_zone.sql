@@ -2,7 +2,9 @@ WITH addresses AS (
     SELECT address, ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] AS number
     FROM (
         SELECT address, try_cast(string_split(address, '.') AS BIGINT[]) AS o
-        FROM (SELECT ip_address FROM metric_history UNION SELECT split_part(cidr, '/', 1) FROM network_ranges) t(address)
+        FROM (
+            SELECT ip_address AS address FROM metric_history UNION SELECT split_part(cidr, '/', 1) FROM network_ranges
+        )
     )
     WHERE regexp_full_match(address, '\d{1,3}(\.\d{1,3}){3}') AND list_max(o) <= 255
 ),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostmetrics.plans.alerting import episodes, incidents, levels, outages, routing, sketches, summaries
+from hostmetrics.plans.alerting import episodes, incidents, levels, routing, sketches, summaries
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.scratch import scratch_folder
 from hostmetrics.sources.table import Table
@@ -67,12 +67,6 @@ def alerts_by_network_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.alerts_by_zone(_history(spark, data_dir), load_table(spark, data_dir, "network_ranges"))
 
 
-def outage_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each outage, whether a warning or critical reading came first, and how early."""
-    samples, tickets = load_table(spark, data_dir, "host_samples"), load_table(spark, data_dir, "host_outages")
-    return outages.warning_lead(samples, tickets)
-
-
 def approx_alerting_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of alerting servers per hour and trailing day, from stored hourly sketches."""
     stored = Table(spark, scratch_folder(spark, "alert-sketches"), "hour_start")

@@ -52,8 +52,8 @@ def disk_forecast(
             (F.max("sampled_at") - F.min("sampled_at")).alias("span"),
         )
     )
-    is_growing = (F.col("samples") >= min_samples) & (F.col("span") >= min_span) & (F.col("growth_per_day") > min_growth)
-    return lines.where(is_growing).selectExpr(
+    is_well_founded = (F.col("samples") >= min_samples) & (F.col("span") >= min_span)
+    return lines.where(is_well_founded & (F.col("growth_per_day") > min_growth)).selectExpr(
         "* EXCEPT (span)",
         f"greatest(({THRESHOLDS.critical}D - fitted_usage) / growth_per_day, 0) AS days_to_critical",
         "greatest((100 - fitted_usage) / growth_per_day, 0) AS days_to_full",

@@ -39,7 +39,8 @@ def label_samples(usage: DataFrame, outages: DataFrame) -> DataFrame:
     at = F.col("sampled_at")
     fails_soon = (F.col("last_in_block") > at) | (F.col("first_in_next") <= at + HORIZON)
     # Checkpointed, this side enters the join through a shuffle of its own, which lets Spark split a crowded block.
-    joined = usage.withColumn("block", bucket_number(at, HORIZON)).join(checkpoint(nearby), ["host_id", "block"], "left")
+    nearby = checkpoint(nearby)
+    joined = usage.withColumn("block", bucket_number(at, HORIZON)).join(nearby, ["host_id", "block"], "left")
     return joined.select(*usage.columns, fails_soon.eqNullSafe(True).alias("fails_soon"))
 
 

@@ -35,7 +35,7 @@ def workload_profiles(samples: DataFrame, profiles: int = 5, max_cells: int = _M
 
 
 def _grid_summary(hosts: DataFrame, max_cells: int) -> np.ndarray:
-    """Centre of mass and number of hosts of each occupied cell, on the finest grid with about ``max_cells`` or fewer."""
+    """Centre and number of the hosts in each occupied cell, on the finest grid with about ``max_cells`` or fewer."""
 
     def cell(width: float) -> str:
         return f"array({', '.join(f'floor({axis} / {width!r}D)' for axis in _AXES)})"

@@ -9,6 +9,7 @@ from hostmetrics.functions.times import MICROSECOND, MINUTE, bucket_number, micr
 from hostmetrics.operators.readings import SAMPLE_COLUMNS, sample_usage
 from hostmetrics.operators.scans import MAX, MIN, SUM
 from hostmetrics.operators.trailing import Trailing, with_trailing
+from hostmetrics.plans.models.outage_risk import HORIZON, label_samples
 from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.wire import RESOURCES, THRESHOLDS, Thresholds
 
@@ -61,3 +62,32 @@ def _symptoms(samples: DataFrame, thresholds: Thresholds) -> DataFrame:
         F.when(worst_usage >= thresholds.warning, F.col("sampled_at")).alias("warning_at"),
         F.coalesce(*criticals).alias("critical"),
     )
+
+
+def threshold_tradeoffs(samples: DataFrame, outages: DataFrame) -> DataFrame:
+    """Precision and recall of every whole-percent threshold that some sample reaches, as a predictor of outages.
+
+    A sample raises an alarm if any of its usages reaches the threshold. The alarm is true if its host goes down
+    within ten minutes, and that outage ticket then counts as announced.
+    """
+    worst = sample_usage(samples).select(*SAMPLE_COLUMNS, F.greatest(*RESOURCES).cast("int").alias("reached"))
+    alarms = (
+        label_samples(worst.distinct(), outages)
+        .groupBy("reached")
+        .agg(F.count("*").alias("alarms"), F.count_if("fails_soon").alias("true_alarms"))
+    )
+    announced = (
+        warning_lead(samples, outages, HORIZON)
+        .groupBy(F.col("peak_usage").cast("int").alias("reached"))
+        .agg(F.count("*").alias("announced_outages"))
+    )
+    counts = ("alarms", "true_alarms", "announced_outages")
+    return (
+        alarms.unionByName(announced, allowMissingColumns=True)
+        .withColumn("threshold", F.expr("explode(sequence(0, reached))"))
+        .fillna(0, counts)
+        .groupBy("threshold")
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .withColumn("precision", F.expr("true_alarms / alarms"))
+        .withColumn("recall", F.try_divide("announced_outages", outages.select(F.count("*")).scalar()))
+    )

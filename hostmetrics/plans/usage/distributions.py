@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.usage import alert_level
-from hostmetrics.operators.percentiles import percentile
+from hostmetrics.operators.percentiles import percentile, ranked
 from hostmetrics.operators.readings import archive_readings, as_readings, host_series, sample_readings, sample_usage
 from hostmetrics.operators.scans import SUM, overall, running
 from hostmetrics.operators.series import Series
@@ -19,24 +19,22 @@ _SKETCH_SIZE = 4096
 
 def daily_percentiles(samples: DataFrame) -> DataFrame:
     """Exact median and tail usage per day and resource, for each host and for the whole fleet."""
-    readings = sample_readings(samples).withColumn("sample_day", F.to_date("sampled_at"))
-    per_host = readings.groupBy("sample_day", "resource_name", "host_id", "usage_percent").count()
-    fleet = per_host.groupBy("sample_day", "resource_name", "usage_percent").agg(F.sum("count").alias("count"))
-    hosts_result = _percentiles_of_counts(per_host).selectExpr("'host' AS scope", "*")
-    fleet_result = _percentiles_of_counts(fleet).selectExpr("'fleet' AS scope", "*")
-    return hosts_result.unionByName(fleet_result, allowMissingColumns=True)
-
-
-def _percentiles_of_counts(counts: DataFrame) -> DataFrame:
-    group = [name for name in counts.columns if name not in ("usage_percent", "count")]
-    # Usage has three decimals, so a window holds at most 100,001 rows however many readings they stand for.
-    whole_group = Window.partitionBy(*group)
-    ranks = {
-        "rank": F.sum("count").over(whole_group.orderBy("usage_percent")),
-        "size": F.sum("count").over(whole_group),
-    }
-    percentiles = (percentile("usage_percent", percent).alias(f"p{percent}") for percent in PERCENTILES)
-    return counts.withColumns(ranks).groupBy(group).agg(F.sum("count").alias("readings"), *percentiles)
+    host_day = ["sample_day", "resource_name", "host_id"]
+    fleet_day = host_day[:-1]
+    readings = as_readings(sample_usage(samples).withColumn("sample_day", F.to_date("sampled_at")).drop("sampled_at"))
+    by_usage = Series.of(readings, host_day, ["usage_percent", "sample_id"], drop_copies=True)
+    # Usage has three decimals, so this window holds at most 100,001 rows however many readings they stand for.
+    all_usages = Window.partitionBy(fleet_day)
+    fleet = (
+        by_usage.rows.groupBy(*fleet_day, "usage_percent")
+        .count()
+        .withColumn("rank", F.sum("count").over(all_usages.orderBy("usage_percent")))
+        .withColumn("size", F.sum("count").over(all_usages))
+    )
+    figures = [F.max("size").alias("readings"), *(percentile("usage_percent", p).alias(f"p{p}") for p in PERCENTILES)]
+    of_hosts = ranked(by_usage).rows.groupBy(host_day).agg(*figures).selectExpr("'host' AS scope", "*")
+    of_fleet = fleet.groupBy(fleet_day).agg(*figures).selectExpr("'fleet' AS scope", "*")
+    return of_hosts.unionByName(of_fleet, allowMissingColumns=True)
 
 
 def daily_usage_sketches(samples: DataFrame) -> DataFrame:

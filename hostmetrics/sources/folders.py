@@ -24,6 +24,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 

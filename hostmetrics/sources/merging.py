@@ -58,7 +58,7 @@ def fold_into(
     batch: str,
     periods: Collection[Period] | None = None,
 ) -> None:
-    """Replace periods by ``combine`` of their rows together with the new ones: by default, those the new ones are in."""
+    """Replace periods by ``combine`` of their rows and the new ones. By default, the periods that those are in."""
     if not table.exists:
         table.append(combine(rows), batch)
     elif not table.has_applied(batch):

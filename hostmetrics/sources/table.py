@@ -14,9 +14,10 @@ import uuid
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostmetrics.functions.times import HOUR, bucket_number, bucket_number_of
@@ -53,8 +54,9 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._versions = SharedPath(spark, f"{self.path}/versions")
-        number = self._versions.last_number(_VERSION_FILE)
+        folder = SharedPath(spark, self.path)
+        self._versions = folder / "versions"
+        number = self._versions.last_number(_VERSION_FILE) if folder.is_folder() else 0
         self._version = self._load(number) if number else _Version(time_column, period_hours(spark))
 
     @property
@@ -70,12 +72,8 @@ class Table:
     def last_written_periods(self) -> set[Period]:
         return {self._version.folders[folder] for folder in self._version.last_written}
 
-    def periods_from(self, first: int) -> set[Period]:
-        """The periods that hold rows, from the given one on."""
-        return {period for period in self.periods if period is not None and period >= first}
-
     def period_at(self, time: datetime) -> int:
-        return bucket_number_of(time, self._version.period_hours * HOUR)
+        return bucket_number_of(time, self._period_length)
 
     def periods_of(self, rows: DataFrame) -> set[Period]:
         """The periods that the rows belong to."""
@@ -83,6 +81,12 @@ class Table:
             return set() if rows.isEmpty() else {None}
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
+    def periods_since(self, rows: DataFrame, time: Column) -> set[Period]:
+        """The table's periods from the one that holds the earliest ``time`` among the rows."""
+        timed = self.periods - {None}
+        first = rows.select(bucket_number(F.min(time), self._period_length)).first()[0] if timed else None
+        return {period for period in timed if first is not None and period >= first}
+
     def has_applied(self, batch: str) -> bool:
         """Whether this batch of a stream is in the table already. A stream only ever repeats its latest batch."""
         return self._version.last_batch == batch
@@ -132,8 +136,12 @@ class Table:
             rows = self.read(scattered)
             self._publish(scattered, self._write(rows), rows.schema, None)
 
+    @property
+    def _period_length(self) -> timedelta:
+        return self._version.period_hours * HOUR
+
     def _period(self) -> Column:
-        return bucket_number(self._version.time_column, self._version.period_hours * HOUR)
+        return bucket_number(self._version.time_column, self._period_length)
 
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads((self._versions / _VERSION_FILE.format(number)).read_text()))

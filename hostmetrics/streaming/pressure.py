@@ -31,7 +31,10 @@ def match_pressure(readings: DataFrame, tolerance: timedelta) -> DataFrame:
     )
     # A trigger looks back from the end of its range, far enough to include the start.
     span = 2 * tolerance + MICROSECOND
-    figures = {"memory_readings": Trailing(SUM, "one", span), "peak_memory_percent": Trailing(MAX, "usage_percent", span)}
+    figures = {
+        "memory_readings": Trailing(SUM, "one", span),
+        "peak_memory_percent": Trailing(MAX, "usage_percent", span),
+    }
     timeline = triggers.unionByName(partners, allowMissingColumns=True)
     matched = with_trailing(timeline, ["server_name"], "seen_from", "trace_id", figures, at.isNotNull())
     return matched.where("memory_readings > 0").select("trace_id", "server_name", at, "cpu_percent", *figures)

@@ -103,7 +103,7 @@ def stream_silent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_throttled_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications for warning and critical readings, at most one per quarter hour unless things get worse."""
     table_path = _run_tracker(load_table(spark, data_dir, "metric_history"), notifications.track_notifications)
-    return Table(spark, table_path).read().drop("suppressed_after")
+    return Table(spark, table_path).read().drop("suppressed_after", "superseded_at")
 
 
 def stream_cpu_memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:

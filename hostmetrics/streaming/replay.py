@@ -48,7 +48,8 @@ class Replay:
         folder = SharedPath(spark, scratch_folder(spark, "replay"))
         dealt = lines.withColumn("delivery", F.pmod(F.hash("file_name"), DELIVERIES))
         # Ranges keep the lines of a small file together and spread a large one over several tasks.
-        writer = dealt.repartitionByRange("file_name", "line_id").drop("line_id").write.partitionBy("delivery", "file_name")
+        by_file = dealt.repartitionByRange("file_name", "line_id").drop("line_id")
+        writer = by_file.write.partitionBy("delivery", "file_name")
         _stage(folder, writer.format("text"), lines.select("line_text").write.format("text"))
         return cls(folder, read_sample_lines(spark, f"{folder}/inbox", streaming=True, options={"lineSep": "\n"}))
 

@@ -38,7 +38,8 @@ def test_the_exact_text_of_a_message(spark, double_encode):
 
 
 def test_any_columns_can_be_the_body(spark):
-    rows = make_table(spark, [("t", None, "db", [1])], "trace_id string, header_time string, server_name string, n array<int>")
+    schema = "trace_id string, header_time string, server_name string, n array<int>"
+    rows = make_table(spark, [("t", None, "db", [1])], schema)
     sent = messages.to_messages(rows, ["n"], MessageKind("COUNTS", "counter", "v9", "counts", double_encode=False))
     header = '{"type":"COUNTS","source":"counter","traceId":"t","timestamp":null,"version":"v9"}'
     assert values(sent, *sent.columns) == [("counts", "db", f'{{"header":{header},"body":{{"n":[1]}}}}')]

@@ -107,8 +107,8 @@ def test_profiles(query, result, data_dir):
 
 @pytest.mark.parametrize("width", [1.0, 1e-6], ids=["spread out", "a tight crowd and two outliers"])
 def test_profiles_of_more_hosts_than_the_summary_has_cells(spark, width):
-    chance = random.Random(0)
-    crowd = [{"cpu_ratio": chance.random() * width, "mem_free_bytes": int(chance.random() * width * 2**34)} for _ in range(3000)]
+    shares = np.random.default_rng(0).uniform(0, width, (3000, 2))
+    crowd = [{"cpu_ratio": busy, "mem_free_bytes": int(free * 2**34)} for busy, free in shares]
     hosts = [{"host_id": n, **usage} for n, usage in enumerate([*crowd, {"cpu_ratio": 1.0}, {"cpu_ratio": 0.5}])]
     check_profiles(profiles.workload_profiles(make_samples(spark, *hosts), max_cells=1000).toPandas())
 
@@ -121,14 +121,14 @@ def test_few_distinct_hosts_get_a_profile_each(spark):
 @pytest.mark.parametrize("query", ["cpu_forecast"])
 def test_the_cpu_forecast_beats_repeating_the_previous_load(spark, query, result, data_dir):
     loads = {(host, start): load for host, start, load in bucket_loads(data_dir, 10)}
-    due = [(host, start) for host, start in loads if start >= SAMPLE_CUTOFF and (host, start - forecasts.BUCKET) in loads]
+    due = [key for key in loads if key[1] >= SAMPLE_CUTOFF and (key[0], key[1] - forecasts.BUCKET) in loads]
     forecast = result.to_pandas().set_index(["host_id", "bucket_start"]).sort_index()
     assert list(forecast.index) == due
     assert list(forecast["actual_load"]) == pytest.approx([loads[key] for key in due])
     assert list(forecast["previous_load"]) == pytest.approx([loads[h, start - forecasts.BUCKET] for h, start in due])
     assert forecast["predicted_load"].between(0, 1).all()
     errors = forecasts.backtest_errors(spark.createDataFrame(result)).first()
-    assert errors.model_rmse == pytest.approx(((forecast["predicted_load"] - forecast["actual_load"]) ** 2).mean() ** 0.5)
+    assert errors.model_rmse == pytest.approx(forecast.eval("(predicted_load - actual_load) ** 2").mean() ** 0.5)
     assert errors.model_rmse < 0.9 * errors.previous_load_rmse
 
 
@@ -207,7 +207,7 @@ def test_the_origin_of_a_planted_cascade_comes_first(spark):
             readings += [(onset + tick, server, resource, 30, "gateway") for tick in range(-9, 0)]
             readings += [(onset + tick, server, resource, chance.uniform(90, 100), "gateway") for tick in range(4)]
     history = make_history(spark, readings)
-    placements = make_table(spark, [(n, n, at(-99), "north", f"rack {n % 3}", None) for n in range(12)], HOST_PLACEMENTS)
+    placements = make_table(spark, [(n, n, at(-99), "north", f"r{n % 3}", None) for n in range(12)], HOST_PLACEMENTS)
     ranking = incidents.root_causes(incidents.incident_members(history), history, placements)
     assert values(ranking.where("cause_rank = 1").orderBy("onset_at"), "server_name", "resource_name") == origins
 

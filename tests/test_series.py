@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import MINUTE
-from hostmetrics.operators import scans
+from hostmetrics.operators import scans, slicing
 from hostmetrics.operators.as_of import join_as_of
 from hostmetrics.operators.intervals import chain_spans, coverage_steps
 from hostmetrics.operators.scans import MAX, MIN, SUM
@@ -81,6 +81,12 @@ def test_a_key_with_a_third_of_all_rows_is_cut_evenly_and_no_other_is_cut(spark,
     assert max(row["count"] for row in sizes) < 10_000
 
 
+def test_the_number_of_cuts_stays_bounded_as_the_input_grows(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "MAX_CUTS", 20)
+    rows = spark.range(200_000).selectExpr("id % 2 AS key", "id")
+    assert 10 < Cuts.find(rows, ["key"], ["id"], rows_per_slice=100).table.count() <= 20
+
+
 def test_a_flood_of_copies_is_noticed_and_collapses(spark):
     rows = spark.range(90_000).selectExpr("0 AS key", "if(id % 3 = 0, 0, id) AS id")
     assert Cuts.find(rows, ["key"], ["id"], rows_per_slice=5_000).has_mass_copies
@@ -110,12 +116,14 @@ def test_as_of_join(spark, slice_rows):
     assert values(joined.orderBy("id"), "entry", "next_entry") == expected
 
 
-def test_trailing_figures(spark, slice_rows):
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 360, 2], ids=["all sparse", "one dense", "all dense and cut"])
+def test_trailing_figures(spark, rows_per_task):
     chance = random.Random(2)
     rows = [(chance.choice(known(KEYS)), at(chance.randrange(-90, 90)), n, chance.randrange(99)) for n in range(300)]
     figures = {"total": Trailing(SUM, "value", 7 * MINUTE), "peak": Trailing(MAX, "value", 20 * MINUTE)}
     table = make_table(spark, rows + rows[:50], "key string, time timestamp_ntz, id int, value int")
-    result = with_trailing(table, ["key"], "time", "id", figures, wanted=F.col("id") < 200)
+    with settings(spark, {SLICE_ROWS: rows_per_task}):
+        result = with_trailing(table, ["key"], "time", "id", figures, wanted=F.col("id") < 200)
 
     def frame(key, time, span: timedelta) -> list[int]:
         return [row[3] for row in rows if row[0] == key and time - span < row[1] <= time]

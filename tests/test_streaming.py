@@ -12,7 +12,7 @@ from hostmetrics.operators.messages import add_trace_ids
 from hostmetrics.operators.metrics import to_metrics
 from hostmetrics.schemas import HOST_SAMPLES
 from hostmetrics.session import PERIOD_HOURS
-from hostmetrics.sources.inputs import load_table, read_samples
+from hostmetrics.sources.inputs import load_table, read_files, read_samples
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import TopicFolder
 from hostmetrics.streaming import landing, notifications, pressure, rollups, sessions
@@ -71,7 +71,8 @@ def test_neither_order_nor_crash_changes_the_result(spark, data_dirs, rough_runs
 
 def test_every_rejected_record_is_quarantined_once_with_its_bytes(spark, data_dirs, rough_runs):
     quarantine = read_table(spark, f"{rough_runs['land_topic_stream'].result()}/quarantine")
-    assert set(values(quarantine, "reason")) == {"undecodable", "other_type", "no_trace_id", "bad_timestamp", "no_resource"}
+    reasons = set(values(quarantine, "reason"))
+    assert reasons == {"undecodable", "other_type", "no_trace_id", "bad_timestamp", "no_resource"}
     accepted = spark.createDataFrame(defined_result("read_metrics", data_dirs["odd"])).where(
         "msg_type = 'SYSTEM_METRICS' AND trace_id != '' AND published_at IS NOT NULL AND resource_name IS NOT NULL"
     )
@@ -106,11 +107,23 @@ def test_a_silence_is_recorded_while_it_lasts_and_late_samples_revise_it(spark,
 
 
 @pytest.mark.parametrize("name", [name for name, (source, _, _) in JOBS.items() if source == "metric_history"])
-def test_a_batch_leaves_days_that_it_cannot_affect_alone(spark, tmp_path, name):
-    days = [(day * 1440 + 600, "s", resource, 95) for day in (0, 2) for resource in ("CPU", "Memory")]
-    path = replay(make_history(spark, days), JOBS[name][1], tmp_path, F.dayofmonth("published_at"))
-    assert len(Table(spark, path).periods) == 2
-    assert Table(spark, path).retired_folders() == []
+def test_a_batch_neither_reads_nor_rewrites_days_that_it_cannot_affect(spark, tmp_path, name):
+    def deliver(day: int) -> None:
+        readings = [(day * 1440 + minute, "s", resource, 95) for minute in (600, 700) for resource in ("CPU", "Memory")]
+        rows = make_history(spark, readings).withColumn("trace_id", F.concat("trace_id", F.lit(day)))
+        rows.write.mode("append").parquet(f"{tmp_path}/in")
+        stream = read_files(spark, f"{tmp_path}/in", rows.schema, streaming=True)
+        JOBS[name][1](stream, f"{tmp_path}/table", StreamRun(f"{tmp_path}/progress", drain=True)).awaitTermination()
+
+    deliver(0)
+    first_day = f"period={Table(spark, f'{tmp_path}/table').period_at(at(0))}"
+    files = list(tmp_path.glob(f"table/**/{first_day}/*.parquet"))
+    assert len({path.parent for path in files}) == 2
+    # Damaged on purpose, in the table and in its journal: reading either would now fail the stream.
+    for path in files:
+        path.write_bytes(b"not Parquet")
+    deliver(2)
+    assert not any(folder.endswith(first_day) for folder in Table(spark, f"{tmp_path}/table").retired_folders())
 
 
 @pytest.mark.parametrize("query", ["monitor_stream"])

@@ -83,7 +83,7 @@ def test_the_last_number_is_found_without_listing(spark, tmp_path):
 def test_corrections_move_rows_between_days_and_leave_other_days_alone(spark, tmp_path):
     stored = make_samples(spark, {}, {"sampled_at": at(DAY)}, {"sampled_at": at(2 * DAY)})
     table = samples.store_samples(stored, str(tmp_path))
-    later_days = table.read(table.periods_from(table.period_at(at(DAY)))).inputFiles()
+    later_days = table.read(table.periods - {table.period_at(at(0))}).inputFiles()
     texts = ["1,,,,,,,,", "1,2025-03-04T08:00:00,,,NaN,,,,", "4,,,,,,,,", "2,oops"]
     lines = make_table(spark, [(n, "a.csv", text) for n, text in enumerate(texts)], SAMPLE_LINES)
     expected = [(1, at(DAY + 480), "updated"), (2, at(DAY), "unchanged"), (3, at(2 * DAY), "unchanged")]
@@ -107,7 +107,8 @@ def test_merging_the_topic_again_adds_nothing(spark, data_dirs, tmp_path):
 
 
 def test_retention_in_steps_or_repeated_equals_retention_at_once(spark, data_dirs, tmp_path):
-    history, earlier, cutoff = load_table(spark, data_dirs["odd"], "metric_history"), datetime(2025, 2, 28), at(-2 * DAY)
+    history = load_table(spark, data_dirs["odd"], "metric_history")
+    earlier, cutoff = datetime(2025, 2, 28), datetime(2025, 3, 1)
     table = archive.apply_retention(archive.store_archive(history, str(tmp_path)), earlier)
     recent = table.read([table.period_at(cutoff)]).inputFiles()
     for since in (earlier, None):

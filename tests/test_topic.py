@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, at, fetch, make_samples, settings, v
 
 @pytest.fixture(scope="module")
 def with_kafka(spark):
-    """A session whose format "mock_kafka" keeps what each task sends, and its options, in the folder named as server."""
+    """A session whose format "mock_kafka" keeps each task's records and options in the folder named as server."""
 
     class Writer(DataSourceWriter):
         def __init__(self, options: dict):
@@ -106,7 +106,9 @@ def test_a_backfill_keeps_each_server_in_order_across_files(spark, data_dirs, tm
     samples = load_table(spark, data_dirs["odd"], "host_samples")
     publisher.publish_samples(samples, TopicFolder(str(tmp_path)), keep=["sampled_at", "sample_id", "resource_name"])
     for rows in by_key_in_file_order(tmp_path):
-        order = [(it["sampled_at"] or datetime.min, it["sample_id"], RESOURCES.index(it["resource_name"])) for it in rows]
+        order = [
+            (row["sampled_at"] or datetime.min, row["sample_id"], RESOURCES.index(row["resource_name"])) for row in rows
+        ]
         assert order == sorted(order)
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     assert max(sizes) < sum(sizes) / 4
