@@ -99,7 +99,7 @@ def _command(*option_groups: str) -> Callable[[Command], Command]:
 @_command("samples", "topic", "stream", "thresholds", "repeatable", "kind")
 def monitor(spark: SparkSession, args: Args) -> None:
     """Follow a folder of samples, grade them and publish three messages for each."""
-    samples, kind = _samples(spark, args, streaming=True), _kind(args, METRIC_MESSAGE)
+    samples, kind = _sample_stream(spark, args), _kind(args, METRIC_MESSAGE)
     monitor_samples(samples, _topic(args), _run(args), args.repeatable, _thresholds(args), kind).awaitTermination()
 
 
@@ -113,7 +113,8 @@ def monitor_files(spark: SparkSession, args: Args) -> None:
 @_command("samples", "topic", "thresholds", "kind")
 def backfill(spark: SparkSession, args: Args) -> None:
     """Publish stored samples as repeatable messages."""
-    publisher.publish_samples(_samples(spark, args), _topic(args), True, _thresholds(args), _kind(args, METRIC_MESSAGE))
+    samples, kind = _samples(spark, args), _kind(args, METRIC_MESSAGE)
+    publisher.publish_samples(samples, _topic(args), thresholds=_thresholds(args), kind=kind)
 
 
 @_command("samples", "table", "thresholds")
@@ -131,7 +132,8 @@ def publish_counters(spark: SparkSession, args: Args) -> None:
 @_command("history", "topic", "kind")
 def republish(spark: SparkSession, args: Args) -> None:
     """Refill a topic from the archive, in order per server."""
-    publisher.republish_archive(_history(spark, args), _topic(args), _kind(args, METRIC_MESSAGE))
+    history = read_files(spark, args.history, schemas.METRIC_HISTORY)
+    publisher.republish_archive(history, _topic(args), _kind(args, METRIC_MESSAGE))
 
 
 @_command("topic", "target", "quarantine")
@@ -191,49 +193,49 @@ def rollup(spark: SparkSession, args: Args) -> None:
 @_command("topic", "table", "quarantine", "stream")
 def land(spark: SparkSession, args: Args) -> None:
     """Continuously land the topic in a typed table, each message once."""
-    landing.land_topic(_topic(args).read(spark, True), args.table, args.quarantine, _run(args)).awaitTermination()
+    landing.land_topic(_record_stream(spark, args), args.table, args.quarantine, _run(args)).awaitTermination()
 
 
 @_command("topic", "table", "stream")
 def track_status(spark: SparkSession, args: Args) -> None:
     """Keep every server's current usage and level."""
-    landing.track_server_status(_topic(args).read(spark, True), args.table, _run(args)).awaitTermination()
+    landing.track_server_status(_record_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("topic", "table", "stream")
 def track_sliding_usage(spark: SparkSession, args: Args) -> None:
     """Keep fifteen-minute usage figures that advance every five minutes."""
-    rollups.track_sliding_usage(_topic(args).read(spark, True), args.table, _run(args)).awaitTermination()
+    rollups.track_sliding_usage(_record_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("samples", "table", "stream")
 def track_hourly_usage(spark: SparkSession, args: Args) -> None:
     """Keep hourly usage and level counts per host."""
-    rollups.track_hourly_usage(_samples(spark, args, True), args.table, _run(args)).awaitTermination()
+    rollups.track_hourly_usage(_sample_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("samples", "table", "stream")
 def track_silences(spark: SparkSession, args: Args) -> None:
     """Keep hosts' spells of reporting and the silences between them."""
-    sessions.track_silent_hosts(_samples(spark, args, True), args.table, _run(args)).awaitTermination()
+    sessions.track_silent_hosts(_sample_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("history", "table", "stream")
 def track_sessions(spark: SparkSession, args: Args) -> None:
     """Keep one session per troubled spell of a server."""
-    sessions.track_alert_sessions(_history(spark, args, True), args.table, _run(args)).awaitTermination()
+    sessions.track_alert_sessions(_history_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("history", "table", "stream")
 def track_notifications(spark: SparkSession, args: Args) -> None:
     """Keep throttled notifications for warning and critical readings."""
-    notifications.track_notifications(_history(spark, args, True), args.table, _run(args)).awaitTermination()
+    notifications.track_notifications(_history_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("history", "table", "stream")
 def track_pressure(spark: SparkSession, args: Args) -> None:
     """Keep the critical CPU readings that come with memory pressure."""
-    pressure.track_pressure(_history(spark, args, True), args.table, _run(args)).awaitTermination()
+    pressure.track_pressure(_history_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("table", "output")
@@ -255,12 +257,20 @@ def query(spark: SparkSession, args: Args) -> None:
     _emit(QUERIES[args.query](spark, args.data), args)
 
 
-def _samples(spark: SparkSession, args: Args, streaming: bool = False) -> DataFrame:
-    return read_samples(spark, args.samples, args.format, streaming, dict(args.read_option))
+def _samples(spark: SparkSession, args: Args) -> DataFrame:
+    return read_samples(spark, args.samples, args.format, options=dict(args.read_option))
 
 
-def _history(spark: SparkSession, args: Args, streaming: bool = False) -> DataFrame:
-    return read_files(spark, args.history, schemas.METRIC_HISTORY, streaming=streaming)
+def _sample_stream(spark: SparkSession, args: Args) -> DataFrame:
+    return read_samples(spark, args.samples, args.format, streaming=True, options=dict(args.read_option))
+
+
+def _history_stream(spark: SparkSession, args: Args) -> DataFrame:
+    return read_files(spark, args.history, schemas.METRIC_HISTORY, streaming=True)
+
+
+def _record_stream(spark: SparkSession, args: Args) -> DataFrame:
+    return _topic(args).read(spark, streaming=True)
 
 
 def _topic(args: Args) -> Topic:

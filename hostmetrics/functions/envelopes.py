@@ -22,9 +22,12 @@ def _envelope_type() -> str:
 
 
 def _usual_layout(wrapped: bool) -> str:
-    """A pattern for envelopes as producers write them: compact, in wire order, without nulls or escapes."""
+    """A pattern for envelopes as producers write them: compact, in wire order, without nulls or escapes.
+
+    Bytes that are not UTF-8 reach a pattern as the replacement character, which this one doesn't accept.
+    """
     outer, quote = ('"', r'\\"') if wrapped else ("", '"')
-    text, number = rf'{quote}([^"\\\x00-\x1f]*+){quote}', r"((?:0|[1-9]\d?\d?)\.\d{1,17})"
+    text, number = rf'{quote}([^"\\\x00-\x1f�]*+){quote}', r"((?:0|[1-9]\d?\d?)\.\d{1,17})"
 
     def section(name: str) -> str:
         members = (f"{quote}{member}{quote}:{number if member == USAGE_MEMBER else text}" for member in SECTIONS[name])
@@ -49,13 +52,14 @@ def usual_values(value: ColumnOrName) -> Column:
 
     One pattern match takes such a message apart in a fraction of the time of two JSON parses.
     """
+    text = as_column(value).cast("string")
 
     def joined(wrapped: bool) -> Column:
         groups = '"'.join(f"${number}" for number in range(1, len(MEMBERS) + 1))
-        return F.regexp_replace(utf8_text(value), rf"{_usual_layout(wrapped)}|\A(?s:.*)", groups)
+        return F.regexp_replace(text, rf"{_usual_layout(wrapped)}|\A(?s:.*)", groups)
 
     # No match leaves every group empty, which a matched usage never is.
-    values = F.split(F.when(is_wrapped(value), joined(True)).otherwise(joined(False)), '"')
+    values = F.split(F.when(text.startswith('"'), joined(wrapped=True)).otherwise(joined(wrapped=False)), '"')
     return let(values, lambda it: F.when(it[MEMBERS.index(USAGE_MEMBER)] != "", it))
 
 

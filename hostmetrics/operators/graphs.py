@@ -5,12 +5,13 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.session import slice_rows
-from hostmetrics.sources.scratch import materialize
+from hostmetrics.sources.scratch import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         portions = edges.repartitionByRange(tasks, "a", "b").selectExpr(
             "a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank"
         )
-        partial = materialize(portions.mapInPandas(_solve_portion, f"node {node_type}, component {node_type}"))
+        partial = materialize(portions.mapInArrow(_solve_portion, f"node {node_type}, component {node_type}"))
         if tasks == 1:
             break
         chosen = materialize(partial.groupBy("node").agg(F.min("component").alias("component")))
@@ -44,22 +45,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _solve_portion(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _solve_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node with the lowest-ranked node that this portion's edges connect it to."""
     batches = list(batches)
     if not batches:
         return
-    edges = pd.concat(batches)
-    ends = np.concatenate([edges["a"], edges["b"]])
-    by_rank = np.argsort(np.concatenate([edges["a_rank"], edges["b_rank"]]), kind="stable")
-    nodes = pd.Index(pd.unique(ends[by_rank]))
-    a, b = np.split(nodes.get_indexer(ends), 2)
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
+    ranks = np.concatenate([batch[end] for end in ("a_rank", "b_rank") for batch in batches])
+    nodes = ends.take(ranks.argsort()).unique()
+    a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
 
 def follow_chains(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,10 +69,10 @@ def follow_chains(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     drops the rows that no jump lands on.
     """
     place = [*keys, "position"]
-    reached = materialize(steps.where("position = 1").select(place))
+    reached = checkpoint(steps.where("position = 1").select(place))
     jumps = materialize(steps.where("next_position IS NOT NULL").select(*place, "next_position"))
     while True:
-        found = materialize(jumps.join(reached, place, "left_semi").select(*keys, "next_position").toDF(*place))
+        found = checkpoint(jumps.join(reached, place, "left_semi").select(*keys, "next_position").toDF(*place))
         if found.isEmpty():
             return reached
         reached = reached.unionByName(found)

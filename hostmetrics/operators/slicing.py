@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostmetrics.session import slice_rows
 from hostmetrics.sources.scratch import checkpoint
 
 # Upper bound on the number of cuts, and so on everything that is broadcast. Larger inputs get larger slices.
@@ -18,6 +19,18 @@ SLICE = "_slice"
 _DRAWS_PER_SLICE = 32
 
 
+def _draw(rows: DataFrame, rows_per_slice: int) -> tuple[DataFrame, int]:
+    """A random sample, and how many of its rows stand for one slice."""
+    stride = min(_DRAWS_PER_SLICE, rows_per_slice)
+    return rows.sample(fraction=stride / rows_per_slice, seed=0), stride
+
+
+def has_long_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, judging by a sample, some key has more rows than a slice should hold."""
+    drawn, stride = _draw(rows, slice_rows(rows.sparkSession))
+    return not drawn.groupBy(*keys).count().where(F.col("count") > stride).isEmpty()
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The places at which long keys are cut, numbered from 1 per key.
@@ -40,8 +53,7 @@ class Cuts:
 
         The sample only decides where rows go; every row is still processed.
         """
-        stride = min(_DRAWS_PER_SLICE, rows_per_slice)
-        drawn = rows.sample(fraction=stride / rows_per_slice, seed=0)
+        drawn, stride = _draw(rows, rows_per_slice)
         if len(drawn.select().take(stride + 1)) <= stride:
             return None
         drawn = checkpoint(drawn.select(F.xxhash64(*keys).alias("_cut_key"), F.struct(*order).alias("_cut_place")))

@@ -21,6 +21,7 @@ from hostmetrics.sources.scratch import checkpoint
 _HOSTS_PER_TILE = 256
 _SLICES_PER_TILE = 4
 _MINUTES_PER_PRODUCT = 4096
+_MIN_SPREAD = 1e-4
 _PAIR_SCHEMA = "host_a long, host_b long, rack string, shared_minutes long, correlation double"
 
 
@@ -29,7 +30,8 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs of hosts in one rack whose mean loads correlate over the minutes in which both report."""
     racks = current_placements(placements).select("host_id", "rack").dropna()
-    hosts = checkpoint(_minute_loads(samples).join(racks, "host_id"))
+    varying = _minute_loads(samples).where("array_min(loads) < array_max(loads)")
+    hosts = checkpoint(varying.where(F.size("minutes") >= min_minutes).join(racks, "host_id"))
 
     def correlate(two_tiles: pd.DataFrame) -> pd.DataFrame:
         return _correlate_tiles(two_tiles, min_minutes, min_correlation)
@@ -68,41 +70,46 @@ def _tile_pairs(hosts: DataFrame) -> DataFrame:
 
 
 def _correlate_tiles(hosts: pd.DataFrame, min_minutes: int, min_correlation: float) -> pd.DataFrame:
-    first = list(hosts[hosts["tile"] == hosts["first_tile"]].itertuples())
-    second = list(hosts[hosts["tile"] == hosts["second_tile"]].itertuples())
-    pairs = []
-    if first and second:
-        for i, j in np.argwhere(_may_correlate(first, second, min_minutes, min_correlation)):
-            a, b = first[i], second[j]
-            if a.host_id >= b.host_id:
-                continue
-            _, in_a, in_b = np.intersect1d(a.minutes, b.minutes, assume_unique=True, return_indices=True)
-            x, y = a.loads[in_a], b.loads[in_b]
-            if np.ptp(x) > 0 and np.ptp(y) > 0 and (correlation := np.corrcoef(x, y)[0, 1]) >= min_correlation:
-                pairs.append((a.host_id, b.host_id, a.rack, len(x), correlation))
-    return pd.DataFrame(pairs, columns=["host_a", "host_b", "rack", "shared_minutes", "correlation"])
-
-
-def _may_correlate(first: list, second: list, min_minutes: int, min_correlation: float) -> np.ndarray:
-    """Rules out pairs by sums over their shared minutes. The slack covers what those sums lose to cancellation."""
-    minutes = np.intersect1d(*(np.concatenate([host.minutes for host in tile]) for tile in (first, second)))
+    first, second = (hosts[hosts["tile"] == hosts[side]] for side in ("first_tile", "second_tile"))
+    if first.empty or second.empty:
+        return pd.DataFrame()
+    host_a, host_b = np.meshgrid(first["host_id"], second["host_id"], indexing="ij")
+    shared, correlation = _correlation_matrix(first, second)
+    eligible = (host_a < host_b) & (shared >= min_minutes)
+    for i, j in np.argwhere(eligible & np.isnan(correlation)):
+        correlation[i, j] = _correlation_of(first.iloc[i], second.iloc[j])
+    found = eligible & (correlation >= min_correlation)
+    columns = {"host_a": host_a, "host_b": host_b, "shared_minutes": shared.astype(int), "correlation": correlation}
+    return pd.DataFrame({name: matrix[found] for name, matrix in columns.items()}).assign(rack=hosts["rack"].iloc[0])
+
+
+def _correlation_matrix(first: pd.DataFrame, second: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shared minutes and correlation of all pairs, from sums. NaN where a variance is too small to trust those."""
+    minutes = np.intersect1d(*(np.concatenate(tile["minutes"].to_list()) for tile in (first, second)))
     sums = np.zeros((6, len(first), len(second)))
     for start in range(0, len(minutes), _MINUTES_PER_PRODUCT):
         stretch = minutes[start : start + _MINUTES_PER_PRODUCT]
         (has_x, x), (has_y, y) = _on_grid(first, stretch), _on_grid(second, stretch)
         sums += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T, x @ y.T]
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
-    covariance = shared * sum_xy - sum_x * sum_y
-    variances = np.maximum(shared * sum_xx - sum_x**2, 0) * np.maximum(shared * sum_yy - sum_y**2, 0)
-    slack = 1e-6 * shared * np.sqrt(sum_xx * sum_yy)
-    return (shared >= min_minutes) & (covariance + slack >= min_correlation * np.sqrt(variances))
+    spread_x, spread_y = shared * sum_xx - sum_x**2, shared * sum_yy - sum_y**2
+    trusted = (spread_x > _MIN_SPREAD * shared * sum_xx) & (spread_y > _MIN_SPREAD * shared * sum_yy)
+    correlation = (shared * sum_xy - sum_x * sum_y) / np.sqrt(np.where(trusted, spread_x * spread_y, np.nan))
+    return shared, correlation.clip(-1, 1)
 
 
-def _on_grid(hosts: list, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hosts by minutes: 1 where a host has a load, and that load. Both are 0 elsewhere."""
+def _on_grid(hosts: pd.DataFrame, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hosts by minutes: 1 where a host has a load, and that load less the host's mean. Both are 0 elsewhere."""
     present, loads = np.zeros((2, len(hosts), len(minutes)))
-    for row, host in enumerate(hosts):
+    for row, host in enumerate(hosts.itertuples()):
         nearest = np.searchsorted(host.minutes, minutes).clip(max=len(host.minutes) - 1)
         present[row] = host.minutes[nearest] == minutes
-        loads[row] = host.loads[nearest] * present[row]
+        loads[row] = (host.loads[nearest] - host.loads.mean()) * present[row]
     return present, loads
+
+
+def _correlation_of(a: pd.Series, b: pd.Series) -> float:
+    """One pair from its values. NaN if either host is constant over the minutes that they share."""
+    _, in_a, in_b = np.intersect1d(a["minutes"], b["minutes"], assume_unique=True, return_indices=True)
+    x, y = a["loads"][in_a], b["loads"][in_b]
+    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan

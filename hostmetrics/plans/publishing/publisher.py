@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hostmetrics.functions.usage import resource_rank
 from hostmetrics.operators.messages import Body, add_trace_ids, stamp_time, to_messages
@@ -10,6 +11,7 @@ from hostmetrics.operators.metrics import label_hosts, to_metrics
 from hostmetrics.operators.readings import SAMPLE_ORDER
 from hostmetrics.operators.scans import running_count
 from hostmetrics.operators.series import Series
+from hostmetrics.operators.slicing import has_long_key
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import Topic, publish
 from hostmetrics.wire import METRIC_MESSAGE, THRESHOLDS, MessageKind, Thresholds
@@ -36,15 +38,26 @@ def publish_samples(
     Repeatable messages carry the sample's time and a trace id derived from sample id and resource, so every run sends
     the same bytes. Otherwise they carry the time of publishing and a random id.
     """
-    host = "server_name" if "server_name" in samples.columns else "host_id"
+    order = [*SAMPLE_ORDER, "resource_rank"]
 
-    def encode(in_order: DataFrame) -> DataFrame:
-        metrics = to_metrics(in_order.withColumn("host", in_order[host]), ["host", *SAMPLE_ORDER], thresholds)
-        metrics = metrics.sortWithinPartitions("host", *SAMPLE_ORDER, resource_rank("resource_name"))
+    def fan_out(rows: DataFrame, *more_columns: str) -> DataFrame:
+        metrics = to_metrics(rows, [*SAMPLE_ORDER, *more_columns], thresholds)
+        return metrics.withColumn("resource_rank", resource_rank("resource_name"))
+
+    def encode(metrics: DataFrame) -> DataFrame:
         traced = add_trace_ids(metrics, ["sample_id", "resource_name"] if repeatable else None)
         return to_messages(stamp_time(traced, "sampled_at" if repeatable else None), kind=kind, keep=keep)
 
-    publish(samples, topic, order_by=SAMPLE_ORDER, key=host, encode=encode)
+    def fan_out_and_encode(in_order: DataFrame) -> DataFrame:
+        return encode(fan_out(in_order).sortWithinPartitions("server_name", *order))
+
+    if has_long_key(samples, ["sample_id"]):
+        # Every copy of a sample is published, and a flood of them spreads over several tasks only if they are
+        # numbered. The local sort makes a retried task give every row the same number again.
+        numbered = samples.sortWithinPartitions(*samples.columns).withColumn("copy", F.monotonically_increasing_id())
+        publish(fan_out(numbered, "copy"), topic, [*order, "copy"], "server_name", encode)
+    else:
+        publish(label_hosts(samples), topic, SAMPLE_ORDER, "server_name", fan_out_and_encode)
 
 
 def publish_counters(

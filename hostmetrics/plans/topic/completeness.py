@@ -45,14 +45,14 @@ def reconcile_samples(samples: DataFrame, records: DataFrame, tolerance: timedel
 
     A sample takes the nearest message; of two equally near the earlier, and of one instant the lowest usage.
     """
-    published = (
+    published = checkpoint(
         decode_messages(records)
         .where("resource_name = 'CPU'")
         .groupBy(host_number("server_name").alias("host_id"), F.col("published_at").alias("sampled_at"))
         .agg(F.min("usage_percent").alias("usage_percent"))
         .dropna()
     )
-    flanked = join_as_of(cpu_samples(samples), checkpoint(published), ["host_id"], "sampled_at", "sample_id", True)
+    flanked = join_as_of(cpu_samples(samples), published, ["host_id"], "sampled_at", "sample_id", with_next=True)
     behind, ahead = F.expr("sampled_at - entry.sampled_at"), F.expr("next_entry.sampled_at - sampled_at")
     nearest = F.when(behind <= F.least(ahead, F.lit(tolerance)), F.col("entry")).when(
         ahead <= tolerance, F.col("next_entry")

@@ -15,7 +15,8 @@ def usage_rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored five-minute, hourly and daily usage of every host."""
     tables = rollups.store_tiers(load_table(spark, data_dir, "host_samples"), scratch_folder(spark, "tiers"))
     tiers = [table.read().select(F.lit(tier).alias("tier"), "*") for tier, table in tables.items()]
-    return reduce(DataFrame.unionByName, tiers).drop("usage_thousandths")
+    figures = ("readings", "min_usage", "max_usage", "mean_usage", "last_usage", "alerts")
+    return reduce(DataFrame.unionByName, tiers).select("tier", "host_id", "resource_name", "bucket_start", *figures)
 
 
 def usage_percentiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:

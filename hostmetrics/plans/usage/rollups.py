@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import DAY, HOUR, MINUTE, floor_time
 from hostmetrics.functions.usage import thousandths
-from hostmetrics.operators.readings import SAMPLE_ORDER, sample_readings
+from hostmetrics.operators.readings import SAMPLE_ORDER, host_series, sample_usage
 from hostmetrics.sources.table import Table
-from hostmetrics.wire import THRESHOLDS
+from hostmetrics.wire import RESOURCES, THRESHOLDS
 
 TIERS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
 
@@ -19,32 +19,45 @@ def store_tiers(samples: DataFrame, folder: str) -> dict[str, Table]:
 
     A run replaces the days that its samples belong to and keeps all others, so it must be given whole days.
     """
-    finer = sample_readings(samples).select(
-        "host_id",
-        "resource_name",
-        F.col("sampled_at").alias("bucket_start"),
-        F.struct(*SAMPLE_ORDER).alias("recency"),
-        F.lit(1).alias("readings"),
-        *(F.col("usage_percent").alias(name) for name in ("min_usage", "max_usage", "last_usage")),
-        thousandths("usage_percent").alias("usage_thousandths"),
-        (F.col("usage_percent") >= THRESHOLDS.info).cast("int").alias("alerts"),
-    )
-    recency = F.col("recency")
-    tables = {}
+    tables, finer = {}, None
     for tier, span in TIERS.items():
-        table = Table(samples.sparkSession, f"{folder}/{tier}", "bucket_start")
-        tables[tier] = table.overwrite_periods(_coarsen(finer, span, recency))
-        finer, recency = table.read_last_written(), F.col("bucket_start")
+        buckets = _summarize(samples, span) if finer is None else _coarsen(finer.read_last_written(), span)
+        with_means = buckets.withColumn("mean_usage", F.expr("usage_thousandths / (1000 * readings)"))
+        finer = Table(samples.sparkSession, f"{folder}/{tier}", "bucket_start").overwrite_periods(with_means)
+        tables[tier] = finer
     return tables
 
 
-def _coarsen(finer: DataFrame, span: timedelta, recency: Column) -> DataFrame:
+def _summarize(samples: DataFrame, span: timedelta) -> DataFrame:
+    """Samples are summed up before they are divided into resources, which handles a third of the rows."""
+
+    def figures(resource: str) -> Column:
+        usage = F.col(resource)
+        return F.struct(
+            F.lit(resource).alias("resource_name"),
+            F.count(usage).alias("readings"),
+            F.min(usage).alias("min_usage"),
+            F.max(usage).alias("max_usage"),
+            F.max_by(usage, F.when(usage.isNotNull(), F.struct(*SAMPLE_ORDER))).alias("last_usage"),
+            F.count_if(usage >= THRESHOLDS.info).alias("alerts"),
+            F.sum(thousandths(usage)).alias("usage_thousandths"),
+        )
+
+    return (
+        host_series(sample_usage(samples))
+        .rows.groupBy("host_id", floor_time("sampled_at", span).alias("bucket_start"))
+        .agg(F.array(*map(figures, RESOURCES)).alias("figures"))
+        .select("host_id", "bucket_start", F.inline("figures"))
+        .where("readings > 0")
+    )
+
+
+def _coarsen(finer: DataFrame, span: timedelta) -> DataFrame:
     return finer.groupBy("host_id", "resource_name", floor_time("bucket_start", span).alias("bucket_start")).agg(
         F.sum("readings").alias("readings"),
         F.min("min_usage").alias("min_usage"),
         F.max("max_usage").alias("max_usage"),
-        F.expr("sum(usage_thousandths) / (1000 * sum(readings))").alias("mean_usage"),
-        F.max_by("last_usage", recency).alias("last_usage"),
+        F.max_by("last_usage", finer["bucket_start"]).alias("last_usage"),
         F.sum("alerts").alias("alerts"),
         F.sum("usage_thousandths").alias("usage_thousandths"),
     )

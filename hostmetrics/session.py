@@ -29,5 +29,8 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def period_hours(spark: SparkSession) -> int:
-    """How many hours one partition of a newly created table covers."""
-    return int(spark.conf.get(PERIOD_HOURS, "24"))
+    """How many hours one partition of a newly created table covers. Partitions never reach across midnight."""
+    hours = int(spark.conf.get(PERIOD_HOURS, "24"))
+    if hours < 1 or 24 % hours:
+        raise ValueError(f"{PERIOD_HOURS} must divide 24, not be {hours}")
+    return hours

@@ -119,8 +119,8 @@ def publish(
 ) -> None:
     """Send messages to the topic. With ``order_by``, those of one ``key`` arrive in that order; this takes a shuffle.
 
-    ``encode`` turns the rows into messages after that shuffle, and must keep their order. A sample is about a
-    fifteenth of the size of its three messages, so it pays to sort first and encode last.
+    ``encode`` turns the rows into messages after that shuffle, and must keep their order. A message is several
+    times the size of its row, so it pays to sort first and encode last.
     """
     for portion in topic.in_order(rows, key, order_by) if order_by else [rows]:
         topic.send(encode(portion) if encode else portion)

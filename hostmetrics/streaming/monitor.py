@@ -49,6 +49,7 @@ def monitor_lines(
         with cached(parse_sample_lines(rows)) as parsed:
             invalid = parsed.where("NOT is_valid").select("file_name", "raw_line")
             Table(rows.sparkSession, quarantine_path).append(invalid, batch)
-            publish_samples(parsed.where("is_valid").select(HOST_SAMPLES.names), topic, True, thresholds, kind)
+            samples = parsed.where("is_valid").select(HOST_SAMPLES.names)
+            publish_samples(samples, topic, thresholds=thresholds, kind=kind)
 
     return run.start(lines, handle)

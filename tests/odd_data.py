@@ -144,7 +144,7 @@ class _Maker(random.Random):
 
     def history(self) -> list[tuple]:
         rows = self.readings([datetime(2025, 2, 27, 23, 30), datetime(2025, 2, 28, 23, 40)], 30)
-        rows += self.readings([datetime(1969, 12, 31, 23, 58)], 3)
+        rows += self.readings([datetime(1969, 12, 31, 23, 58), datetime(9000, 1, 1)], 3)
         return self.with_copies(rows, ("copy", datetime(2025, 2, 28), "CPU", 99.0, None, "Server-01", ADDRESSES[0]))
 
     def records(self, history: list[tuple]) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""The commands, chained the way they would be deployed."""
+"""The commands, chained the way they would be deployed. The collectors' files are made up for the tests."""
 
 import json
 

@@ -84,6 +84,7 @@ def test_corrections_move_rows_between_days_and_leave_other_days_alone(spark, tm
     stored = make_samples(spark, {}, {"sampled_at": at(DAY)}, {"sampled_at": at(2 * DAY)})
     table = samples.store_samples(stored, str(tmp_path))
     later_days = table.read(table.periods - {table.period_at(at(0))}).inputFiles()
+    # Made-up corrections, the last one damaged on purpose.
     texts = ["1,,,,,,,,", "1,2025-03-04T08:00:00,,,NaN,,,,", "4,,,,,,,,", "2,oops"]
     lines = make_table(spark, [(n, "a.csv", text) for n, text in enumerate(texts)], SAMPLE_LINES)
     expected = [(1, at(DAY + 480), "updated"), (2, at(DAY), "unchanged"), (3, at(2 * DAY), "unchanged")]

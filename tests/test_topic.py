@@ -114,6 +114,15 @@ def test_a_backfill_keeps_each_server_in_order_across_files(spark, data_dirs, tm
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_flood_of_one_sample_is_published_in_full_and_in_order_by_several_tasks(spark, tmp_path, many_files):
+    flood = make_samples(spark, *[{"sample_id": 1, "sampled_at": at(0)}] * 2000)
+    with settings(spark, {SLICE_ROWS: 500}):
+        publisher.publish_samples(flood, TopicFolder(str(tmp_path)), keep=["resource_name"])
+    (rows,) = by_key_in_file_order(tmp_path)
+    assert [row["resource_name"] for row in rows] == [name for name in RESOURCES for _ in range(2000)]
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 1500
+
+
 def test_the_archive_lies_in_the_topic_in_its_send_order(spark, data_dirs, tmp_path, many_files):
     history, topic = load_table(spark, data_dirs["odd"], "metric_history"), TopicFolder(str(tmp_path))
     publisher.republish_archive(history, topic)
