@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostmetrics import schemas
 from hostmetrics.catalog import QUERIES
+from hostmetrics.operators.decoding import accepted_messages
 from hostmetrics.plans.ingestion.archive import apply_retention, merge_topic, store_archive
 from hostmetrics.plans.ingestion.samples import ingest_lines, merge_corrections, screen_samples, store_samples
 from hostmetrics.plans.publishing import publisher
@@ -41,6 +42,8 @@ def _pairs(purpose: str) -> dict:
     return {"action": "append", "default": [], "type": _key_value, "metavar": "KEY=VALUE", "help": purpose}
 
 
+_TOPIC_HELP = "kafka://HOST:PORT[/NAME], or a folder that stands in for a broker"
+
 # Groups of options, by the name under which commands ask for them.
 _OPTIONS = {
     "samples": {
@@ -49,10 +52,15 @@ _OPTIONS = {
         "--read-option": _pairs("option of the file reader, such as maxFilesPerTrigger"),
     },
     "history": {"--history": _path("archived metric records")},
+    "readings": {
+        "--history": {"metavar": "PATH", "help": "folder in which metric records arrive; or else give --topic"},
+        "--topic": {"help": _TOPIC_HELP},
+        "--topic-option": _pairs("option of the Kafka or Parquet connector"),
+    },
     "lines": {"--lines": _path("collectors' lines with line_id, file_name and line_text")},
     "drop_folder": {"--drop-folder": _path("folder of collectors' .csv and .jsonl files")},
     "topic": {
-        "--topic": {"required": True, "help": "kafka://HOST:PORT[/NAME], or a folder that stands in for a broker"},
+        "--topic": {"required": True, "help": _TOPIC_HELP},
         "--topic-option": _pairs("option of the Kafka or Parquet connector"),
     },
     "target": {"--target": {"required": True, "help": "the new topic, written like --topic"}},
@@ -220,22 +228,22 @@ def track_silences(spark: SparkSession, args: Args) -> None:
     sessions.track_silent_hosts(_sample_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
-@_command("history", "table", "stream")
+@_command("readings", "table", "stream")
 def track_sessions(spark: SparkSession, args: Args) -> None:
     """Keep one session per troubled spell of a server."""
-    sessions.track_alert_sessions(_history_stream(spark, args), args.table, _run(args)).awaitTermination()
+    sessions.track_alert_sessions(_reading_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
-@_command("history", "table", "stream")
+@_command("readings", "table", "stream")
 def track_notifications(spark: SparkSession, args: Args) -> None:
     """Keep throttled notifications for warning and critical readings."""
-    notifications.track_notifications(_history_stream(spark, args), args.table, _run(args)).awaitTermination()
+    notifications.track_notifications(_reading_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
-@_command("history", "table", "stream")
+@_command("readings", "table", "stream")
 def track_pressure(spark: SparkSession, args: Args) -> None:
     """Keep the critical CPU readings that come with memory pressure."""
-    pressure.track_pressure(_history_stream(spark, args), args.table, _run(args)).awaitTermination()
+    pressure.track_pressure(_reading_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
 @_command("table", "output")
@@ -265,7 +273,11 @@ def _sample_stream(spark: SparkSession, args: Args) -> DataFrame:
     return read_samples(spark, args.samples, args.format, streaming=True, options=dict(args.read_option))
 
 
-def _history_stream(spark: SparkSession, args: Args) -> DataFrame:
+def _reading_stream(spark: SparkSession, args: Args) -> DataFrame:
+    if bool(args.history) == bool(args.topic):
+        raise SystemExit("give either --history or --topic")
+    if args.topic:
+        return accepted_messages(_record_stream(spark, args)).select(schemas.METRIC_HISTORY.names)
     return read_files(spark, args.history, schemas.METRIC_HISTORY, streaming=True)
 
 

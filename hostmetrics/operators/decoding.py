@@ -39,6 +39,11 @@ def rejection_reason() -> Column:
     )
 
 
+def accepted_messages(records: DataFrame) -> DataFrame:
+    """The decoded records that can go into a metric table, retries included."""
+    return decode_messages(records).where(rejection_reason().isNull())
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per trace id: the metric record that reached the topic first, and where it lies there."""
     first = F.min(F.struct(*DELIVERY_ORDER, "published_at", *METRIC_COLUMNS)).alias("first")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import HOUR, MICROSECOND, bucket_number, local_time
-from hostmetrics.operators.decoding import decode_messages, first_deliveries, rejection_reason
+from hostmetrics.operators.decoding import accepted_messages, first_deliveries
 from hostmetrics.operators.readings import READING_ORDER, SERIES_KEYS
 from hostmetrics.schemas import METRIC_HISTORY
 from hostmetrics.sources.merging import not_stored
@@ -22,8 +22,7 @@ def store_archive(history: DataFrame, path: str) -> Table:
 
 def merge_topic(archive: Table, records: DataFrame) -> DataFrame:
     """Add the topic's metric messages that the archive lacks, and return them. Archived rows are never rewritten."""
-    accepted = decode_messages(records).where(rejection_reason().isNull())
-    messages = checkpoint(first_deliveries(accepted).select(METRIC_HISTORY.names))
+    messages = checkpoint(first_deliveries(accepted_messages(records)).select(METRIC_HISTORY.names))
     archive.append(not_stored(messages, archive.read(), ["trace_id"]) if archive.exists else messages)
     return archive.read_last_written()
 

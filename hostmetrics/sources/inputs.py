@@ -27,7 +27,9 @@ def read_files(
 
     Outside a stream the path may also be that of a ``Table``, so one job's output can be the next one's input.
     """
-    if not streaming and (table := Table(spark, path)).exists:
+    if (table := Table(spark, path)).exists:
+        if streaming:
+            raise ValueError(f"{path} is a table, whose rows can change; a stream follows a folder of plain files")
         return table.read().select(schema.names)
     reader = spark.readStream if streaming else spark.read
     defaults = {"header": "true"} if fmt == "csv" else {}

@@ -37,8 +37,8 @@ def upsert(table: Table, changes: DataFrame, key: str, batch: str | None = None)
     table.replace(periods, rows, batch)
 
 
-def append_unseen(journal: Table, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
-    """Add to the journal the distinct rows that it lacks, and return them. Equal keys must mean equal times.
+def append_unseen(journal: Table, rows: DataFrame, batch: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add to the journal the distinct rows that it lacks, and return them. Give ``keys`` if they identify a row.
 
     A repeated batch changes nothing and returns what it returned the first time. The journal is how a stream tells
     copies from new rows however late they come, without state that grows on the executors.
@@ -47,7 +47,8 @@ def append_unseen(journal: Table, rows: DataFrame, keys: Sequence[str], batch: s
         journal.append(rows.distinct(), batch)
     elif not journal.has_applied(batch):
         distinct = checkpoint(rows.distinct())
-        journal.append(not_stored(distinct, journal.read(journal.periods_of(distinct)), keys), batch)
+        seen = journal.read(journal.periods_of(distinct))
+        journal.append(not_stored(distinct, seen, keys or rows.columns), batch)
     return journal.read_last_written()
 
 

@@ -53,7 +53,7 @@ def track_pressure(
         spark = rows.sparkSession
         journal, table = Table(spark, f"{table_path}/journal", "published_at"), Table(spark, table_path, "published_at")
         relevant = archive_readings(rows).where(f"{_IS_TRIGGER} OR {_IS_PARTNER}")
-        fresh = append_unseen(journal, relevant, ["trace_id"], batch)
+        fresh = append_unseen(journal, relevant, batch)
         if not table.exists:
             table.append(match_pressure(fresh, tolerance), batch)
         elif not table.has_applied(batch):

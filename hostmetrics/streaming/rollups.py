@@ -25,7 +25,7 @@ def track_sliding_usage(
     def handle(rows: DataFrame, batch: str) -> None:
         spark = rows.sparkSession
         readings = archive_readings(decode_messages(rows)).dropna(subset=["resource_name", "published_at"])
-        fresh = append_unseen(Table(spark, f"{table_path}/journal", "published_at"), readings, readings.columns, batch)
+        fresh = append_unseen(Table(spark, f"{table_path}/journal", "published_at"), readings, batch)
         usage = F.col("usage_percent")
         additions = fresh.select(
             *SERIES_KEYS,
@@ -56,7 +56,7 @@ def track_hourly_usage(samples: DataFrame, table_path: str, run: StreamRun) -> S
     def handle(rows: DataFrame, batch: str) -> None:
         spark = rows.sparkSession
         journal = Table(spark, f"{table_path}/journal", "sampled_at")
-        fresh = as_readings(append_unseen(journal, sample_usage(rows), ["sample_id"], batch))
+        fresh = as_readings(append_unseen(journal, sample_usage(rows), batch, keys=["sample_id"]))
         additions = fresh.withColumn("level", alert_level("usage_percent")).select(
             "host_id",
             "resource_name",

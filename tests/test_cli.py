@@ -40,7 +40,10 @@ def test_from_the_monitor_through_the_topic_into_tables(spark, tmp_path, run, st
     run("land --topic @topic --table @landed --quarantine @rejected --checkpoint @p2 --drain")
     run("track-status --topic @topic --table @status --checkpoint @p3 --drain")
     run("track-sliding-usage --topic @topic --table @sliding --checkpoint @p4 --drain")
-    assert [stored(name).count() for name in ("landed", "rejected", "status", "sliding")] == [6, 0, 6, 18]
+    run("track-notifications --topic @topic --table @pages --checkpoint @p5 --drain")
+    assert [stored(name).count() for name in ("landed", "rejected", "status", "sliding", "pages")] == [6, 0, 6, 18, 3]
+    with pytest.raises(ValueError, match="is a table"):
+        run("track-sessions --history @landed --table @sessions --checkpoint @p6 --drain")
 
 
 def test_from_a_backfill_into_the_archive_and_back_out(spark, tmp_path, run, stored, capsys):

@@ -68,7 +68,7 @@ def test_a_journal_admits_each_row_once_through_repeats_and_compaction(spark, tm
     for batch in range(4):
         for _ in range(2):
             journal = Table(spark, str(tmp_path), "time")
-            fresh = append_unseen(journal, rows_at(spark, 0, batch, batch), ["minute"], str(batch))
+            fresh = append_unseen(journal, rows_at(spark, 0, batch, batch), str(batch))
             assert values(fresh, "minute") == [batch]
     assert minutes_in(spark, tmp_path) == [0, 1, 2, 3]
     assert len({name.rpartition("/")[0] for name in journal.read().inputFiles()}) == 2
