@@ -27,7 +27,7 @@ def _usual_layout(wrapped: bool) -> str:
     Bytes that are not UTF-8 reach a pattern as the replacement character, which this one doesn't accept.
     """
     outer, quote = ('"', r'\\"') if wrapped else ("", '"')
-    text, number = rf'{quote}([^"\\\x00-\x1f�]*+){quote}', r"((?:0|[1-9]\d?\d?)\.\d{1,17})"
+    text, number = rf'{quote}([^"\\\x00-\x1f\uFFFD]*+){quote}', r"((?:0|[1-9]\d?\d?)\.\d{1,17})"
 
     def section(name: str) -> str:
         members = (f"{quote}{member}{quote}:{number if member == USAGE_MEMBER else text}" for member in SECTIONS[name])

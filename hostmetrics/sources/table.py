@@ -68,10 +68,6 @@ class Table:
         """The periods that hold rows."""
         return set(self._version.folders.values())
 
-    @property
-    def last_written_periods(self) -> set[Period]:
-        return {self._version.folders[folder] for folder in self._version.last_written}
-
     def period_at(self, time: datetime) -> int:
         return bucket_number_of(time, self._period_length)
 
@@ -103,8 +99,8 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> "Table":
         return self.replace((), rows, batch)
 
-    def overwrite(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        return self.replace(self.periods, rows, batch)
+    def overwrite(self, rows: DataFrame) -> "Table":
+        return self.replace(self.periods, rows)
 
     def overwrite_periods(self, rows: DataFrame) -> "Table":
         """Replace the periods that the rows belong to, and keep all others."""
@@ -136,6 +132,10 @@ class Table:
             rows = self.read(scattered)
             self._publish(scattered, self._write(rows), rows.schema, None)
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._version.schema)
+
     @property
     def _period_length(self) -> timedelta:
         return self._version.period_hours * HOUR
@@ -149,8 +149,7 @@ class Table:
     def _read(self, folders: list[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(self._version.schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> dict[str, Period]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -166,6 +165,8 @@ class Table:
         self, retired: Collection[Period], written: dict[str, Period], schema: StructType, batch: str | None
     ) -> "Table":
         kept = {folder: period for folder, period in self._version.folders.items() if period not in retired}
+        if kept and _columns(schema) != _columns(self._schema):
+            raise ValueError(f"rows with the columns {schema.names} don't fit the table at {self.path}")
         version = replace(
             self._version,
             number=self._version.number + 1,
@@ -177,3 +178,7 @@ class Table:
         (self._versions / _VERSION_FILE.format(version.number)).create_text(json.dumps(asdict(version)))
         self._version = version
         return self
+
+
+def _columns(schema: StructType) -> set[str]:
+    return {column.simpleString() for column in schema}

@@ -64,7 +64,7 @@ class TopicFolder:
     """Topic records as Parquet files; ``options`` go to the Parquet reader and writer.
 
     Every send adds a segment, whose number becomes ``partition_no``. Sorting by it and by ``log_offset``, or reading
-    the files by name, gives the order of sending. The folder has one writer at a time.
+    the files by name, gives the order of sending. The folder has one writer at a time and keeps all segments.
     """
 
     path: str

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hostmetrics.operators.messages import add_trace_ids
@@ -80,13 +81,16 @@ def test_every_rejected_record_is_quarantined_once_with_its_bytes(spark, data_di
     assert_same_rows(quarantine.drop("reason"), records.join(accepted, ["log_offset", "partition_no"], "left_anti"))
 
 
-def test_a_crash_between_journal_and_table_counts_nothing_twice(spark, tmp_path, monkeypatch):
+def test_a_crash_between_journal_and_table_counts_nothing_twice(spark, tmp_path):
     make_samples(spark, {}, {}).write.parquet(f"{tmp_path}/in")
     samples, run = read_samples(spark, f"{tmp_path}/in", streaming=True), StreamRun(f"{tmp_path}/progress", drain=True)
-    with monkeypatch.context() as broken, pytest.raises(Exception, match="fold_into"):
-        broken.delattr(rollups, "fold_into")
+    obstacle = tmp_path / "hours/data"
+    obstacle.parent.mkdir()
+    obstacle.touch()
+    with pytest.raises(StreamingQueryException):
         rollups.track_hourly_usage(samples, f"{tmp_path}/hours", run).awaitTermination()
     assert read_table(spark, f"{tmp_path}/hours/journal").count() == 2
+    obstacle.unlink()
     rollups.track_hourly_usage(samples, f"{tmp_path}/hours", run).awaitTermination()
     assert values(read_table(spark, f"{tmp_path}/hours").where("resource_name = 'CPU'"), "normal_readings") == [2]
 
@@ -126,6 +130,13 @@ def test_a_batch_neither_reads_nor_rewrites_days_that_it_cannot_affect(spark, tm
     assert not any(folder.endswith(first_day) for folder in Table(spark, f"{tmp_path}/table").retired_folders())
 
 
+@pytest.mark.parametrize("name", [name for name, (source, _, _) in JOBS.items() if source == "metric_history"])
+def test_calm_batches_before_and_after_an_alert_change_nothing(spark, tmp_path, name):
+    readings = [(0, "s", "CPU", 5), (1, "s", "CPU", 95), (1, "s", "Memory", 95), (2, "s", "CPU", 5)]
+    path = replay(make_history(spark, readings), JOBS[name][1], tmp_path, F.minute("published_at"))
+    assert JOBS[name][2](spark, path).count() == (2 if name == "stream_throttled_notifications" else 1)
+
+
 @pytest.mark.parametrize("query", ["monitor_stream"])
 def test_the_live_monitor_sends_every_record_with_a_new_id_and_the_present_time(query, result, data_dir):
     body = list(METRIC_COLUMNS)

@@ -55,6 +55,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert minutes_in(spark, tmp_path) == [0, 1]
 
 
+def test_rows_with_other_columns_are_refused(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).append(rows_at(spark, 1))
+    with pytest.raises(ValueError, match="don't fit"):
+        table.append(rows_at(spark, 2).drop("time"))
+    assert minutes_in(spark, tmp_path) == [1]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     first.append(rows_at(spark, 1))
