@@ -12,6 +12,7 @@ from hostmetrics.operators.readings import SAMPLE_ORDER
 from hostmetrics.operators.scans import running_count
 from hostmetrics.operators.series import Series
 from hostmetrics.operators.slicing import has_long_key
+from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import Topic, publish
 from hostmetrics.wire import METRIC_MESSAGE, THRESHOLDS, MessageKind, Thresholds
@@ -69,7 +70,8 @@ def publish_counters(
         stamped = stamp_time(add_trace_ids(label_hosts(in_order), ["sample_id"]), "sampled_at")
         return to_messages(stamped, body, kind, keep=["sample_id"])
 
-    publish(samples.dropDuplicates(["sample_id"]), topic, order_by=SAMPLE_ORDER, key="host_id", encode=encode)
+    distinct = checkpoint(samples.dropDuplicates(["sample_id"]))
+    publish(distinct, topic, order_by=SAMPLE_ORDER, key="host_id", encode=encode)
 
 
 def republish_archive(history: DataFrame, topic: Topic, kind: MessageKind = METRIC_MESSAGE) -> None:
@@ -80,5 +82,5 @@ def republish_archive(history: DataFrame, topic: Topic, kind: MessageKind = METR
 
     records = history.withColumn("resource_rank", resource_rank("resource_name"))
     by_server = Series.of(records, ["server_name"], ["published_at", "resource_rank", "trace_id"], drop_copies=True)
-    numbered = by_server.annotate(send_order=running_count()).rows
+    numbered = checkpoint(by_server.annotate(send_order=running_count()).rows)
     publish(numbered, topic, order_by=["send_order"], key="server_name", encode=encode)

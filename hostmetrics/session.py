@@ -7,27 +7,20 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.hostmetrics.sliceRows"
 PERIOD_HOURS = "spark.hostmetrics.periodHours"
 
-_AT_STARTUP = {
+_PREFERRED = {
     "spark.ui.enabled": "false",
+    # Split a skewed join even where a later step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint in every batch; Spark drops those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs milliseconds each, in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_UNLESS_SET = {
-    # Split a skewed join even where a later step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A megabyte of shuffled samples is seconds of encoding, so even a small batch should use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
-}
 
 
 def create_session(app_name: str = "hostmetrics", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Master and sizing are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config(map={**_AT_STARTUP, **(settings or {})}).getOrCreate()
-    for key, value in _UNLESS_SET.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    return SparkSession.builder.appName(app_name).config(map={**_PREFERRED, **(settings or {})}).getOrCreate()
 
 
 def slice_rows(spark: SparkSession) -> int:

@@ -69,10 +69,14 @@ class TopicFolder:
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    min_rows_per_task: int = 5_000
 
     def in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
         """Sorting by ranges lets a busy key continue from one file to the next."""
-        yield rows.orderBy(key, *order)
+        # Encoding costs by the row. Left to itself, Spark would size the tasks by compressed bytes.
+        most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(rows.count() // self.min_rows_per_task + 1, most_tasks)
+        yield rows.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
 
     def send(self, messages: DataFrame) -> None:
         """Append the messages. Unlike a broker, the folder also keeps any other columns that they have."""
@@ -120,7 +124,7 @@ def publish(
     """Send messages to the topic. With ``order_by``, those of one ``key`` arrive in that order; this takes a shuffle.
 
     ``encode`` turns the rows into messages after that shuffle, and must keep their order. A message is several
-    times the size of its row, so it pays to sort first and encode last.
+    times the size of its row, so it pays to sort first and encode last. Ordering reads ``rows`` more than once.
     """
     for portion in topic.in_order(rows, key, order_by) if order_by else [rows]:
         topic.send(encode(portion) if encode else portion)

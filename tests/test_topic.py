@@ -73,10 +73,8 @@ def by_key_in_file_order(folder: Path) -> list[list[dict]]:
     return list(by_key.values())
 
 
-@pytest.fixture
-def many_files(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        yield
+def in_many_files(folder: Path) -> TopicFolder:
+    return TopicFolder(str(folder), min_rows_per_task=1)
 
 
 def test_locations():
@@ -102,9 +100,9 @@ def test_a_broker_gets_a_busy_server_in_order_from_tasks_of_bounded_size(with_ka
     ]
 
 
-def test_a_backfill_keeps_each_server_in_order_across_files(spark, data_dirs, tmp_path, many_files):
+def test_a_backfill_keeps_each_server_in_order_across_files(spark, data_dirs, tmp_path):
     samples = load_table(spark, data_dirs["odd"], "host_samples")
-    publisher.publish_samples(samples, TopicFolder(str(tmp_path)), keep=["sampled_at", "sample_id", "resource_name"])
+    publisher.publish_samples(samples, in_many_files(tmp_path), keep=["sampled_at", "sample_id", "resource_name"])
     for rows in by_key_in_file_order(tmp_path):
         order = [
             (row["sampled_at"] or datetime.min, row["sample_id"], RESOURCES.index(row["resource_name"])) for row in rows
@@ -114,26 +112,26 @@ def test_a_backfill_keeps_each_server_in_order_across_files(spark, data_dirs, tm
     assert max(sizes) < sum(sizes) / 4
 
 
-def test_a_flood_of_one_sample_is_published_in_full_and_in_order_by_several_tasks(spark, tmp_path, many_files):
+def test_a_flood_of_one_sample_is_published_in_full_and_in_order_by_several_tasks(spark, tmp_path):
     flood = make_samples(spark, *[{"sample_id": 1, "sampled_at": at(0)}] * 2000)
     with settings(spark, {SLICE_ROWS: 500}):
-        publisher.publish_samples(flood, TopicFolder(str(tmp_path)), keep=["resource_name"])
+        publisher.publish_samples(flood, in_many_files(tmp_path), keep=["resource_name"])
     (rows,) = by_key_in_file_order(tmp_path)
     assert [row["resource_name"] for row in rows] == [name for name in RESOURCES for _ in range(2000)]
     assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 1500
 
 
-def test_the_archive_lies_in_the_topic_in_its_send_order(spark, data_dirs, tmp_path, many_files):
-    history, topic = load_table(spark, data_dirs["odd"], "metric_history"), TopicFolder(str(tmp_path))
+def test_the_archive_lies_in_the_topic_in_its_send_order(spark, data_dirs, tmp_path):
+    history, topic = load_table(spark, data_dirs["odd"], "metric_history"), in_many_files(tmp_path)
     publisher.republish_archive(history, topic)
     for rows in by_key_in_file_order(tmp_path):
         assert [row["send_order"] for row in rows] == list(range(1, len(rows) + 1))
     assert_same_rows(read_metrics(spark, topic).select(history.columns), history.distinct())
 
 
-def test_migration_keeps_order_loses_nothing_and_can_be_repeated(spark, data_dirs, tmp_path, many_files):
+def test_migration_keeps_order_loses_nothing_and_can_be_repeated(spark, data_dirs, tmp_path):
     records = load_table(spark, data_dirs["odd"], "topic_records")
-    once, twice = TopicFolder(f"{tmp_path}/once"), TopicFolder(f"{tmp_path}/twice")
+    once, twice = in_many_files(tmp_path / "once"), in_many_files(tmp_path / "twice")
     migration.reencode_plain(records, once, f"{tmp_path}/rejected")
     for rows in by_key_in_file_order(tmp_path / "once"):
         places = [(row["source_partition"], row["source_offset"]) for row in rows]
