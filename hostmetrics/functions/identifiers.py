@@ -32,8 +32,11 @@ def _label(number: ColumnOrName, text_format: str) -> Column:
 
 def repeatable_trace_id(*parts: ColumnOrName) -> Column:
     """A name-based (version 3) UUID: the same parts always give the same id, so readers can drop repeats."""
-    digest = F.md5(F.concat_ws("|", *(as_column(part).cast("string") for part in parts)))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    text = F.md5(F.concat_ws("|", *(as_column(part).cast("string") for part in parts)))
+    # From the back: hyphens go in, and the variant and version digits replace the 17th and 13th of the digest.
+    for inserted, position, replaced in (("-", 21, 0), ("-8", 17, 1), ("-3", 13, 1), ("-", 9, 0)):
+        text = F.overlay(text, F.lit(inserted), position, replaced)
+    return text
 
 
 def is_uuid(text: ColumnOrName) -> Column:
