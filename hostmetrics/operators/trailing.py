@@ -13,7 +13,7 @@ from hostmetrics.operators.as_of import join_as_of
 from hostmetrics.operators.scans import Reducer, running
 from hostmetrics.operators.series import Series
 from hostmetrics.session import slice_rows
-from hostmetrics.sources.scratch import broadcast_if_few, checkpoint, materialize
+from hostmetrics.sources.scratch import broadcast_if_small, checkpoint, materialize
 
 # A series is dense if one span of it holds more rows than this, judging by so many draws from them.
 _ROWS_PER_SPAN = 2048
@@ -65,7 +65,7 @@ def _dense_keys(rows: DataFrame, keys: Sequence[str], at: str, span: timedelta)
     drawn = rows.select(*keys, at).sample(fraction=draws / rows_per_span, seed=0)
     crowded = drawn.groupBy(*keys, bucket_number(at, span)).count().where(F.col("count") > draws)
     dense_keys = checkpoint(crowded.select(*keys).distinct())
-    return None if dense_keys.isEmpty() else broadcast_if_few(dense_keys)
+    return None if dense_keys.isEmpty() else broadcast_if_small(dense_keys)
 
 
 def _by_range_frames(

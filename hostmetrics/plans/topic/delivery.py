@@ -11,7 +11,7 @@ from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.operators.percentiles import percentile
 from hostmetrics.operators.scans import MAX, SUM, overall, running
 from hostmetrics.operators.series import Series
-from hostmetrics.sources.scratch import broadcast_if_few, checkpoint
+from hostmetrics.sources.scratch import broadcast_if_small, checkpoint
 from hostmetrics.wire import METRIC_COLUMNS
 
 
@@ -46,7 +46,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     # Two distinct counts triple the rows that are shuffled, so the ids that occur once are dropped first.
     repeated_ids = checkpoint(deliveries.groupBy("trace_id").count().where("count > 1").select("trace_id"))
     return (
-        deliveries.join(broadcast_if_few(repeated_ids), "trace_id", "left_semi")
+        deliveries.join(broadcast_if_small(repeated_ids), "trace_id", "left_semi")
         .groupBy("trace_id")
         .agg(
             F.count("*").alias("deliveries"),

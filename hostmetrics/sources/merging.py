@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostmetrics.sources.scratch import broadcast_if_few, checkpoint
+from hostmetrics.sources.scratch import broadcast_if_small, checkpoint
 from hostmetrics.sources.table import Period, Table
 
 
@@ -14,7 +14,7 @@ def match_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
     The table is first narrowed to the keys at hand. While those are few, it is only scanned, not shuffled.
     """
-    known = stored.join(broadcast_if_few(rows.select(key)), key, "left_semi")
+    known = stored.join(broadcast_if_small(rows.select(key)), key, "left_semi")
     return rows.join(known.select(key, F.struct(*stored.columns).alias("stored")), key, "left")
 
 
@@ -22,7 +22,7 @@ def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     """Of checkpointed rows, those whose keys no stored row has. Null equals null. Narrows like ``match_stored``."""
     identity = F.struct(*keys)
     stored_keys, row_keys = (side.select(identity.alias("_identity")) for side in (stored, rows))
-    known = stored_keys.join(broadcast_if_few(row_keys), "_identity", "left_semi")
+    known = stored_keys.join(broadcast_if_small(row_keys), "_identity", "left_semi")
     return rows.join(known, identity == F.col("_identity"), "left_anti")
 
 
@@ -33,7 +33,7 @@ def upsert(table: Table, changes: DataFrame, key: str, batch: str | None = None)
     periods = table.periods_of(outdated)
     rows = changes.drop("stored")
     if periods:
-        rows = rows.unionByName(table.read(periods).join(broadcast_if_few(outdated.select(key)), key, "left_anti"))
+        rows = rows.unionByName(table.read(periods).join(broadcast_if_small(outdated.select(key)), key, "left_anti"))
     table.replace(periods, rows, batch)
 
 

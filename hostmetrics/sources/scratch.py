@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
-_MAX_BROADCAST_KEYS = 500_000
+_MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 32
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count checkpointed join keys, whose size Spark can only guess. Few are broadcast; many are left to a shuffle."""
-    return keys.hint("broadcast") if keys.count() <= _MAX_BROADCAST_KEYS else keys
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure checkpointed join keys, whose size Spark can only guess. Broadcast them if they fit, else shuffle."""
+    size = keys.selectExpr(f"coalesce(sum(octet_length(string(struct(*))) + {_BYTES_PER_ROW}), 0)").first()[0]
+    return F.broadcast(keys) if size <= _MAX_BROADCAST_BYTES else keys

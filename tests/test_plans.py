@@ -6,7 +6,7 @@ from hostmetrics.catalog import QUERIES
 from hostmetrics.operators.decoding import decode_messages, rejection_reason
 from hostmetrics.session import SLICE_ROWS
 from hostmetrics.sources.inputs import load_table
-from hostmetrics.sources.scratch import materialize, scratch_folder
+from hostmetrics.sources.scratch import broadcast_if_small, materialize, scratch_folder
 from tests.support import physical_plan, settings
 
 
@@ -58,6 +58,13 @@ def test_the_daily_top_is_limited_before_its_shuffle(plan_of):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of("top_servers_daily").splitlines())
 
 
+@pytest.mark.parametrize(("key_length", "is_broadcast"), [(10, True), (50_000, False)])
+def test_keys_are_broadcast_by_their_measured_size(spark, key_length, is_broadcast):
+    keys = spark.range(1000).selectExpr(f"lpad(id, {key_length}, 'x') AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert ("Broadcast" in physical_plan(keys.join(broadcast_if_small(keys), "key", "left_semi"))) == is_broadcast
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "x").startswith(shared)
