@@ -52,7 +52,7 @@ class Series:
         cuts = Cuts.find(rows, keys, order, rows_per_slice or slice_rows(rows.sparkSession))
         if cuts is not None:
             # Very many copies of one row collapse in every task before they travel.
-            rows = cuts.apply(rows.distinct() if drop_copies and cuts.has_mass_copies else rows)
+            rows = cuts.apply(checkpoint(rows.distinct()) if drop_copies and cuts.has_mass_copies else rows)
         series = cls(tuple(keys), tuple(order), cuts is not None, rows, rows if cuts else None, drop_copies)
         arranged = rows.repartition(*series._group)
         if drop_copies:

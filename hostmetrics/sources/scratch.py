@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep parsed rows on the executors while the block writes them to several places. Lost parts are recomputed."""
+    """Keep the rows on the executors while the block reads them several times. Lost parts are recomputed."""
     try:
         yield rows.persist()
     finally:

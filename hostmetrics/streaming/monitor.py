@@ -32,7 +32,12 @@ def monitor_samples(
 
     After a crash the last batch may be sent again. Choose ``repeatable`` messages if readers have to recognize that.
     """
-    return run.start(samples, lambda rows, batch: publish_samples(rows, topic, repeatable, thresholds, kind))
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            publish_samples(rows, topic, repeatable, thresholds, kind)
+
+    return run.start(samples, handle)
 
 
 def monitor_lines(

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from hostmetrics.catalog import QUERIES
 from hostmetrics.session import PERIOD_HOURS, SLICE_ROWS, create_session
-from tests.odd_data import write_odd_tables
+from tests.odd_data import write_odd_tables, write_tables
 
 # The odd tables are processed with keys cut into tiny slices, with short table periods, and in a time zone whose
 # daylight-saving gap holds some of their times. None of that may change a result.
@@ -34,9 +34,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    odd = tmp_path_factory.mktemp("odd")
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     write_odd_tables(odd)
-    return {"fleet": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "odd": str(odd)}
+    write_tables(empty)
+    return {"fleet": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "odd": str(odd), "empty": str(empty)}
 
 
 @pytest.fixture(params=["fleet", "odd"])

@@ -14,6 +14,12 @@ def test_query_equals_its_definition(query, result, data_dir):
     assert_same_rows(result, defined_result(query, data_dir))
 
 
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_copes_with_empty_tables(query, result):
+    assert result.num_rows == (720 if query == "usage_heatmap" else 0)
+
+
 @pytest.mark.parametrize(
     "other",
     [

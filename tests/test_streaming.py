@@ -185,6 +185,7 @@ def test_a_timed_monitor_sends_nothing_without_new_input(spark, tmp_path):
         running = monitor_samples(samples, topic, StreamRun(f"{tmp_path}/progress", interval="100 milliseconds"))
         running.processAllAvailable()
         assert running.isActive
+        assert sum(progress.numInputRows for progress in running.recentProgress) <= 1
         running.stop()
         assert topic.read(spark).count() == 3
 
