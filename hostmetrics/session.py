@@ -1,6 +1,7 @@
 """The Spark session that the command line uses, and the settings that the library reads from any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,22 @@ def create_session(app_name: str = "hostmetrics", settings: Mapping[str, str] |
     return SparkSession.builder.appName(app_name).config(map={**_PREFERRED, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one key a task takes on before the key is split across tasks."""
     return int(spark.conf.get(SLICE_ROWS, "250000"))

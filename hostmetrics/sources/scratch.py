@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostmetrics.session import configured
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 32
@@ -44,6 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def finish_phase(rows: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark frees the shuffle files at once. A job then needs disk for one phase only."""
+    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block reads them several times. Lost parts are recomputed."""
