@@ -62,10 +62,8 @@ def train_risk_model(samples: DataFrame, outages: DataFrame, cutoff: datetime, m
     settled = complete_usage(samples.where(F.col("sampled_at") < local_time(cutoff - HORIZON))).distinct()
     labelled = label_samples(settled, outages.where(F.col("started_at") < local_time(cutoff)))
     examples = labelled.select(*_USAGES, "fails_soon").union(samples.sparkSession.sql(_PRIOR))
-    # To the whole percent there are about a million kinds of example at most, which bounds the cost of iterating.
-    kinds = examples.groupBy(*(F.round(usage).alias(usage) for usage in _USAGES), "fails_soon").count()
-    training = checkpoint(kinds.select(_features(), F.col("fails_soon").cast("double").alias("label"), "count"))
-    logistic = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.1, tol=1e-3)
+    training = checkpoint(examples.select(_features(), F.col("fails_soon").cast("double").alias("label")))
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.1, tol=1e-3)
     logistic.fit(training).save(model_path)
 
 

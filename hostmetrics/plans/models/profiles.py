@@ -1,96 +1,68 @@
 """Workload profiles: k-means over the hosts' mean usage.
 
-One k-means run often ends in a poor local optimum, and many runs over all hosts take hundreds of passes. So the many
-starts are tried on a grid summary of bounded size, and only the best is refined over all hosts.
+One k-means run often ends in a poor local optimum, and many runs in turn take hundreds of passes. So all runs advance
+together: each pass over the hosts seeds or moves the centres of every run, and only centres and costs come back.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.operators.readings import complete_usage, host_series
 from hostmetrics.sources.scratch import checkpoint
 
-_AXES = {"mean_cpu": "cpu_usage", "mean_memory": "memory_usage", "mean_disk": "disk_usage"}
-
-# Grid widths from fine to coarse. The coarsest divides 0 to 100 into 26^3 cells and so always fits the limit.
-_CELL_WIDTHS = [4.0 / 8**step for step in reversed(range(17))]
-_MAX_CELLS = 20_000
+Centres = list[list[float]]
 
-_STARTS = 40
-_MAX_ITERATIONS = 100
-_MIN_IMPROVEMENT = 1e-4
+_AXES = {"mean_cpu": "cpu_usage", "mean_memory": "memory_usage", "mean_disk": "disk_usage"}
+_MIN_IMPROVEMENT = 1e-3
 
 
-def workload_profiles(samples: DataFrame, profiles: int = 5, max_cells: int = _MAX_CELLS) -> DataFrame:
+def workload_profiles(samples: DataFrame, profiles: int = 5, runs: int = 32) -> DataFrame:
     """Each host's mean usages and its ``profile``, numbered from the least to the most CPU-heavy."""
     means = (F.avg(usage).alias(axis) for axis, usage in _AXES.items())
     hosts = checkpoint(host_series(complete_usage(samples)).rows.groupBy("host_id").agg(*means))
-    cells = _grid_summary(hosts, max_cells)
-    if len(cells) == 0:
-        return hosts.withColumn("profile", F.lit(0))
-    random = np.random.default_rng(0)
-    _, centres = min((_k_means(cells[:, :-1], cells[:, -1], profiles, random) for _ in range(_STARTS)))
-    return hosts.withColumn("profile", _nearest(_refine(hosts, centres))["profile"])
-
-
-def _grid_summary(hosts: DataFrame, max_cells: int) -> np.ndarray:
-    """Centre and number of the hosts in each occupied cell, on the finest grid with about ``max_cells`` or fewer."""
-
-    def cell(width: float) -> str:
-        return f"array({', '.join(f'floor({axis} / {width!r}D)' for axis in _AXES)})"
-
-    grids = F.posexplode(F.expr(f"array({', '.join(f'xxhash64({cell(width)})' for width in _CELL_WIDTHS)})"))
-    occupied = hosts.select(grids).groupBy("pos").agg(F.hll_sketch_estimate(F.hll_sketch_agg("col"))).collect()
-    width = min((_CELL_WIDTHS[grid] for grid, count in occupied if count <= max_cells), default=_CELL_WIDTHS[-1])
-    summary = hosts.groupBy(F.expr(cell(width)).alias("cell")).agg(*map(F.avg, _AXES), F.count("*")).drop("cell")
-    return np.array(sorted(summary.collect()), dtype=float)
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
-    """Cost and sorted centres of one weighted k-means++ run."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    while len(centres) < min(k, len(points)):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    nearest = distances(centres).argmin(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        members = np.eye(len(centres))[nearest] * weights[:, None]
-        moved = members.T @ points / members.sum(axis=0)[:, None]
-        before, nearest = nearest, distances(moved).argmin(axis=1)
-        if len(np.unique(nearest)) < len(centres):
-            break
-        centres = moved
-        if (nearest == before).all():
-            break
-    return float(weights @ distances(centres).min(axis=1)), sorted(centres.tolist())
-
-
-def _nearest(centres: list) -> Column:
-    """The struct of squared ``distance`` to the nearest centre and its number, ``profile``."""
-    distances = (" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
-    options = (f"struct({distance} AS distance, {number} AS profile)" for number, distance in enumerate(distances))
-    return F.expr(f"array_min(array({', '.join(options)}))")
-
-
-def _refine(hosts: DataFrame, centres: list) -> list:
-    """Lloyd's iterations over all hosts, until moving the centres gains next to nothing or would empty a profile."""
-    candidates = centres
-    for _ in range(_MAX_ITERATIONS):
-        groups = (
-            hosts.withColumn("nearest", _nearest(candidates))
-            .groupBy("nearest.profile")
-            .agg(F.count("*"), F.sum("nearest.distance"), *map(F.avg, _AXES))
-        )
-        table = np.array(sorted(groups.collect()), dtype=float)
-        if len(table) < len(centres):
-            break
-        centres, sizes, cost, means = candidates, table[:, 1], table[:, 2].sum(), table[:, 3:]
-        if sizes @ ((means - centres) ** 2).sum(axis=1) <= _MIN_IMPROVEMENT * cost:
-            break
-        candidates = sorted(means.tolist())
-    return centres
+    _, centres = min(_converge(hosts, _seed(hosts, profiles, runs)), default=(0, []))
+    return _with_nearest(hosts, [centres]).select(*hosts.columns, "profile")
+
+
+def _with_nearest(hosts: DataFrame, runs: list[Centres]) -> DataFrame:
+    """Each host once per ``run``, with the number of the nearest centre, ``profile``, and its squared ``distance``."""
+    distance = " + ".join(f"pow({axis} - centre[{number}], 2)" for number, axis in enumerate(_AXES))
+    nearest = f"array_min(transform(centres, (centre, n) -> struct({distance} AS distance, n AS profile)))"
+    all_centres = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+    in_runs = hosts.select("*", F.posexplode(all_centres).alias("run", "centres"))
+    return in_runs.withColumn("nearest", F.expr(nearest)).select(*hosts.columns, "run", "nearest.*")
+
+
+def _seed(hosts: DataFrame, profiles: int, count: int) -> list[Centres]:
+    """k-means++: the host with the shortest exponential wait, at the rate of its distance, is the next centre."""
+    runs = [[] for _ in range(count)]
+    for step in range(profiles):
+        wait = F.expr(f"-ln((shiftrightunsigned(xxhash64(host_id, run, {step}), 11) + 1) / pow(2, 53)) / rate")
+        rated = _with_nearest(hosts, runs).withColumn("rate", F.coalesce("distance", F.lit(1.0))).where("rate > 0")
+        for run, centre in rated.groupBy("run").agg(F.min_by(F.array(*_AXES), wait)).collect():
+            runs[run].append(centre)
+    return [sorted(centres) for centres in runs]
+
+
+def _converge(hosts: DataFrame, runs: list[Centres]) -> Iterator[tuple[float, Centres]]:
+    """Lloyd's iterations, with the cost of each step. A run ends once it gains next to nothing or empties a profile."""
+    while runs:
+        figures = F.count("*"), F.sum("distance"), *map(F.avg, _AXES)
+        groups = defaultdict(list)
+        for run, _, *row in sorted(_with_nearest(hosts, runs).groupBy("run", "profile").agg(*figures).collect()):
+            groups[run].append(row)
+        moving = []
+        for run, rows in groups.items():
+            if len(rows) == len(runs[run]):
+                table = np.array(rows)
+                sizes, cost, means = table[:, 0], table[:, 1].sum(), table[:, 2:]
+                yield cost, runs[run]
+                # Averaging equal points can move a centre by its last bit, for ever.
+                if sizes @ ((means - runs[run]) ** 2).sum(axis=1) > _MIN_IMPROVEMENT * cost + sizes.sum() * 1e-18:
+                    moving.append(sorted(means.tolist()))
+        runs = moving

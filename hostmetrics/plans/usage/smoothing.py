@@ -1,8 +1,10 @@
 """Each series seen against its own recent past."""
 
 import math
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from hostmetrics.operators.columns import with_column_once
 from hostmetrics.operators.readings import SERIES_KEYS, archive_readings, reading_series
 from hostmetrics.operators.scans import MAX, SUM, following, previous, recent, run_start, running_count
 from hostmetrics.operators.trailing import Trailing, with_trailing
+from hostmetrics.sources.scratch import materialize
 
 _READING = ("trace_id", *SERIES_KEYS, "published_at")
 
-# A weight that is far too small to change a double.
-_NEGLIGIBLE = 1e-25
+# Dividing a usage by this, and adding up many such, stays far within the range of a double.
+_SMALLEST_POWER = 1e-250
 
 
 def moving_averages(history: DataFrame) -> DataFrame:
@@ -36,31 +39,51 @@ def exponential_smoothing(history: DataFrame, alpha: float = 0.2, restart_after:
     """``smoothed = alpha * usage + (1 - alpha) * previous smoothed``, starting afresh after a long gap.
 
     Unrolled, the recursion is a running sum of usages scaled by powers of ``1 - alpha``. To keep those powers within a
-    double, a run is summed in blocks, each preceded by as many readings as still bear on its first value.
+    double, a run is summed in blocks. A full block acts on the value before it as one decay and one addition, which
+    carries that value exactly from block to block.
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie between 0 and 1")
-    memory = math.ceil(math.log(_NEGLIGIBLE) / math.log(1 - alpha))
-    block_size = 10 * memory
+    block_size = math.ceil(math.log(_SMALLEST_POWER) / math.log(1 - alpha))
     continues = F.col("published_at") <= F.col("previous_at") + restart_after
-    blocks = (
+    block = [*SERIES_KEYS, "run", "block"]
+    readings = materialize(
         reading_series(history)
         .annotate(previous_at=previous("published_at"), position=running_count())
         .annotate(run=run_start("position", continues))
-        .rows.withColumn("step", F.expr("position - run"))
-        .withColumn("block", F.expr(f"explode(sequence(step div {block_size}, (step + {memory}) div {block_size}))"))
-        .withColumn("offset", F.expr(f"step - block * {block_size}"))
-    )
-    usage, is_restart, decay = F.col("usage_percent"), F.col("step") == 0, F.pow(1 - alpha, "offset")
-    so_far = Window.partitionBy(*SERIES_KEYS, "run", "block").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    smoothed = F.sum(F.when(is_restart, usage).otherwise(usage * alpha) / decay).over(so_far) * decay
+        .rows.selectExpr(*_READING, "usage_percent", "run", "position - run AS step")
+    ).selectExpr("*", f"step div {block_size} AS block", f"step % {block_size} + 1 AS place")
+    usage, is_restart, decay = F.col("usage_percent"), F.col("step") == 0, F.pow(1 - alpha, "place")
+    scaled = F.when(is_restart, usage).otherwise(usage * alpha) / decay
+
+    summaries = readings.groupBy(block).agg(F.sum(scaled), F.min(usage), F.max(usage), F.count("*"))
+    full_blocks = summaries.toDF(*block, "total", "lowest", "highest", "size").where(F.col("size") == block_size)
+    carried = _carry_through(full_blocks, (1 - alpha) ** block_size)
+    so_far = Window.partitionBy(block).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    smoothed = (F.coalesce("before", F.lit(0)) + F.sum(scaled).over(so_far)) * decay
     # The last bit of error must not carry a steady series across a threshold.
-    bounded = F.least(F.greatest(smoothed, F.min(usage).over(so_far)), F.max(usage).over(so_far))
-    return (
-        blocks.withColumn("smoothed", bounded)
-        .where("offset >= 0")
-        .select(*_READING, usage, is_restart.alias("is_restart"), "smoothed")
-    )
+    lowest, highest = F.least(F.min(usage).over(so_far), "before"), F.greatest(F.max(usage).over(so_far), "before")
+    bounded = F.least(F.greatest(smoothed, lowest), highest).alias("smoothed")
+    return readings.join(carried, block, "left").select(*_READING, usage, is_restart.alias("is_restart"), bounded)
+
+
+def _carry_through(full_blocks: DataFrame, decay: float) -> DataFrame:
+    """For each block that follows a full one, the smoothed value ``before`` it."""
+    run = [*SERIES_KEYS, "run"]
+
+    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        value = 0.0
+        for blocks in batches:
+            values = []
+            for block in blocks.itertuples():
+                before = [value] if block.block else []
+                bounds = [block.lowest, block.highest, *before]
+                value = min(max((sum(before) + block.total) * decay, min(bounds)), max(bounds))
+                values.append(value)
+            yield blocks[run].assign(block=blocks["block"] + 1, before=values)
+
+    in_order = full_blocks.repartition(*run).sortWithinPartitions(*run, "block")
+    return in_order.mapInPandas(carry, f"{full_blocks.select(*run, 'block').schema.toDDL()}, before double")
 
 
 def resample(history: DataFrame, step: timedelta = MINUTE, max_age: timedelta = 5 * MINUTE) -> DataFrame:
