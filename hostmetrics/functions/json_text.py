@@ -12,12 +12,22 @@ def parse_strictly(text: ColumnOrName, data_type: str) -> Column:
     """The text as a value of the DDL type, or null unless all of it is one standard JSON value of that type.
 
     On its own, ``from_json`` ignores whatever follows the first value and keeps the fields that fit when others
-    don't. Reading the text as the first of two array elements turns leftovers into a syntax error, and the
-    corrupt-record field of the wrapper reveals wrong types.
+    don't. So the text is read as the first of exactly two members of an object, and the corrupt-record field of the
+    wrapper reveals wrong types. The members are named after a hash of the text, which therefore can't close the
+    object early and supply them itself.
     """
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"values array<{data_type}>, corrupt string", _STRICT)
-    return let(parsed, lambda it: F.when(it["corrupt"].isNull() & (F.size(it["values"]) == 2), it["values"][0]))
+
+    def parse(content: Column) -> Column:
+        name = F.md5(content)
+        wrapped = F.concat(F.lit('{"values":{"'), name, F.lit('":'), content, F.lit(',"end '), name, F.lit('":null}}'))
+        parsed = F.from_json(wrapped, f"values map<string, {data_type}>, corrupt string", _STRICT)
+        names = F.array(name, F.concat(F.lit("end "), name))
+        return let(parsed, lambda it: F.when(is_intact(it, names), F.map_values(it["values"])[0]))
+
+    def is_intact(wrapper: Column, names: Column) -> Column:
+        return wrapper["corrupt"].isNull() & (F.map_keys(wrapper["values"]) == names)
+
+    return let(as_column(text), parse)
 
 
 def compact_json(value: Column) -> Column:

@@ -9,10 +9,17 @@ from pyspark.sql.types import StructType
 from hostmetrics import schemas
 from hostmetrics.sources.table import Table
 
+# Left to itself, Spark turns a line that it can't parse into a row of nulls.
+_TEXT_OPTIONS = {"csv": {"header": "true", "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``schemas.TABLES`` from a folder that holds it as ``<name>.parquet``."""
-    return read_files(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schemas.TABLES[name])
+    return read_files(spark, input_path(data_dir, name), schemas.TABLES[name])
+
+
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_files(
@@ -32,8 +39,7 @@ def read_files(
             raise ValueError(f"{path} is a table, whose rows can change; a stream follows a folder of plain files")
         return table.read().select(schema.names)
     reader = spark.readStream if streaming else spark.read
-    defaults = {"header": "true"} if fmt == "csv" else {}
-    return reader.schema(schema).format(fmt).options(**{**defaults, **(options or {})}).load(path)
+    return reader.schema(schema).format(fmt).options(**{**_TEXT_OPTIONS.get(fmt, {}), **(options or {})}).load(path)
 
 
 def read_samples(
@@ -43,8 +49,15 @@ def read_samples(
     streaming: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Host samples from Parquet, ORC, JSON or CSV files."""
-    return read_files(spark, path, schemas.HOST_SAMPLES, fmt, streaming, options)
+    """Host samples from Parquet, ORC, JSON or CSV files.
+
+    A line of text that is no sample, or has no id, fails the job. Files that may hold such lines are read with
+    ``read_sample_lines``, so that they can be quarantined.
+    """
+    samples = read_files(spark, path, schemas.HOST_SAMPLES, fmt, streaming, options)
+    if fmt not in _TEXT_OPTIONS:
+        return samples
+    return samples.where(F.assert_true(F.isnotnull("sample_id"), f"a line in {path} has no sample_id").isNull())
 
 
 def read_sample_lines(

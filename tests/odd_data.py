@@ -26,6 +26,9 @@ BAD_ADDRESSES = [None, "", "192.168.1.256", "192.168.1", "192.168.1.204\n", "fd0
 USAGES = [0.0, 12.5, 69.999, 70.0, 79.999, 80.0, 85.25, 89.999, 90.0, 95.5, 100.0]
 BAD_USAGES = [None, -0.001, 100.001]
 
+# Text after a JSON value that tries to close whatever a parser might have been wrapped in.
+FORGED_ENDINGS = [",null]} junk", ',null],"x":[1', ',"x":null}} junk', "}} junk", '},"values":{"x":{"sample_id":1}']
+
 BAD_VALUES = [
     *(None, b"", b"{}", b'"{}"', b"null", b"ping", b"\xff\xfe", b'{"header":{},"body":{}} x', b'"{bad', b"7"),
     *(b'{"header":{}}', b'{"header":null,"body":{}}', b'{"header":"x","body":{"a":1}}', b'{"header":[],"body":{}}'),
@@ -33,6 +36,7 @@ BAD_VALUES = [
     *(b'{"header":{},"body":{"usagePercent":"NaN"}}', b'{"header":{},"body":{"usagePercent":true}}'),
     *(b'{"Header":{},"Body":{}}', b'{"header":{},"body":{"serverName":"\xc3"}}', b'{"header":{},"body":{}}'),
     json.dumps(json.dumps('{"header":{},"body":{}}')).encode(),
+    *(wrap('{"header":{},"body":{}}' + ending).encode() for ending in FORGED_ENDINGS for wrap in (str, json.dumps)),
 ]
 BAD_LINES = {
     "a.csv": [
@@ -47,6 +51,7 @@ BAD_LINES = {
         *('[{"sample_id":9105}]', '{"sample_id":9106} x', '{"sample_id":9107,"cpu_ratio":"NaN"}', "sample_id,x"),
         *('{"sample_id":9108,"cpu_ratio":1,"x":[{}]}', '{"sample_id":9109,"sampled_at":""}', '{"Sample_id":9110}'),
         *('{"sample_id":9111,"sampled_at":5}', f'{{"sample_id":{LONG_MAX + 1}}}', '{"sample_id":9112,"subnet":true}'),
+        *('{"sample_id":9113}' + ending for ending in FORGED_ENDINGS),
     ],
 }
 
