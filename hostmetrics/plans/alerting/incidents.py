@@ -10,7 +10,16 @@ from hostmetrics.functions.times import MICROSECOND, MINUTE, micros_between
 from hostmetrics.operators.as_of import join_as_of
 from hostmetrics.operators.graphs import connected_components
 from hostmetrics.operators.readings import READING_ORDER, SERIES_KEYS, archive_readings, reading_series
-from hostmetrics.operators.scans import MIN, overall, overall_count, previous, run_start, running_count
+from hostmetrics.operators.scans import (
+    MIN,
+    following,
+    next_known,
+    overall,
+    overall_count,
+    previous,
+    run_start,
+    running_count,
+)
 from hostmetrics.operators.series import Series
 from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.wire import THRESHOLDS
@@ -130,17 +139,20 @@ def _spread_by_server(members: DataFrame, placements: DataFrame) -> DataFrame:
     )
     in_order = Series.of(checkpoint(in_circles), ["incident", "circle"], ["onset_at", "server_name"]).annotate(
         position=running_count(),
+        next_onset_at=following("onset_at"),
         size=overall_count(),
         incident_id=overall(MIN, "lowest_trace_id"),
         started_at=overall(MIN, "onset_at"),
     )
+    ends_instant = ~F.col("next_onset_at").eqNullSafe(F.col("onset_at"))
     return (
-        in_order.rows.groupBy("incident", "server_name", "site", "rack")
+        in_order.annotate(not_later=next_known(F.when(ends_instant, F.col("position"))))
+        .rows.groupBy("incident", "server_name", "site", "rack")
         .agg(
             F.min("incident_id").alias("incident_id"),
             F.min("started_at").alias("started_at"),
             F.max("size").alias("servers"),
-            F.expr("sum(size - position)").alias("followers"),
+            F.expr("sum(size - not_later)").alias("followers"),
         )
         .where("servers > 1")
         .withColumn("spread", F.expr("followers / (3 * (servers - 1))"))

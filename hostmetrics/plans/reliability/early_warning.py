@@ -10,6 +10,7 @@ from hostmetrics.operators.readings import SAMPLE_COLUMNS, sample_usage
 from hostmetrics.operators.scans import MAX, MIN, SUM
 from hostmetrics.operators.trailing import Trailing, with_trailing
 from hostmetrics.plans.models.outage_risk import HORIZON, label_samples
+from hostmetrics.plans.reliability.service_levels import merge_tickets
 from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.wire import RESOURCES, THRESHOLDS, Thresholds
 
@@ -64,12 +65,13 @@ def _symptoms(samples: DataFrame, thresholds: Thresholds) -> DataFrame:
     )
 
 
-def threshold_tradeoffs(samples: DataFrame, outages: DataFrame) -> DataFrame:
-    """Precision and recall of every whole-percent threshold that some sample reaches, as a predictor of outages.
+def threshold_tradeoffs(samples: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Precision and recall of every whole-percent threshold from 0 to 100, as a predictor of outages.
 
     A sample raises an alarm if any of its usages reaches the threshold. The alarm is true if its host goes down
-    within ten minutes, and that outage ticket then counts as announced.
+    within ten minutes, and that outage then counts as announced. An outage with several tickets counts once.
     """
+    outages = checkpoint(merge_tickets(samples, tickets))
     worst = sample_usage(samples).select(*SAMPLE_COLUMNS, F.greatest(*RESOURCES).cast("int").alias("reached"))
     alarms = (
         label_samples(worst.distinct(), outages)
@@ -82,12 +84,14 @@ def threshold_tradeoffs(samples: DataFrame, outages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("announced_outages"))
     )
     counts = ("alarms", "true_alarms", "announced_outages")
+    top = samples.sparkSession.sql("SELECT 100 AS reached")
     return (
         alarms.unionByName(announced, allowMissingColumns=True)
+        .unionByName(top, allowMissingColumns=True)
         .withColumn("threshold", F.expr("explode(sequence(0, reached))"))
         .fillna(0, counts)
         .groupBy("threshold")
         .agg(*(F.sum(count).alias(count) for count in counts))
-        .withColumn("precision", F.expr("true_alarms / alarms"))
+        .withColumn("precision", F.try_divide("true_alarms", "alarms"))
         .withColumn("recall", F.try_divide("announced_outages", outages.select(F.count("*")).scalar()))
     )

@@ -1,21 +1,7 @@
-WITH closed AS (
-    SELECT outage_id, host_id, started_at, if(ended_at >= started_at, ended_at, coalesce(
-        (SELECT min(sampled_at) FROM host_samples WHERE host_id = ticket.host_id AND sampled_at > started_at),
-        started_at
-    )) AS ended_at
-    FROM host_outages ticket
-),
-flagged AS (
-    SELECT *, started_at <= INTERVAL 1 MINUTE + max(ended_at) OVER (
-        PARTITION BY host_id ORDER BY started_at, outage_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS continues
-    FROM closed
-),
-merged AS (
-    SELECT host_id, count(*) AS tickets, epoch_us(max(ended_at)) - epoch_us(min(started_at)) AS down,
-           epoch_us(lead(min(started_at)) OVER (PARTITION BY host_id ORDER BY outage)) - epoch_us(max(ended_at)) AS up
-    FROM (SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY host_id ORDER BY started_at) AS outage FROM flagged)
-    GROUP BY host_id, outage
+WITH merged AS (
+    SELECT host_id, tickets, epoch_us(ended_at) - epoch_us(started_at) AS down,
+           epoch_us(lead(started_at) OVER (PARTITION BY host_id ORDER BY started_at)) - epoch_us(ended_at) AS up
+    FROM merged_outages
 )
 SELECT host_id, sum(tickets)::BIGINT AS tickets, count(*) AS outages, sum(down)::BIGINT AS downtime_micros,
        avg(down) AS mean_repair_micros, avg(up) AS mean_uptime_micros

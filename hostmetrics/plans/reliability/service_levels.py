@@ -15,24 +15,32 @@ from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.wire import LEVELS
 
 
-def host_downtime(samples: DataFrame, outages: DataFrame, max_gap: timedelta = MINUTE) -> DataFrame:
-    """Per host with tickets: its outages, its downtime, and the mean times to repair and between failures.
+def merge_tickets(samples: DataFrame, outages: DataFrame, max_gap: timedelta = MINUTE) -> DataFrame:
+    """One row per outage, with its smallest ``outage_id``, its number of ``tickets`` and when the host's next began.
 
     Tickets that overlap or follow each other within ``max_gap`` are one outage, so one filed twice counts once.
     """
     tickets = Series.of(checkpoint(_closed_tickets(samples, outages)), ["host_id"], ["started_at", "outage_id"])
-    downtime = micros_between("chain_start", "chain_end")
     return (
         chain_spans(tickets, "started_at", "ended_at", max_gap)
         .groupBy("host_id", "chain_start", "chain_end", "next_chain_start")
-        .count()
+        .agg(F.min("outage_id"), F.count("*"))
+        .toDF("host_id", "started_at", "ended_at", "next_started_at", "outage_id", "tickets")
+    )
+
+
+def host_downtime(samples: DataFrame, outages: DataFrame, max_gap: timedelta = MINUTE) -> DataFrame:
+    """Per host with tickets: its merged outages, its downtime, and the mean times to repair and between failures."""
+    downtime = micros_between("started_at", "ended_at")
+    return (
+        merge_tickets(samples, outages, max_gap)
         .groupBy("host_id")
         .agg(
-            F.sum("count").alias("tickets"),
+            F.sum("tickets").alias("tickets"),
             F.count("*").alias("outages"),
             F.sum(downtime).alias("downtime_micros"),
             F.avg(downtime).alias("mean_repair_micros"),
-            F.avg(micros_between("chain_end", "next_chain_start")).alias("mean_uptime_micros"),
+            F.avg(micros_between("ended_at", "next_started_at")).alias("mean_uptime_micros"),
         )
     )
 

@@ -17,7 +17,7 @@ def test_query_equals_its_definition(query, result, data_dir):
 @pytest.mark.parametrize("dataset", ["empty"])
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_copes_with_empty_tables(query, result):
-    assert result.num_rows == (720 if query == "usage_heatmap" else 0)
+    assert result.num_rows == {"usage_heatmap": 720, "threshold_tradeoffs": 101}.get(query, 0)
 
 
 @pytest.mark.parametrize(
