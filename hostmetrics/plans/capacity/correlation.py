@@ -1,115 +1,124 @@
 """Hosts in one rack whose CPU loads move together.
 
-No exact method can skip a pair whose shared minutes are unknown, but pairs need never become rows. A rack is divided
-into tiles of a bounded number of hosts and values. A task takes two tiles, finds all their correlations with a few
-matrix products, and returns only those that qualify. An ordinary rack is one tile; a huge one spreads over many tasks.
+Loads travel as one row per host and day, and a rack's hosts are divided into tiles by when they began to report. Two
+tiles meet only on the days on which both report, and not at all if those can't add up to enough minutes. A task goes
+through the days of two tiles in turn, updates the moments of all their pairs with a few matrix products, and returns
+only the pairs that qualify. An ordinary rack is one tile; a huge one spreads over many tasks.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostmetrics.functions.times import MINUTE, bucket_number
+from hostmetrics.functions.times import DAY, MINUTE, bucket_number
 from hostmetrics.operators.readings import cpu_samples, host_series
-from hostmetrics.operators.scans import SUM, overall, running
+from hostmetrics.operators.scans import overall_count, running_count
 from hostmetrics.operators.series import Series
 from hostmetrics.plans.capacity.inventory import current_placements
-from hostmetrics.session import slice_rows
+from hostmetrics.plans.capacity.moments import PairMoments
 from hostmetrics.sources.scratch import checkpoint
 
-_HOSTS_PER_TILE = 256
-_SLICES_PER_TILE = 4
-_MINUTES_PER_PRODUCT = 4096
-_MIN_SPREAD = 1e-4
+_MINUTES_PER_DAY = DAY // MINUTE
+_TILE_PAIR = ("rack", "first_tile", "second_tile")
 _PAIR_SCHEMA = "host_a long, host_b long, rack string, shared_minutes long, correlation double"
 
 
 def correlated_pairs(
-    samples: DataFrame, placements: DataFrame, min_minutes: int = 30, min_correlation: float = 0.7
+    samples: DataFrame,
+    placements: DataFrame,
+    min_minutes: int = 30,
+    min_correlation: float = 0.7,
+    hosts_per_tile: int = 512,
 ) -> DataFrame:
     """Pairs of hosts in one rack whose mean loads correlate over the minutes in which both report."""
-    racks = current_placements(placements).select("host_id", "rack").dropna()
-    varying = _minute_loads(samples).where("array_min(loads) < array_max(loads)")
-    hosts = checkpoint(varying.where(F.size("minutes") >= min_minutes).join(racks, "host_id"))
-
-    def correlate(two_tiles: pd.DataFrame) -> pd.DataFrame:
-        return _correlate_tiles(two_tiles, min_minutes, min_correlation)
 
-    return _tile_pairs(hosts).groupBy("rack", "first_tile", "second_tile").applyInPandas(correlate, _PAIR_SCHEMA)
+    def correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples())
+        for (rack, *tiles, rack_size), days in groupby(rows, attrgetter(*_TILE_PAIR, "rack_size")):
+            pairs = _correlate_tiles(days, tiles, min(rack_size, hosts_per_tile), min_minutes, min_correlation)
+            if len(pairs["host_a"]):
+                yield pd.DataFrame({**pairs, "rack": rack})
+
+    meetings = tile_meetings(samples, placements, min_minutes, hosts_per_tile)
+    in_order = meetings.repartition(*_TILE_PAIR).sortWithinPartitions(*_TILE_PAIR, "day")
+    return in_order.mapInPandas(correlate, _PAIR_SCHEMA)
+
+
+def tile_meetings(samples: DataFrame, placements: DataFrame, min_minutes: int, hosts_per_tile: int) -> DataFrame:
+    """Each day of a host once for every tile of its rack that its own tile has to meet on that day."""
+    days = checkpoint(_daily_loads(samples))
+    seated = days.join(checkpoint(_seats(days, placements, min_minutes, hosts_per_tile)), "host_id")
+    extent = F.struct(F.min(F.get("minutes", 0)), F.max(F.element_at("minutes", -1)), F.max(F.size("minutes")))
+    extent = extent.cast("struct<first: int, last: int, most: int>").alias("own")
+    active = checkpoint(seated.groupBy("rack", "day", "tile").agg(extent))
+    possible = "least(own.most, other.most, least(own.last, other.last) - greatest(own.first, other.first) + 1)"
+    meetings = (
+        active.join(active.toDF("rack", "day", "other_tile", "other"), ["rack", "day"])
+        .withColumn("possible", F.expr(possible))
+        .where("possible > 0")
+        .withColumn("in_all", F.sum("possible").over(Window.partitionBy("rack", "tile", "other_tile")))
+        .where(F.col("in_all") >= min_minutes)
+        .select("rack", "day", "tile", F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
+    )
+    return seated.join(meetings.toDF("rack", "day", "tile", "first_tile", "second_tile"), ["rack", "day", "tile"])
 
 
-def _minute_loads(samples: DataFrame) -> DataFrame:
-    """One row per host with arrays of one entry per minute, so their length doesn't depend on how often it reports."""
+def _daily_loads(samples: DataFrame) -> DataFrame:
+    """One row per host and day, with one entry for each of the ``minutes`` of that day in which it reports."""
     # Averaging equal values can change their last bit, which would make a constant host seem to vary.
     load = F.expr("if(min(cpu_ratio) = max(cpu_ratio), min(cpu_ratio), avg(cpu_ratio))")
+    minute = F.pmod(bucket_number("sampled_at", MINUTE), F.lit(_MINUTES_PER_DAY)).cast("short")
     return (
         host_series(cpu_samples(samples))
-        .rows.groupBy("host_id", bucket_number("sampled_at", MINUTE).alias("minute"))
+        .rows.groupBy("host_id", bucket_number("sampled_at", DAY).alias("day"), minute.alias("minute"))
         .agg(load.alias("load"))
-        .groupBy("host_id")
+        .groupBy("host_id", "day")
         .agg(F.expr("sort_array(collect_list(struct(minute, load)))").alias("points"))
-        .selectExpr("host_id", "points.minute AS minutes", "points.load AS loads")
+        .selectExpr("host_id", "day", "points.minute AS minutes", "points.load AS loads")
     )
 
 
-def _tile_pairs(hosts: DataFrame) -> DataFrame:
-    """Every host once for each tile of its rack that its own tile has to meet."""
-    values_per_tile = _SLICES_PER_TILE * slice_rows(hosts.sparkSession)
-    weight = F.greatest(F.size("minutes"), F.lit(values_per_tile // _HOSTS_PER_TILE))
-    return (
-        Series.of(hosts, ["rack"], ["host_id"], rows_per_slice=_HOSTS_PER_TILE)
-        .annotate(filled=running(SUM, weight), rack_size=overall(SUM, weight))
-        .rows.selectExpr(
-            *hosts.columns,
-            f"filled div {values_per_tile} AS tile",
-            f"explode(sequence(0, rack_size div {values_per_tile})) AS other_tile",
-        )
-        .selectExpr("*", "least(tile, other_tile) AS first_tile", "greatest(tile, other_tile) AS second_tile")
+def _seats(days: DataFrame, placements: DataFrame, min_minutes: int, hosts_per_tile: int) -> DataFrame:
+    """The ``tile`` of each host that can be in a pair at all, and its ``seat`` in that tile."""
+    hosts = days.groupBy("host_id").agg(
+        F.expr(f"min(day * {_MINUTES_PER_DAY} + minutes[0]) AS began"),
+        F.expr("min(array_min(loads)) AS lowest"),
+        F.expr(f"min(array_min(loads)) < max(array_max(loads)) AND sum(size(minutes)) >= {min_minutes} AS can_pair"),
+    )
+    placed = hosts.where("can_pair").join(current_placements(placements).select("host_id", "rack").dropna(), "host_id")
+    in_order = Series.of(checkpoint(placed), ["rack"], ["began", "host_id"])
+    return in_order.annotate(place=running_count(), rack_size=overall_count()).rows.selectExpr(
+        "host_id",
+        "lowest",
+        "rack",
+        "rack_size",
+        f"(place - 1) div {hosts_per_tile} AS tile",
+        f"(place - 1) % {hosts_per_tile} AS seat",
     )
 
 
-def _correlate_tiles(hosts: pd.DataFrame, min_minutes: int, min_correlation: float) -> pd.DataFrame:
-    first, second = (hosts[hosts["tile"] == hosts[side]] for side in ("first_tile", "second_tile"))
-    if first.empty or second.empty:
-        return pd.DataFrame()
-    host_a, host_b = np.meshgrid(first["host_id"], second["host_id"], indexing="ij")
-    shared, correlation = _correlation_matrix(first, second)
-    eligible = (host_a < host_b) & (shared >= min_minutes)
-    for i, j in np.argwhere(eligible & np.isnan(correlation)):
-        correlation[i, j] = _correlation_of(first.iloc[i], second.iloc[j])
-    found = eligible & (correlation >= min_correlation)
-    columns = {"host_a": host_a, "host_b": host_b, "shared_minutes": shared.astype(int), "correlation": correlation}
-    return pd.DataFrame({name: matrix[found] for name, matrix in columns.items()}).assign(rack=hosts["rack"].iloc[0])
-
-
-def _correlation_matrix(first: pd.DataFrame, second: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shared minutes and correlation of all pairs, from sums. NaN where a variance is too small to trust those."""
-    minutes = np.intersect1d(*(np.concatenate(tile["minutes"].to_list()) for tile in (first, second)))
-    sums = np.zeros((6, len(first), len(second)))
-    for start in range(0, len(minutes), _MINUTES_PER_PRODUCT):
-        stretch = minutes[start : start + _MINUTES_PER_PRODUCT]
-        (has_x, x), (has_y, y) = _on_grid(first, stretch), _on_grid(second, stretch)
-        sums += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T, x @ y.T]
-    shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
-    spread_x, spread_y = shared * sum_xx - sum_x**2, shared * sum_yy - sum_y**2
-    trusted = (spread_x > _MIN_SPREAD * shared * sum_xx) & (spread_y > _MIN_SPREAD * shared * sum_yy)
-    correlation = (shared * sum_xy - sum_x * sum_y) / np.sqrt(np.where(trusted, spread_x * spread_y, np.nan))
-    return shared, correlation.clip(-1, 1)
-
-
-def _on_grid(hosts: pd.DataFrame, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hosts by minutes: 1 where a host has a load, and that load less the host's mean. Both are 0 elsewhere."""
-    present, loads = np.zeros((2, len(hosts), len(minutes)))
-    for row, host in enumerate(hosts.itertuples()):
-        nearest = np.searchsorted(host.minutes, minutes).clip(max=len(host.minutes) - 1)
-        present[row] = host.minutes[nearest] == minutes
-        loads[row] = (host.loads[nearest] - host.loads.mean()) * present[row]
-    return present, loads
-
-
-def _correlation_of(a: pd.Series, b: pd.Series) -> float:
-    """One pair from its values. NaN if either host is constant over the minutes that they share."""
-    _, in_a, in_b = np.intersect1d(a["minutes"], b["minutes"], assume_unique=True, return_indices=True)
-    x, y = a["loads"][in_a], b["loads"][in_b]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+def _correlate_tiles(
+    days: Iterator[tuple], tiles: list[int], seats: int, min_minutes: int, min_correlation: float
+) -> dict[str, np.ndarray]:
+    moments, hosts = PairMoments(seats), np.zeros((2, seats), np.int64)
+    for _, rows in groupby(days, attrgetter("day")):
+        loads = np.full((2, seats, _MINUTES_PER_DAY), np.nan)
+        for row in rows:
+            for side in (side for side, tile in enumerate(tiles) if tile == row.tile):
+                hosts[side, row.seat] = row.host_id
+                loads[side, row.seat, row.minutes] = row.loads - row.lowest
+        moments.add(*loads)
+    correlation = moments.correlation()
+    found = (moments.count >= min_minutes) & (correlation >= min_correlation)
+    first, second = np.nonzero(np.triu(found, 1) if tiles[0] == tiles[1] else found)
+    return {
+        "host_a": np.minimum(hosts[0, first], hosts[1, second]),
+        "host_b": np.maximum(hosts[0, first], hosts[1, second]),
+        "shared_minutes": moments.count[first, second].astype(np.int64),
+        "correlation": correlation[first, second],
+    }

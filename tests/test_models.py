@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostmetrics.plans.alerting import incidents
-from hostmetrics.plans.capacity.correlation import correlated_pairs
+from hostmetrics.plans.capacity.correlation import correlated_pairs, tile_meetings
 from hostmetrics.plans.models import forecasts, outage_risk, profiles
 from hostmetrics.plans.models.queries import SAMPLE_CUTOFF
 from hostmetrics.plans.usage.smoothing import exponential_smoothing
 from hostmetrics.schemas import HOST_OUTAGES, HOST_PLACEMENTS
-from hostmetrics.session import SLICE_ROWS
+from hostmetrics.session import SLICE_ROWS, configured
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.wire import LEVELS
 from tests.support import (
@@ -25,7 +25,6 @@ from tests.support import (
     make_history,
     make_samples,
     make_table,
-    settings,
     values,
 )
 
@@ -106,11 +105,11 @@ def test_profiles(query, result, data_dir):
 
 
 @pytest.mark.parametrize("width", [1.0, 1e-6], ids=["spread out", "a tight crowd and two outliers"])
-def test_profiles_of_more_hosts_than_the_summary_has_cells(spark, width):
+def test_profiles_of_many_hosts(spark, width):
     shares = np.random.default_rng(0).uniform(0, width, (3000, 2))
     crowd = [{"cpu_ratio": busy, "mem_free_bytes": int(free * 2**34)} for busy, free in shares]
     hosts = [{"host_id": n, **usage} for n, usage in enumerate([*crowd, {"cpu_ratio": 1.0}, {"cpu_ratio": 0.5}])]
-    check_profiles(profiles.workload_profiles(make_samples(spark, *hosts), max_cells=1000).toPandas())
+    check_profiles(profiles.workload_profiles(make_samples(spark, *hosts)).toPandas())
 
 
 def test_few_distinct_hosts_get_a_profile_each(spark):
@@ -212,24 +211,73 @@ def test_the_origin_of_a_planted_cascade_comes_first(spark):
     assert values(ranking.where("cause_rank = 1").orderBy("onset_at"), "server_name", "resource_name") == origins
 
 
+def ranking_of(spark, readings: list[tuple]) -> list[tuple]:
+    history = make_history(spark, [(*reading, "gateway") for reading in readings])
+    placements = make_table(spark, [], HOST_PLACEMENTS)
+    ranking = incidents.root_causes(incidents.incident_members(history), history, placements)
+    return values(ranking.orderBy("cause_rank"), "server_name", "spread", "score")
+
+
+def test_servers_with_one_onset_do_not_follow_each_other_whatever_their_names(spark):
+    one, other = (
+        ranking_of(spark, [(0, mild, "CPU", 91), (0, severe, "CPU", 100), (1, "m", "CPU", 95)])
+        for mild, severe in ("az", "za")
+    )
+    assert [row[:2] for row in one] == [("z", 1 / 6), ("a", 1 / 6), ("m", 0)]
+    assert [row[1:] for row in one] == [row[1:] for row in other]
+
+
+def test_a_disk_that_is_always_full_is_not_the_cause_for_being_first(spark):
+    always_full = [(minute, "early", "Disk", 91) for minute in range(3)]
+    sudden = [(minute + 0.5, "later", "Memory", 100 if minute >= 0 else 30) for minute in range(-20, 2)]
+    assert [row[0] for row in ranking_of(spark, always_full + sudden)] == ["later", "early"]
+
+
+def test_outage_risk_is_learned_from_differences_below_one_percent(spark, tmp_path):
+    changes = ({"host_id": n, "cpu_ratio": 0.946 + n % 2 * 0.008, "disk_usable_bytes": 2**38} for n in range(4000))
+    samples = make_samples(spark, *changes)
+    outages = make_table(spark, [(n, n, at(n + 2), None, None) for n in range(0, 4000, 2)], HOST_OUTAGES)
+    outage_risk.train_risk_model(samples, outages, at(5000), f"{tmp_path}/model")
+    scored = outage_risk.score_risk(samples.limit(2), f"{tmp_path}/model").orderBy("host_id")
+    failing, slightly_busier = values(scored, "risk")
+    assert failing > 0.5 > slightly_busier
+
+
 @pytest.mark.parametrize("alpha", [0.2, 0.9])
 def test_smoothing_a_run_of_many_blocks_equals_the_recursion(spark, alpha):
     usages = np.random.default_rng(0).uniform(0, 100, 8000)
     history = make_history(spark, [(minute, "s", "CPU", usage) for minute, usage in enumerate(usages)])
-    with settings(spark, {SLICE_ROWS: 1000}):
+    with configured(spark, {SLICE_ROWS: 1000}):
         smoothed = values(exponential_smoothing(history, alpha).orderBy("published_at"), "smoothed")
     assert smoothed == pytest.approx(list(pd.Series(usages).ewm(alpha=alpha, adjust=False).mean()), rel=1e-12)
 
 
-def test_correlation_in_a_rack_of_many_tiles_equals_all_pairs(spark):
+@pytest.mark.parametrize("minutes_apart", [1, 50, 700], ids=["one day", "a few days", "two samples a day"])
+def test_correlation_in_a_rack_of_many_tiles_equals_all_pairs(spark, minutes_apart):
     chance = np.random.default_rng(0)
     loads = pd.DataFrame(chance.uniform(0, 0.6, (80, 4))[:, np.arange(60) % 4] + chance.uniform(0, 0.4, (80, 60)))
     loads[0], loads[1], loads.loc[:60, 2] = 0.1, 0.5 + loads[5] * 1e-9, 0.3
-    loads = loads.mask(chance.random(loads.shape) < 0.3)
+    loads = loads.mask(chance.random(loads.shape) < 0.3).set_axis(np.arange(80) * minutes_apart)
     changes = [{"host_id": h, "sampled_at": at(m), "cpu_ratio": ratio} for (m, h), ratio in loads.stack().items()]
     placements = make_table(spark, [(n, n, at(0), None, "big", None) for n in range(60)], HOST_PLACEMENTS)
-    with settings(spark, {SLICE_ROWS: 150}):
-        found = values(correlated_pairs(make_samples(spark, *changes), placements), "host_a", "host_b", "correlation")
+    pairs = correlated_pairs(make_samples(spark, *changes), placements, hosts_per_tile=11)
+    found = values(pairs, "host_a", "host_b", "correlation")
     expected = {(a, b): r for (a, b), r in loads.corr(min_periods=30).stack().items() if 0 < a < b and r >= 0.7}
     assert len(found) == len(expected) > 50
     assert {pair[:2]: pair[2] for pair in found} == pytest.approx(expected)
+
+
+def test_tiles_meet_only_on_shared_days_and_only_if_those_suffice(spark):
+    # Hosts 0 and 1 share 30 minutes around midnight. Host 2 shares 29 with host 1, and host 3 none with any.
+    stretches = [range(0, 1455), range(1425, 1500), range(1471, 3000), range(3100, 3200)]
+    changes = [
+        {"host_id": host, "sampled_at": at(minute), "cpu_ratio": minute % 7 / 7}
+        for host, minutes in enumerate(stretches)
+        for minute in minutes
+    ]
+    samples = make_samples(spark, *changes)
+    placements = make_table(spark, [(n, n, at(0), None, "rack", None) for n in range(4)], HOST_PLACEMENTS)
+    meetings = tile_meetings(samples, placements, min_minutes=30, hosts_per_tile=1).where("first_tile < second_tile")
+    assert sorted(values(meetings, "host_id", F.size("minutes"))) == [(0, 15), (0, 1440), (1, 15), (1, 60)]
+    pairs = correlated_pairs(samples, placements, hosts_per_tile=1)
+    assert values(pairs, "host_a", "host_b", "shared_minutes") == [(0, 1, 30)]
