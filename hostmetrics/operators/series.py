@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hostmetrics.operators.scans import Scan
 from hostmetrics.operators.slicing import LONG_KEY, SLICE, Cuts
 from hostmetrics.session import slice_rows
-from hostmetrics.sources.scratch import checkpoint, scratch_folder
+from hostmetrics.sources.scratch import broadcast_if_small, checkpoint, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,8 @@ class Series:
             carried = self.long_series()._carried(scans)
             own_slice = (F.col(SLICE) == F.col("_carried_slice")) & (F.struct(*self.keys) == F.col("_carried_keys"))
             combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-            # There is one carried row per slice, and so at most 2 * MAX_CUTS whatever the size of the input.
-            rows = rows.join(F.broadcast(carried), own_slice, "left").withColumns(combined).drop(*carried.columns)
+            rows = rows.join(broadcast_if_small(carried), own_slice, "left")
+            rows = rows.withColumns(combined).drop(*carried.columns)
         return replace(self, _rows=rows, _unshuffled=None)
 
     def short_series(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostmetrics.plans.ingestion import archive, samples
+from hostmetrics.plans.ingestion import archive, repair, samples
 from hostmetrics.schemas import HOST_SAMPLES
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.scratch import scratch_folder
@@ -25,7 +25,7 @@ def ingest_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sample_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table after merging collectors' new and corrected samples into it."""
     table = samples.store_samples(load_table(spark, data_dir, "host_samples"), scratch_folder(spark, "samples"))
-    return samples.merge_corrections(table, load_table(spark, data_dir, "sample_lines")).read()
+    return samples.merge_corrections(table, load_table(spark, data_dir, "sample_lines")).read().drop(*samples.ORIGIN)
 
 
 def validate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,10 @@ def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     table = archive.store_archive(load_table(spark, data_dir, "metric_history"), scratch_folder(spark, "archive"))
     archive.apply_retention(table, RETENTION_CUTOFF)
     return table.read().withColumn("kept_as", archive.kept_as(RETENTION_CUTOFF))
+
+
+def repair_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived record as it ends up in the clean table or in the quarantine, and why."""
+    history, folder = load_table(spark, data_dir, "metric_history"), scratch_folder(spark, "repair")
+    clean, quarantine = repair.repair_archive(history, f"{folder}/clean", f"{folder}/quarantine")
+    return clean.read().unionByName(quarantine.read())

@@ -15,7 +15,7 @@ from hostmetrics.operators.readings import (
 from hostmetrics.operators.sample_lines import parse_sample_lines
 from hostmetrics.operators.scans import previous
 from hostmetrics.schemas import HOST_SAMPLES
-from hostmetrics.sources.merging import match_stored, upsert
+from hostmetrics.sources.merging import add_missing, match_stored, not_stored, upsert
 from hostmetrics.sources.scratch import cached, checkpoint
 from hostmetrics.sources.table import Table
 
@@ -30,27 +30,41 @@ SAMPLE_RULES = {
     "same_instant": "repeats_instant IS NULL",
 }
 
+# The line that a row of the sample table was loaded from, if any. Drop folders give no line ids.
+ORIGIN = {"file_name": "string", "line_id": "long", "line_hash": "binary"}
 
-def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> tuple[Table, Table]:
-    """Make one table hold the valid lines as typed samples, and another the invalid ones with their file name."""
-    spark = lines.sparkSession
-    with cached(parse_sample_lines(lines)) as parsed:
-        valid = parsed.where("is_valid").drop("is_valid", "raw_line")
-        invalid = parsed.where("NOT is_valid").drop("is_valid", *HOST_SAMPLES.names)
-        return Table(spark, table_path, "sampled_at").overwrite(valid), Table(spark, quarantine_path).overwrite(invalid)
+
+def ingest_lines(
+    lines: DataFrame, table_path: str, quarantine_path: str, overwrite: bool = False
+) -> tuple[Table, Table]:
+    """Add each valid line to the sample table, and each invalid one with its file name to the quarantine.
+
+    Lines that an earlier load brought under the same file name are skipped, even if they have been corrected since.
+    """
+    spark, delivery = lines.sparkSession, [name for name in lines.columns if name != "line_text"]
+    hashed = lines.withColumn("line_hash", F.unhex(F.md5(F.to_json(F.struct(*delivery, "line_text")))))
+    with cached(parse_sample_lines(hashed)) as parsed:
+        valid, invalid = parsed.where("is_valid"), parsed.where("NOT is_valid").select(*delivery, "raw_line")
+        table = add_missing(Table(spark, table_path, "sampled_at"), _as_stored(valid), ["line_hash"], overwrite)
+        return table, add_missing(Table(spark, quarantine_path), invalid, invalid.columns, overwrite)
 
 
 def store_samples(samples: DataFrame, path: str) -> Table:
-    """Start the table that corrections are merged into: one row per sample id, with the ``outcome`` 'unchanged'."""
+    """Add to the sample table, once each, the samples that it lacks."""
     distinct = samples.select(HOST_SAMPLES.names).dropDuplicates(["sample_id"])
-    return Table(samples.sparkSession, path, "sampled_at").overwrite(distinct.withColumn("outcome", F.lit("unchanged")))
+    return add_missing(Table(samples.sparkSession, path, "sampled_at"), _as_stored(distinct), ["sample_id"])
+
+
+def _as_stored(samples: DataFrame) -> DataFrame:
+    origin = (name if name in samples.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in ORIGIN.items())
+    return samples.selectExpr(*HOST_SAMPLES.names, "'unchanged' AS outcome", *origin)
 
 
 def merge_corrections(table: Table, lines: DataFrame) -> Table:
     """Insert or replace samples from valid lines; of several lines for one sample, the last delivered counts.
 
-    ``outcome`` records whether merges have 'inserted' or 'updated' a row. A line that equals its stored row changes
-    nothing, so a merge can be repeated.
+    ``outcome`` records whether merges have 'inserted' or 'updated' a row. A sample that was loaded several times is
+    corrected in all its rows. A line that equals what is stored changes nothing, so a merge can be repeated.
     """
     sample = F.struct(*HOST_SAMPLES.names)
     versions = parse_sample_lines(lines).where("is_valid").groupBy("sample_id")
@@ -58,7 +72,7 @@ def merge_corrections(table: Table, lines: DataFrame) -> Table:
     stored_sample = F.struct(*(f"stored.{name}" for name in HOST_SAMPLES.names))
     changes = match_stored(latest, table.read(), "sample_id").where(sample != stored_sample)
     outcome = F.expr("if(stored IS NULL OR stored.outcome = 'inserted', 'inserted', 'updated')")
-    upsert(table, changes.withColumn("outcome", outcome), "sample_id")
+    upsert(table, changes.withColumn("outcome", outcome).select("*", *(f"stored.{name}" for name in ORIGIN)))
     return table
 
 
@@ -77,10 +91,16 @@ def check_samples(samples: DataFrame) -> DataFrame:
     return checked.drop("repeats_instant")
 
 
-def screen_samples(samples: DataFrame, clean_path: str, quarantine_path: str) -> tuple[Table, Table]:
-    """Put every distinct sample into the clean table or, with the rules it breaks, into the quarantine."""
-    spark = samples.sparkSession
+def screen_samples(
+    samples: DataFrame, clean_path: str, quarantine_path: str, overwrite: bool = False
+) -> tuple[Table, Table]:
+    """Add every sample that neither has yet to the clean table or, with the rules it breaks, to the quarantine."""
+    tables = Table(samples.sparkSession, clean_path, "sampled_at"), Table(samples.sparkSession, quarantine_path)
     checked = checkpoint(check_samples(samples))
+    for table in tables:
+        if table.exists and not overwrite:
+            checked = checkpoint(not_stored(checked, table.read(table.periods_of(checked)), ["sample_id"]))
     clean = checked.where("size(broken_rules) = 0").select(samples.columns)
-    faulty = checked.where("size(broken_rules) > 0")
-    return Table(spark, clean_path, "sampled_at").overwrite(clean), Table(spark, quarantine_path).overwrite(faulty)
+    for table, rows in zip(tables, (clean, checked.where("size(broken_rules) > 0"))):
+        table.replace(table.periods if overwrite else (), rows)
+    return tables

@@ -5,29 +5,45 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostmetrics.functions.times import DAY, HOUR, MINUTE, floor_time
+from hostmetrics.functions.times import DAY, HOUR, MICROSECOND, MINUTE, floor_time
 from hostmetrics.functions.usage import thousandths
 from hostmetrics.operators.readings import SAMPLE_ORDER, host_series, sample_usage
+from hostmetrics.sources.merging import replace_matching
 from hostmetrics.sources.table import Table
 from hostmetrics.wire import RESOURCES, THRESHOLDS
 
 TIERS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
 
+_SERIES = ("host_id", "resource_name")
+
 
 def store_tiers(samples: DataFrame, folder: str) -> dict[str, Table]:
     """Write one table per tier below ``folder``. Only the first reads the samples; each other reads the one before.
 
-    A run replaces the days that its samples belong to and keeps all others, so it must be given whole days.
+    A run replaces the five-minute buckets of the hosts and resources that its samples fall into, so it must be given
+    all samples of those. Every other bucket stays, and the coarser ones above the replaced are added up anew.
     """
-    tables, finer = {}, None
+    tables, finer, changed = {}, None, None
     for tier, span in TIERS.items():
-        buckets = _summarize(samples, span) if finer is None else _coarsen(finer.read_last_written(), span)
+        table = Table(samples.sparkSession, f"{folder}/{tier}", "bucket_start")
+        if finer is None:
+            buckets = _summarize(samples, span)
+        else:
+            buckets = _coarsen(_siblings(finer, changed, span) if table.exists else finer.read(), span)
         with_means = buckets.withColumn("mean_usage", F.expr("usage_thousandths / (1000 * readings)"))
-        finer = Table(samples.sparkSession, f"{folder}/{tier}", "bucket_start").overwrite_periods(with_means)
-        tables[tier] = finer
+        changed = replace_matching(table, with_means, [*_SERIES, "bucket_start"])
+        tables[tier] = finer = table
     return tables
 
 
+def _siblings(finer: Table, changed: DataFrame, span: timedelta) -> DataFrame:
+    """The stored buckets that lie in one coarser bucket with a changed one."""
+    parent = floor_time("bucket_start", span)
+    parents = changed.select(*_SERIES, parent.alias("parent")).distinct()
+    nearby = finer.read(finer.periods_between(changed, parent, parent + (span - MICROSECOND)))
+    return nearby.withColumn("parent", parent).join(parents, parents.columns, "left_semi")
+
+
 def _summarize(samples: DataFrame, span: timedelta) -> DataFrame:
     """Samples are summed up before they are divided into resources, which handles a third of the rows."""
 
@@ -53,7 +69,7 @@ def _summarize(samples: DataFrame, span: timedelta) -> DataFrame:
 
 
 def _coarsen(finer: DataFrame, span: timedelta) -> DataFrame:
-    return finer.groupBy("host_id", "resource_name", floor_time("bucket_start", span).alias("bucket_start")).agg(
+    return finer.groupBy(*_SERIES, floor_time("bucket_start", span).alias("bucket_start")).agg(
         F.sum("readings").alias("readings"),
         F.min("min_usage").alias("min_usage"),
         F.max("max_usage").alias("max_usage"),

@@ -45,9 +45,9 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "250000"))
 
 
-def period_hours(spark: SparkSession) -> int:
+def period_hours(spark: SparkSession, default: int) -> int:
     """How many hours one partition of a newly created table covers. Partitions never reach across midnight."""
-    hours = int(spark.conf.get(PERIOD_HOURS, "24"))
+    hours = int(spark.conf.get(PERIOD_HOURS, str(default)))
     if hours < 1 or 24 % hours:
         raise ValueError(f"{PERIOD_HOURS} must divide 24, not be {hours}")
     return hours

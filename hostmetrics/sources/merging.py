@@ -1,16 +1,16 @@
 """Ways to bring new rows into a ``Table`` that rewrite only the periods in which something changes."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.sources.scratch import broadcast_if_small, checkpoint
-from hostmetrics.sources.table import Period, Table
+from hostmetrics.sources.table import Table
 
 
 def match_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Add to checkpointed rows the struct ``stored``: the stored row with the same key, or null. Keys are unique.
+    """Add to checkpointed rows the struct ``stored``: each stored row with the same key in turn, or null.
 
     The table is first narrowed to the keys at hand. While those are few, it is only scanned, not shuffled.
     """
@@ -26,42 +26,33 @@ def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(known, identity == F.col("_identity"), "left_anti")
 
 
-def upsert(table: Table, changes: DataFrame, key: str, batch: str | None = None) -> None:
+def upsert(table: Table, changes: DataFrame) -> None:
     """Write rows from ``match_stored``: each replaces its stored row, even one of another period, or is added."""
     changes = checkpoint(changes)
-    outdated = changes.where("stored IS NOT NULL").select("stored.*")
-    periods = table.periods_of(outdated)
+    outdated = changes.where("stored IS NOT NULL").select("stored")
+    periods = table.periods_of(outdated.select("stored.*"))
     rows = changes.drop("stored")
     if periods:
-        rows = rows.unionByName(table.read(periods).join(broadcast_if_small(outdated.select(key)), key, "left_anti"))
-    table.replace(periods, rows, batch)
+        stored = table.read(periods)
+        is_outdated = F.struct(*stored.columns) == F.col("stored")
+        rows = rows.unionByName(stored.join(broadcast_if_small(outdated), is_outdated, "left_anti"))
+    table.replace(periods, rows)
 
 
-def append_unseen(journal: Table, rows: DataFrame, batch: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add to the journal the distinct rows that it lacks, and return them. Give ``keys`` if they identify a row.
-
-    A repeated batch changes nothing and returns what it returned the first time. The journal is how a stream tells
-    copies from new rows however late they come, without state that grows on the executors.
-    """
-    if not journal.exists:
-        journal.append(rows.distinct(), batch)
-    elif not journal.has_applied(batch):
-        distinct = checkpoint(rows.distinct())
-        seen = journal.read(journal.periods_of(distinct))
-        journal.append(not_stored(distinct, seen, keys or rows.columns), batch)
-    return journal.read_last_written()
+def add_missing(table: Table, rows: DataFrame, keys: Sequence[str], overwrite: bool = False) -> Table:
+    """Add the rows whose keys their period lacks, so that a load can be repeated. ``overwrite`` starts afresh."""
+    if overwrite or not table.exists:
+        return table.overwrite(rows)
+    rows = checkpoint(rows)
+    return table.append(not_stored(rows, table.read(table.periods_of(rows)), keys))
 
 
-def fold_into(
-    table: Table,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch: str,
-    periods: Collection[Period] | None = None,
-) -> None:
-    """Replace periods by ``combine`` of their rows and the new ones. By default, the periods that those are in."""
+def replace_matching(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put the rows in place of the stored ones with the same keys, which must fix their period, and return them."""
     if not table.exists:
-        table.append(combine(rows), batch)
-    elif not table.has_applied(batch):
-        periods = table.periods_of(rows) if periods is None else periods
-        table.replace(periods, combine(rows.unionByName(table.read(periods).select(rows.columns))), batch)
+        return table.append(rows).read()
+    rows = checkpoint(rows)
+    periods = table.periods_of(rows)
+    others = table.read(periods).join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
+    table.replace(periods, rows.unionByName(others))
+    return rows

@@ -11,23 +11,26 @@ An interrupted change is never seen, and readers keep the version they started w
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from hostmetrics.functions.times import HOUR, bucket_number, bucket_number_of
+from hostmetrics.functions.times import HOUR, MICROSECOND, bucket_number, bucket_number_of, local_time
 from hostmetrics.session import period_hours
 from hostmetrics.sources.folders import SharedPath
 
 # Number of a stretch of time. None stands for rows without a time, and for all rows of an unpartitioned table.
 Period = int | None
 
-MAX_FOLDERS_PER_PERIOD = 32
+# Reduces rows to fewer that say the same, such as partial sums to their totals.
+Combiner = Callable[[DataFrame], DataFrame]
+
+FOLDERS_PER_MERGE = 8
 
 _VERSION_FILE = "{:010d}.json"
 _PERIOD = "period"
@@ -43,21 +46,23 @@ class _Version:
     folders: dict[str, Period] = field(default_factory=dict)
     last_written: list[str] = field(default_factory=list)
     last_batch: str | None = None
+    times_merged: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
     """A stored table, partitioned into periods of ``time_column`` if it has one.
 
-    An existing table keeps the partitioning that it was created with.
+    A column of whole numbers names the periods itself. An existing table keeps the partitioning that it was created
+    with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None, default_hours: int = 24):
         self.spark = spark
         self.path = path.rstrip("/")
         folder = SharedPath(spark, self.path)
         self._versions = folder / "versions"
         number = self._versions.last_number(_VERSION_FILE) if folder.is_folder() else 0
-        self._version = self._load(number) if number else _Version(time_column, period_hours(spark))
+        self._version = self._load(number) if number else _Version(time_column, period_hours(spark, default_hours))
 
     @property
     def exists(self) -> bool:
@@ -68,20 +73,27 @@ class Table:
         """The periods that hold rows."""
         return set(self._version.folders.values())
 
+    @property
+    def period_length(self) -> timedelta:
+        return self._version.period_hours * HOUR
+
     def period_at(self, time: datetime) -> int:
-        return bucket_number_of(time, self._period_length)
+        return bucket_number_of(time, self.period_length)
 
     def periods_of(self, rows: DataFrame) -> set[Period]:
         """The periods that the rows belong to."""
         if self._version.time_column is None:
             return set() if rows.isEmpty() else {None}
-        return {period for (period,) in rows.select(self._period()).distinct().collect()}
+        return {period for (period,) in rows.select(self._period(rows)).distinct().collect()}
+
+    def periods_between(self, rows: DataFrame, start: Column, end: Column) -> set[Period]:
+        """The table's periods that overlap the time from ``start`` to ``end`` of any of the rows."""
+        ranges = self.period_ranges(rows, start, end)
+        return {period for period in self.periods - {None} if any(first <= period <= last for first, last in ranges)}
 
-    def periods_since(self, rows: DataFrame, time: Column) -> set[Period]:
-        """The table's periods from the one that holds the earliest ``time`` among the rows."""
-        timed = self.periods - {None}
-        first = rows.select(bucket_number(F.min(time), self._period_length)).first()[0] if timed else None
-        return {period for period in timed if first is not None and period >= first}
+    def period_ranges(self, rows: DataFrame, start: Column, end: Column) -> list[tuple[int, int]]:
+        """The distinct pairs of periods in which the rows start and end."""
+        return rows.select(*(bucket_number(time, self.period_length) for time in (start, end))).distinct().collect()
 
     def has_applied(self, batch: str) -> bool:
         """Whether this batch of a stream is in the table already. A stream only ever repeats its latest batch."""
@@ -89,15 +101,22 @@ class Table:
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The current rows, of all periods or of the given ones."""
-        folders = self._version.folders
-        return self._read([folder for folder in folders if periods is None or folders[folder] in periods])
+        return self._read(self._folders(self.periods if periods is None else periods))
+
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The current rows from ``start`` until before ``end``. Other periods are not opened."""
+        time = F.col(self._version.time_column)
+        periods = range(self.period_at(start), self.period_at(end - MICROSECOND) + 1)
+        rows = self.read({period for period in self.periods - {None} if period in periods})
+        return rows.where((time >= local_time(start)) & (time < local_time(end)))
 
     def read_last_written(self) -> DataFrame:
         """The rows that the latest change wrote."""
         return self._read(self._version.last_written)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        return self.replace((), rows, batch)
+    def append(self, rows: DataFrame, batch: str | None = None, combine: Combiner | None = None) -> "Table":
+        """Add rows. ``combine`` is applied whenever the folders of earlier appends are merged."""
+        return self.replace((), rows, batch, combine)
 
     def overwrite(self, rows: DataFrame) -> "Table":
         return self.replace(self.periods, rows)
@@ -105,17 +124,19 @@ class Table:
     def overwrite_periods(self, rows: DataFrame) -> "Table":
         """Replace the periods that the rows belong to, and keep all others."""
         written = self._write(rows)
-        return self._publish(set(written.values()), written, rows.schema, None)
+        return self._publish(self._folders(set(written.values())), written, rows.schema)
 
-    def replace(self, periods: Collection[Period], rows: DataFrame, batch: str | None = None) -> "Table":
+    def replace(
+        self, periods: Collection[Period], rows: DataFrame, batch: str | None = None, combine: Combiner | None = None
+    ) -> "Table":
         """In one step, retire the given periods and add the rows, which may belong to any period.
 
         Does nothing if ``batch`` has been applied already.
         """
         if batch is not None and self.has_applied(batch):
             return self
-        self._compact(except_periods=periods)
-        return self._publish(periods, self._write(rows), rows.schema, batch)
+        self._compact(self.periods - set(periods), combine)
+        return self._publish(self._folders(periods), self._write(rows, arrange=batch is not None), rows.schema, batch)
 
     def retired_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the latest versions needs. The library never deletes them; the table's owner may."""
@@ -124,24 +145,28 @@ class Table:
         written = (folder for number in range(1, oldest_kept) for folder in self._load(number).last_written)
         return [f"{self.path}/{folder}" for folder in written if folder not in needed]
 
-    def _compact(self, except_periods: Collection[Period]) -> None:
-        """Rewrite periods that many appends have scattered over too many folders."""
-        folders = Counter(period for period in self._version.folders.values() if period not in except_periods)
-        scattered = {period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD}
-        if scattered:
-            rows = self.read(scattered)
-            self._publish(scattered, self._write(rows), rows.schema, None)
+    def _compact(self, periods: Collection[Period], combine: Combiner | None) -> None:
+        """Merge folders only with those merged equally often, so that n appends rewrite a row about log(n) times."""
+        peers, due = defaultdict(list), defaultdict(list)
+        for folder in self._folders(periods):
+            peers[self._version.folders[folder], self._version.times_merged.get(folder, 0)].append(folder)
+        for (_, times), folders in peers.items():
+            if len(folders) >= FOLDERS_PER_MERGE:
+                due[times] += folders
+        for times, folders in due.items():
+            rows = combine(self._read(folders)) if combine else self._read(folders)
+            self._publish(folders, self._write(rows, arrange=True), rows.schema, times_merged=times + 1)
 
     @property
     def _schema(self) -> StructType:
         return StructType.fromJson(self._version.schema)
 
-    @property
-    def _period_length(self) -> timedelta:
-        return self._version.period_hours * HOUR
+    def _folders(self, periods: Collection[Period]) -> list[str]:
+        return [folder for folder, period in self._version.folders.items() if period in periods]
 
-    def _period(self) -> Column:
-        return bucket_number(self._version.time_column, self._period_length)
+    def _period(self, rows: DataFrame) -> Column:
+        name = self._version.time_column
+        return F.col(name) if rows.schema[name].dataType == LongType() else bucket_number(name, self.period_length)
 
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads((self._versions / _VERSION_FILE.format(number)).read_text()))
@@ -151,20 +176,30 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> dict[str, Period]:
+    def _write(self, rows: DataFrame, arrange: bool = False) -> dict[str, Period]:
+        """``arrange`` spends a shuffle on giving each period few files of even size, instead of one per task."""
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._version.time_column is None:
             rows.write.parquet(target)
             return {folder: None}
-        rows.withColumn(_PERIOD, self._period()).write.partitionBy(_PERIOD).parquet(target)
+        rows = rows.withColumn(_PERIOD, self._period(rows))
+        (rows.hint("rebalance", _PERIOD) if arrange else rows).write.partitionBy(_PERIOD).parquet(target)
         values = [name.partition("=")[2] for name in SharedPath(self.spark, target).names() if "=" in name]
         return {f"{folder}/{_PERIOD}={value}": None if value == _NO_PERIOD else int(value) for value in values}
 
     def _publish(
-        self, retired: Collection[Period], written: dict[str, Period], schema: StructType, batch: str | None
+        self,
+        retired: list[str],
+        written: dict[str, Period],
+        schema: StructType,
+        batch: str | None = None,
+        times_merged: int = 0,
     ) -> "Table":
-        kept = {folder: period for folder, period in self._version.folders.items() if period not in retired}
+        kept, merged = dict(self._version.folders), dict(self._version.times_merged)
+        for folder in retired:
+            del kept[folder]
+            merged.pop(folder, None)
         if kept and _columns(schema) != _columns(self._schema):
             raise ValueError(f"rows with the columns {schema.names} don't fit the table at {self.path}")
         version = replace(
@@ -174,6 +209,7 @@ class Table:
             folders={**kept, **written},
             last_written=list(written),
             last_batch=batch or self._version.last_batch,
+            times_merged={**merged, **dict.fromkeys(written if times_merged else (), times_merged)},
         )
         (self._versions / _VERSION_FILE.format(version.number)).create_text(json.dumps(asdict(version)))
         self._version = version

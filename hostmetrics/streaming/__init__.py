@@ -1,6 +1,7 @@
 """Jobs that run continuously.
 
-Telemetry arrives up to days late and must still count, so these jobs drop nothing behind a watermark. What they have
-to remember lies in tables partitioned by time, not in executor state. A batch reads and rewrites the periods that its
-rows can affect, and every table records the batch that changed it last, which makes a repeated batch harmless.
+Telemetry arrives up to days late and must still count, so these jobs drop nothing behind a watermark. Spark's state
+store tells copies from new rows by key, without a scan. Sums are appended and added up when they are read or merged;
+other results are revised only around the new rows of their own key. Every table records the batch that changed it
+last, which makes a repeated batch harmless.
 """

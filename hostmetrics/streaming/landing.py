@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hostmetrics.operators.decoding import DELIVERY_ORDER, decode_messages, first_deliveries, rejection_reason
+from hostmetrics.functions.times import HOUR, floor_time
+from hostmetrics.operators.decoding import DELIVERY_ORDER, decode_messages, rejection_reason
 from hostmetrics.operators.readings import SERIES_KEYS
-from hostmetrics.sources.merging import fold_into, match_stored, upsert
-from hostmetrics.sources.scratch import cached, checkpoint
+from hostmetrics.sources.scratch import broadcast_if_small
 from hostmetrics.sources.table import Table
-from hostmetrics.streaming.runner import StreamRun
+from hostmetrics.streaming.runner import StreamRun, hourly_table
 from hostmetrics.wire import METRIC_COLUMNS
 
 # What the status table keeps per series. The greatest in the first three columns is the current status.
@@ -19,35 +19,47 @@ _STATUS = ("published_at", "partition_no", "log_offset", "usage_percent", "alert
 def land_topic(records: DataFrame, table_path: str, quarantine_path: str, run: StreamRun) -> StreamingQuery:
     """Keep a typed table with one row per trace id, and a quarantine with every rejected record and the reason.
 
-    The record that the broker took first wins, even if it is read after a retry of it.
+    The record that the broker took first wins, even if it is read after a retry of it. The stream's state holds each
+    id's winner so far, so the table is only opened where a stored row loses its place.
     """
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        table = Table(rows.sparkSession, table_path, "published_at")
-        if table.has_applied(batch):
-            return
-        checked = (
-            decode_messages(rows)
-            .select(*rows.columns, "trace_id", "published_at", *METRIC_COLUMNS, rejection_reason().alias("reason"))
-            .withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
-        )
-        with cached(checked):
-            rejected = checked.where("reason IS NOT NULL").select(*rows.columns, "reason")
-            Table(rows.sparkSession, quarantine_path, "appended_at").append(rejected, batch)
-            _merge_deliveries(table, first_deliveries(checked.where("reason IS NULL")), batch)
+    def handle(deliveries: DataFrame, batch: str) -> None:
+        spark = deliveries.sparkSession
+        winners = deliveries.where("winner.read_at = last_read_at").select("*", "winner.*")
+        rejected = winners.where("trace_id IS NULL").select("rejected.*")
+        Table(spark, quarantine_path, "appended_at").append(rejected, batch)
+        _store_winners(hourly_table(spark, table_path, "published_at"), winners.where("trace_id IS NOT NULL"), batch)
 
-    return run.start(records, handle)
+    return run.start_stateful(_deliveries(records), handle, mode="update")
+
+
+def _deliveries(records: DataFrame) -> DataFrame:
+    """Per trace id, its ``winner``, the ``hours`` that its messages claim, and when it was first and last read.
+
+    A rejected record is a group of its own. In a stream the current time is that of the batch, also when repeated.
+    """
+    is_rejected = F.col("reason").isNotNull()
+    checked = decode_messages(records).withColumns({"reason": rejection_reason(), "read_at": F.current_timestamp()})
+    rejected = F.when(is_rejected, F.struct(*records.columns, "reason")).alias("rejected")
+    return checked.groupBy(
+        F.when(~is_rejected, F.col("trace_id")).alias("trace_id"),
+        F.when(is_rejected, F.struct("partition_no", "log_offset")).alias("position"),
+    ).agg(
+        F.min(F.struct(*DELIVERY_ORDER, "read_at", "published_at", *METRIC_COLUMNS, rejected)).alias("winner"),
+        F.collect_set(floor_time("published_at", HOUR)).alias("hours"),
+        F.min("read_at").alias("first_read_at"),
+        F.max("read_at").alias("last_read_at"),
+    )
 
 
-def _merge_deliveries(table: Table, messages: DataFrame, batch: str) -> None:
-    if not table.exists:
-        table.append(messages, batch)
-        return
-    # A reused trace id can come with any time, so it is looked up in all periods, by these columns alone.
-    stored = table.read().select("trace_id", "published_at", *DELIVERY_ORDER)
-    came_first = F.struct(*DELIVERY_ORDER) < F.struct(*(f"stored.{name}" for name in DELIVERY_ORDER))
-    changes = match_stored(checkpoint(messages), stored, "trace_id").where(F.col("stored").isNull() | came_first)
-    upsert(table, changes, "trace_id", batch)
+def _store_winners(table: Table, winners: DataFrame, batch: str) -> None:
+    rows = winners.select("trace_id", "published_at", *METRIC_COLUMNS, *DELIVERY_ORDER)
+    displacing = winners.where("first_read_at < last_read_at")
+    periods = table.periods & table.periods_of(displacing.select(F.explode("hours").alias("published_at")))
+    if periods:
+        displaced = broadcast_if_small(displacing.select("trace_id"))
+        rows = rows.unionByName(table.read(periods).join(displaced, "trace_id", "left_anti"))
+    table.replace(periods, rows, batch)
 
 
 def track_server_status(records: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
@@ -59,7 +71,7 @@ def track_server_status(records: DataFrame, table_path: str, run: StreamRun) ->
 
     def handle(rows: DataFrame, batch: str) -> None:
         usable = decode_messages(rows).dropna(subset=[*SERIES_KEYS, "published_at", "usage_percent"])
-        table = Table(rows.sparkSession, table_path)
-        fold_into(table, usable.select(*SERIES_KEYS, *_STATUS), newest, batch, table.periods)
+        readings, table = usable.select(*SERIES_KEYS, *_STATUS), Table(rows.sparkSession, table_path)
+        table.replace(table.periods, newest(readings.unionByName(table.read()) if table.exists else readings), batch)
 
     return run.start(records, handle)

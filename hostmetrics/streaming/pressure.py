@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,10 +10,9 @@ from hostmetrics.functions.times import MICROSECOND, MINUTE, floor_time
 from hostmetrics.operators.readings import archive_readings
 from hostmetrics.operators.scans import MAX, SUM
 from hostmetrics.operators.trailing import Trailing, with_trailing
-from hostmetrics.sources.merging import append_unseen
 from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.sources.table import Table
-from hostmetrics.streaming.runner import StreamRun
+from hostmetrics.streaming.runner import StreamRun, hourly_table
 from hostmetrics.wire import THRESHOLDS
 
 _IS_TRIGGER = f"resource_name = 'CPU' AND usage_percent >= {THRESHOLDS.critical}D"
@@ -43,39 +42,45 @@ def match_pressure(readings: DataFrame, tolerance: timedelta) -> DataFrame:
 def track_pressure(
     history: DataFrame, table_path: str, run: StreamRun, tolerance: timedelta = 2 * MINUTE
 ) -> StreamingQuery:
-    """Keep a table of ``match_pressure``, whichever side arrives first and however late.
+    """Keep a table of ``match_pressure``, whichever side arrives first and however late; see ``read_pressure``.
 
     A server's time is cut into cells of one tolerance. A new reading can change the triggers one cell away, and their
-    partners lie at most two cells away, so only those cells are matched again.
+    partners lie at most two cells away, so only those cells are matched again, from a journal of the readings. A
+    match can only grow, so its new version is appended and outdoes the old one.
     """
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        spark = rows.sparkSession
-        journal, table = Table(spark, f"{table_path}/journal", "published_at"), Table(spark, table_path, "published_at")
-        relevant = archive_readings(rows).where(f"{_IS_TRIGGER} OR {_IS_PARTNER}")
-        fresh = append_unseen(journal, relevant, batch)
-        if not table.exists:
-            table.append(match_pressure(fresh, tolerance), batch)
-        elif not table.has_applied(batch):
-            _match_again(table, journal, fresh, tolerance, batch)
+    def handle(fresh: DataFrame, batch: str) -> None:
+        journal = hourly_table(fresh.sparkSession, f"{table_path}/journal", "published_at").append(fresh, batch)
+        table = Table(fresh.sparkSession, table_path, "published_at")
+        if not table.has_applied(batch):
+            matches = _match_again(journal, fresh, tolerance) if table.exists else match_pressure(fresh, tolerance)
+            table.append(matches, batch, _latest_versions)
 
-    return run.start(history, handle)
+    relevant = archive_readings(history).where(f"{_IS_TRIGGER} OR {_IS_PARTNER}")
+    return run.start_stateful(relevant.distinct(), handle)
 
 
-def _match_again(table: Table, journal: Table, fresh: DataFrame, tolerance: timedelta, batch: str) -> None:
+def read_pressure(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per match of ``track_pressure``."""
+    return _latest_versions(Table(spark, table_path).read())
+
+
+def _latest_versions(matches: DataFrame) -> DataFrame:
+    figures = (F.max(name).alias(name) for name in ("memory_readings", "peak_memory_percent"))
+    return matches.groupBy("trace_id", "server_name", "published_at", "cpu_percent").agg(*figures)
+
+
+def _match_again(journal: Table, fresh: DataFrame, tolerance: timedelta) -> DataFrame:
     cell = floor_time("published_at", tolerance)
 
-    def in_cells(rows: DataFrame, cells: DataFrame, how: str) -> DataFrame:
-        return rows.withColumn("cell", cell).join(cells, ["server_name", "cell"], how).select(rows.columns)
+    def in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+        return rows.withColumn("cell", cell).join(cells, ["server_name", "cell"], "left_semi").select(rows.columns)
 
     nearby = checkpoint(
         fresh.withColumn("away", F.expr("explode(sequence(-2, 2))"))
         .groupBy("server_name", (cell + F.lit(tolerance) * F.col("away")).alias("cell"))
         .agg(F.min(F.abs("away")).alias("distance"))
     )
-    affected = nearby.where("distance <= 1")
-    cell_edges = nearby.select(F.explode(F.array("cell", F.col("cell") + tolerance)).alias("published_at"))
-    context = checkpoint(in_cells(journal.read(journal.periods_of(cell_edges)), nearby, "left_semi"))
-    periods = table.periods_of(cell_edges)
-    renewed = in_cells(match_pressure(context, tolerance), affected, "left_semi")
-    table.replace(periods, renewed.unionByName(in_cells(table.read(periods), affected, "left_anti")), batch)
+    periods = journal.periods_between(nearby, F.col("cell"), F.col("cell") + tolerance)
+    context = checkpoint(in_cells(journal.read(periods), nearby))
+    return in_cells(match_pressure(context, tolerance), nearby.where("distance <= 1"))

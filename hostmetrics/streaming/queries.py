@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostmetrics.operators.decoding import decode_messages
-from hostmetrics.sources.inputs import load_table
+from hostmetrics.sources.folders import SharedPath
+from hostmetrics.sources.inputs import input_path, load_table
 from hostmetrics.sources.scratch import scratch_folder
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import TopicFolder
-from hostmetrics.streaming import landing, notifications, pressure, rollups, sessions
+from hostmetrics.streaming import landing, notifications, pressure, rollups, routing, sessions
 from hostmetrics.streaming.monitor import monitor_lines, monitor_samples
 from hostmetrics.streaming.replay import Replay
 from hostmetrics.streaming.runner import StreamRun
@@ -80,13 +81,13 @@ def server_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen-minute usage figures per server and resource, every five minutes, straight from the topic."""
     table_path = _run_tracker(load_table(spark, data_dir, "topic_records"), rollups.track_sliding_usage)
-    return Table(spark, table_path).read().drop("usage_sum")
+    return rollups.read_sliding_usage(spark, table_path)
 
 
 def stream_hourly_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly usage and level counts from arriving samples, with past hours corrected by late ones."""
     table_path = _run_tracker(load_table(spark, data_dir, "host_samples"), rollups.track_hourly_usage)
-    return Table(spark, table_path).read().drop("usage_thousandths")
+    return rollups.read_hourly_usage(spark, table_path)
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +105,19 @@ def stream_silent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_throttled_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications for warning and critical readings, at most one per quarter hour unless things get worse."""
     table_path = _run_tracker(load_table(spark, data_dir, "metric_history"), notifications.track_notifications)
-    return Table(spark, table_path).read().drop("suppressed_after", "superseded_at")
+    return notifications.read_notifications(spark, table_path)
 
 
 def stream_cpu_memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical CPU readings that came with memory pressure on the same server."""
     table_path = _run_tracker(load_table(spark, data_dir, "metric_history"), pressure.track_pressure)
-    return Table(spark, table_path).read()
+    return pressure.read_pressure(spark, table_path)
+
+
+def route_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warning and critical readings as they reach their level's topic, each once and with its host's placement."""
+    target, placements_path = TopicFolder(scratch_folder(spark, "alerts")), input_path(data_dir, "host_placements")
+    SharedPath(spark, target.path).make_folder()
+    replay = Replay.of_rows(load_table(spark, data_dir, "topic_records"))
+    replay.run(lambda records, run: routing.route_alerts(records, placements_path, target, run))
+    return routing.decode_alerts(target.read(spark))

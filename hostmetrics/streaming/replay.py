@@ -96,10 +96,10 @@ def _deliveries(folder: SharedPath) -> list[str]:
 class _CrashingRun(StreamRun):
     crashed_batches: list[str] = field(default_factory=list)
 
-    def start(self, stream: DataFrame, handler: BatchHandler) -> StreamingQuery:
+    def start(self, stream: DataFrame, handler: BatchHandler, mode: str = "append") -> StreamingQuery:
         def handle_and_crash(rows: DataFrame, batch: str) -> None:
             handler(rows, batch)
             self.crashed_batches.append(batch)
             raise RuntimeError(f"rehearsed crash after batch {batch}")
 
-        return super().start(stream, handle_and_crash)
+        return super().start(stream, handle_and_crash, mode)

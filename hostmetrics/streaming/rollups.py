@@ -1,8 +1,12 @@
-"""Usage figures per window of time, kept up to date. A batch adds its new readings to the sums already stored."""
+"""Usage figures per window of time, kept up to date.
+
+A batch appends the sums of its own new readings and reads nothing. The parts of a window are added up as the table
+merges its folders, and the few that are left when it is read.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +14,6 @@ from hostmetrics.functions.times import HOUR, MICROSECOND, MINUTE, floor_time
 from hostmetrics.functions.usage import alert_level, thousandths
 from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.operators.readings import SERIES_KEYS, archive_readings, as_readings, sample_usage
-from hostmetrics.sources.merging import append_unseen, fold_into
 from hostmetrics.sources.table import Table
 from hostmetrics.streaming.runner import StreamRun
 from hostmetrics.wire import LEVELS, THRESHOLDS
@@ -21,13 +24,10 @@ def track_sliding_usage(
 ) -> StreamingQuery:
     """Keep count, mean and peak of every server's resources over sliding windows, from the topic."""
     window = F.window("published_at", f"{length // MICROSECOND} microseconds", f"{slide // MICROSECOND} microseconds")
+    usage = F.col("usage_percent")
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        spark = rows.sparkSession
-        readings = archive_readings(decode_messages(rows)).dropna(subset=["resource_name", "published_at"])
-        fresh = append_unseen(Table(spark, f"{table_path}/journal", "published_at"), readings, batch)
-        usage = F.col("usage_percent")
-        additions = fresh.select(
+    def handle(fresh: DataFrame, batch: str) -> None:
+        parts = fresh.select(
             *SERIES_KEYS,
             window["start"].alias("window_start"),
             F.lit(1).alias("readings"),
@@ -35,9 +35,16 @@ def track_sliding_usage(
             usage.alias("max_usage"),
             usage.alias("usage_sum"),
         )
-        fold_into(Table(spark, table_path, "window_start"), additions, _add_up_windows, batch)
+        Table(fresh.sparkSession, table_path, "window_start").append(_add_up_windows(parts), batch, _add_up_windows)
+
+    readings = archive_readings(decode_messages(records)).dropna(subset=["resource_name", "published_at"])
+    # The state store compares bytes, and would take a usage of -0.0 for another than 0.0.
+    return run.start_stateful(readings.withColumn("usage_percent", F.abs(usage)).distinct(), handle)
+
 
-    return run.start(records, handle)
+def read_sliding_usage(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per server, resource and window of ``track_sliding_usage``."""
+    return _add_up_windows(Table(spark, table_path).read()).drop("usage_sum")
 
 
 def _add_up_windows(parts: DataFrame) -> DataFrame:
@@ -53,11 +60,9 @@ def _add_up_windows(parts: DataFrame) -> DataFrame:
 def track_hourly_usage(samples: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Keep usage and level counts per host, resource and hour. A late sample corrects its own hour."""
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        spark = rows.sparkSession
-        journal = Table(spark, f"{table_path}/journal", "sampled_at")
-        fresh = as_readings(append_unseen(journal, sample_usage(rows), batch, keys=["sample_id"]))
-        additions = fresh.withColumn("level", alert_level("usage_percent")).select(
+    def handle(fresh: DataFrame, batch: str) -> None:
+        graded = as_readings(fresh).withColumn("level", alert_level("usage_percent"))
+        parts = graded.select(
             "host_id",
             "resource_name",
             floor_time("sampled_at", HOUR).alias("hour_start"),
@@ -65,9 +70,14 @@ def track_hourly_usage(samples: DataFrame, table_path: str, run: StreamRun) -> S
             F.col("usage_percent").alias("max_usage"),
             thousandths("usage_percent").alias("usage_thousandths"),
         )
-        fold_into(Table(spark, table_path, "hour_start"), additions, _add_up_hours, batch)
+        Table(fresh.sparkSession, table_path, "hour_start").append(_add_up_hours(parts), batch, _add_up_hours)
+
+    return run.start_stateful(sample_usage(samples).dropDuplicates(["sample_id"]), handle)
+
 
-    return run.start(samples, handle)
+def read_hourly_usage(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per host, resource and hour of ``track_hourly_usage``."""
+    return _add_up_hours(Table(spark, table_path).read()).drop("usage_thousandths")
 
 
 def _add_up_hours(parts: DataFrame) -> DataFrame:

@@ -3,12 +3,29 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hostmetrics.session import configured
+from hostmetrics.sources.scratch import cached
+from hostmetrics.sources.table import Table
+
 # Takes the rows of a batch and a name for it, which stays the same when the batch is repeated after a failure.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# State without a watermark outgrows the heap. RocksDB keeps it on disk, and a batch checkpoints only its changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def hourly_table(spark: SparkSession, path: str, time_column: str) -> Table:
+    """A table of which batches read or rewrite whole periods, which therefore are short."""
+    return Table(spark, path, time_column, default_hours=1)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -21,12 +38,24 @@ class StreamRun:
     interval: str = "60 seconds"
     drain: bool = False
 
-    def start(self, stream: DataFrame, handler: BatchHandler) -> StreamingQuery:
+    def start(self, stream: DataFrame, handler: BatchHandler, mode: str = "append") -> StreamingQuery:
         def handle(rows: DataFrame, batch_id: int) -> None:
             # Batch ids start over with every new checkpoint; the query id tells such runs apart.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handler(rows, f"{query_id}/{batch_id}")
 
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
-        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def start_stateful(self, stream: DataFrame, handler: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """``start`` for a stream that drops duplicates or aggregates. Its state lives and dies with the checkpoint."""
+
+        def handle(rows: DataFrame, batch: str) -> None:
+            with cached(rows):
+                # The state advances only if every row is read, which the handler of a repeated batch doesn't do.
+                rows.count()
+                handler(rows, batch)
+
+        with configured(stream.sparkSession, _STATE_STORE):
+            return self.start(stream, handle, mode)

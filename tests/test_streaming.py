@@ -5,19 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hostmetrics.operators.messages import add_trace_ids
+from hostmetrics.functions.times import MINUTE
+from hostmetrics.operators.messages import add_trace_ids, stamp_time, to_messages
 from hostmetrics.operators.metrics import to_metrics
-from hostmetrics.schemas import HOST_SAMPLES
+from hostmetrics.plans.publishing.publisher import republish_archive
+from hostmetrics.schemas import HOST_PLACEMENTS, HOST_SAMPLES, TOPIC_RECORDS
 from hostmetrics.session import PERIOD_HOURS
 from hostmetrics.sources.inputs import load_table, read_files, read_samples
-from hostmetrics.sources.table import Table
+from hostmetrics.sources.table import FOLDERS_PER_MERGE, Table
 from hostmetrics.sources.topic import TopicFolder
-from hostmetrics.streaming import landing, notifications, pressure, rollups, sessions
+from hostmetrics.streaming import landing, pressure, rollups, routing, sessions
 from hostmetrics.streaming.monitor import monitor_lines, monitor_samples, publish_stream
+from hostmetrics.streaming.notifications import read_notifications, track_notifications
 from hostmetrics.streaming.replay import Replay
 from hostmetrics.streaming.runner import StreamRun
 from hostmetrics.wire import METRIC_COLUMNS
@@ -36,12 +40,12 @@ def land(records, path: str, run: StreamRun):
 JOBS = {
     "land_topic_stream": ("topic_records", land, read_table),
     "server_status_upsert": ("topic_records", landing.track_server_status, read_table),
-    "stream_sliding_usage": ("topic_records", rollups.track_sliding_usage, read_table),
-    "stream_hourly_rollup_merge": ("host_samples", rollups.track_hourly_usage, read_table),
+    "stream_sliding_usage": ("topic_records", rollups.track_sliding_usage, rollups.read_sliding_usage),
+    "stream_hourly_rollup_merge": ("host_samples", rollups.track_hourly_usage, rollups.read_hourly_usage),
     "stream_silent_hosts": ("host_samples", sessions.track_silent_hosts, sessions.read_silences),
     "stream_alert_sessions": ("metric_history", sessions.track_alert_sessions, sessions.read_alert_sessions),
-    "stream_throttled_notifications": ("metric_history", notifications.track_notifications, read_table),
-    "stream_cpu_memory_pressure": ("metric_history", pressure.track_pressure, read_table),
+    "stream_throttled_notifications": ("metric_history", track_notifications, read_notifications),
+    "stream_cpu_memory_pressure": ("metric_history", pressure.track_pressure, pressure.read_pressure),
 }
 
 
@@ -81,7 +85,7 @@ def test_every_rejected_record_is_quarantined_once_with_its_bytes(spark, data_di
     assert_same_rows(quarantine.drop("reason"), records.join(accepted, ["log_offset", "partition_no"], "left_anti"))
 
 
-def test_a_crash_between_journal_and_table_counts_nothing_twice(spark, tmp_path):
+def test_a_crash_between_state_and_table_loses_nothing_and_counts_nothing_twice(spark, tmp_path):
     make_samples(spark, {}, {}).write.parquet(f"{tmp_path}/in")
     samples, run = read_samples(spark, f"{tmp_path}/in", streaming=True), StreamRun(f"{tmp_path}/progress", drain=True)
     obstacle = tmp_path / "hours/data"
@@ -89,7 +93,7 @@ def test_a_crash_between_journal_and_table_counts_nothing_twice(spark, tmp_path)
     obstacle.touch()
     with pytest.raises(StreamingQueryException):
         rollups.track_hourly_usage(samples, f"{tmp_path}/hours", run).awaitTermination()
-    assert read_table(spark, f"{tmp_path}/hours/journal").count() == 2
+    assert list(tmp_path.glob("progress/state/0/*/1.*"))
     obstacle.unlink()
     rollups.track_hourly_usage(samples, f"{tmp_path}/hours", run).awaitTermination()
     assert values(read_table(spark, f"{tmp_path}/hours").where("resource_name = 'CPU'"), "normal_readings") == [2]
@@ -110,24 +114,92 @@ def test_a_silence_is_recorded_while_it_lasts_and_late_samples_revise_it(spark,
     assert silences_after((1, 1), (1, 7)) == []
 
 
-@pytest.mark.parametrize("name", [name for name, (source, _, _) in JOBS.items() if source == "metric_history"])
-def test_a_batch_neither_reads_nor_rewrites_days_that_it_cannot_affect(spark, tmp_path, name):
-    def deliver(day: int) -> None:
-        readings = [(day * 1440 + minute, "s", resource, 95) for minute in (600, 700) for resource in ("CPU", "Memory")]
-        rows = make_history(spark, readings).withColumn("trace_id", F.concat("trace_id", F.lit(day)))
-        rows.write.mode("append").parquet(f"{tmp_path}/in")
-        stream = read_files(spark, f"{tmp_path}/in", rows.schema, streaming=True)
-        JOBS[name][1](stream, f"{tmp_path}/table", StreamRun(f"{tmp_path}/progress", drain=True)).awaitTermination()
-
-    deliver(0)
-    first_day = f"period={Table(spark, f'{tmp_path}/table').period_at(at(0))}"
-    files = list(tmp_path.glob(f"table/**/{first_day}/*.parquet"))
-    assert len({path.parent for path in files}) == 2
-    # Damaged on purpose, in the table and in its journal: reading either would now fail the stream.
-    for path in files:
+def deliver(spark, name: str, folder, minutes: list[float]) -> int:
+    """Run a job on one more batch, in which a host is critical at those minutes. Returns how many rows it wrote."""
+    changes = ({"sample_id": int(m), "sampled_at": at(m), "cpu_ratio": 0.95, "mem_free_bytes": 0} for m in minutes)
+    samples = make_samples(spark, *changes)
+    metrics = add_trace_ids(to_metrics(samples), ["sample_id", "resource_name"])
+    records = to_messages(stamp_time(metrics, "sampled_at"), keep=["trace_id", "sampled_at"]).selectExpr(
+        "xxhash64(trace_id)", "0L", "topic", "sampled_at", "binary(msg_key)", "binary(msg_value)"
+    )
+    source, job, _ = JOBS[name]
+    rows = {
+        "host_samples": samples,
+        "metric_history": metrics.withColumnRenamed("sampled_at", "published_at"),
+        "topic_records": records.toDF(*TOPIC_RECORDS.names),
+    }[source]
+    before = set(folder.glob("table/**/*.parquet"))
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    stream = read_files(spark, f"{folder}/in", rows.schema, streaming=True)
+    job(stream, f"{folder}/table", StreamRun(f"{folder}/progress", drain=True)).awaitTermination()
+    return sum(pq.read_metadata(path).num_rows for path in set(folder.glob("table/**/*.parquet")) - before)
+
+
+def check_late_row(spark, name: str, folder) -> None:
+    days, reset_clock = [day * 1440 + 630 for day in range(4)], (datetime(1970, 1, 1, 0, 30) - at(0)) / MINUTE
+    deliver(spark, name, folder, days)
+    dated = [path for path in folder.glob("table/**/*.parquet") if "DEFAULT_PARTITION" not in str(path)]
+    contents = {path: path.read_bytes() for path in dated}
+    assert contents
+    # Damaged on purpose, in the table and in what it keeps beside it: reading any would now fail the stream.
+    for path in dated:
         path.write_bytes(b"not Parquet")
-    deliver(2)
-    assert not any(folder.endswith(first_day) for folder in Table(spark, f"{tmp_path}/table").retired_folders())
+    deliver(spark, name, folder, [reset_clock, 14 * 1440 + 630])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert all("DEFAULT_PARTITION" in retired for retired in Table(spark, f"{folder}/table").retired_folders())
+    deliver(spark, name, folder / "at-once", [*days, reset_clock, 14 * 1440 + 630])
+    assert_same_rows(*(JOBS[name][2](spark, f"{path}/table") for path in (folder, folder / "at-once")))
+
+
+def check_steady_writes(spark, name: str, folder) -> None:
+    written = [deliver(spark, name, folder, [70 * batch]) for batch in range(FOLDERS_PER_MERGE + 2)]
+    merged = written.pop(FOLDERS_PER_MERGE)
+    assert set(written) == {written[0]} and 0 < written[0] < merged <= (FOLDERS_PER_MERGE + 1) * written[0]
+
+
+COST_CHECKS = [
+    (check_steady_writes, "stream_cpu_memory_pressure"),
+    (check_steady_writes, "stream_sliding_usage"),
+    (check_steady_writes, "stream_hourly_rollup_merge"),
+    *((check_late_row, name) for name in JOBS if name != "server_status_upsert"),
+]
+
+
+@pytest.fixture(scope="module")
+def cost_checks(spark, tmp_path_factory):
+    def run(check, name: str, folder) -> None:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        check(session, name, folder)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case: pool.submit(run, *case, tmp_path_factory.mktemp("costs")) for case in COST_CHECKS}
+
+
+@pytest.mark.parametrize(("check", "name"), COST_CHECKS)
+def test_the_cost_of_a_batch_follows_the_batch(cost_checks, check, name):
+    cost_checks[check, name].result()
+
+
+def test_alerts_are_routed_once_with_the_placement_of_their_time(spark, tmp_path):
+    source, target = TopicFolder(f"{tmp_path}/metrics"), TopicFolder(f"{tmp_path}/alerts")
+    entries = [(1, 7, at(0), "north", "r1", "web"), (2, 7, at(5), "south", "r2", None)]
+    readings = [(4, "Server-07", "CPU", 80), (4, "Server-7", "CPU", 90), (4, None, "CPU", 100), (4, "a", "CPU", 79.999)]
+    for batch in (readings, [*readings, (5, "Server-07", "CPU", 90)], readings):
+        make_table(spark, entries[:1], HOST_PLACEMENTS).write.mode("append").parquet(f"{tmp_path}/placements")
+        entries = entries[1:]
+        republish_archive(make_history(spark, batch), source)
+        records, run = source.read(spark, streaming=True), StreamRun(f"{tmp_path}/progress", drain=True)
+        routing.route_alerts(records, f"{tmp_path}/placements", target, run).awaitTermination()
+    alerts = routing.decode_alerts(target.read(spark)).orderBy("published_at", "usage_percent")
+    assert values(alerts, "topic", "msg_key", "site", "rack", "host_role") == [
+        ("alerts-warning", "Server-07", "north", "r1", "web"),
+        ("alerts-critical", "Server-7", None, None, None),
+        ("alerts-critical", None, None, None, None),
+        ("alerts-critical", "Server-07", "south", "r2", None),
+    ]
+    assert len(list(tmp_path.glob("alerts/segment-*"))) == 2
 
 
 @pytest.mark.parametrize("name", [name for name, (source, _, _) in JOBS.items() if source == "metric_history"])

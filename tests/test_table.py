@@ -5,16 +5,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hostmetrics.plans.ingestion import archive, samples
+from hostmetrics.plans.ingestion import archive, repair, samples
 from hostmetrics.plans.usage.rollups import store_tiers
-from hostmetrics.schemas import SAMPLE_LINES
-from hostmetrics.session import PERIOD_HOURS
+from hostmetrics.schemas import METRIC_HISTORY, SAMPLE_LINES
+from hostmetrics.session import PERIOD_HOURS, configured
 from hostmetrics.sources import table as table_module
 from hostmetrics.sources.folders import SharedPath
 from hostmetrics.sources.inputs import load_table
-from hostmetrics.sources.merging import append_unseen
 from hostmetrics.sources.table import Table
-from tests.support import assert_same_rows, at, make_samples, make_table, settings, values
+from tests.support import assert_same_rows, at, make_samples, make_table, values
 
 DAY = 24 * 60
 
@@ -42,7 +41,7 @@ def test_periods_are_read_and_replaced_separately(spark, tmp_path):
 
 
 def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, tmp_path):
-    with settings(spark, {PERIOD_HOURS: 1}):
+    with configured(spark, {PERIOD_HOURS: 1}):
         Table(spark, str(tmp_path), "time").append(rows_at(spark, 0))
     assert len(Table(spark, str(tmp_path)).append(rows_at(spark, 59, 60)).periods) == 2
 
@@ -70,15 +69,23 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert minutes_in(spark, tmp_path) == [1]
 
 
-def test_a_journal_admits_each_row_once_through_repeats_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PERIOD", 2)
-    for batch in range(4):
+def test_appends_are_merged_only_with_their_like_and_repeated_batches_add_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLDERS_PER_MERGE", 3)
+    for batch in range(13):
         for _ in range(2):
-            journal = Table(spark, str(tmp_path), "time")
-            fresh = append_unseen(journal, rows_at(spark, 0, batch, batch), str(batch))
-            assert values(fresh, "minute") == [batch]
-    assert minutes_in(spark, tmp_path) == [0, 1, 2, 3]
-    assert len({name.rpartition("/")[0] for name in journal.read().inputFiles()}) == 2
+            table = Table(spark, str(tmp_path), "time").append(rows_at(spark, batch), str(batch))
+    assert values(table.read_last_written(), "minute") == [12]
+    assert minutes_in(spark, tmp_path) == list(range(13))
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 3
+    # Thirteen appends, four merges of three rows and one of nine.
+    assert spark.read.parquet(f"{tmp_path}/data", recursiveFileLookup=True).count() == 13 + 4 * 3 + 9
+
+
+def test_reading_a_stretch_of_time_opens_only_its_periods(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "time").append(rows_at(spark, None, 0, DAY, DAY + 1, 2 * DAY))
+    stretch = table.read_between(at(DAY + 1), at(2 * DAY))
+    assert values(stretch, "minute") == [DAY + 1]
+    assert set(stretch.inputFiles()) == set(table.read([table.period_at(at(DAY))]).inputFiles())
 
 
 def test_the_last_number_is_found_without_listing(spark, tmp_path):
@@ -124,8 +131,34 @@ def test_retention_in_steps_or_repeated_equals_retention_at_once(spark, data_dir
     assert recent and set(recent) <= set(table.read().inputFiles())
 
 
-def test_a_rollup_replaces_its_own_days_only(spark, tmp_path):
-    store_tiers(make_samples(spark, {}, {"sampled_at": at(DAY)}), str(tmp_path))
-    for table in store_tiers(make_samples(spark, {"cpu_ratio": 0.1}, {"cpu_ratio": 0.3}), str(tmp_path)).values():
-        cpu = table.read().where("resource_name = 'CPU'").orderBy("bucket_start")
-        assert values(cpu, "readings", "mean_usage", "last_usage") == [(2, 20.0, 30.0), (1, 50.0, 50.0)]
+def test_a_rollup_replaces_its_own_buckets_only_and_the_tiers_add_up(spark, tmp_path):
+    first = [{"host_id": host, "sampled_at": at(minute)} for host in (7, 8) for minute in (1, 11, 61, DAY)]
+    store_tiers(make_samples(spark, *first), str(tmp_path))
+    late = make_samples(spark, {"cpu_ratio": 0.1}, {"cpu_ratio": 0.3}, {"sampled_at": at(21), "cpu_ratio": 0.7})
+    expected = {
+        "5m": {7: [(2, 20, 30), (1, 50, 50), (1, 70, 70), (1, 50, 50), (1, 50, 50)], 8: [(1, 50, 50)] * 4},
+        "1h": {7: [(4, 40, 70), (1, 50, 50), (1, 50, 50)], 8: [(2, 50, 50), (1, 50, 50), (1, 50, 50)]},
+        "1d": {7: [(5, 42, 50), (1, 50, 50)], 8: [(3, 50, 50), (1, 50, 50)]},
+    }
+    for _ in range(2):
+        for tier, table in store_tiers(late, str(tmp_path)).items():
+            cpu = table.read().where("resource_name = 'CPU'").orderBy("host_id", "bucket_start")
+            assert values(cpu, "readings", "mean_usage", "last_usage") == expected[tier][7] + expected[tier][8]
+
+
+def test_repairs_add_up_over_runs_and_a_repaired_archive_needs_none(spark, tmp_path):
+    cases = [
+        ((" SERVER-007 ", "cpu ", 90.0, "normal"), ("Server-007", "CPU", "critical", "repaired")),
+        (("server-7\t", "Disk", 69.999, "normal"), ("server-7\t", "Disk", "normal", "unchanged")),
+        (("ſerver-1", "MEMORY", 0.0, None), ("ſerver-1", "Memory", "normal", "repaired")),
+        (("  ", "GPU", None, "x"), ("  ", "GPU", "x", "no_server")),
+        (("server-1", "diſk", None, "x"), ("server-1", "diſk", "x", "bad_resource")),
+        (("server-1", "cpu", float("nan"), "x"), ("server-1", "cpu", "x", "bad_usage")),
+    ]
+    rows = [(str(n), at(0), *stored[1:], stored[0], None) for n, (stored, _) in enumerate(cases)]
+    for part in (rows[::2] * 2, rows, rows[:1]):
+        history = make_table(spark, part, METRIC_HISTORY)
+        clean, quarantine = repair.repair_archive(history, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+    both = clean.read().union(quarantine.read()).orderBy("trace_id")
+    assert values(both, "server_name", "resource_name", "alert_level", "outcome") == [after for _, after in cases]
+    assert values(repair.repair_records(clean.read()), "outcome") == ["unchanged"] * 3
