@@ -1,17 +1,23 @@
-"""Moving consumers off the twice-encoded topic."""
+"""Moving consumers to a new topic: one in plain JSON, or one with another number of partitions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.envelopes import is_wrapped, unwrapped_text
+from hostmetrics.functions.partitioning import key_partition
 from hostmetrics.operators.decoding import decode_messages
-from hostmetrics.sources.scratch import cached
+from hostmetrics.operators.scans import MAX, running, running_count
+from hostmetrics.operators.series import Series
+from hostmetrics.sources.merging import add_missing
+from hostmetrics.sources.scratch import cached, checkpoint, materialize
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import Topic, publish
 from hostmetrics.wire import METRIC_MESSAGE
 
 PLAIN_TOPIC = f"{METRIC_MESSAGE.topic}-plain"
 
+_POSITION = ("partition_no", "log_offset")
+
 
 def reencode_plain(records: DataFrame, target: Topic, quarantine_path: str, topic_name: str = PLAIN_TOPIC) -> None:
     """Copy valid records to a new topic as plain JSON, keyed by the server name in their body.
@@ -31,5 +37,27 @@ def reencode_plain(records: DataFrame, target: Topic, quarantine_path: str, topi
         )
 
     with cached(decode_messages(records).select(*records.columns, "is_valid", "server_name")) as checked:
-        Table(records.sparkSession, quarantine_path).overwrite(checked.where("NOT is_valid").select(records.columns))
-        publish(checked.where("is_valid"), target, ["partition_no", "log_offset"], "server_name", encode)
+        invalid = checked.where("NOT is_valid").select(records.columns)
+        add_missing(Table(records.sparkSession, quarantine_path), invalid, ["topic", *_POSITION])
+        publish(checked.where("is_valid"), target, _POSITION, "server_name", encode)
+
+
+def repartition(records: DataFrame, target: Topic, partitions: int, map_path: str) -> Table:
+    """Copy all records to an empty topic, each key to the partition in which producers will go on with it.
+
+    Records without a key go by their old partition's number. A new partition is filled in order of log time, the
+    latest ``appended_at`` that the old partition had reached, so records that stay together keep their order even where
+    the broker's clock went back. Returns a table that maps old positions to ``new_partition`` and ``new_offset``.
+    """
+    target.start_empty(records.sparkSession, partitions)
+    new_partition = F.coalesce(key_partition("msg_key", partitions), F.pmod("partition_no", F.lit(partitions)))
+    positions = records.select(*_POSITION, "appended_at", new_partition.alias("new_partition"))
+    timed = Series.of(positions, ["partition_no"], ["log_offset"]).annotate(log_time=running(MAX, "appended_at")).rows
+    placed = Series.of(checkpoint(timed), ["new_partition"], ["log_time", *_POSITION]).annotate(place=running_count())
+    moves = placed.rows.selectExpr(*_POSITION, "new_partition", "place - 1 AS new_offset")
+    table = Table(records.sparkSession, map_path).overwrite(moves)
+
+    moved = records.join(table.read(), list(_POSITION)).withColumnRenamed("new_partition", "partition")
+    messages = materialize(moved.select("topic", "msg_key", "msg_value", "partition", "new_offset"))
+    publish(messages, target, ["new_offset"], "partition", lambda in_order: in_order.drop("new_offset"))
+    return table

@@ -12,6 +12,7 @@ from hostmetrics.operators.readings import SAMPLE_ORDER
 from hostmetrics.operators.scans import running_count
 from hostmetrics.operators.series import Series
 from hostmetrics.operators.slicing import has_long_key
+from hostmetrics.sources.merging import add_missing
 from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import Topic, publish
@@ -21,9 +22,10 @@ CAPACITY_MESSAGE = MessageKind("HOST_CAPACITY", "capacity-export", "v2", topic="
 CAPACITY_BODY = ("host_id", "mem_total_bytes", "mem_free_bytes", "disk_total_bytes", "disk_usable_bytes")
 
 
-def store_metrics(samples: DataFrame, path: str, thresholds: Thresholds = THRESHOLDS) -> Table:
-    """Make the table at ``path`` hold three graded metric records for every sample."""
-    return Table(samples.sparkSession, path, "sampled_at").overwrite(to_metrics(samples, thresholds=thresholds))
+def store_metrics(samples: DataFrame, path: str, thresholds: Thresholds = THRESHOLDS, overwrite: bool = False) -> Table:
+    """Add three graded metric records for every sample that the table at ``path`` doesn't have yet."""
+    table = Table(samples.sparkSession, path, "sampled_at")
+    return add_missing(table, to_metrics(samples, thresholds=thresholds), ["sample_id"], overwrite)
 
 
 def publish_samples(
@@ -33,11 +35,14 @@ def publish_samples(
     thresholds: Thresholds = THRESHOLDS,
     kind: MessageKind = METRIC_MESSAGE,
     keep: Sequence[str] = (),
+    ordered: bool = True,
 ) -> None:
     """Publish three metric messages per sample, each server's in order of sample time, sample id and resource.
 
     Repeatable messages carry the sample's time and a trace id derived from sample id and resource, so every run sends
     the same bytes. Otherwise they carry the time of publishing and a random id.
+
+    Without ``ordered`` nothing is shuffled, and even the busiest server's messages leave from all tasks at once.
     """
     order = [*SAMPLE_ORDER, "resource_rank"]
 
@@ -52,7 +57,9 @@ def publish_samples(
     def fan_out_and_encode(in_order: DataFrame) -> DataFrame:
         return encode(fan_out(in_order).sortWithinPartitions("server_name", *order))
 
-    if has_long_key(samples, ["sample_id"]):
+    if not ordered:
+        publish(samples, topic, encode=lambda rows: encode(fan_out(rows)))
+    elif has_long_key(samples, ["sample_id"]):
         # Every copy of a sample is published, and a flood of them spreads over several tasks only if they are
         # numbered. The local sort makes a retried task give every row the same number again.
         numbered = samples.sortWithinPartitions(*samples.columns).withColumn("copy", F.monotonically_increasing_id())

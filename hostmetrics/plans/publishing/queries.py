@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmetrics.functions.times import iso_text, time_text
-from hostmetrics.plans.publishing import migration, publisher
+from hostmetrics.plans.publishing import migration, publisher, series_files
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.scratch import scratch_folder
 from hostmetrics.sources.topic import TopicFolder
@@ -49,6 +49,23 @@ def reencode_topic_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repartition_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic moved to twelve partitions: each record as the new topic has it, with its old position."""
+    target, records = TopicFolder(scratch_folder(spark, "topic")), load_table(spark, data_dir, "topic_records")
+    moves = migration.repartition(records, target, 12, scratch_folder(spark, "positions")).read()
+    copies = target.read(spark).withColumnsRenamed({"partition_no": "new_partition", "log_offset": "new_offset"})
+    return copies.join(moves, ["new_partition", "new_offset"]).selectExpr(
+        *moves.columns, "hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex"
+    )
+
+
+def export_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as the labelled points that its export for a time-series database holds."""
+    folder = scratch_folder(spark, "series")
+    series_files.export_series(load_table(spark, data_dir, "metric_history"), folder)
+    return series_files.read_series(spark, folder)
+
+
 def format_sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sample's time in the default, millisecond and message-header formats."""
     times = load_table(spark, data_dir, "host_samples").select("sample_id", "sampled_at").distinct()

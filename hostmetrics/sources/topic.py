@@ -1,9 +1,11 @@
 """The topic: a Kafka cluster, or a folder that stands in for one.
 
-Both take messages (``topic``, ``msg_key``, ``msg_value``) and hand out ``schemas.TOPIC_RECORDS``. Both deliver at
-least once: what is sent again after a failure arrives again, and readers drop it by its trace id.
+Both take messages (``topic``, ``msg_key``, ``msg_value`` and, to overrule the key, ``partition``) and hand out
+``schemas.TOPIC_RECORDS``. Both deliver at least once: what is sent again after a failure arrives again, and readers
+drop it by its trace id.
 """
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -11,14 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.json_text import utf8_text
+from hostmetrics.functions.partitioning import key_partition
 from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.operators.series import Series
 from hostmetrics.schemas import TOPIC_RECORDS
 from hostmetrics.sources.folders import SharedPath
 from hostmetrics.sources.inputs import read_files
+from hostmetrics.sources.scratch import cached
 from hostmetrics.wire import HEADER_COLUMNS, METRIC_COLUMNS, METRIC_MESSAGE
 
+# Turns rows into messages. It keeps their order and their tasks, and always gives a row the same keys.
+Encoder = Callable[[DataFrame], DataFrame]
+
 _SEGMENT = "segment-{:010d}"
+_END_OFFSETS = "_offsets/{:010d}.json"
+# monotonically_increasing_id counts a task's rows in its lower 33 bits.
+_ROWS_PER_TASK = 2**33
+
+
+def _unchanged(messages: DataFrame) -> DataFrame:
+    return messages
 
 
 @dataclass(frozen=True)
@@ -37,14 +51,21 @@ class Broker:
         """Kafka keeps the order of one producer only, so a busy key is sent one slice after the other."""
         return Series.of(rows, [key], order).waves()
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, rows: DataFrame, encode: Encoder = _unchanged) -> None:
+        messages = encode(rows)
         # Every in-sync replica must acknowledge, and the producer's own retries neither repeat nor reorder.
         safe = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
         target = {"topic": self.name} if self.name else {}
         options = {"kafka.bootstrap.servers": self.servers, **safe, **target, **self.options}
-        records = messages.selectExpr("topic", "binary(msg_key) AS key", "binary(msg_value) AS value")
+        chosen = ["int(partition) AS partition"] if "partition" in messages.columns else []
+        records = messages.selectExpr("topic", "binary(msg_key) AS key", "binary(msg_value) AS value", *chosen)
         records.write.format(self.connector).options(**options).mode("append").save()
 
+    def start_empty(self, spark: SparkSession, partitions: int) -> None:
+        """Make sure that the topic holds nothing. Its partitions are the broker's administrator's to create."""
+        if not self.read(spark).isEmpty():
+            raise ValueError(f"the topic at {self.servers} is not empty")
+
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         name = self.name or METRIC_MESSAGE.topic
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": name, "startingOffsets": "earliest"}
@@ -63,8 +84,9 @@ class Broker:
 class TopicFolder:
     """Topic records as Parquet files; ``options`` go to the Parquet reader and writer.
 
-    Every send adds a segment, whose number becomes ``partition_no``. Sorting by it and by ``log_offset``, or reading
-    the files by name, gives the order of sending. The folder has one writer at a time and keeps all segments.
+    The folder is one log, whatever topics its messages name. As with a broker, a key stays in its partition and the
+    offsets of a partition go on from send to send; only a send that fails leaves a gap. There is one partition unless
+    ``start_empty`` asks for more. The folder has one writer at a time and keeps all records.
     """
 
     path: str
@@ -78,20 +100,33 @@ class TopicFolder:
         tasks = min(rows.count() // self.min_rows_per_task + 1, most_tasks)
         yield rows.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
 
-    def send(self, messages: DataFrame) -> None:
-        """Append the messages. Unlike a broker, the folder also keeps any other columns that they have."""
-        folder = SharedPath(messages.sparkSession, self.path)
-        number = folder.last_number(_SEGMENT) + 1
-        records = messages.withColumns(
-            {
-                "msg_key": F.col("msg_key").cast("binary"),
-                "msg_value": F.col("msg_value").cast("binary"),
-                "partition_no": F.lit(number).cast("long"),
-                "log_offset": F.monotonically_increasing_id(),
-                "appended_at": F.localtimestamp(),
-            }
-        )
-        records.write.options(**self.options).parquet(str(folder / _SEGMENT.format(number)))
+    def send(self, rows: DataFrame, encode: Encoder = _unchanged) -> None:
+        """Append the messages as a segment. Unlike a broker, the folder also keeps any other columns that they have.
+
+        A first pass, which needs only the keys, counts what each task has for each partition. Every task then numbers
+        its own messages.
+        """
+        folder = SharedPath(rows.sparkSession, self.path)
+        number = folder.last_number(_END_OFFSETS)
+        ends = json.loads((folder / _END_OFFSETS.format(number)).read_text()) if number else [0]
+        with cached(rows):
+            messages = _in_partitions(encode(rows), len(ends)).withColumn("_task", F.spark_partition_id())
+            shifts, ends = _offset_shifts(messages.groupBy("_task", "partition_no").count().collect(), ends)
+            (folder / _END_OFFSETS.format(number + 1)).create_text(json.dumps(ends))
+            shift = F.from_json(F.lit(json.dumps(shifts)), "array<array<long>>")[F.col("_task")][F.col("partition_no")]
+            records = messages.withColumns(
+                {
+                    "msg_key": F.col("msg_key").cast("binary"),
+                    "msg_value": F.col("msg_value").cast("binary"),
+                    "log_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK + shift,
+                    "appended_at": F.localtimestamp(),
+                }
+            )
+            records.drop("_task").write.options(**self.options).parquet(str(folder / _SEGMENT.format(number + 1)))
+
+    def start_empty(self, spark: SparkSession, partitions: int) -> None:
+        """Create the topic with so many partitions. Fails if it exists."""
+        (SharedPath(spark, self.path) / _END_OFFSETS.format(1)).create_text(json.dumps([0] * partitions))
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         options = {"recursiveFileLookup": "true", **self.options}
@@ -103,6 +138,27 @@ class TopicFolder:
         return records.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
 
 
+def _in_partitions(messages: DataFrame, partitions: int) -> DataFrame:
+    """Add ``partition_no``. In each task the messages of a partition then stand together, in the order they had."""
+    if partitions == 1 and "partition" not in messages.columns:
+        return messages.withColumn("partition_no", F.lit(0).cast("long"))
+    by_key = F.coalesce(key_partition("msg_key", partitions), F.spark_partition_id() % partitions)
+    chosen = F.col("partition") if "partition" in messages.columns else by_key
+    placed = messages.withColumns({"partition_no": chosen.cast("long"), "_place": F.monotonically_increasing_id()})
+    return placed.sortWithinPartitions("partition_no", "_place").drop("partition", "_place")
+
+
+def _offset_shifts(counts: list[tuple[int, int, int]], ends: list[int]) -> tuple[list[list[int]], list[int]]:
+    """By task and partition, what turns a message's place in its task into its offset; and the new end offsets."""
+    tasks = max((task for task, _, _ in counts), default=0) + 1
+    shifts, places, ends = [[0] * len(ends) for _ in range(tasks)], [0] * tasks, list(ends)
+    for task, partition, count in sorted(counts):
+        shifts[task][partition] = ends[partition] - places[task]
+        places[task] += count
+        ends[partition] += count
+    return shifts, ends
+
+
 Topic = Broker | TopicFolder
 
 
@@ -119,7 +175,7 @@ def publish(
     topic: Topic,
     order_by: Sequence[str] = (),
     key: str = "msg_key",
-    encode: Callable[[DataFrame], DataFrame] | None = None,
+    encode: Encoder = _unchanged,
 ) -> None:
     """Send messages to the topic. With ``order_by``, those of one ``key`` arrive in that order; this takes a shuffle.
 
@@ -127,7 +183,7 @@ def publish(
     times the size of its row, so it pays to sort first and encode last. Ordering reads ``rows`` more than once.
     """
     for portion in topic.in_order(rows, key, order_by) if order_by else [rows]:
-        topic.send(encode(portion) if encode else portion)
+        topic.send(portion, encode)
 
 
 def read_metrics(spark: SparkSession, topic: Topic, streaming: bool = False) -> DataFrame:

@@ -4,20 +4,35 @@ import json
 import time
 from collections import defaultdict
 from datetime import datetime, timezone
+from itertools import accumulate, groupby, islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
-
-from hostmetrics.plans.publishing import migration, publisher
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
+
+from hostmetrics.functions.partitioning import key_partition
+from hostmetrics.plans.publishing import migration, publisher, series_files
+from hostmetrics.plans.topic.delivery import out_of_order_messages, partition_stats
 from hostmetrics.schemas import TOPIC_RECORDS
-from hostmetrics.session import SLICE_ROWS
+from hostmetrics.session import SLICE_ROWS, configured
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import Broker, TopicFolder, read_metrics, topic_at
+from hostmetrics.streaming.landing import land_topic
+from hostmetrics.streaming.monitor import monitor_samples
+from hostmetrics.streaming.replay import Replay
+from hostmetrics.streaming.runner import StreamRun
 from hostmetrics.wire import RESOURCES
-from tests.support import assert_same_rows, at, fetch, make_samples, settings, values
+from tests.support import assert_same_rows, at, fetch, make_history, make_samples, make_table, values
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +44,7 @@ def with_kafka(spark):
             self.options = options
 
         def write(self, iterator):
-            sent = [(row.topic, bytes(row.key).decode(), bytes(row.value).decode()) for row in iterator]
+            sent = [(row.topic, row.key and row.key.decode(), row.value.decode()) for row in iterator]
             target = Path(self.options["kafka.bootstrap.servers"], f"{time.time_ns()}.json")
             target.write_text(json.dumps({"options": self.options, "sent": sent}))
             return WriterCommitMessage()
@@ -43,7 +58,23 @@ def with_kafka(spark):
             sent = (record for task in tasks for record in json.loads(task.read_text())["sent"])
             for offset, (topic, key, value) in enumerate(sent):
                 if topic == self.options["subscribe"]:
-                    yield key.encode(), value.encode(), topic, 0, offset, datetime.now(timezone.utc)
+                    yield key and key.encode(), value.encode(), topic, 0, offset, datetime.now(timezone.utc)
+
+    class StreamReader(DataSourceStreamReader):
+        def __init__(self, options: dict):
+            self.reader = Reader(options)
+
+        def initialOffset(self):
+            return {"records": 0}
+
+        def latestOffset(self):
+            return {"records": len(list(self.reader.read(None)))}
+
+        def partitions(self, start, end):
+            return [InputPartition((start["records"], end["records"]))]
+
+        def read(self, partition):
+            return islice(self.reader.read(None), *partition.value)
 
     class Kafka(DataSource):
         @classmethod
@@ -56,6 +87,9 @@ def with_kafka(spark):
         def reader(self, schema):
             return Reader(dict(self.options))
 
+        def streamReader(self, schema):
+            return StreamReader(dict(self.options))
+
         def writer(self, schema, overwrite):
             return Writer(dict(self.options))
 
@@ -86,7 +120,7 @@ def test_locations():
 def test_a_broker_gets_a_busy_server_in_order_from_tasks_of_bounded_size(with_kafka, tmp_path):
     changes = [{"host_id": max(n % 4 - 2, 0), "sampled_at": at(n * 37 % 120)} for n in range(120)]
     broker = Broker(str(tmp_path), {"kafka.linger.ms": "50"}, connector="mock_kafka")
-    with settings(with_kafka, {SLICE_ROWS: 32}):
+    with configured(with_kafka, {SLICE_ROWS: 32}):
         publisher.publish_samples(make_samples(with_kafka, *changes), broker)
     tasks = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
     assert max(len(task["sent"]) for task in tasks) <= 3 * 32
@@ -114,7 +148,7 @@ def test_a_backfill_keeps_each_server_in_order_across_files(spark, data_dirs, tm
 
 def test_a_flood_of_one_sample_is_published_in_full_and_in_order_by_several_tasks(spark, tmp_path):
     flood = make_samples(spark, *[{"sample_id": 1, "sampled_at": at(0)}] * 2000)
-    with settings(spark, {SLICE_ROWS: 500}):
+    with configured(spark, {SLICE_ROWS: 500}):
         publisher.publish_samples(flood, in_many_files(tmp_path), keep=["resource_name"])
     (rows,) = by_key_in_file_order(tmp_path)
     assert [row["resource_name"] for row in rows] == [name for name in RESOURCES for _ in range(2000)]
@@ -142,3 +176,85 @@ def test_migration_keeps_order_loses_nothing_and_can_be_repeated(spark, data_dir
 
     migration.reencode_plain(once.read(spark), twice, f"{tmp_path}/rejected-again")
     assert_same_rows(*(topic.read(spark).select("msg_key", "msg_value") for topic in (twice, once)))
+
+
+def test_the_monitor_streams_into_a_broker_and_a_stream_reads_it_back(with_kafka, tmp_path):
+    (tmp_path / "broker").mkdir()
+    broker = Broker(f"{tmp_path}/broker", connector="mock_kafka")
+    replay = Replay.of_rows(make_samples(with_kafka, {}, {"host_id": None}), F.col("sample_id"))
+    replay.run(lambda samples, run: monitor_samples(samples, broker, run, repeatable=True), crash_in=1)
+    assert values(broker.read(with_kafka), "msg_key") == [b"Server-07"] * 3 + [None] * 6
+    records, run = broker.read(with_kafka, streaming=True), StreamRun(f"{tmp_path}/progress", drain=True)
+    land_topic(records, f"{tmp_path}/landed", f"{tmp_path}/rejected", run).awaitTermination()
+    landed = Table(with_kafka, f"{tmp_path}/landed").read().orderBy("log_offset")
+    assert values(landed, "log_offset", "server_name") == list(enumerate(["Server-07"] * 3 + [None] * 3))
+
+
+def test_an_unordered_backfill_sends_one_server_from_all_tasks_at_once(with_kafka, tmp_path):
+    samples = make_samples(with_kafka, *[{}] * 40).repartition(4)
+    with configured(with_kafka, {SLICE_ROWS: 4}):
+        publisher.publish_samples(samples, Broker(str(tmp_path), connector="mock_kafka"), ordered=False)
+    sent = [len(json.loads(path.read_text())["sent"]) for path in tmp_path.iterdir()]
+    assert (len(sent), sum(sent)) == (4, 120) and min(sent) > 0
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_offsets_go_on_without_gaps_and_show_disorder_between_sends(spark, tmp_path, partitions):
+    topic = in_many_files(tmp_path)
+    topic.start_empty(spark, partitions)
+    publisher.publish_samples(make_samples(spark, *({"host_id": n % 9 or None} for n in range(90))), topic)
+    publisher.publish_samples(make_samples(spark, {"sample_id": 999, "sampled_at": at(-1)}), topic, ordered=False)
+    records = topic.read(spark)
+    assert set(values(partition_stats(records), "first_offset", "missing_offsets")) == {(0, 0)}
+    assert records.select("partition_no", "log_offset").distinct().count() == 3 * 91
+    assert values(out_of_order_messages(records), "server_name", "published_at") == [("Server-07", at(-1))] * 3
+
+
+def murmur2(key: bytes) -> int:
+    def times(value: int) -> int:
+        return value * 0x5BD1E995 % 2**32
+
+    state = 0x9747B28C ^ len(key)
+    for start in range(0, len(key), 4):
+        word = int.from_bytes(key[start : start + 4], "little")
+        state = times(state) ^ times(times(word) ^ times(word) >> 24) if start + 4 <= len(key) else times(state ^ word)
+    state = times(state ^ state >> 13)
+    return (state ^ state >> 15) % 2**31
+
+
+def test_keys_go_where_producers_send_them(spark):
+    keys = [b"Server-07", b"Server-123", *(b"\xff\x80\x00abcdefg"[:length] for length in range(10))]
+    rows = make_table(spark, [(key,) for key in [*keys, None]], "key binary")
+    assert values(rows, key_partition("key", 12))[:2] == [5, 4]
+    assert values(rows, key_partition("key", 2**31)) == [*map(murmur2, keys), None]
+
+
+@pytest.mark.parametrize("query", ["repartition_topic"])
+def test_repartitioning_equals_a_replay_of_the_log(query, result, data_dir):
+    sql = "SELECT partition_no, log_offset, appended_at, msg_key, hex(msg_key), hex(msg_value) FROM topic_records"
+    moves = defaultdict(list)
+    for old, records in groupby(fetch(data_dir, f"{sql} ORDER BY 1, 2"), key=lambda record: record[0]):
+        records = list(records)
+        for log_time, (_, offset, _, key, *texts) in zip(accumulate((it[2] for it in records), max), records):
+            moves[(old if key is None else murmur2(key)) % 12].append((log_time, old, offset, *texts))
+    expected = {
+        (old, offset, new, new_offset, *texts)
+        for new, records in moves.items()
+        for new_offset, (_, old, offset, *texts) in enumerate(sorted(records))
+    }
+    assert result.num_rows == len(expected)
+    assert {tuple(row.values()) for row in result.to_pylist()} == expected
+
+
+def test_exported_files_are_complete_and_ordered(spark, tmp_path):
+    server = 'a"\\n\\\n\r é'
+    readings = [(minute, name, "CPU", 0.5) for minute in range(30, 0, -1) for name in ("b", server)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        series_files.export_series(make_history(spark, [*readings, (1, server, "CPU", 70)]), f"{tmp_path}/out")
+    files = [path.read_bytes().decode().split("\n") for path in sorted(tmp_path.glob("out/part-*"))]
+    assert len(files) > 1
+    assert {(lines[0], *lines[-2:]) for lines in files} == {("# TYPE host_resource_usage_percent gauge", "# EOF", "")}
+    points = [line for lines in files for line in lines[1:-2]]
+    assert points[0] == 'host_resource_usage_percent{resource="CPU",server="a\\"\\\\n\\\\\\n\r é"} 70.000 1740960060.000'
+    read = series_files.read_series(spark, f"{tmp_path}/out").orderBy("server_name", "epoch_millis")
+    assert values(read, "server_name", "line_text") == list(zip([server] * 30 + ["b"] * 30, points))
