@@ -12,15 +12,15 @@ from hostmetrics import schemas
 from hostmetrics.catalog import QUERIES
 from hostmetrics.operators.decoding import accepted_messages
 from hostmetrics.plans.ingestion.archive import apply_retention, merge_topic, store_archive
+from hostmetrics.plans.ingestion.repair import repair_archive
 from hostmetrics.plans.ingestion.samples import ingest_lines, merge_corrections, screen_samples, store_samples
-from hostmetrics.plans.publishing import publisher
-from hostmetrics.plans.publishing.migration import reencode_plain
+from hostmetrics.plans.publishing import migration, publisher, series_files
 from hostmetrics.plans.usage.rollups import store_tiers
 from hostmetrics.session import create_session
 from hostmetrics.sources.inputs import read_files, read_sample_lines, read_samples
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import Topic, read_metrics, topic_at
-from hostmetrics.streaming import landing, notifications, pressure, rollups, sessions
+from hostmetrics.streaming import landing, notifications, pressure, rollups, routing, sessions
 from hostmetrics.streaming.monitor import monitor_lines, monitor_samples
 from hostmetrics.streaming.runner import StreamRun
 from hostmetrics.wire import METRIC_MESSAGE, MessageKind, Thresholds
@@ -44,6 +44,16 @@ def _pairs(purpose: str) -> dict:
 
 _TOPIC_HELP = "kafka://HOST:PORT[/NAME], or a folder that stands in for a broker"
 
+# How the table of each tracker is turned into its finished rows.
+_VIEWS = {
+    "sliding-usage": rollups.read_sliding_usage,
+    "hourly-usage": rollups.read_hourly_usage,
+    "silences": sessions.read_silences,
+    "sessions": sessions.read_alert_sessions,
+    "notifications": notifications.read_notifications,
+    "pressure": pressure.read_pressure,
+}
+
 # Groups of options, by the name under which commands ask for them.
 _OPTIONS = {
     "samples": {
@@ -65,6 +75,12 @@ _OPTIONS = {
     },
     "target": {"--target": {"required": True, "help": "the new topic, written like --topic"}},
     "table": {"--table": _path("the table that the command maintains")},
+    "overwrite": {"--overwrite": {"action": "store_true", "help": "replace what is stored instead of adding to it"}},
+    "view": {"--view": {"choices": list(_VIEWS), "help": "finish the rows of the tracker with that name"}},
+    "placements": {"--placements": _path("the inventory log")},
+    "partitions": {"--partitions": {"required": True, "type": int, "help": "how many the new topic has"}},
+    "folder": {"--folder": _path("new folder for the files")},
+    "unordered": {"--unordered": {"action": "store_true", "help": "give up each server's order, and save the shuffle"}},
     "start_from": {"--start-from": {"metavar": "PATH", "help": "rows to fill the table with if it doesn't exist"}},
     "quarantine": {"--quarantine": _path("the table that takes rejected input")},
     "output": {"--output": {"metavar": "PATH", "help": "new Parquet folder; without it the first rows are shown"}},
@@ -118,17 +134,17 @@ def monitor_files(spark: SparkSession, args: Args) -> None:
     monitor_lines(lines, _topic(args), args.quarantine, _run(args), _thresholds(args), kind).awaitTermination()
 
 
-@_command("samples", "topic", "thresholds", "kind")
+@_command("samples", "topic", "thresholds", "kind", "unordered")
 def backfill(spark: SparkSession, args: Args) -> None:
     """Publish stored samples as repeatable messages."""
-    samples, kind = _samples(spark, args), _kind(args, METRIC_MESSAGE)
-    publisher.publish_samples(samples, _topic(args), thresholds=_thresholds(args), kind=kind)
+    samples, topic, kind = _samples(spark, args), _topic(args), _kind(args, METRIC_MESSAGE)
+    publisher.publish_samples(samples, topic, thresholds=_thresholds(args), kind=kind, ordered=not args.unordered)
 
 
-@_command("samples", "table", "thresholds")
+@_command("samples", "table", "thresholds", "overwrite")
 def grade(spark: SparkSession, args: Args) -> None:
-    """Store samples as a table of graded metric records."""
-    publisher.store_metrics(_samples(spark, args), args.table, _thresholds(args))
+    """Add samples to a table of graded metric records."""
+    publisher.store_metrics(_samples(spark, args), args.table, _thresholds(args), args.overwrite)
 
 
 @_command("samples", "topic", "body", "kind")
@@ -147,7 +163,19 @@ def republish(spark: SparkSession, args: Args) -> None:
 @_command("topic", "target", "quarantine")
 def reencode(spark: SparkSession, args: Args) -> None:
     """Copy the twice-encoded topic to a new one as plain JSON."""
-    reencode_plain(_topic(args).read(spark), topic_at(args.target, dict(args.topic_option)), args.quarantine)
+    migration.reencode_plain(_topic(args).read(spark), _target(args), args.quarantine)
+
+
+@_command("topic", "target", "partitions", "table")
+def repartition(spark: SparkSession, args: Args) -> None:
+    """Copy the topic to an empty one with other partitions, and keep a table of old and new positions."""
+    migration.repartition(_topic(args).read(spark), _target(args), args.partitions, args.table)
+
+
+@_command("history", "folder")
+def export_series(spark: SparkSession, args: Args) -> None:
+    """Write the archive as text files of labelled points for a time-series database."""
+    series_files.export_series(read_files(spark, args.history, schemas.METRIC_HISTORY), args.folder)
 
 
 @_command("topic", "output")
@@ -156,16 +184,16 @@ def read_topic(spark: SparkSession, args: Args) -> None:
     _emit(read_metrics(spark, _topic(args)), args)
 
 
-@_command("drop_folder", "table", "quarantine")
+@_command("drop_folder", "table", "quarantine", "overwrite")
 def ingest(spark: SparkSession, args: Args) -> None:
     """Load collectors' files into a sample table and quarantine invalid lines."""
-    ingest_lines(read_sample_lines(spark, args.drop_folder), args.table, args.quarantine)
+    ingest_lines(read_sample_lines(spark, args.drop_folder), args.table, args.quarantine, args.overwrite)
 
 
-@_command("samples", "table", "quarantine")
+@_command("samples", "table", "quarantine", "overwrite")
 def validate(spark: SparkSession, args: Args) -> None:
     """Divide samples into a clean table and a quarantine that names the broken rules."""
-    screen_samples(_samples(spark, args), args.table, args.quarantine)
+    screen_samples(_samples(spark, args), args.table, args.quarantine, args.overwrite)
 
 
 @_command("lines", "table", "start_from")
@@ -186,6 +214,12 @@ def archive(spark: SparkSession, args: Args) -> None:
     merge_topic(table, _topic(args).read(spark))
 
 
+@_command("history", "table", "quarantine")
+def repair(spark: SparkSession, args: Args) -> None:
+    """Add archived records, with spellings and levels mended, to a clean table, and quarantine the hopeless ones."""
+    repair_archive(read_files(spark, args.history, schemas.METRIC_HISTORY), args.table, args.quarantine)
+
+
 @_command("table", "cutoff")
 def retention(spark: SparkSession, args: Args) -> None:
     """Thin out the archive's old days to alerts and hourly peaks."""
@@ -194,7 +228,7 @@ def retention(spark: SparkSession, args: Args) -> None:
 
 @_command("samples", "table")
 def rollup(spark: SparkSession, args: Args) -> None:
-    """Downsample whole days of samples into the tables 5m, 1h and 1d below the table path."""
+    """Downsample samples into the tables 5m, 1h and 1d below the table path."""
     store_tiers(_samples(spark, args), args.table)
 
 
@@ -204,6 +238,12 @@ def land(spark: SparkSession, args: Args) -> None:
     landing.land_topic(_record_stream(spark, args), args.table, args.quarantine, _run(args)).awaitTermination()
 
 
+@_command("topic", "placements", "target", "stream")
+def route_alerts(spark: SparkSession, args: Args) -> None:
+    """Forward warning and critical readings to their level's topic, with their host's placement."""
+    routing.route_alerts(_record_stream(spark, args), args.placements, _target(args), _run(args)).awaitTermination()
+
+
 @_command("topic", "table", "stream")
 def track_status(spark: SparkSession, args: Args) -> None:
     """Keep every server's current usage and level."""
@@ -246,10 +286,10 @@ def track_pressure(spark: SparkSession, args: Args) -> None:
     pressure.track_pressure(_reading_stream(spark, args), args.table, _run(args)).awaitTermination()
 
 
-@_command("table", "output")
+@_command("table", "view", "output")
 def export(spark: SparkSession, args: Args) -> None:
     """Show what a table holds, or copy it to plain Parquet."""
-    _emit(Table(spark, args.table).read(), args)
+    _emit(_VIEWS[args.view](spark, args.table) if args.view else Table(spark, args.table).read(), args)
 
 
 @_command("table", "keep_versions")
@@ -289,6 +329,10 @@ def _topic(args: Args) -> Topic:
     return topic_at(args.topic, dict(args.topic_option))
 
 
+def _target(args: Args) -> Topic:
+    return topic_at(args.target, dict(args.topic_option))
+
+
 def _run(args: Args) -> StreamRun:
     return StreamRun(args.checkpoint, args.interval, args.drain)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostmetrics.plans.capacity import correlation, inventory, peers, sizing
+from hostmetrics.plans.capacity import correlation, failover, inventory, peers, sizing
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.scratch import scratch_folder
 from hostmetrics.sources.table import Table
@@ -65,3 +65,8 @@ def peer_cpu_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_host_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts in one rack whose CPU load moves together, so that they peak at the same time."""
     return correlation.correlated_pairs(_samples(spark, data_dir), _placements(spark, data_dir))
+
+
+def rack_failover_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how loaded each role's other hosts would be after the loss of each rack."""
+    return failover.rack_failover(_samples(spark, data_dir), _placements(spark, data_dir))

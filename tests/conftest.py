@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     write_odd_tables(odd)
     write_tables(empty)

@@ -1,8 +1,7 @@
 """Building small tables, running SQL definitions, and comparing whole results."""
 
 import io
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -49,21 +48,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert equal.all(), f"{field.name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def fetch(data_dir: str, sql: str, **definitions: str) -> list[tuple]:
     """Rows of a statement in which ``{name}`` stands for the SQL definition given under that name."""
     with connect(data_dir) as connection:

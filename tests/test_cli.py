@@ -32,6 +32,14 @@ def test_samples_can_come_in_any_file_format(spark, tmp_path, fmt):
     assert_same_rows(read_samples(spark, f"{tmp_path}/in", fmt), samples)
 
 
+@pytest.mark.parametrize(("fmt", "junk"), [("csv", "stopped"), ("csv", ",,,,,,,,"), ("json", "oops"), ("json", "{}")])
+def test_a_junk_line_publishes_nothing(tmp_path, run, fmt, junk):
+    (tmp_path / "junk").write_text(",".join(HOST_SAMPLES.names) + f"\n{junk}\n" if fmt == "csv" else junk)
+    with pytest.raises(Exception, match="MALFORMED_RECORD|has no sample_id"):
+        run(f"backfill --samples @junk --format {fmt} --topic @topic")
+    assert not (tmp_path / "topic").exists()
+
+
 def test_from_the_monitor_through_the_topic_into_tables(spark, tmp_path, run, stored):
     run("monitor --samples @samples --topic @topic --checkpoint @p1 --drain --thresholds 10 20 80")
     run("read-topic --topic @topic --output @metrics")
@@ -77,6 +85,41 @@ def test_from_collectors_files_to_clean_graded_tables(spark, tmp_path, run, stor
     assert_same_rows(stored("bad-again"), stored("bad-lines"))
 
 
+def test_loads_add_up_can_be_repeated_and_take_corrections(spark, tmp_path, run, stored):
+    for drop, lines in (("first", "1,,7,,,,,,\n2,,7,,,,,,\nbad\n"), ("second", "2,,8,,,,,,\n3,,7,,,,,,\nworse\n")):
+        (tmp_path / drop).mkdir()
+        (tmp_path / drop / "a.csv").write_text(lines)
+    make_table(spark, [(1, "a.csv", "2,,8,,,,,,")], SAMPLE_LINES).write.parquet(f"{tmp_path}/lines")
+    ingest = "ingest --table @raw --quarantine @bad --drop-folder"
+    for line in (f"{ingest} @first", f"{ingest} @second", "correct --lines @lines --table @raw", f"{ingest} @first"):
+        run(line)
+    expected = [(1, 7, "unchanged"), (2, 8, "unchanged"), (2, 8, "updated"), (3, 7, "unchanged")]
+    assert sorted(values(stored("raw"), "sample_id", "host_id", "outcome")) == expected
+    assert sorted(values(stored("bad"), "raw_line")) == ["bad", "worse"]
+    run(f"{ingest} @second --overwrite")
+    assert (stored("raw").count(), stored("bad").count()) == (2, 1)
+
+
+def test_validating_and_grading_keep_what_is_stored(spark, tmp_path, run, stored):
+    make_samples(spark, {}, {"sample_id": 3}, {"sample_id": 4, "subnet": None}).write.parquet(f"{tmp_path}/more")
+    for samples in ("samples", "more"):
+        run(f"validate --samples @{samples} --table @clean --quarantine @faulty")
+        run("grade --samples @clean --table @graded")
+    assert sorted(values(stored("clean"), "sample_id")) == [1, 2, 3]
+    assert (stored("faulty").count(), stored("graded").count()) == (1, 9)
+
+
+def test_sends_go_on_where_repartitioning_left_off(spark, tmp_path, run, stored):
+    run("backfill --samples @samples --topic @old --unordered")
+    run("repartition --topic @old --target @new --partitions 12 --table @positions")
+    run("backfill --samples @samples --topic @new")
+    of_host = TopicFolder(f"{tmp_path}/new").read_sent(spark).where("msg_key = 'Server-07'")
+    assert sorted(values(of_host, "partition_no", "log_offset")) == [(5, offset) for offset in range(6)]
+    assert stored("positions").count() == 6
+    with pytest.raises(FileExistsError):
+        run("repartition --topic @old --target @new --partitions 12 --table @positions")
+
+
 def test_corrections_and_export(spark, tmp_path, run):
     make_table(spark, [(1, "a.csv", "2,,,,,,,,")], SAMPLE_LINES).write.parquet(f"{tmp_path}/lines")
     run("correct --lines @lines --table @table --start-from @samples")
@@ -91,19 +134,22 @@ def test_the_kind_of_message_is_the_callers(spark, tmp_path, run):
 
 
 @pytest.mark.parametrize(
-    ("command", "rows"),
+    ("tracker", "source", "rows"),
     [
-        ("track-hourly-usage --samples @samples", 6),
-        ("track-silences --samples @samples", 2),
-        ("track-sessions --history @history", 2),
-        ("track-notifications --history @history", 2),
-        ("track-pressure --history @history", 1),
+        ("hourly-usage", "samples", 6),
+        ("silences", "sparse", 1),
+        ("sessions", "history", 1),
+        ("notifications", "history", 2),
+        ("pressure", "history", 1),
     ],
 )
-def test_trackers(spark, tmp_path, run, stored, command, rows):
+def test_trackers(spark, tmp_path, run, tracker, source, rows):
     make_history(spark, [(0, "s", "CPU", 95), (1, "s", "Memory", 85)]).write.parquet(f"{tmp_path}/history")
-    run(f"{command} --table @table --checkpoint @progress --drain")
-    assert stored("table").count() == rows
+    make_samples(spark, {}, {"sampled_at": at(9)}).write.parquet(f"{tmp_path}/sparse")
+    option = "--history" if source == "history" else "--samples"
+    run(f"track-{tracker} {option} @{source} --table @table --checkpoint @progress --drain")
+    run(f"export --table @table --view {tracker} --output @finished")
+    assert spark.read.parquet(f"{tmp_path}/finished").count() == rows
 
 
 def test_queries_are_listed_with_their_purpose_and_run_by_name(run, data_dirs, capsys):

@@ -9,8 +9,8 @@ from hostmetrics.functions.times import MINUTE
 from hostmetrics.operators.graphs import connected_components, follow_chains
 from hostmetrics.operators.readings import archive_readings
 from hostmetrics.operators.throttling import notifying_alerts
-from hostmetrics.session import SLICE_ROWS
-from tests.support import at, make_history, make_table, settings, values
+from hostmetrics.session import SLICE_ROWS, configured
+from tests.support import at, make_history, make_table, values
 
 
 @pytest.mark.parametrize("edges_per_task", [1_000_000, 150])
@@ -19,7 +19,7 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, edges_per_tas
     path = chance.sample(range(1000), 1000)
     edges = list(zip(path, path[1:])) + [(leaf, 2000) for leaf in range(1000, 1700)]
     edges += [(chance.randrange(3000, 3900), chance.randrange(3000, 3900)) for _ in range(450)]
-    with settings(spark, {SLICE_ROWS: edges_per_task}):
+    with configured(spark, {SLICE_ROWS: edges_per_task}):
         labels = values(connected_components(make_table(spark, edges, "a long, b long")), "node", "component")
     together = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
@@ -50,6 +50,6 @@ def test_following_chains(spark):
 def test_only_escalation_breaks_the_quiet_time(spark, slice_rows):
     usages = {0: 85, 1: 85, 2: 95, 3: 95, 15: 85, 16.9: 99, 17: 85, 18: 90, 19: 90, 60: 80}
     alerts = archive_readings(make_history(spark, [(minute, "s", "CPU", usage) for minute, usage in usages.items()]))
-    with settings(spark, {SLICE_ROWS: slice_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+    with configured(spark, {SLICE_ROWS: slice_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         notifying = values(notifying_alerts(alerts, 15 * MINUTE), "published_at", "suppressed_after")
     assert sorted(notifying) == [(at(0), 1), (at(2), 3), (at(17), 0), (at(18), 1), (at(60), 0)]

@@ -13,7 +13,7 @@ from hostmetrics.operators import messages
 from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.operators.metrics import to_metrics
 from hostmetrics.wire import BODY_MEMBERS, METRIC_COLUMNS, METRIC_MESSAGE, MessageKind
-from tests.support import make_samples, make_table, settings, values
+from tests.support import make_samples, make_table, values
 
 PLAIN = (
     '{"header":{"type":"SYSTEM_METRICS","source":"resource-service","traceId":"312eeefe-ef62-3dac-85ac-fd4a2798c8ec",'
@@ -64,7 +64,7 @@ def test_by_default_ids_are_random_and_the_time_is_now(spark):
 def test_times_as_text_are_cut_and_never_shifted(spark, zone):
     in_gap = datetime(2025, 3, 9, 2, 30)
     times = [(in_gap + timedelta(microseconds=micros),) for micros in (0, 120_000, 1, 999_999)] + [(None,)]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with configured(spark, {"spark.sql.session.timeZone": zone}):
         rows = messages.stamp_time(make_table(spark, times, "t timestamp_ntz"), "t")
         rows = messages.format_time(messages.format_time(rows, "t"), "t", "d.M.yy, \"H'h'\" ss.SSS", "custom")
         assert values(rows, "header_time", "time_text", "custom") == [

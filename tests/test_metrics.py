@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hostmetrics.functions.identifiers import host_number, ipv4_number
 from hostmetrics.operators import metrics
 from hostmetrics.wire import LEVELS, METRIC_COLUMNS, Thresholds
-from tests.support import make_samples, make_table, settings, values
+from tests.support import make_samples, make_table, values
 
 MEMORY, DISK = 16 * 2**30, 500 * 2**30
 
@@ -69,7 +69,7 @@ def test_memory_and_disk_usage(spark, ansi):
         (0, 0): None,
         (None, 1): None,
     }
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         counters = make_table(spark, list(cases), "total long, free long")
         measured = metrics.disk_usage(metrics.memory_usage(counters, "total", "free"), "total", "free")
         assert values(measured, "Memory") == values(measured, "Disk") == list(cases.values())

@@ -4,10 +4,10 @@ import pytest
 
 from hostmetrics.catalog import QUERIES
 from hostmetrics.operators.decoding import decode_messages, rejection_reason
-from hostmetrics.session import SLICE_ROWS
+from hostmetrics.session import SLICE_ROWS, configured
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.scratch import broadcast_if_small, materialize, scratch_folder
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 
 def shuffles(plan: str) -> int:
@@ -16,7 +16,7 @@ def shuffles(plan: str) -> int:
 
 @pytest.fixture
 def plan_of(spark, data_dirs):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         yield lambda name: physical_plan(QUERIES[name](spark, data_dirs["fleet"]))
 
 
@@ -48,7 +48,7 @@ def test_dropping_copies_windows_and_aggregation_share_one_shuffle_and_sort(plan
 
 
 def test_cutting_busy_series_adds_no_shuffle_of_the_rows(spark, plan_of):
-    with settings(spark, {SLICE_ROWS: 200}):
+    with configured(spark, {SLICE_ROWS: 200}):
         plan = plan_of("level_transitions")
     assert "_slice" in plan
     assert (plan.count("FileScan"), shuffles(plan), plan.count("- Sort ")) == (1, 1, 1)
@@ -61,7 +61,7 @@ def test_the_daily_top_is_limited_before_its_shuffle(plan_of):
 @pytest.mark.parametrize(("key_length", "is_broadcast"), [(10, True), (50_000, False)])
 def test_keys_are_broadcast_by_their_measured_size(spark, key_length, is_broadcast):
     keys = spark.range(1000).selectExpr(f"lpad(id, {key_length}, 'x') AS key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert ("Broadcast" in physical_plan(keys.join(broadcast_if_small(keys), "key", "left_semi"))) == is_broadcast
 
 

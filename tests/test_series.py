@@ -15,15 +15,15 @@ from hostmetrics.operators.scans import MAX, MIN, SUM
 from hostmetrics.operators.series import Series
 from hostmetrics.operators.slicing import SLICE, Cuts
 from hostmetrics.operators.trailing import Trailing, with_trailing
-from hostmetrics.session import SLICE_ROWS
-from tests.support import at, make_table, settings, values
+from hostmetrics.session import SLICE_ROWS, configured
+from tests.support import at, make_table, values
 
 KEYS = ["busy"] * 8 + [None] * 3 + ["a", "b"]
 
 
 @pytest.fixture(params=[1_000_000, 40, 2], ids=["uncut", "some keys cut", "tiny slices"])
 def slice_rows(request, spark):
-    with settings(spark, {SLICE_ROWS: request.param}):
+    with configured(spark, {SLICE_ROWS: request.param}):
         yield request.param
 
 
@@ -122,7 +122,7 @@ def test_trailing_figures(spark, rows_per_task):
     rows = [(chance.choice(known(KEYS)), at(chance.randrange(-90, 90)), n, chance.randrange(99)) for n in range(300)]
     figures = {"total": Trailing(SUM, "value", 7 * MINUTE), "peak": Trailing(MAX, "value", 20 * MINUTE)}
     table = make_table(spark, rows + rows[:50], "key string, time timestamp_ntz, id int, value int")
-    with settings(spark, {SLICE_ROWS: rows_per_task}):
+    with configured(spark, {SLICE_ROWS: rows_per_task}):
         result = with_trailing(table, ["key"], "time", "id", figures, wanted=F.col("id") < 200)
 
     def frame(key, time, span: timedelta) -> list[int]:
