@@ -11,7 +11,8 @@ placed AS (
         AND host_role || site || rack IS NOT NULL
 ),
 trials AS (
-    SELECT lost.*, cpu_ratio, mem_total_bytes, mem_free_bytes, host.site != lost.site OR host.rack != lost.rack AS survives
+    SELECT lost.*, cpu_ratio, mem_total_bytes, mem_free_bytes,
+           host.site != lost.site OR host.rack != lost.rack AS survives
     FROM (SELECT DISTINCT hour_start, host_role, site, rack FROM placed) lost
     JOIN placed host USING (hour_start, host_role)
 )

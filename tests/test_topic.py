@@ -255,6 +255,7 @@ def test_exported_files_are_complete_and_ordered(spark, tmp_path):
     assert len(files) > 1
     assert {(lines[0], *lines[-2:]) for lines in files} == {("# TYPE host_resource_usage_percent gauge", "# EOF", "")}
     points = [line for lines in files for line in lines[1:-2]]
-    assert points[0] == 'host_resource_usage_percent{resource="CPU",server="a\\"\\\\n\\\\\\n\r é"} 70.000 1740960060.000'
+    labels = 'resource="CPU",server="a\\"\\\\n\\\\\\n\r é"'
+    assert points[0] == f"host_resource_usage_percent{{{labels}}} 70.000 1740960060.000"
     read = series_files.read_series(spark, f"{tmp_path}/out").orderBy("server_name", "epoch_millis")
     assert values(read, "server_name", "line_text") == list(zip([server] * 30 + ["b"] * 30, points))
