@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from hostmetrics.llm.batches import map_values
 from hostmetrics.llm.corpus import document_key, one_row_per_document, utf8
+from hostmetrics.operators.scans import running_count
+from hostmetrics.operators.series import Series
 from hostmetrics.session import slice_rows
 from hostmetrics.sources.scratch import materialize
 
@@ -32,8 +34,10 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def weights_in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources, ordered by code point with null last, take the weights in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
-    return sizes.select("source").distinct().withColumn("weight", F.lit([float(w) for w in weights])[turn])
+    sources = materialize(sizes.select("source").distinct()).selectExpr("*", "true AS all", "isnull(source) AS is_null")
+    numbered = Series.of(sources, ["all"], ["is_null", "source"]).annotate(turn=running_count()).rows
+    weight = F.lit([float(weight) for weight in weights])[(F.col("turn") - 1) % len(weights)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 2) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id,
-           translate(string_agg(word, ' ') OVER ahead, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+           translate(string_agg(word, ' ') OVER ahead,
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
     FROM document_words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
     QUALIFY count(*) OVER ahead = 4 OR place = 1

@@ -44,7 +44,8 @@ def test_repeated_bytes_equal_brute_force(spark, folder):
 
 def test_main_texts_are_the_articles(spark, folder):
     def article(page: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>.*</article>", page, re.S)[0])).split())
+        marked = re.search("<article>.*</article>", page, re.DOTALL)[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", marked)).split())
 
     expected = {page_id: article(page) for page_id, page in column(folder, "pages", "html").items()}
     assert by_id(queries.main_texts(spark, folder), "text") == expected

@@ -50,7 +50,8 @@ def test_no_markup_is_too_broken(parts):
 
 
 def test_subtrees_that_recur_on_a_host_go_there_and_nowhere_else(spark):
-    hosts = ["https://big.example/", "http://user@BIG.example:80?", "//big.example#"] * 4 + ["http://small.example/"] * 2
+    hosts = ["https://big.example/", "http://user@BIG.example:80?", "//big.example#"] * 4
+    hosts += ["http://small.example/"] * 2
     quote = "A line that a third of the articles quote."
     bodies = [[prose(n, 30), *[quote] * (n % 3 == 0)] for n in range(len(hosts))]
     rows = [(n, f"{hosts[n]}{n}", unmarked("<p>".join(body), n)) for n, body in enumerate(bodies)]

@@ -52,7 +52,8 @@ def test_no_pages_give_an_empty_archive(spark, tmp_path):
 
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     # The end of this record's compressed block is destroyed on purpose, so that decoding it would fail.
-    spoilt = encode_record({"WARC-Type": "resource", "Language": "de"}, prose(2, 9000).encode(), 6)[:-900] + b"\xff" * 900
+    spoilt = encode_record({"WARC-Type": "resource", "Language": "de"}, prose(2, 9000).encode(), 6)
+    spoilt = spoilt[:-900] + b"\xff" * 900
     (tmp_path / "a.warc.gz").write_bytes(spoilt + encode_record({"WARC-Type": "metadata", "Language": "en"}, b"ok", 6))
     records = read_warc(spark, str(tmp_path), header_columns={"language": "Language"})
     assert values(records.where("record_type != 'resource'"), "payload") == [b"ok"]
@@ -96,5 +97,5 @@ def test_archives_of_other_writers(layout):
 def test_pushed_conditions_treat_null_as_sql_does():
     equal, among = datasource.EqualTo(("x",), "a"), datasource.In(("x",), ("a", None))
     conditions = equal, datasource.Not(equal), datasource.Not(among), datasource.EqualNullSafe(("x",), None)
-    results = {value: [evaluate(condition, {"x": value}) for condition in conditions] for value in ("a", "b", None)}
-    assert results == {"a": [True, False, False, False], "b": [False, True, None, False], None: [None, None, None, True]}
+    results = [[evaluate(condition, {"x": value}) for condition in conditions] for value in ("a", "b", None)]
+    assert results == [[True, False, False, False], [False, True, None, False], [None, None, None, True]]
