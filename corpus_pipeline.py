@@ -5,6 +5,8 @@ holds ``labels`` and ``benchmark``. It returns documents with the same columns,
 rows for no rows. Texts are always used whole, and a null text counts as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hostmetrics.llm.near_duplicates import drop_near_duplicates
 from hostmetrics.llm.quality import describe_documents, drop_low_quality
 from hostmetrics.llm.recipe import fit_on_training_labels, plan_standard_mix
 from hostmetrics.llm.secret_scan import mask_secrets
+from hostmetrics.session import create_session
 from hostmetrics.sources.scratch import finish_phase
 
 
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = finish_phase(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
