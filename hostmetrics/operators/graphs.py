@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges)
         tasks = max(math.ceil(edges.count() / edges_per_task), 1)
         # A new pecking order in each pass keeps long chains from shrinking by one node at a time.
-        portions = edges.repartitionByRange(tasks, "a", "b").selectExpr(
+        portions = (edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)).selectExpr(
             "a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank"
         )
         partial = materialize(portions.mapInArrow(_solve_portion, f"node {node_type}, component {node_type}"))
