@@ -92,9 +92,13 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     # The prefix leaves out the longest lists, one fewer than a match needs.
     prefix = F.slice("lists.list", 1, F.size("lists") - similarity.min_collisions + 1)
     prefixes = finish_phase(shared.select("doc_id", "weight", "reach", F.explode(prefix).alias("list")))
-    hubs = prefixes.groupBy("list").agg(F.max_by("doc_id", F.struct("reach", "doc_id")), F.count("*"))
+    hubs = prefixes.groupBy("list").agg(F.max(F.struct("reach", "doc_id")), F.count("*"))
     hubs = finish_phase(hubs.toDF("list", "hub", "length").where("length > 1"))
-    return finish_phase(prefixes.join(hubs, "list").select("hub", "doc_id", "weight").distinct())
+    members = finish_phase(prefixes.join(hubs, "list").select("hub", "doc_id", "weight").distinct())
+    # A hub hands its members on to the best of its own hubs, so that a family doesn't make many overlapping copies.
+    handovers = finish_phase(members.groupBy("doc_id").agg(F.max("hub")["doc_id"]).toDF("lesser_hub", "hub"))
+    handed = members.selectExpr("hub.doc_id AS lesser_hub", "doc_id", "weight").join(handovers, "lesser_hub")
+    return finish_phase(handed.select("hub", "doc_id", "weight").distinct())
 
 
 def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:

@@ -7,7 +7,14 @@ from itertools import accumulate
 
 import numpy as np
 
-from hostmetrics.llm.shingles import folded_words, minhash_permutations, shingle_hashes, shingle_set, upper_halves
+from hostmetrics.llm.shingles import (
+    folded_words,
+    minhash_permutations,
+    shingle_hashes,
+    shingle_set,
+    sorted_distinct,
+    upper_halves,
+)
 
 _SHINGLES_AT_A_TIME = 4096
 
@@ -37,8 +44,10 @@ class Similarity:
         return hashes[(self._permutations * upper_halves(hashes)).argmin(axis=1)]
 
     def holds(self, one: set, other: set) -> bool:
-        shared = len(one & other)
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+        return self.suffices(len(one & other), len(one) + len(other))
+
+    def suffices(self, shared: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
+        return 100 * shared >= self.percent * (both_sizes - shared)
 
 
 class InvertedLists:
@@ -72,17 +81,28 @@ def link_groups(
 ) -> Iterator[tuple[int, int]]:
     """Compare each text from ``first_probe`` on with those before it, and yield the groups that this joins.
 
-    Texts of one group are never compared, so a family of n near copies costs about n comparisons.
+    Texts of one group are never compared, so a family of n near copies costs about n comparisons. Nor are texts of
+    which one has too many shingles that no other text has, which rules out most near misses.
     """
     width = similarity.shingle_words
-    lists = InvertedLists(np.stack([similarity.signature(shingle_hashes(folded_words(t), width)) for t in texts]))
+    hashes = [sorted_distinct(shingle_hashes(folded_words(text), width)) for text in texts]
+    lists = InvertedLists(np.stack([similarity.signature(own) for own in hashes]))
+    sizes, common = _sizes_and_common(hashes)
     shingles = cache(lambda number: shingle_set(folded_words(texts[number]), width))
     groups = np.array(groups)
     for probe in range(first_probe, len(texts)):
-        wanted = np.flatnonzero(groups[:probe] != groups[probe])
+        possible = similarity.suffices(np.minimum(common[:probe], common[probe]), sizes[:probe] + sizes[probe])
+        wanted = np.flatnonzero(possible & (groups[:probe] != groups[probe]))
         while (match := lists.next_match(probe, wanted, similarity.min_collisions)) is not None:
             wanted = wanted[wanted.searchsorted(match) + 1 :]
             if similarity.holds(shingles(probe), shingles(match)):
                 yield int(groups[probe]), int(groups[match])
                 groups[groups == groups[probe]] = groups[match]
                 wanted = wanted[groups[wanted] != groups[probe]]
+
+
+def _sizes_and_common(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles each text has, and how many of those some other text has too."""
+    sizes = np.array([len(own) for own in hashes])
+    _, kinds, holders = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    return sizes, np.add.reduceat(holders[kinds] > 1, sizes.cumsum() - sizes, dtype=np.intp)
