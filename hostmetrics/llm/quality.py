@@ -69,7 +69,7 @@ def describe_documents(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    described: DataFrame, labels: DataFrame, n_features: int = 256, bandwidth: float = 4.0, ridge: float = 0.3
+    described: DataFrame, labels: DataFrame, n_features: int = 256, bandwidth: float = 8.0, ridge: float = 0.03
 ) -> QualityModel:
     """Fit on all described documents whose ``quality`` in ``labels`` is 0 or 1. Only statistics enter a score.
 
