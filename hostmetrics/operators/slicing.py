@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmetrics.session import slice_rows
-from hostmetrics.sources.scratch import checkpoint
+from hostmetrics.sources.scratch import broadcast_if_small, checkpoint
 
-# Upper bound on the number of cuts, and so on everything that is broadcast. Larger inputs get larger slices.
+# Upper bound on the number of cuts, and so on the rows that are broadcast. Larger inputs get larger slices.
 MAX_CUTS = 100_000
 
 # The columns that ``Cuts.apply`` adds: the hash of the keys and the number of the slice. Both are null for uncut keys.
@@ -77,8 +77,9 @@ class Cuts:
         rows = rows.join(F.broadcast(long_keys), F.xxhash64(*self.keys) == F.col(LONG_KEY), "left")
         rows = rows.withColumn(SLICE, F.when(F.col(LONG_KEY).isNotNull(), 0))
         advanced = F.when(F.col("_cut_place") < F.struct(*self.order), F.col("_cut_number")).otherwise(F.col(SLICE))
+        table = broadcast_if_small(self.table)
         for bit in reversed(range(self.most_per_key.bit_length())):
             next_cut = F.expr(f"_cut_key = {LONG_KEY} AND _cut_number = {SLICE} + {2**bit}")
-            probed = rows.join(F.broadcast(self.table), next_cut, "left")
+            probed = rows.join(table, next_cut, "left")
             rows = probed.withColumn(SLICE, advanced).drop(*self.table.columns)
         return rows
