@@ -46,6 +46,9 @@ class Element:
     def holds(self, other: "Element") -> bool:
         return self.start <= other.start < self.end
 
+    def opens_with(self, child: "Element") -> bool:
+        return self.content[1:2] == [str(child.digest)]
+
 
 class Page:
     """``runs`` of decoded text, with a space around every block, and all ``elements`` in the order of their start."""

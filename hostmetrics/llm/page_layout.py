@@ -1,98 +1,130 @@
 """What one page's own markup says about where its article is and what is only furniture around it."""
 
 import re
-from collections.abc import Container, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable
 from itertools import accumulate, compress
 
 from hostmetrics.llm.markup import BLOCKS, Element, Page
 
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-# Words by which roles, classes and ids commonly name furniture.
+_TAG_ROLES = {
+    **dict.fromkeys("aside button dialog footer form menu nav select svg template".split(), "furniture"),
+    **{tag: tag for tag in ("article", "header", "main")},
+}
+# Words by which roles, classes and ids commonly name furniture, and the part of a page that is its own.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu menubar modal nav navbar navigation
-    newsletter notice pagination popup promo related replies search share sidebar social sponsor sponsored subscribe
-    toolbar""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog foot footer masthead menu menubar
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share sidebar
+    signup social sponsor sponsored subscribe toolbar""".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not its purpose.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_NEVER_NAMED = frozenset("a body h1 h2 h3 h4 h5 h6 html".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_NAMED = _HEADINGS | {"a", "body", "html"}
 _CONTAINERS = frozenset(("", "article", "body", "div", "main", "section", "td"))
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
 class Layout:
-    """A parsed page, its ``furniture`` and its ``content``: the marked articles, else the main part, else all of it."""
+    """A parsed page, with its furniture and the elements that hold its content."""
 
     def __init__(self, html: str):
         page = Page(html)
         self._runs, self._elements = page.runs, page.elements
-        roles = {element: role for element in page.elements if (role := _role(element))}
-        mains, articles = ([e for e, role in roles.items() if role == wanted] for wanted in ("main", "article"))
-        # An article's own header holds its title, and its own lists of links are part of it.
-        in_article = self._mask(articles)
-        self.furniture = [
-            element
-            for element, role in roles.items()
-            if role == "furniture" or (role in ("header", "links") and not in_article[element.start])
-        ]
-        # A form around the whole page, or a menu whose end tag is missing, is no furniture.
-        if heart := next(iter(mains or [e for e in page.elements if e.tag == "h1"] or articles), None):
-            half = page.elements[0].length / 2
-            self.furniture = [e for e in self.furniture if not (e.holds(heart) and e.length > half)]
-        self._in_furniture = self._mask(self.furniture)
-        self.content = page.elements[:1]
-        for marked in (mains, articles):
-            inside = self._mask(self.content)
-            self.content = [e for e in marked if inside[e.start] and not self._in_furniture[e.start]] or self.content
+        self._by_role = defaultdict(list)
+        for element in page.elements:
+            self._by_role[_role(element)].append(element)
+        self._furniture = self._find_furniture()
+        self._content = self._find_content()
 
     def subtrees(self) -> tuple[set[int], set[int]]:
         """The digests of the blocks around the article, and of those that are, hold or lie in it."""
-        cores = self.content if self.content[0].tag else [self._densest_container()]
-        before = [0, *accumulate(self._mask(cores))]
+        touches_core = self._measure(self._mask(self._cores(self._furniture)))
         blocks = [element for element in self._elements if element.length and element.tag in BLOCKS]
-        inner = {block.digest for block in blocks if before[block.end] > before[block.start]}
+        inner = {block.digest for block in blocks if touches_core(block)}
         return {block.digest for block in blocks} - inner, inner
 
     def text(self, templates: Container[int] = ()) -> str:
         """The content without the subtrees that have those digests, and without the furniture that is left."""
-        deleted = self._mask([element for element in self._elements if element.digest in templates], self.furniture)
+        recurring = [element for element in self._elements if element.digest in templates]
+        deleted = self._mask([*recurring, *self._captioned_boxes(recurring), *self._furniture])
         runs = (" " if gone else run for run, gone in zip(self._runs, deleted))
-        return " ".join("".join(compress(runs, self._mask(self.content))).split())
+        return " ".join("".join(compress(runs, self._mask(self._content))).split())
+
+    def _find_furniture(self) -> list[Element]:
+        # An article's own header holds its title and its own lists of links are part of it, but articles inside it are
+        # comments on it.
+        roles, in_article = self._by_role, self._mask(self._by_role["article"])
+        furniture = roles["furniture"] + [e for e in roles["header"] + roles["links"] if not in_article[e.start]]
+        furniture += [e for e in roles["article"] if in_article[e.parent.start]]
+        # A form around the whole page, or a menu whose end tag is missing, is no furniture.
+        hearts, half = (roles["main"] or roles["title"] or roles["article"])[:1], self._elements[0].length / 2
+        return [e for e in furniture if e.length <= half or not any(map(e.holds, hearts))]
+
+    def _find_content(self) -> list[Element]:
+        """The articles in the main part; else what is named as content, if that is much; else all of the main part."""
+        in_furniture = self._mask(self._furniture)
+
+        def inside(containers: list[Element], role: str) -> list[Element]:
+            held = self._mask(containers)
+            return [e for e in self._by_role[role] if held[e.start] and not in_furniture[e.start]]
 
-    def _densest_container(self) -> Element:
-        """The innermost container with more than half of the text that isn't furniture."""
-        lengths = (0 if gone else len(run.strip()) for run, gone in zip(self._runs, self._in_furniture))
-        before = [0, *accumulate(lengths)]
-        dense = [e for e in self._elements if e.tag in _CONTAINERS and before[e.end] - before[e.start] > before[-1] / 2]
-        return dense[-1] if dense else self._elements[0]
+        main = inside(self._elements[:1], "main") or self._elements[:1]
+        if articles := inside(main, "article"):
+            has_title = self._measure(self._mask(self._by_role["title"]))
+            return list(filter(has_title, articles)) or articles
+        named, lengths = inside(main, "content"), self._lengths(self._furniture)
+        named_length, main_length = (sum(compress(lengths, self._mask(part))) for part in (named, main))
+        return named if 3 * named_length > main_length else main
 
-    def _mask(self, *groups: Iterable[Element]) -> bytearray:
+    def _cores(self, deleted: list[Element]) -> list[Element]:
+        """The marked articles, or else the innermost container with more than half of the text that is left."""
+        if self._content[0] in self._by_role["article"]:
+            return self._content
+        length, page = self._measure(self._lengths(deleted)), self._elements[0]
+        return [page, *(e for e in self._elements if e.tag in _CONTAINERS and length(e) > length(page) / 2)][-1:]
+
+    def _captioned_boxes(self, recurring: list[Element]) -> list[Element]:
+        """Boxes beside the article that open with a recurring heading are template, whatever changes inside them."""
+        headings = (e for e in recurring if e.tag in _HEADINGS)
+        boxes = [heading.parent for heading in headings if heading.parent.opens_with(heading)]
+        touches_core = self._measure(self._mask(self._cores(recurring + self._furniture))) if boxes else None
+        return [box for box in boxes if not touches_core(box)]
+
+    def _lengths(self, deleted: list[Element]) -> list[int]:
+        return [0 if gone else len(run.strip()) for run, gone in zip(self._runs, self._mask(deleted))]
+
+    def _mask(self, elements: Iterable[Element]) -> bytearray:
         """For each run, whether one of the elements holds it."""
         mask = bytearray(len(self._runs))
-        for element in (element for group in groups for element in group):
+        for element in elements:
             if not mask[element.start]:
                 mask[element.start : element.end] = b"\1" * (element.end - element.start)
         return mask
 
+    @staticmethod
+    def _measure(per_run: Iterable[int]) -> Callable[[Element], int]:
+        """A function that adds up a number over an element's runs in constant time."""
+        before = [0, *accumulate(per_run)]
+        return lambda element: before[element.end] - before[element.start]
+
 
 def _role(element: Element) -> str | None:
-    if element.tag in _FURNITURE_TAGS:
-        return "header" if element.tag == "header" else "furniture"
+    role, words = "title" if element.tag == "h1" else _TAG_ROLES.get(element.tag), set()
     if element.attributes and element.tag not in _NEVER_NAMED and element.block_tag != "pre":
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
-        names = _DESCRIPTION.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-        words = set(map(str.lower, _WORD.findall(names)))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop", "role"))
+        words = set(map(str.lower, _WORD.findall(_DESCRIPTION.sub("", names))))
         if words & _FURNITURE_WORDS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return "furniture"
-        if "header" in words:
-            return "header"
-        if attributes.get("role") in ("article", "main"):
-            return attributes["role"]
-    if element.tag in ("article", "main"):
-        return element.tag
-    is_link_list = element.links >= _MENU_LINKS and element.link_length >= _MENU_LINK_SHARE * element.length
-    return "links" if is_link_list else None
+        role = role or _TAG_ROLES.get(attributes.get("role"))
+    if role or "header" in words:
+        return role or "header"
+    if element.links >= _MENU_LINKS and element.link_length >= _MENU_LINK_SHARE * element.length:
+        return "links"
+    return "content" if words & _CONTENT_WORDS else None

@@ -33,6 +33,9 @@ def unmarked(body: str, number: int) -> str:
         ("<nav><a>x</a><article><p>the menu was never closed", "the menu was never closed"),
         ("<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><p>see <a>this</a></p>", "see this"),
         ("<nav>menu</nav><article></article>", ""),
+        ("<article><h1>Title</h1>post<article>reply</article></article><article>teaser</article>", "Title post"),
+        ('<div>elsewhere</div><div class="post-body">the story</div>', "the story"),
+        ('<p class="post-date">May</p><div>a far longer story</div>', "May a far longer story"),
         ("<p>cut <a href='", "cut"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("&#" + "9" * 5000 + ";", "�", id="overlong"),
@@ -60,6 +63,14 @@ def test_subtrees_that_recur_on_a_host_go_there_and_nowhere_else(spark):
     assert by_id(extract_main_text(make_pages(spark, rows)), "text") == expected
 
 
+def test_a_box_with_a_recurring_heading_goes_with_what_changes_in_it(spark):
+    def page(n: int) -> str:
+        return f"<div><h2>News</h2><p>{prose(n, 30)}</div><div><h3>Readers say</h3><p>{prose(n + 99, 9)}</div>"
+
+    pages = make_pages(spark, [(n, "http://a.example", page(n)) for n in range(6)])
+    assert by_id(extract_main_text(pages), "text") == {n: prose(n, 30) for n in range(6)}
+
+
 def test_inside_an_article_only_what_nearly_every_page_has_is_template(spark):
     extras = [["Share this"] * (n < 8) + ["Popular quote"] * (n < 7) for n in range(10)]
     rows = [(n, "http://a.example", f"<article><p>{'<p>'.join([prose(n, 9), *extras[n]])}") for n in range(10)]
