@@ -76,8 +76,8 @@ def fit_quality_model(
     Labels that are null or lack an id are ignored, and several labels of one id count as their mean. Repeated
     document rows each count. Without any example, every probability is one half.
     """
-    verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    examples = materialize(described.join(materialize(verdicts), "doc_id").select("statistics", "label"))
+    means = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    examples = materialize(described.join(materialize(means), "doc_id").select("statistics", "label"))
     columns = [F.col("statistics")[place] for place in range(len(STATISTICS))]
     moments = (F.array([F.coalesce(moment(c), F.lit(0.0)) for c in columns]) for moment in (F.avg, F.stddev_pop))
     count, prior, centre, spread = examples.agg(F.count("*"), F.avg("label"), *moments).first()
