@@ -7,9 +7,9 @@ the words taken less the target. Its Hessian is diagonal, so Newton's method run
 cells that hold a source's documents of one size. The rates are then rounded into whole copies.
 """
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,10 +141,17 @@ def _round_source(cells: pa.Table) -> pa.Table:
     A source has one cell per distinct size, so their number is bounded by its longest text.
     """
     cells = cells.sort_by([("size", "descending")])
-    owed, rounded_up = 0.0, []
-    for size, documents, rate in zip(*(cells[name].to_pylist() for name in ("size", "documents", "rate"))):
-        fraction = rate - math.floor(rate)
-        owed += fraction * documents * size
-        rounded_up.append(min(max(round(owed / size), 0), documents) if fraction else 0)
-        owed -= rounded_up[-1] * size
-    return cells.append_column("rounded_up", pa.array(rounded_up, pa.int64()))
+    sizes, fractions = cells["size"].to_numpy(), cells["rate"].to_numpy() % 1
+    undecided = cells["documents"].to_numpy() * (fractions > 0)
+    words = sizes * undecided
+    missing, rounded_up = words @ fractions, np.zeros(len(cells), np.int64)
+    most_later, expected_later = words.sum() - words.cumsum(), missing - (words * fractions).cumsum()
+    for cell in np.flatnonzero(undecided):
+        # Stay as close to the rate as is possible while the later cells can still close the gap.
+        ideal = (missing - np.array([expected_later[cell], 0, most_later[cell]])) / sizes[cell]
+        counts = np.concatenate([np.floor(ideal), np.ceil(ideal)]).clip(0, undecided[cell])
+        left = missing - counts * sizes[cell]
+        beyond_reach = abs(left - left.clip(0, most_later[cell])).round()
+        best = np.lexsort([abs(counts - ideal[0]), beyond_reach])[0]
+        rounded_up[cell], missing = counts[best], left[best]
+    return cells.append_column("rounded_up", pa.array(rounded_up))

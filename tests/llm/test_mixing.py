@@ -47,6 +47,12 @@ def test_rates_are_exponential_tilts_that_meet_the_targets_and_round_close_to_th
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in rows)
 
 
+def test_a_long_document_rounds_the_way_that_shorter_ones_can_make_up_for(spark):
+    # The long one's rate is above 1.6, but a second copy of it would overshoot the target by 30 words.
+    sizes = measure_documents(of_sizes(spark, {"a": [100] + [10] * 10}))
+    assert per_source(plan_mix(sizes, weights_in_turn(sizes, [1]), budget=1.35)) == {"a": (270, 270)}
+
+
 def test_a_crowd_of_equal_documents_is_split_and_reruns_agree(spark):
     sizes = measure_documents(of_sizes(spark, {"a": [7] * 3000, "b": [3] * 10}))
     with configured(spark, {SLICE_ROWS: 200}):
