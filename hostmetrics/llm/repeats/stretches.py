@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.llm.batches import map_rows
@@ -27,6 +27,9 @@ from hostmetrics.sources.scratch import finish_phase
 
 BLOCK_STRETCHES = 10_000
 _HEATS_PER_BLOCK = 4
+_WINDOWS_AT_A_TIME = 2**16
+# All that travels with a stretch. These small numbers take far less room than the hash of its anchor would.
+_PLACE = ("start", "windows", "anchor", "heats", "heat", "block")
 
 
 @dataclass(frozen=True)
@@ -60,13 +63,10 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, block_stretches: int = BLO
     if matcher.window < 1:
         raise ValueError(f"a window needs at least one unit, not {matcher.window}")
     texts = document_bytes(docs)
-    heat_stretches = max(block_stretches // _HEATS_PER_BLOCK, 2)
-    stretches, count = _shared_stretches(texts.where("doc_id IS NOT NULL"), matcher, heat_stretches)
-    passes = []
-    while not passes or count:
-        passes.append(_judge(stretches, matcher, blocks=max(math.ceil(count / block_stretches), 1)))
-        stretches = _heat_winners(passes[-1], heat_stretches)
-        count = stretches.count()
+    stretches = _shared_stretches(texts.where("doc_id IS NOT NULL"), matcher, block_stretches)
+    passes = [_judge(stretches, matcher)]
+    while count := (winners := passes[-1].where("text IS NOT NULL")).count():
+        passes.append(_judge(_next_heats(winners, count, block_stretches), matcher))
     spans = reduce(DataFrame.union, passes).where("text IS NULL")
     by_document = spans.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans"))
     return map_rows(
@@ -76,33 +76,50 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, block_stretches: int = BLO
     )
 
 
-def _shared_stretches(texts: DataFrame, matcher: Matcher, heat_stretches: int) -> tuple[DataFrame, int]:
-    """The stretches whose anchor occurs more than once, each with its text and its heat, and how many there are."""
+def _shared_stretches(texts: DataFrame, matcher: Matcher, block_stretches: int) -> DataFrame:
+    """The stretches whose anchor occurs more than once, each with its text, its heat and its block."""
     outline_schema = "doc_id long, key array<long>, start array<int>, windows array<int>, anchor array<int>"
     outlines = finish_phase(map_rows(texts, partial(_outline, matcher), outline_schema))
     crowds = finish_phase(outlines.select(F.explode("key").alias("key")).groupBy("key").count().where("count > 1"))
-    places = outlines.select("doc_id", F.inline(F.arrays_zip("key", "start", "windows", "anchor")))
-    place = F.array("key", F.ceil(F.col("count") / heat_stretches), "start", "windows", "anchor")
-    wanted = places.join(crowds.hint("shuffle_hash"), "key").groupBy("doc_id")
-    wanted = finish_phase(wanted.agg(F.flatten(F.collect_list(place)).alias("places")))
-    stretches = map_rows(
-        texts.join(wanted.hint("shuffle_hash"), "doc_id"),
-        partial(_cut_out, matcher),
-        "doc_id long, key long, heats long, start int, windows int, anchor int, text binary",
+    places = (
+        outlines.select("doc_id", F.inline(F.arrays_zip("key", "start", "windows", "anchor")))
+        .join(crowds.hint("shuffle_hash"), "key")
+        .withColumn("heats", F.ceil(F.col("count") / _heat_size(block_stretches)).cast("int"))
+        .withColumn("heat", F.pmod(F.hash("doc_id", "start"), F.col("heats")))
+        .withColumn("block", _block(crowds.agg(F.sum("count")).first()[0] or 1, block_stretches))
     )
-    heat = F.pmod(F.xxhash64("doc_id", "start"), F.col("heats"))
-    return stretches.withColumn("heat", heat), crowds.agg(F.sum("count")).first()[0] or 0
+    wanted = finish_phase(places.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array(*_PLACE))).alias("places")))
+    schema = f"doc_id long, text array<binary>, {', '.join(f'{name} array<int>' for name in _PLACE)}"
+    cut = map_rows(texts.join(wanted.hint("shuffle_hash"), "doc_id"), partial(_cut_out, matcher), schema)
+    return cut.select("doc_id", F.inline(F.arrays_zip("text", *_PLACE)))
+
+
+def _next_heats(winners: DataFrame, count: int, block_stretches: int) -> DataFrame:
+    """A heat has one winner for a given text, so the winners of as many heats as a heat has places fit into one."""
+    size = _heat_size(block_stretches)
+    heats = {"heats": F.expr(f"int(ceil(heats / {size}))"), "heat": F.expr(f"int(heat DIV {size})")}
+    windows = winners.withColumns({"key": F.xxhash64("text"), "windows": F.lit(1), **heats})
+    return windows.withColumn("block", _block(count, block_stretches)).select("doc_id", "text", *_PLACE)
+
+
+def _heat_size(block_stretches: int) -> int:
+    return max(block_stretches // _HEATS_PER_BLOCK, 2)
+
+
+def _block(stretches: int, block_stretches: int) -> Column:
+    return F.pmod(F.xxhash64("key", "heat"), F.lit(math.ceil(stretches / block_stretches))).cast("int")
 
 
 def _outline(matcher: Matcher, texts: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text in texts:
         units = matcher.split(text)
-        if len(units) >= matcher.window:
-            hashes = matcher.anchor_hashes(units)
-            anchors = _positions_of_minima(hashes, windows=len(units) - matcher.window + 1)
+        for origin in range(0, len(units) - matcher.window + 1, _WINDOWS_AT_A_TIME):
+            part = units[origin : origin + _WINDOWS_AT_A_TIME + matcher.window - 1]
+            hashes = matcher.anchor_hashes(part)
+            anchors = _positions_of_minima(hashes, windows=len(part) - matcher.window + 1)
             edges = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(anchors)]], dtype="i4")
-            starts = edges[:-1]
-            yield doc_id, hashes[anchors[starts]].view(np.int64), starts, edges[1:] - starts, anchors[starts] - starts
+            starts, anchors = edges[:-1], anchors[edges[:-1]]
+            yield doc_id, hashes[anchors].view(np.int64), origin + starts, edges[1:] - starts, anchors - starts
 
 
 def _positions_of_minima(hashes: np.ndarray, windows: int) -> np.ndarray:
@@ -117,13 +134,12 @@ def _positions_of_minima(hashes: np.ndarray, windows: int) -> np.ndarray:
 
 def _cut_out(matcher: Matcher, texts: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text, places in texts:
-        units = matcher.split(text)
-        for key, heats, start, windows, anchor in places.reshape(-1, 5).tolist():
-            stretch = matcher.join([units[start : start + windows + matcher.window - 1]])
-            yield doc_id, key, heats, start, windows, anchor, stretch
+        units, columns = matcher.split(text), places.reshape(-1, len(_PLACE)).T.copy()
+        starts, ends = columns[0], columns[0] + columns[1] + matcher.window - 1
+        yield doc_id, [matcher.join([units[start:end]]) for start, end in zip(starts.tolist(), ends.tolist())], *columns
 
 
-def _judge(stretches: DataFrame, matcher: Matcher, blocks: int) -> DataFrame:
+def _judge(stretches: DataFrame, matcher: Matcher) -> DataFrame:
     """Repeated spans, which have no ``text``, and the windows that won one of several heats."""
 
     def judge_block(block: pa.Table) -> pa.Table:
@@ -132,9 +148,8 @@ def _judge(stretches: DataFrame, matcher: Matcher, blocks: int) -> DataFrame:
         found = [_spans(block, repeated, matcher.window), _unbeaten_windows(block, repeated, matcher)]
         return pa.concat_tables(found, promote_options="default")
 
-    dealt = stretches.withColumn("block", F.pmod(F.xxhash64("key", "heat"), F.lit(blocks))).drop("key")
-    schema = "doc_id long, start int, end int, heats long, heat long, anchor int, text binary"
-    return finish_phase(dealt.groupBy("block").applyInArrow(judge_block, schema))
+    schema = "doc_id long, start int, end int, heats int, heat int, anchor int, text binary"
+    return finish_phase(stretches.groupBy("block").applyInArrow(judge_block, schema))
 
 
 def _spans(block: pa.Table, repeated: np.ndarray, window: int) -> pa.Table:
@@ -158,20 +173,6 @@ def _unbeaten_windows(block: pa.Table, repeated: np.ndarray, matcher: Matcher) -
     return pa.table({**inherited, **shifted, "text": pa.array(texts, pa.binary())})
 
 
-def _heat_winners(judged: DataFrame, heat_stretches: int) -> DataFrame:
-    """Each heat has one winner for a given text, so the winners of that many heats fit into one."""
-    return judged.where("text IS NOT NULL").selectExpr(
-        "doc_id",
-        "xxhash64(text) AS key",
-        f"ceil(heats / {heat_stretches}) AS heats",
-        f"heat DIV {heat_stretches} AS heat",
-        "start",
-        "1 AS windows",
-        "anchor",
-        "text",
-    )
-
-
 def _remove_spans(matcher: Matcher, texts: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text, bounds in texts:
         units = matcher.split(text)

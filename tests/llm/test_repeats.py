@@ -47,8 +47,9 @@ def awkward_corpus() -> dict:
     texts = [None, "", " \n ", "short", base, base, base.upper(), base.replace(" ", "\t\n"), f"{passage} {passage}"]
     texts += [edited(base, seed, 6) for seed in range(12)]
     texts += [f"{prose(seed, 20)} {passage} {prose(-seed - 99, 20)}" for seed in range(100, 160)]
-    texts += ["a" * 400, "ab " * 300, "ab " * 20, "é€\0" * 90, "\0" * 150, "no break " * 30, prose(3, 60_000)]
-    texts += [f"{prose(4, 40)} {prose(4, 40)}", texts[-1][-700:]]
+    texts += ["a" * 400, "ab " * 300, "ab " * 20, "é€\0" * 90, "\0" * 150, "no break " * 30, prose(3, 70_000)]
+    texts += [texts[-1][-700:], texts[-1][65_400:65_700], " ".join(texts[-1].split()[65_520:65_560])]
+    texts += [f"{prose(4, 40)} {prose(4, 40)}"]
     ids = random.Random(0).sample(range(-50, 1000), len(texts) - 1)
     return dict(zip([*ids, 2**63 - 1], texts))
 
