@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hostmetrics.session import configured
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 32
 
@@ -41,17 +42,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can skip columns, and joins are planned by the true size."""
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def finish_phase(rows: DataFrame) -> DataFrame:
     """``materialize``, after which Spark frees the shuffle files at once. A job then needs disk for one phase only."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
 
 
+@contextmanager
+def interim_phase(rows: DataFrame) -> Iterator[DataFrame]:
+    """``finish_phase`` for large rows that nothing reads after the block. Their new folder is then removed again."""
+    spark = rows.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path := scratch_folder(spark, "interim"))
+    try:
+        with configured(spark, _FREE_SHUFFLES):
+            stored = _store(rows, path)
+        yield stored
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block reads them several times. Lost parts are recomputed."""

@@ -5,8 +5,9 @@ import pytest
 from hostmetrics.catalog import QUERIES
 from hostmetrics.operators.decoding import decode_messages, rejection_reason
 from hostmetrics.session import SLICE_ROWS, configured
+from hostmetrics.sources.folders import SharedPath
 from hostmetrics.sources.inputs import load_table
-from hostmetrics.sources.scratch import broadcast_if_small, materialize, scratch_folder
+from hostmetrics.sources.scratch import broadcast_if_small, finish_phase, interim_phase, materialize, scratch_folder
 from tests.support import physical_plan
 
 
@@ -69,3 +70,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "x").startswith(shared)
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
+
+
+def test_an_interim_phase_removes_its_own_folder_only(spark):
+    with interim_phase(spark.range(3)) as interim:
+        kept = finish_phase(interim.groupBy().count())
+    assert not any(SharedPath(spark, name).exists() for name in interim.inputFiles())
+    assert kept.first()[0] == 3
