@@ -30,7 +30,7 @@ def land_topic(records: DataFrame, table_path: str, quarantine_path: str, run: S
         Table(spark, quarantine_path, "appended_at").append(rejected, batch)
         _store_winners(hourly_table(spark, table_path, "published_at"), winners.where("trace_id IS NOT NULL"), batch)
 
-    return run.start_stateful(_deliveries(records), handle, mode="update")
+    return run.start_on_changes(_deliveries(records), handle)
 
 
 def _deliveries(records: DataFrame) -> DataFrame:

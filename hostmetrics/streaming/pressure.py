@@ -57,7 +57,7 @@ def track_pressure(
             table.append(matches, batch, _latest_versions)
 
     relevant = archive_readings(history).where(f"{_IS_TRIGGER} OR {_IS_PARTNER}")
-    return run.start_stateful(relevant.distinct(), handle)
+    return run.start_on_new_rows(relevant, handle)
 
 
 def read_pressure(spark: SparkSession, table_path: str) -> DataFrame:

@@ -38,8 +38,7 @@ def track_sliding_usage(
         Table(fresh.sparkSession, table_path, "window_start").append(_add_up_windows(parts), batch, _add_up_windows)
 
     readings = archive_readings(decode_messages(records)).dropna(subset=["resource_name", "published_at"])
-    # The state store compares bytes, and would take a usage of -0.0 for another than 0.0.
-    return run.start_stateful(readings.withColumn("usage_percent", F.abs(usage)).distinct(), handle)
+    return run.start_on_new_rows(readings, handle)
 
 
 def read_sliding_usage(spark: SparkSession, table_path: str) -> DataFrame:
@@ -72,7 +71,7 @@ def track_hourly_usage(samples: DataFrame, table_path: str, run: StreamRun) -> S
         )
         Table(fresh.sparkSession, table_path, "hour_start").append(_add_up_hours(parts), batch, _add_up_hours)
 
-    return run.start_stateful(sample_usage(samples).dropDuplicates(["sample_id"]), handle)
+    return run.start_on_new_rows(sample_usage(samples), handle, ["sample_id"])
 
 
 def read_hourly_usage(spark: SparkSession, table_path: str) -> DataFrame:

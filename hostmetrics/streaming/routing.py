@@ -40,7 +40,7 @@ def route_alerts(records: DataFrame, placements_path: str, target: Topic, run: S
 
     metrics = decode_messages(records).where(F.col("msg_type") == METRIC_MESSAGE.message_type)
     alerts = metrics.where(F.col("published_at").isNotNull() & F.col("usage_percent").between(THRESHOLDS.warning, 100))
-    return run.start_stateful(alerts.select(*_READING, "ip_address").dropDuplicates(list(_READING)), handle)
+    return run.start_on_new_rows(alerts.select(*_READING, "ip_address"), handle, _READING)
 
 
 def decode_alerts(records: DataFrame) -> DataFrame:

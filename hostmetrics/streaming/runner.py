@@ -1,9 +1,10 @@
 """Running a function on each batch of a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostmetrics.session import configured
@@ -49,8 +50,8 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def start_stateful(self, stream: DataFrame, handler: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """``start`` for a stream that drops duplicates or aggregates. Its state lives and dies with the checkpoint."""
+    def start_on_changes(self, groups: DataFrame, handler: BatchHandler) -> StreamingQuery:
+        """``start`` for an aggregated stream, whose batches hold the groups that changed."""
 
         def handle(rows: DataFrame, batch: str) -> None:
             with cached(rows):
@@ -58,5 +59,21 @@ class StreamRun:
                 rows.count()
                 handler(rows, batch)
 
-        with configured(stream.sparkSession, _STATE_STORE):
-            return self.start(stream, handle, mode)
+        with configured(groups.sparkSession, _STATE_STORE):
+            return self.start(groups, handle, "update")
+
+    def start_on_new_rows(self, stream: DataFrame, handler: BatchHandler, keys: Sequence[str] = ()) -> StreamingQuery:
+        """``start`` with one row for each value of ``keys``, by default all columns, that no earlier batch has had.
+
+        Unlike ``dropDuplicates``, an aggregate collapses a flood of copies before the shuffle. In a stream the current
+        time is that of the batch, also when the batch is repeated.
+        """
+        keys = list(keys or stream.columns)
+        others = (F.min(name).alias(name) for name in stream.columns if name not in keys)
+        is_new = (F.min("_read_at") == F.max("_read_at")).alias("_is_new")
+        groups = stream.withColumn("_read_at", F.current_timestamp()).groupBy(keys).agg(is_new, *others)
+
+        def handle(changed: DataFrame, batch: str) -> None:
+            handler(changed.where("_is_new").select(stream.columns), batch)
+
+        return self.start_on_changes(groups, handle)
