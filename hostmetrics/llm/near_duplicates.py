@@ -3,8 +3,8 @@
 1. Exact copies are set aside. Every other document is posted on one list per coordinate and value of its signature.
 2. Two documents that collide on enough lists must share one of their shortest few, their prefix. Most documents are
    alone on all of those and drop out.
-3. Each prefix list names its best-connected document as its hub. The lists of one hub make a neighbourhood, so a
-   document travels once per hub and not once per list.
+3. Each prefix list names its best-connected document as its hub. The lists of a hub, and of the lesser hubs on them,
+   make a neighbourhood, so a document travels about once and not once per list.
 4. Neighbourhoods are cut into blocks of bounded size. A task counts collisions by skip merging, confirms the pairs
    above the threshold on their full shingle sets, and reports only links that join two groups.
 5. Where a neighbourhood has several blocks, the members that didn't end up with the hub meet the other blocks too.
