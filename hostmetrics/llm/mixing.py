@@ -11,16 +11,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmetrics.llm.batches import map_values
 from hostmetrics.llm.corpus import document_key, one_row_per_document, utf8
 from hostmetrics.operators.scans import running_count
 from hostmetrics.operators.series import Series
-from hostmetrics.session import slice_rows
 from hostmetrics.sources.scratch import materialize
 
+_MEASURED = ("key", "doc_id", "source", "size")
+_DOCUMENTS_PER_LOT = 200
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 20
 _BALANCED = "abs(gradient) <= 0.01 + target * 1e-12"
@@ -59,16 +60,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_copi
     targets = _targets(cells, weights, budget, max_copies)
     rated = _balance(_join_null_safe(cells, targets, "source"), max_copies)
     rounded = rated.groupBy("source").applyInArrow(_round_source, f"{rated.schema.toDDL()}, rounded_up long")
-
-    # A cell with very many documents is split into lots, each of which rounds up the same share of its own.
-    lots = F.ceil(F.col("documents") / slice_rows(sizes.sparkSession))
-    documents = sizes.select("key", "doc_id", "source", "size", F.xxhash64("key").alias("draw"))
-    drawn = _join_null_safe(documents, materialize(rounded), "source", "size")
-    lot = Window.partitionBy(F.xxhash64("source", "size", F.pmod("draw", lots))).orderBy("draw", "key")
-    lot_size = F.count("*").over(lot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rounds_up = F.row_number().over(lot) <= F.round(F.col("rounded_up") / F.col("documents") * lot_size)
-    copies = (F.floor("rate") + rounds_up.cast("long")).alias("copies")
-    plan = drawn.select("key", "doc_id", "source", "size", "source_size", "target", "rate", copies)
+    placed = _join_null_safe(sizes.select(*_MEASURED), materialize(rounded), "source", "size")
+    plan = placed.select(*_MEASURED, "source_size", "target", "rate", _copies().alias("copies"))
     return plan.withColumn("taken", F.col("copies") * F.col("size"))
 
 
@@ -155,3 +148,14 @@ def _round_source(cells: pa.Table) -> pa.Table:
         best = np.lexsort([abs(counts - ideal[0]), beyond_reach])[0]
         rounded_up[cell], missing = counts[best], left[best]
     return cells.append_column("rounded_up", pa.array(rounded_up))
+
+
+def _copies() -> Column:
+    """Which documents of a cell round up. A large cell is split into lots, each of which takes its share of them."""
+    documents, draw = F.col("documents"), F.xxhash64("key")
+    lot = F.xxhash64("source", "size", F.pmod(draw, F.ceil(documents / _DOCUMENTS_PER_LOT)))
+    in_lot = Window.partitionBy(lot).orderBy(draw, "key")
+    lot_size = F.count("*").over(in_lot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # The lot's hash decides about a fraction of a document, so that the errors of many lots cancel.
+    rounds_up = F.row_number().over(in_lot) * documents <= F.col("rounded_up") * lot_size + F.pmod(lot, documents)
+    return F.floor("rate") + rounds_up.cast("long")
