@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hostmetrics.llm.batches import map_rows
 from hostmetrics.llm.corpus import document_bytes
-from hostmetrics.sources.scratch import finish_phase
+from hostmetrics.sources.scratch import finish_phase, interim_phase
 
 BLOCK_STRETCHES = 10_000
 _HEATS_PER_BLOCK = 4
@@ -78,22 +78,30 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, block_stretches: int = BLO
 
 def _shared_stretches(texts: DataFrame, matcher: Matcher, block_stretches: int) -> DataFrame:
     """The stretches whose anchor occurs more than once, each with its text, its heat and its block."""
-    outline_schema = "doc_id long, key array<long>, start array<int>, windows array<int>, anchor array<int>"
-    outlines = finish_phase(map_rows(texts, partial(_outline, matcher), outline_schema))
-    crowds = finish_phase(outlines.select(F.explode("key").alias("key")).groupBy("key").count().where("count > 1"))
-    places = (
-        outlines.select("doc_id", F.inline(F.arrays_zip("key", "start", "windows", "anchor")))
-        .join(crowds.hint("shuffle_hash"), "key")
-        .withColumn("heats", F.ceil(F.col("count") / _heat_size(block_stretches)).cast("int"))
-        .withColumn("heat", F.pmod(F.hash("doc_id", "start"), F.col("heats")))
-        .withColumn("block", _block(crowds.agg(F.sum("count")).first()[0] or 1, block_stretches))
-    )
-    wanted = finish_phase(places.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array(*_PLACE))).alias("places")))
+    wanted = _shared_places(texts, matcher, block_stretches)
     schema = f"doc_id long, text array<binary>, {', '.join(f'{name} array<int>' for name in _PLACE)}"
     cut = map_rows(texts.join(wanted.hint("shuffle_hash"), "doc_id"), partial(_cut_out, matcher), schema)
     return cut.select("doc_id", F.inline(F.arrays_zip("text", *_PLACE)))
 
 
+def _shared_places(texts: DataFrame, matcher: Matcher, block_stretches: int) -> DataFrame:
+    """Per document the ``places`` of those stretches, one after the other in a flat array."""
+    schema = "doc_id long, key array<long>, start array<int>, windows array<int>, anchor array<int>"
+    with (
+        interim_phase(map_rows(texts, partial(_outline, matcher), schema)) as outlines,
+        interim_phase(outlines.selectExpr("explode(key) AS key").groupBy("key").count().where("count > 1")) as crowds,
+    ):
+        return finish_phase(
+            outlines.select("doc_id", F.inline(F.arrays_zip("key", "start", "windows", "anchor")))
+            .join(crowds.hint("shuffle_hash"), "key")
+            .withColumn("heats", F.ceil(F.col("count") / _heat_size(block_stretches)).cast("int"))
+            .withColumn("heat", F.pmod(F.hash("doc_id", "start"), F.col("heats")))
+            .withColumn("block", _block(crowds.agg(F.sum("count")).first()[0] or 1, block_stretches))
+            .groupBy("doc_id")
+            .agg(F.flatten(F.collect_list(F.array(*_PLACE))).alias("places"))
+        )
+
+
 def _next_heats(winners: DataFrame, count: int, block_stretches: int) -> DataFrame:
     """A heat has one winner for a given text, so the winners of as many heats as a heat has places fit into one."""
     size = _heat_size(block_stretches)
