@@ -118,6 +118,6 @@ def route_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warning and critical readings as they reach their level's topic, each once and with its host's placement."""
     target, placements_path = TopicFolder(scratch_folder(spark, "alerts")), input_path(data_dir, "host_placements")
     SharedPath(spark, target.path).make_folder()
-    replay = Replay.of_rows(load_table(spark, data_dir, "topic_records"))
+    replay = Replay.of_rows(load_table(spark, data_dir, "topic_records"), deliveries=8)
     replay.run(lambda records, run: routing.route_alerts(records, placements_path, target, run))
     return routing.decode_alerts(target.read(spark))

@@ -29,13 +29,13 @@ class Replay:
     stream: DataFrame
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, delivery: Column | None = None) -> "Replay":
-        """``delivery`` gives each row's delivery as a digit. By default rows come in the order they are stored in."""
+    def of_rows(cls, rows: DataFrame, delivery: Column | None = None, deliveries: int = DELIVERIES) -> "Replay":
+        """``delivery`` numbers each row's delivery. By default rows come as stored, in so many ``deliveries``."""
         spark = rows.sparkSession
         folder = SharedPath(spark, scratch_folder(spark, "replay"))
-        dealt = _in_stretches(rows) if delivery is None else rows.withColumn("delivery", delivery)
+        dealt = _in_stretches(rows, deliveries) if delivery is None else rows.withColumn("delivery", delivery)
         # Even a small delivery comes as several files, so that all cores share in reading it.
-        rows_per_file = max(rows.count() // (DELIVERIES * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+        rows_per_file = max(rows.count() // (deliveries * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
         writer = dealt.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
         _stage(folder, writer.format("parquet"), rows.write.format("parquet"))
         options = {"recursiveFileLookup": "true"}
@@ -73,9 +73,9 @@ class Replay:
                 raise
 
 
-def _in_stretches(rows: DataFrame) -> DataFrame:
+def _in_stretches(rows: DataFrame, deliveries: int) -> DataFrame:
     placed = rows.withColumn("place", F.monotonically_increasing_id())
-    bounds = placed.approxQuantile("place", [n / DELIVERIES for n in range(1, DELIVERIES)], relativeError=0.01)
+    bounds = placed.approxQuantile("place", [n / deliveries for n in range(1, deliveries)], relativeError=0.01)
     delivery = sum(((F.col("place") > bound).cast("int") for bound in bounds), start=F.lit(0))
     return placed.withColumn("delivery", delivery).drop("place")
 
@@ -89,7 +89,8 @@ def _stage(folder: SharedPath, dealt: DataFrameWriter, undivided: DataFrameWrite
 
 
 def _deliveries(folder: SharedPath) -> list[str]:
-    return [name for name in (folder / "waiting").names() if name.startswith("delivery=")]
+    names = (name for name in (folder / "waiting").names() if name.startswith("delivery="))
+    return sorted(names, key=lambda name: int(name.partition("=")[2]))
 
 
 @dataclass(frozen=True)
