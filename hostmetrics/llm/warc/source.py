@@ -79,6 +79,8 @@ def write_warc(records: DataFrame, folder: str, level: int | None = _LEVEL, file
 
 
 def _with_source(spark: SparkSession) -> SparkSession:
+    # Spark looks a Python source up in the calling thread's active session, not in the one that reads or writes.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark

@@ -49,7 +49,7 @@ def test_one_page_by_its_markup(html, expected):
 @given(st.lists(st.sampled_from("< </ > /> p li td tr a nav article main script <!-- --> = \" ' x &".split() + [" "])))
 def test_no_markup_is_too_broken(parts):
     layout = Layout("".join(parts))
-    assert layout.text(set.union(*layout.subtrees())) == layout.text(set.union(*layout.subtrees())).strip()
+    assert set(layout.text(set.union(*layout.subtrees())).split()) <= set(layout.text().split())
 
 
 def test_subtrees_that_recur_on_a_host_go_there_and_nowhere_else(spark):

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import datasource
@@ -45,9 +46,13 @@ def test_small_payloads_need_not_become_revisits(spark, tmp_path):
     assert values(read_page_records(spark, str(tmp_path)).where("record_type = 'revisit'"), "page_id") == [3]
 
 
-def test_no_pages_give_an_empty_archive(spark, tmp_path):
-    archive_pages(make_table(spark, [], PAGES), f"{tmp_path}/new")
-    assert read_page_records(spark, f"{tmp_path}/new").count() == 0
+def test_no_pages_give_an_empty_archive_also_in_another_session_and_thread(spark, tmp_path):
+    def archive_nothing(session) -> int:
+        archive_pages(session.sql("SELECT 1 AS page_id, '' AS url, '' AS html LIMIT 0"), f"{tmp_path}/new")
+        return read_page_records(session, f"{tmp_path}/new").count()
+
+    with ThreadPoolExecutor() as pool:
+        assert pool.submit(archive_nothing, spark.newSession()).result() == 0
 
 
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
