@@ -157,7 +157,9 @@ def _judge(stretches: DataFrame, matcher: Matcher) -> DataFrame:
         return pa.concat_tables(found, promote_options="default")
 
     schema = "doc_id long, start int, end int, heats int, heat int, anchor int, text binary"
-    return finish_phase(stretches.groupBy("block").applyInArrow(judge_block, schema))
+    # Blocks are equally large, so dealing them out in turn is more even than hashing their numbers.
+    dealt = stretches.repartitionById(int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+    return finish_phase(dealt.groupBy("block").applyInArrow(judge_block, schema))
 
 
 def _spans(block: pa.Table, repeated: np.ndarray, window: int) -> pa.Table:
