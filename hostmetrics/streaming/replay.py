@@ -1,6 +1,6 @@
 """Rehearsing a streaming job on stored data, with restarts and crashes, before it is trusted with a live feed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hostmetrics.session import configured
 from hostmetrics.sources.folders import SharedPath
 from hostmetrics.sources.inputs import read_files, read_sample_lines
 from hostmetrics.sources.scratch import scratch_folder
@@ -15,7 +16,8 @@ from hostmetrics.streaming.runner import BatchHandler, StreamRun
 
 DELIVERIES = 3
 
-_MIN_ROWS_PER_FILE = 8_000
+_MIN_ROWS_PER_TASK = 8_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Starts a streaming job on the given stream.
 Job = Callable[[DataFrame, StreamRun], StreamingQuery]
@@ -27,6 +29,7 @@ class Replay:
 
     folder: SharedPath
     stream: DataFrame
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, delivery: Column | None = None, deliveries: int = DELIVERIES) -> "Replay":
@@ -35,11 +38,15 @@ class Replay:
         folder = SharedPath(spark, scratch_folder(spark, "replay"))
         dealt = _in_stretches(rows, deliveries) if delivery is None else rows.withColumn("delivery", delivery)
         # Even a small delivery comes as several files, so that all cores share in reading it.
-        rows_per_file = max(rows.count() // (deliveries * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+        per_delivery = rows.count() // deliveries
+        rows_per_file = max(per_delivery // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_TASK)
         writer = dealt.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
         _stage(folder, writer.format("parquet"), rows.write.format("parquet"))
         options = {"recursiveFileLookup": "true"}
-        return cls(folder, read_files(spark, f"{folder}/inbox", rows.schema, streaming=True, options=options))
+        stream = read_files(spark, f"{folder}/inbox", rows.schema, streaming=True, options=options)
+        # Spark never merges the partitions of a stream's state, and each costs a commit in every batch.
+        partitions = min(per_delivery // _MIN_ROWS_PER_TASK + 2, int(spark.conf.get(_PARTITIONS)))
+        return cls(folder, stream, {_PARTITIONS: partitions})
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> "Replay":
@@ -63,11 +70,15 @@ class Replay:
             (self.folder / f"waiting/{name}").rename(self.folder / f"inbox/{name}")
             if number == crash_in:
                 self._crash(job, _CrashingRun(checkpoint, drain=True))
-            job(self.stream, StreamRun(checkpoint, drain=True)).awaitTermination()
+            self._start(job, StreamRun(checkpoint, drain=True)).awaitTermination()
+
+    def _start(self, job: Job, run: StreamRun) -> StreamingQuery:
+        with configured(self.stream.sparkSession, self.settings):
+            return job(self.stream, run)
 
     def _crash(self, job: Job, run: "_CrashingRun") -> None:
         try:
-            job(self.stream, run).awaitTermination()
+            self._start(job, run).awaitTermination()
         except StreamingQueryException:
             if not run.crashed_batches:
                 raise
