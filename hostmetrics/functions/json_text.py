@@ -17,17 +17,15 @@ def parse_strictly(text: ColumnOrName, data_type: str) -> Column:
     object early and supply them itself.
     """
 
-    def parse(content: Column) -> Column:
-        name = F.md5(content)
-        wrapped = F.concat(F.lit('{"values":{"'), name, F.lit('":'), content, F.lit(',"end '), name, F.lit('":null}}'))
-        parsed = F.from_json(wrapped, f"values map<string, {data_type}>, corrupt string", _STRICT)
-        names = F.array(name, F.concat(F.lit("end "), name))
-        return let(parsed, lambda it: F.when(is_intact(it, names), F.map_values(it["values"])[0]))
+    def parse(content: Column, name: Column) -> Column:
+        def unwrap(wrapper: Column) -> Column:
+            is_intact = F.map_keys(wrapper["values"]) == F.array(name, F.concat(F.lit("end "), name))
+            return F.when(wrapper["corrupt"].isNull() & is_intact, F.map_values(wrapper["values"])[0])
 
-    def is_intact(wrapper: Column, names: Column) -> Column:
-        return wrapper["corrupt"].isNull() & (F.map_keys(wrapper["values"]) == names)
+        wrapped = F.concat(F.lit('{"values":{"'), name, F.lit('":'), content, F.lit(',"end '), name, F.lit('":null}}'))
+        return let(F.from_json(wrapped, f"values map<string, {data_type}>, corrupt string", _STRICT), unwrap)
 
-    return let(as_column(text), parse)
+    return let(as_column(text), lambda content: let(F.md5(content), lambda name: parse(content, name)))
 
 
 def compact_json(value: Column) -> Column:
