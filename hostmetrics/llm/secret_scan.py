@@ -32,12 +32,15 @@ _DIGIT = "[A-Za-z0-9+/_-]"
 _LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
 _NEXT_LINE = f"{_LINE_BREAK.pattern}(?!-----){_DIGIT}"
 _ENCODED = re.compile(rf"(?<!\\){_DIGIT}{{24,}}(?:{_NEXT_LINE}{{24,}})*(?:{_NEXT_LINE}+)?={{0,2}}")
+_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----(.*?)(?=-----|\Z)", re.DOTALL)
+# Escapes, tags, comment marks and the plus between two strings hold digits of base64 but are not part of the data.
+_ARMOURED_DIGITS = re.compile(r"""\\[nrt]|<[^<>]*>|(?<=[\s"'])(?://+|\+)(?=[\s"'])|([A-Za-z0-9+/]+)={0,2}""")
 _HEX_DIGITS = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2}){12,})")
 _TOKEN = re.compile(r"(?<![\w-])(?=((e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})))", re.ASCII)
 _MAX_LAYERS = 3
 
 # Every finding needs one of these, and one linear pass in Arrow rules them out for most texts.
-_ANY_SIGN = f"""(?i:{_NAMES})["']? *[:=]|AKIA|{_DIGIT}{{24}}"""
+_ANY_SIGN = f"""(?i:{_NAMES})["']? *[:=]|AKIA|-----BEGIN |{_DIGIT}{{24}}"""
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -84,12 +87,28 @@ def scan_text(text: str, layers: int = _MAX_LAYERS) -> list[Span]:
     spans += [Span("access", *m.span()) for m in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *m.span()) for m in _HEX_RUN.finditer(text)]
     spans += [Span("signed_token", *m.span(1)) for m in _TOKEN.finditer(text) if is_signed_token(m[2], m[3])]
+    confirmed = {span.start: span for span in map(_confirm_armoured, _ARMOURED.finditer(text)) if span}
     position = 0
     while candidate := _ENCODED.search(text, position):
-        span = _confirm(candidate, layers)
-        spans += [span] if span else []
+        if span := confirmed.get(candidate.start()) or _confirm(candidate, layers):
+            confirmed[span.start] = span
         position = span.end if span else candidate.end()
-    return sorted(spans, key=lambda span: span.start)
+    return sorted([*spans, *confirmed.values()], key=lambda span: span.start)
+
+
+def _confirm_armoured(block: re.Match) -> Span | None:
+    """The key after an armour line, whatever has come between its lines.
+
+    Extracting a page turns line breaks into spaces, mail quotes the lines, and code puts them in comments or strings.
+    """
+    lines = [line for line in _ARMOURED_DIGITS.finditer(block.string, *block.span(1)) if line[1]]
+    if key := private_key(_decode_leading("".join(line[1] for line in lines))):
+        kind, missing = key[0], math.ceil(8 * key[1] / 6)
+        for line in lines:
+            if missing <= len(line[1]):
+                return Span(kind, lines[0].start(), line.end() if missing == len(line[1]) else line.start() + missing)
+            missing -= len(line[1])
+    return None
 
 
 def _confirm(candidate: re.Match, layers: int) -> Span | None:
@@ -109,7 +128,12 @@ def _decodings(digits: str) -> Iterator[tuple[bytes, int, int]]:
     """The bytes as hexadecimal and as base64, each with the bits that a digit holds and the length of its prefix."""
     if hexadecimal := _HEX_DIGITS.match(digits):
         yield bytes.fromhex(hexadecimal[1]), 4, hexadecimal.start(1)
-    yield decode_base64(digits[:-1] if len(digits) % 4 == 1 else digits), 6, 0
+    yield _decode_leading(digits), 6, 0
+
+
+def _decode_leading(digits: str) -> bytes:
+    """Base64 that may run on into other text, and so may end in a digit too many."""
+    return decode_base64(digits[:-1] if len(digits) % 4 == 1 else digits)
 
 
 def _end_of_digits(candidate: re.Match, count: int) -> int:
