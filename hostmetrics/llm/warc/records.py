@@ -18,6 +18,10 @@ _SIZED_HEADER = "<4s6s6sII"
 _SIZED_START, _SIZED_FIELD = b"\x1f\x8b\x08\x04", b"\x0c\x00sl\x08\x00"
 _SIZED_HEADER_BYTES = struct.calcsize(_SIZED_HEADER)
 _HEADER_STEP_BYTES = 512
+_BUFFER_BYTES = 2**18
+_MEMBER_START = b"\x1f\x8b\x08"
+# Deflate passes on at most 64 KB of a payload unchanged, so members that go on for longer are no archive inside one.
+_PROOF_BYTES = 2**17
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _LINE_BREAK = re.compile("[\r\n]")
 
@@ -54,6 +58,19 @@ def scan_records(file: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]
         _skip_to(file, start + length)
 
 
+def scan_range(file: BinaryIO, start: int, end: int) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
+    """``scan_records`` for one range of a file's bytes. Ranges that cover the file give each record once.
+
+    Both ends move on to the next gzip member that starts a record. A file without such members, plain or compressed as
+    a whole, therefore belongs to its first range.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first = _next_record(_open_range(file, 0, size), start, end) if start else 0
+    if first < end:
+        last = _next_record(_open_range(file, 0, size), end, size) if end < size else size
+        yield from scan_records(_open_range(file, first, last))
+
+
 def split_block(headers: Headers, block: bytes) -> tuple[str | None, bytes]:
     """The HTTP start line and headers, if the block is an HTTP message, and the payload as it was transferred."""
     if not headers.get("content-type", "").startswith("application/http"):
@@ -62,6 +79,37 @@ def split_block(headers: Headers, block: bytes) -> tuple[str | None, bytes]:
     return head.decode("latin-1"), b"".join(payload)
 
 
+def _open_range(file: BinaryIO, start: int, end: int) -> io.BufferedReader:
+    return io.BufferedReader(_Range(file, start, end), _BUFFER_BYTES)
+
+
+def _next_record(file: io.BufferedReader, start: int, end: int) -> int:
+    """Where the first record that has a gzip member to itself starts in a range, or else the range's end."""
+    if file.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        return end
+    for origin in range(start, end, _BUFFER_BYTES):
+        file.seek(origin)
+        data = file.read(min(_BUFFER_BYTES, end - origin) + len(_MEMBER_START) - 1)
+        for sign in re.finditer(_MEMBER_START, data):
+            if _starts_record(file, origin + sign.start()):
+                return origin + sign.start()
+    return end
+
+
+def _starts_record(file: io.BufferedReader, position: int) -> bool:
+    """Whether sound members, the first of them a record, follow each other for ``_PROOF_BYTES`` or to the end."""
+    try:
+        file.seek(position)
+        if io.BufferedReader(_Member(file), _HEADER_STEP_BYTES).read(5) != b"WARC/":
+            return False
+        file.seek(position)
+        while file.tell() < position + _PROOF_BYTES and file.peek(1):
+            _Member(file).skip()
+    except (EOFError, zlib.error):
+        return False
+    return True
+
+
 def _records(stream: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
     while headers := _read_headers(stream):
         end = stream.tell() + int(headers["content-length"])
@@ -114,6 +162,31 @@ def _read_headers(stream: BinaryIO) -> Headers | None:
     return headers
 
 
+class _Range(io.RawIOBase):
+    """A range of a file's bytes as a file of its own."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int):
+        self._file, self._start, self._size, self._position = file, start, end - start, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        self._file.seek(self._start + self._position)
+        count = self._file.readinto(buffer[: self._size - self._position])
+        self._position += count
+        return count
+
+
 class _Member(io.RawIOBase):
     """The gzip member at a file's position, inflated no further than it is read."""
 
@@ -127,6 +200,12 @@ class _Member(io.RawIOBase):
     def tell(self) -> int:
         return self._position
 
+    def skip(self) -> None:
+        """Verify the rest of the member, and leave the file at its end."""
+        while self.read(io.DEFAULT_BUFFER_SIZE):
+            pass
+        self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+
     def readinto(self, buffer: memoryview) -> int:
         data = b""
         while not data and not self._inflater.eof:

@@ -3,7 +3,6 @@
 Files are opened with Arrow's file systems, so a path may be local, ``hdfs://``, ``s3://`` or ``gs://``.
 """
 
-import io
 import json
 import os
 import re
@@ -13,6 +12,8 @@ from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from gzip import BadGzipFile
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,8 +29,9 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hostmetrics.llm.warc.http_payloads import payload_text
 from hostmetrics.llm.warc.predicates import can_evaluate, evaluate
-from hostmetrics.llm.warc.records import encode_record, scan_records, split_block
+from hostmetrics.llm.warc.records import encode_record, scan_range, split_block
 
 # The columns that stand for standard headers.
 HEADER_COLUMNS = {
@@ -43,24 +45,35 @@ HEADER_COLUMNS = {
 }
 _LEVEL = 3
 _FILE_BYTES = 128 * 2**20
+_MIN_SPLIT_BYTES = 4 * 2**20
 _BATCH_BYTES = 8 * 2**20
 _BYTES_PER_ROW = 1024
 _BUFFER_BYTES = 2**18
 
 
 def read_warc(
-    spark: SparkSession, path: str, payloads: bool = True, header_columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    payloads: bool = True,
+    header_columns: Mapping[str, str] | None = None,
+    texts: bool = False,
+    split_bytes: int = _FILE_BYTES,
 ) -> DataFrame:
     """A row for each record of a file, or of the ``.warc`` and ``.warc.gz`` files in and below a folder.
 
     The columns are the ``HEADER_COLUMNS``, those that ``header_columns`` maps to further headers, ``content_length``,
-    ``path``, all ``headers`` by lower-case name, and, with ``payloads``, ``http_headers`` and ``payload``. Conditions
-    on any column before ``headers`` are tested before a record's block is touched.
+    ``path`` and all ``headers`` by lower-case name. ``payloads`` adds ``http_headers`` and the ``payload`` as it was
+    transferred, and ``texts`` adds its decoded ``text`` (see ``payload_text``). Conditions on any column before
+    ``headers`` are tested before a record's block is touched.
+
+    A task reads about ``split_bytes``. Larger files are shared out if their records are compressed one by one.
 
     A missing header is null. An empty folder or file gives no rows, and a damaged file fails the job by name.
     """
     options = {
         "payloads": payloads,
+        "texts": texts,
+        "split_bytes": split_bytes,
         "header_columns": json.dumps(dict(header_columns or {})),
         "min_partitions": spark.sparkContext.defaultParallelism,
     }
@@ -96,11 +109,13 @@ class WarcSource(DataSource):
         columns += ["content_length long", "path string", "headers map<string, string>"]
         if self.options.get("payloads", "true").lower() == "true":
             columns += ["http_headers string", "payload binary"]
+        if self.options.get("texts", "false").lower() == "true":
+            columns += ["text string"]
         return ", ".join(columns)
 
     def reader(self, schema: StructType) -> "WarcReader":
-        min_partitions = int(self.options.get("min_partitions", 1))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), self._header_columns(), min_partitions)
+        sizing = int(self.options.get("min_partitions", 1)), int(self.options.get("split_bytes", _FILE_BYTES))
+        return WarcReader(self.options["path"], to_arrow_schema(schema), self._header_columns(), *sizing)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -112,9 +127,22 @@ class WarcSource(DataSource):
         return {**HEADER_COLUMNS, **json.loads(self.options.get("header_columns", "{}"))}
 
 
+class _Split(NamedTuple):
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
 class WarcReader(DataSourceReader):
-    def __init__(self, location: str, schema: pa.Schema, header_columns: Mapping[str, str], min_partitions: int):
-        self._location, self._schema, self._min_partitions = location, schema, min_partitions
+    def __init__(
+        self, location: str, schema: pa.Schema, header_columns: Mapping[str, str], min_partitions: int, split_bytes: int
+    ):
+        self._location, self._schema = location, schema
+        self._min_partitions, self._split_bytes = min_partitions, split_bytes
         self._header_columns = {column: header.lower() for column, header in header_columns.items()}
         self._conditions: list[Filter] = []
 
@@ -124,40 +152,45 @@ class WarcReader(DataSourceReader):
         return [condition for condition in filters if not can_evaluate(condition, known_early)]
 
     def partitions(self) -> list[InputPartition]:
-        """Whole files, the largest first, with small ones packed together."""
-        files = sorted(_archive_files(self._location), key=lambda file: (-file.size, file.path))
-        capacity = min(sum(file.size for file in files) / self._min_partitions, _FILE_BYTES)
+        """Ranges of large files and whole small ones, the largest first, packed together up to one size."""
+        files = _archive_files(self._location)
+        capacity = min(sum(file.size for file in files) / self._min_partitions, self._split_bytes)
+        split_bytes = min(max(capacity, _MIN_SPLIT_BYTES), self._split_bytes)
+        splits = (split for file in files for split in _splits(file, split_bytes))
         partitions, filled = [[]], 0
-        for file in files:
-            if filled and filled + file.size > capacity:
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            if filled and filled + split.size > capacity:
                 partitions.append([])
                 filled = 0
-            partitions[-1].append(file.path)
-            filled += file.size
-        return [InputPartition(paths) for paths in partitions]
+            partitions[-1].append(split)
+            filled += split.size
+        return [InputPartition(packed) for packed in partitions]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         file_system, _ = _resolve(self._location)
         rows, held = [], 0
-        for row in (row for path in partition.value for row in self._rows(file_system, path)):
+        for row in (row for split in partition.value for row in self._rows(file_system, split)):
             rows.append(row)
-            held += _BYTES_PER_ROW + len(row.get("payload", b""))
+            held += _BYTES_PER_ROW + len(row.get("payload", b"")) + len(row.get("text") or "")
             if held >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self._schema)
                 rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, file_system: fs.FileSystem, path: str) -> Iterator[dict]:
-        needs_block = not {"http_headers", "payload"}.isdisjoint(self._schema.names)
+    def _rows(self, file_system: fs.FileSystem, split: _Split) -> Iterator[dict]:
+        path, needs_text = split.path, "text" in self._schema.names
+        needs_block = not {"http_headers", "payload", "text"}.isdisjoint(self._schema.names)
         try:
-            with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
-                for headers, read_block in scan_records(file):
+            with file_system.open_input_file(path) as file:
+                for headers, read_block in scan_range(file, split.start, split.end):
                     row = {column: headers.get(header) for column, header in self._header_columns.items()}
                     row.update(content_length=int(headers["content-length"]), path=path, headers=headers)
                     if all(evaluate(condition, row) for condition in self._conditions):
                         if needs_block:
                             row["http_headers"], row["payload"] = split_block(headers, read_block())
+                        if needs_text:
+                            row["text"] = payload_text(row["http_headers"], row["payload"])
                         yield row
         except (BadGzipFile, EOFError, ValueError, zlib.error) as error:
             raise ValueError(f"{path} is damaged: {error}") from error
@@ -209,6 +242,12 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
+def _splits(file: fs.FileInfo, split_bytes: float) -> list[_Split]:
+    """A plain file stays whole, because nothing in it tells a record from one that a payload quotes."""
+    count = max(round(file.size / split_bytes), 1) if file.extension == "gz" else 1
+    return [_Split(file.path, *ends) for ends in pairwise(file.size * cut // count for cut in range(count + 1))]
+
+
 def _archive_files(location: str) -> list[fs.FileInfo]:
     file_system, path = _resolve(location)
     if (entry := file_system.get_file_info(path)).is_file:

@@ -3,14 +3,16 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import datasource
 
+from hostmetrics.llm.warc import http_payloads
 from hostmetrics.llm.warc.pages import archive_pages, read_page_records, restore_pages
 from hostmetrics.llm.warc.predicates import evaluate
-from hostmetrics.llm.warc.records import encode_record, scan_records
+from hostmetrics.llm.warc.records import encode_record, scan_range, scan_records
 from hostmetrics.llm.warc.source import read_warc, write_warc
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import make_table, values
@@ -99,6 +101,83 @@ def test_archives_of_other_writers(layout):
         list(scan_records(io.BytesIO(LAYOUTS[layout][:5000])))
 
 
+def blocks_by_range(archive: bytes, step: int) -> list[list[bytes]]:
+    ranges = [(start, min(start + step, len(archive))) for start in range(0, len(archive), step)]
+    return [[block() for _, block in scan_range(io.BytesIO(archive), *ends)] for ends in ranges]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("step", [37, 9000, 10**6])
+def test_ranges_give_every_record_once(layout, step):
+    whole = [block() for _, block in scan_records(io.BytesIO(LAYOUTS[layout]))]
+    assert sum(blocks_by_range(LAYOUTS[layout], step), []) == whole
+
+
+def test_a_file_can_be_cut_at_any_byte():
+    blocks = [b"", b"one", b"\x1f\x8b\x08", b"two"]
+    archive = b"".join(encode_record({"WARC-Type": "resource"}, block, 0) for block in blocks)
+    assert list(filter(None, blocks_by_range(archive, 1))) == [[block] for block in blocks]
+
+
+@pytest.mark.parametrize("level", [None, 0, 6])
+def test_a_cut_inside_an_archived_archive_finds_none_of_its_records(level):
+    inner = b"".join(encode_record({"WARC-Type": "resource"}, random.Random(n).randbytes(900), 6) for n in range(400))
+    blocks = [b"before", inner, b"between", inner]
+    archive = b"".join(encode_record({"WARC-Type": "resource"}, block, level) for block in blocks)
+    assert sum(blocks_by_range(archive, 50_000), []) == blocks
+
+
+def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
+    records = spark.range(900, numPartitions=1).selectExpr("'resource' AS record_type", "binary(string(id)) AS payload")
+    write_warc(records, str(tmp_path))
+    (file,) = tmp_path.iterdir()
+    read = read_warc(spark, str(tmp_path), split_bytes=file.stat().st_size // 9)
+    rows = read.selectExpr("int(string(payload)) AS number", "spark_partition_id() AS task").toPandas()
+    assert sorted(rows["number"]) == list(range(900))
+    assert rows["task"].value_counts().max() <= 110
+
+
+PAGE = "<p>“Grüße”</p>"
+ZIPPED = gzip.compress(PAGE.encode())
+CHUNKED = b"5;x=y\r\n%b\r\n%X\r\n%b\r\n0\r\nExpires: never\r\n\r\n" % (ZIPPED[:5], len(ZIPPED) - 5, ZIPPED[5:])
+TRANSFERS = {
+    "no HTTP": (None, PAGE.encode() + b"\xff", PAGE + "\ufffd"),
+    "chunks of gzip": ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", CHUNKED, PAGE),
+    "chunks already joined": ("Transfer-Encoding: chunked", PAGE.encode(), PAGE),
+    "deflate": ("Content-Encoding: identity, deflate", zlib.compress(PAGE.encode()), PAGE),
+    "bare deflate": ("Content-Encoding: deflate", zlib.compress(PAGE.encode())[2:-4], PAGE),
+    "cut short": ("Content-Encoding: gzip", ZIPPED[:-8], PAGE),
+    "empty": ("Content-Encoding: br", b"", ""),
+    "not gzip": ("Content-Encoding: gzip", b"<p>", None),
+    "unknown compression": ("Content-Encoding: br", ZIPPED, None),
+    "charset in the header": ('Content-Type: text/html; charset="ISO-8859-1"', PAGE.encode("cp1252"), PAGE),
+    "charset in the page": ("Content-Type: a/b; charset=hex", b"<meta charset=koi8-r>\xc4", "<meta charset=koi8-r>д"),
+    "byte order mark": ("Content-Type: text/html; charset=ascii", PAGE.encode("utf-16"), PAGE),
+    "half a surrogate pair": ("Content-Type: text/html; charset=utf-7", b"+2AA-", "?"),
+}
+
+
+@pytest.mark.parametrize("transfer", TRANSFERS)
+def test_payloads_are_decoded_as_they_were_sent(transfer):
+    head, payload, text = TRANSFERS[transfer]
+    assert http_payloads.payload_text(head and f"HTTP/1.1 200 OK\r\n{head}", payload) == text
+
+
+def test_a_payload_that_inflates_too_far_has_no_text(monkeypatch):
+    monkeypatch.setattr(http_payloads, "MAX_INFLATED_BYTES", 1000)
+    texts = [http_payloads.payload_text("Content-Encoding: gzip", gzip.compress(b"a" * size)) for size in (1000, 1001)]
+    assert texts == ["a" * 1000, None]
+
+
+def test_a_crawl_is_read_as_text(spark, tmp_path):
+    headers = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+    sent = [transfer for transfer in TRANSFERS.values() if transfer[0]]
+    blocks = [f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + payload for head, payload, _ in sent]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(encode_record(headers, block, 6) for block in blocks))
+    (tmp_path / "empty.warc.gz").touch()
+    assert values(read_warc(spark, str(tmp_path), payloads=False, texts=True), "text") == [text for *_, text in sent]
+
+
 def test_pushed_conditions_treat_null_as_sql_does():
     equal, among = datasource.EqualTo(("x",), "a"), datasource.In(("x",), ("a", None))
     conditions = equal, datasource.Not(equal), datasource.Not(among), datasource.EqualNullSafe(("x",), None)
