@@ -8,9 +8,11 @@
 4. Neighbourhoods are cut into blocks of bounded size. A task counts collisions by skip merging, confirms the pairs
    above the threshold on their full shingle sets, and reports only links that join two groups.
 5. Where a neighbourhood has several blocks, the members that didn't end up with the hub meet the other blocks too.
+6. Where those strays are many, as with pages that share most of their text as boilerplate, the neighbourhood is first
+   broken up by an exact filter (see ``rare_shingles``), and steps 4 and 5 are taken on its parts.
 
-Pairs never become rows. Only a large family whose members are all nearly, but not quite, near-duplicates of each other
-takes quadratic work, and that is spread over tiles of two blocks.
+Pairs never become rows. Only a large family of strays that have hardly any rare shingles takes quadratic work, and
+that is spread over tiles of two blocks.
 """
 
 from collections.abc import Iterator
@@ -24,12 +26,15 @@ from pyspark.sql import functions as F
 
 from hostmetrics.llm.batches import map_rows
 from hostmetrics.llm.corpus import document_bytes, one_row_per_document
+from hostmetrics.llm.rare_shingles import rare_shingle_neighbourhoods
 from hostmetrics.llm.shingles import folded_words, shingle_hashes, sorted_distinct
 from hostmetrics.llm.skip_merge import Similarity, link_groups
 from hostmetrics.operators.graphs import connected_components
 from hostmetrics.sources.scratch import finish_phase
 
 BLOCK_SHINGLES = 2**16
+# Each block of strays costs a copy of its neighbourhood. Beyond so many, breaking the neighbourhood up is cheaper.
+_CROWD_BLOCKS = 8
 
 
 def near_duplicate_groups(
@@ -51,9 +56,7 @@ def near_duplicate_groups(
     comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = finish_phase(comparable.groupBy("digest").agg(F.min("doc_id").alias("original")))
     distinct = comparable.join(originals.selectExpr("original AS doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-    members = _in_blocks(_neighbourhoods(distinct, similarity), block_shingles)
-    members = finish_phase(texts.join(members.hint("shuffle_hash"), "doc_id"))
-    components = _components(members, similarity, block_shingles)
+    components = _components(_neighbourhoods(distinct, similarity), texts, similarity, block_shingles)
 
     names = finish_phase(components.groupBy("component").agg(F.min("node").alias("smallest")))
     smallest = components.join(names, "component").selectExpr("node AS original", "smallest")
@@ -108,8 +111,14 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     return members.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
 
 
-def _components(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """``node`` and ``component`` for every member that has a near-duplicate."""
+def _components(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, known: DataFrame | None = None
+) -> DataFrame:
+    """``node`` and ``component`` for every member that has a near-duplicate.
+
+    The parts of broken-up neighbourhoods come with the links that are ``known`` by then, and are not broken up again.
+    """
+    members = finish_phase(texts.join(_in_blocks(members, block_shingles).hint("shuffle_hash"), "doc_id"))
     # The hub sits in every block of its neighbourhood, which is all it takes to join a family of near copies.
     own_blocks = members.selectExpr(
         "hub",
@@ -120,6 +129,7 @@ def _components(members: DataFrame, similarity: Similarity, block_shingles: int)
         "text",
     )
     links = _links(own_blocks, similarity)
+    links = links if known is None else known.union(links)
     components = connected_components(links)
 
     divided = (
@@ -132,13 +142,28 @@ def _components(members: DataFrame, similarity: Similarity, block_shingles: int)
     if strays.isEmpty():
         return components
     parties = _in_blocks(strays, block_shingles).withColumnsRenamed({"block": "visit", "blocks": "visits"})
-    visitors = parties.selectExpr(
+    visits = finish_phase(parties.select("hub", "visits").distinct())
+    is_crowded = F.lit(known is None) & (F.col("visits") > _CROWD_BLOCKS)
+    hosts = divided.join(visits.where(~is_crowded), "hub")
+    links = links.union(_links(_visits(parties.where(~is_crowded), hosts), similarity))
+    if visits.where(is_crowded).isEmpty():
+        return connected_components(links)
+
+    crowd = divided.join(visits.where(is_crowded), "hub").select("doc_id", "text", "weight", "label")
+    crowd = finish_phase(crowd.dropDuplicates(["doc_id"]))
+    parts = rare_shingle_neighbourhoods(crowd, similarity)
+    return _components(parts, crowd.select("doc_id", "text"), similarity, block_shingles, links)
+
+
+def _visits(strays: DataFrame, members: DataFrame) -> DataFrame:
+    """The tiles in which each block of a neighbourhood's strays meets each block of its members."""
+    visitors = strays.selectExpr(
         "hub", "explode(sequence(0, host_blocks - 1)) AS block", "visit", "true AS probe", "label", "text"
     )
-    hosts = divided.join(finish_phase(parties.select("hub", "visits").distinct()), "hub").selectExpr(
+    hosts = members.selectExpr(
         "hub", "block", "explode(sequence(0, visits - 1)) AS visit", "false AS probe", "label", "text"
     )
-    return connected_components(links.union(_links(visitors.union(hosts), similarity)))
+    return visitors.union(hosts)
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:

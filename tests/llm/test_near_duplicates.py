@@ -1,13 +1,17 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from hostmetrics.llm import near_duplicates
 from hostmetrics.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from hostmetrics.llm.rare_shingles import rare_shingle_neighbourhoods
+from hostmetrics.llm.shingles import folded_words, shingle_set
 from hostmetrics.llm.skip_merge import InvertedLists, Similarity, link_groups
 from tests.llm.corpora import by_id, edited, make_documents, prose
-from tests.support import values
+from tests.support import make_table, values
 
 
 def brute_force(texts: dict, width: int) -> dict:
@@ -43,6 +47,34 @@ def test_groups_are_those_of_brute_force_however_neighbourhoods_are_cut(spark, b
     assert by_id(groups, "n_shingles", "component_id", "kept") == brute_force(texts, 4)
 
 
+def test_pages_that_share_boilerplate_are_not_all_compared_with_each_other(spark, monkeypatch):
+    pages = [f"{prose(7, 120)} {prose(1000 + n, 16 + n % 25)}" for n in range(600)]
+    # Some pages have a twin, and one has so little of its own that the shorter ones link with it.
+    texts = dict(enumerate([*pages, *(f"{page} more" for page in pages[::7]), f"{prose(7, 120)} {prose(8, 11)}"]))
+    texts |= {-1 - n: edited(prose(9, 150), n, 2 + n % 5) for n in range(50)}
+    link, travelled = near_duplicates._links, []
+    monkeypatch.setattr(near_duplicates, "_links", lambda *args: travelled.append(args[0].count()) or link(*args))
+    groups = near_duplicate_groups(make_documents(spark, texts), block_shingles=3000)
+    assert by_id(groups, "n_shingles", "component_id", "kept") == brute_force(texts, 5)
+    assert sum(travelled) < 4 * len(texts)
+
+
+def test_rare_shingles_keep_every_linked_pair_together(spark):
+    texts = [text.encode() for text in families().values() if text and text.strip()]
+    for size in (10, 45, 100):
+        words = prose(size, size + 4).encode().split()
+        texts += [b" ".join(words), b" ".join(words[size // 5 :])]
+    crowd = make_table(spark, list(enumerate(texts)), "doc_id long, text binary")
+    members = rare_shingle_neighbourhoods(crowd.selectExpr("*", "doc_id AS label", "1 AS weight"), Similarity())
+    hubs = defaultdict(set)
+    for doc_id, hub in values(members, "doc_id", "hub"):
+        hubs[doc_id].add(hub)
+    sets = [shingle_set(folded_words(text), 5) for text in texts]
+    linked = [(a, b) for a, b in combinations(range(len(texts)), 2) if Similarity().holds(sets[a], sets[b])]
+    assert (len(texts) - 2, len(texts) - 1) in linked
+    assert all(hubs[a] & hubs[b] for a, b in linked)
+
+
 def test_every_pair_exactly_at_the_threshold_is_linked_and_none_just_below(spark):
     texts = {}
     for case in range(300):
