@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import MICROSECOND, bucket_number, epoch_micros
 from hostmetrics.operators.as_of import join_as_of
-from hostmetrics.operators.scans import Reducer, running
+from hostmetrics.operators.scans import SUM, Reducer, running
 from hostmetrics.operators.series import Series
 from hostmetrics.session import slice_rows
 from hostmetrics.sources.scratch import broadcast_if_small, checkpoint, materialize
@@ -43,7 +43,7 @@ def with_trailing(
     """The distinct rows that meet ``wanted``, each with one column per figure over all distinct rows of its key.
 
     Rows with the same ``row_id`` are copies, and rows of one instant get the same figures. Keys, times and ids must not
-    be null. ``rows`` is read more than once.
+    be null, and values that are summed must be finite. ``rows`` is read more than once.
 
     Spark's range frames aggregate every frame anew. That is the fastest way for a series with a reading a minute and
     quadratic for a dense one, so dense series take another route.
@@ -78,10 +78,7 @@ def _by_range_frames(
     chunked = rows.withColumn("_chunk", F.explode(F.sequence(own_chunk, bucket_number(F.col(at) + longest, chunk))))
     in_time = Window.partitionBy(*keys, "_chunk").orderBy("_micros")
     by_row = in_time.orderBy("_micros", row_id)
-    frames = {
-        name: figure.reducer.aggregate(figure.column).over(in_time.rangeBetween(1 - figure.span // MICROSECOND, 0))
-        for name, figure in figures.items()
-    }
+    frames = {name: _over_span(figure, in_time) for name, figure in figures.items()}
     return (
         chunked.withColumn("_micros", epoch_micros(at))
         .withColumn("_is_copy", F.row_number().over(by_row) > F.rank().over(by_row))
@@ -92,6 +89,16 @@ def _by_range_frames(
     )
 
 
+def _over_span(figure: Trailing, in_time: WindowSpec) -> Column:
+    """Spark extends a frame that only grows by one row at a time, so a sum is cheapest as the difference of two."""
+    span, value = figure.span // MICROSECOND, figure.reducer.aggregate(figure.column)
+    if figure.reducer is not SUM:
+        return value.over(in_time.rangeBetween(1 - span, 0))
+    so_far, before = (in_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -span))
+    has_values = F.count(figure.column).over(so_far) > F.count(figure.column).over(before)
+    return F.when(has_values, value.over(so_far) - F.coalesce(value.over(before), F.lit(0)))
+
+
 def _by_running_blocks(
     rows: DataFrame, keys: Sequence[str], at: str, row_id: str, figures: Mapping[str, Trailing]
 ) -> DataFrame:

@@ -132,6 +132,13 @@ def test_trailing_figures(spark, rows_per_task):
     assert values(result.orderBy("id"), "total", "peak") == expected
 
 
+def test_a_trailing_sum_of_only_nulls_is_null(spark):
+    rows = [("a", at(minute), minute, value) for minute, value in ((0, None), (1, 3), (5, None), (6, None), (7, 0))]
+    table = make_table(spark, rows, "key string, time timestamp_ntz, id int, value int")
+    result = with_trailing(table, ["key"], "time", "id", {"total": Trailing(SUM, "value", 5 * MINUTE)})
+    assert values(result.orderBy("id"), "total") == [None, 3, 3, None, 0]
+
+
 def test_coverage_steps(spark, slice_rows):
     chance = random.Random(3)
     starts = [chance.randrange(300) for _ in range(200)]
