@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostmetrics.session import slice_rows
 from hostmetrics.sources.scratch import broadcast_if_small, checkpoint
 
 # Upper bound on the number of cuts, and so on the rows that are broadcast. Larger inputs get larger slices.
@@ -19,18 +18,6 @@ SLICE = "_slice"
 _DRAWS_PER_SLICE = 32
 
 
-def _draw(rows: DataFrame, rows_per_slice: int) -> tuple[DataFrame, int]:
-    """A random sample, and how many of its rows stand for one slice."""
-    stride = min(_DRAWS_PER_SLICE, rows_per_slice)
-    return rows.sample(fraction=stride / rows_per_slice, seed=0), stride
-
-
-def has_long_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether, judging by a sample, some key has more rows than a slice should hold."""
-    drawn, stride = _draw(rows, slice_rows(rows.sparkSession))
-    return not drawn.groupBy(*keys).count().where(F.col("count") > stride).isEmpty()
-
-
 @dataclass(frozen=True)
 class Cuts:
     """The places at which long keys are cut, numbered from 1 per key.
@@ -53,10 +40,11 @@ class Cuts:
 
         The sample only decides where rows go; every row is still processed.
         """
-        drawn, stride = _draw(rows, rows_per_slice)
+        stride = min(_DRAWS_PER_SLICE, rows_per_slice)
+        drawn = rows.sample(fraction=stride / rows_per_slice, seed=0)
         if len(drawn.select().take(stride + 1)) <= stride:
             return None
-        drawn = checkpoint(drawn.select(F.xxhash64(*keys).alias("_cut_key"), F.struct(*order).alias("_cut_place")))
+        drawn = checkpoint(drawn.select(*_places(keys, order)))
         while (draws := drawn.count()) > MAX_CUTS * stride:
             drawn = checkpoint(drawn.sample(fraction=0.9 * MAX_CUTS * stride / draws, seed=draws))
         in_order = Window.partitionBy("_cut_key").orderBy("_cut_place")
@@ -68,6 +56,20 @@ class Cuts:
         most, copies = table.selectExpr("max(_cut_number)", "max(draw - first_equal)").first()
         return cls(table.drop("draw", "first_equal"), keys, order, most, copies >= stride) if most else None
 
+    @classmethod
+    def into(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, share: float) -> "Cuts":
+        """Cut each key into just as many ``slices`` as its rows name. A larger ``share`` of draws makes them evener."""
+        drawn = rows.where(slices > 1).sample(fraction=min(share, 1.0), seed=0)
+        of_key = Window.partitionBy("_cut_key")
+        ranks = {"draw": F.row_number().over(of_key.orderBy("_cut_place")), "draws": F.count("*").over(of_key)}
+        table = checkpoint(
+            drawn.select(*_places(keys, order), slices.cast("long").alias("slices"))
+            .withColumns(ranks)
+            .where("draw < draws AND draw * slices div draws > (draw - 1) * slices div draws")
+            .selectExpr("_cut_key", "_cut_place", "int(draw * slices div draws) AS _cut_number")
+        )
+        return cls(table, keys, order, table.selectExpr("coalesce(max(_cut_number), 0)").first()[0], False)
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``LONG_KEY`` and ``SLICE``, the number of cuts before the row.
 
@@ -83,3 +85,7 @@ class Cuts:
             probed = rows.join(table, next_cut, "left")
             rows = probed.withColumn(SLICE, advanced).drop(*self.table.columns)
         return rows
+
+
+def _places(keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
+    return F.xxhash64(*keys).alias("_cut_key"), F.struct(*order).alias("_cut_place")

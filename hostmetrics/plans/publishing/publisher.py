@@ -11,7 +11,6 @@ from hostmetrics.operators.metrics import label_hosts, to_metrics
 from hostmetrics.operators.readings import SAMPLE_ORDER
 from hostmetrics.operators.scans import running_count
 from hostmetrics.operators.series import Series
-from hostmetrics.operators.slicing import has_long_key
 from hostmetrics.sources.merging import add_missing
 from hostmetrics.sources.scratch import checkpoint
 from hostmetrics.sources.table import Table
@@ -44,28 +43,16 @@ def publish_samples(
 
     Without ``ordered`` nothing is shuffled, and even the busiest server's messages leave from all tasks at once.
     """
-    order = [*SAMPLE_ORDER, "resource_rank"]
 
-    def fan_out(rows: DataFrame, *more_columns: str) -> DataFrame:
-        metrics = to_metrics(rows, [*SAMPLE_ORDER, *more_columns], thresholds)
-        return metrics.withColumn("resource_rank", resource_rank("resource_name"))
+    def fan_out(rows: DataFrame) -> DataFrame:
+        return to_metrics(rows, SAMPLE_ORDER, thresholds).withColumn("resource_rank", resource_rank("resource_name"))
 
     def encode(metrics: DataFrame) -> DataFrame:
         traced = add_trace_ids(metrics, ["sample_id", "resource_name"] if repeatable else None)
         return to_messages(stamp_time(traced, "sampled_at" if repeatable else None), kind=kind, keep=keep)
 
-    def fan_out_and_encode(in_order: DataFrame) -> DataFrame:
-        return encode(fan_out(in_order).sortWithinPartitions("server_name", *order))
-
-    if not ordered:
-        publish(samples, topic, encode=lambda rows: encode(fan_out(rows)))
-    elif has_long_key(samples, ["sample_id"]):
-        # Every copy of a sample is published, and a flood of them spreads over several tasks only if they are
-        # numbered. The local sort makes a retried task give every row the same number again.
-        numbered = samples.sortWithinPartitions(*samples.columns).withColumn("copy", F.monotonically_increasing_id())
-        publish(fan_out(numbered, "copy"), topic, [*order, "copy"], "server_name", encode)
-    else:
-        publish(label_hosts(samples), topic, SAMPLE_ORDER, "server_name", fan_out_and_encode)
+    order = [*SAMPLE_ORDER, "resource_rank"] if ordered else []
+    publish(label_hosts(samples), topic, order, "server_name", encode, fan_out)
 
 
 def publish_counters(
@@ -74,11 +61,11 @@ def publish_counters(
     """Publish one repeatable message per distinct sample, with any of its columns as the body."""
 
     def encode(in_order: DataFrame) -> DataFrame:
-        stamped = stamp_time(add_trace_ids(label_hosts(in_order), ["sample_id"]), "sampled_at")
+        stamped = stamp_time(add_trace_ids(in_order, ["sample_id"]), "sampled_at")
         return to_messages(stamped, body, kind, keep=["sample_id"])
 
     distinct = checkpoint(samples.dropDuplicates(["sample_id"]))
-    publish(distinct, topic, order_by=SAMPLE_ORDER, key="host_id", encode=encode)
+    publish(label_hosts(distinct), topic, order_by=SAMPLE_ORDER, key="server_name", encode=encode)
 
 
 def republish_archive(history: DataFrame, topic: Topic, kind: MessageKind = METRIC_MESSAGE) -> None:

@@ -6,33 +6,27 @@ drop it by its trace id.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.json_text import utf8_text
-from hostmetrics.functions.partitioning import key_partition
 from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.operators.series import Series
 from hostmetrics.schemas import TOPIC_RECORDS
+from hostmetrics.session import slice_rows
 from hostmetrics.sources.folders import SharedPath
 from hostmetrics.sources.inputs import read_files
-from hostmetrics.sources.scratch import cached
+from hostmetrics.sources.offsets import Numbering
+from hostmetrics.sources.outbox import COPY, MAX_TASKS, Lanes, Outbox, Step, unchanged
 from hostmetrics.wire import HEADER_COLUMNS, METRIC_COLUMNS, METRIC_MESSAGE
 
-# Turns rows into messages. It keeps their order and their tasks, and always gives a row the same keys.
-Encoder = Callable[[DataFrame], DataFrame]
-
-_SEGMENT = "segment-{:010d}"
 _END_OFFSETS = "_offsets/{:010d}.json"
-# monotonically_increasing_id counts a task's rows in its lower 33 bits.
-_ROWS_PER_TASK = 2**33
-
-
-def _unchanged(messages: DataFrame) -> DataFrame:
-    return messages
+# Encoding costs by the message. Left to itself, Spark would size the tasks by compressed bytes.
+_MIN_MESSAGES_PER_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -47,12 +41,17 @@ class Broker:
     name: str | None = None
     connector: str = "kafka"
 
-    def in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
+    def send(self, outbox: Outbox, batch: str | None = None) -> None:
         """Kafka keeps the order of one producer only, so a busy key is sent one slice after the other."""
-        return Series.of(rows, [key], order).waves()
-
-    def send(self, rows: DataFrame, encode: Encoder = _unchanged) -> None:
-        messages = encode(rows)
+        if not outbox.order:
+            return self._produce(outbox.encode(outbox.expand(outbox.rows)))
+        lanes = Lanes(outbox, _MIN_MESSAGES_PER_TASK, slice_rows(outbox.rows.sparkSession), F.lit(0), partitions=1)
+        self._produce(outbox.encode(lanes.ordinary()))
+        if lanes.has_busy:
+            for wave in Series.of(lanes.busy(), [outbox.key], [*outbox.order, COPY]).waves():
+                self._produce(outbox.encode(wave.drop(COPY)))
+
+    def _produce(self, messages: DataFrame) -> None:
         # Every in-sync replica must acknowledge, and the producer's own retries neither repeat nor reorder.
         safe = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
         target = {"topic": self.name} if self.name else {}
@@ -91,41 +90,25 @@ class TopicFolder:
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
-    min_rows_per_task: int = 5_000
-
-    def in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
-        """Sorting by ranges lets a busy key continue from one file to the next."""
-        # Encoding costs by the row. Left to itself, Spark would size the tasks by compressed bytes.
-        most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(rows.count() // self.min_rows_per_task + 1, most_tasks)
-        yield rows.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
-
-    def send(self, rows: DataFrame, encode: Encoder = _unchanged) -> None:
-        """Append the messages as a segment. Unlike a broker, the folder also keeps any other columns that they have.
-
-        A first pass, which needs only the keys, counts what each task has for each partition. Every task then numbers
-        its own messages.
-        """
-        folder = SharedPath(rows.sparkSession, self.path)
+    min_rows_per_task: int = _MIN_MESSAGES_PER_TASK
+
+    def send(self, outbox: Outbox, batch: str | None = None) -> None:
+        """Append the messages as a segment. Unlike a broker, the folder also keeps any other columns that they have."""
+        folder = SharedPath(outbox.rows.sparkSession, self.path)
         number = folder.last_number(_END_OFFSETS)
+        if batch and (folder / f"{_segment(number, batch)}/_SUCCESS").exists():
+            return
         ends = json.loads((folder / _END_OFFSETS.format(number)).read_text()) if number else [0]
-        with cached(rows):
-            messages = _in_partitions(encode(rows), len(ends)).withColumn("_task", F.spark_partition_id())
-            shifts, ends = _offset_shifts(messages.groupBy("_task", "partition_no").count().collect(), ends)
-            (folder / _END_OFFSETS.format(number + 1)).create_text(json.dumps(ends))
-            shift = F.from_json(F.lit(json.dumps(shifts)), "array<array<long>>")[F.col("_task")][F.col("partition_no")]
-            records = messages.withColumns(
-                {
-                    "msg_key": F.col("msg_key").cast("binary"),
-                    "msg_value": F.col("msg_value").cast("binary"),
-                    "log_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK + shift,
-                    "appended_at": F.localtimestamp(),
-                }
-            )
-            records.drop("_task").write.options(**self.options).parquet(str(folder / _SEGMENT.format(number + 1)))
+        with Numbering(ends, self.min_rows_per_task) as numbering:
+            as_bytes = {name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")}
+            records = numbering.records(outbox).withColumns({**as_bytes, "appended_at": F.localtimestamp()})
+            (folder / _END_OFFSETS.format(number + 1)).create_text(json.dumps(numbering.ends))
+            records.write.options(**self.options).parquet(str(folder / _segment(number + 1, batch)))
 
     def start_empty(self, spark: SparkSession, partitions: int) -> None:
         """Create the topic with so many partitions. Fails if it exists."""
+        if not 0 < partitions <= MAX_TASKS:
+            raise ValueError(f"a topic has from 1 to {MAX_TASKS} partitions, not {partitions}")
         (SharedPath(spark, self.path) / _END_OFFSETS.format(1)).create_text(json.dumps([0] * partitions))
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
@@ -138,25 +121,8 @@ class TopicFolder:
         return records.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
 
 
-def _in_partitions(messages: DataFrame, partitions: int) -> DataFrame:
-    """Add ``partition_no``. In each task the messages of a partition then stand together, in the order they had."""
-    if partitions == 1 and "partition" not in messages.columns:
-        return messages.withColumn("partition_no", F.lit(0).cast("long"))
-    by_key = F.coalesce(key_partition("msg_key", partitions), F.spark_partition_id() % partitions)
-    chosen = F.col("partition") if "partition" in messages.columns else by_key
-    placed = messages.withColumns({"partition_no": chosen.cast("long"), "_place": F.monotonically_increasing_id()})
-    return placed.sortWithinPartitions("partition_no", "_place").drop("partition", "_place")
-
-
-def _offset_shifts(counts: list[tuple[int, int, int]], ends: list[int]) -> tuple[list[list[int]], list[int]]:
-    """By task and partition, what turns a message's place in its task into its offset; and the new end offsets."""
-    tasks = max((task for task, _, _ in counts), default=0) + 1
-    shifts, places, ends = [[0] * len(ends) for _ in range(tasks)], [0] * tasks, list(ends)
-    for task, partition, count in sorted(counts):
-        shifts[task][partition] = ends[partition] - places[task]
-        places[task] += count
-        ends[partition] += count
-    return shifts, ends
+def _segment(number: int, batch: str | None) -> str:
+    return f"segment-{number:010d}" + (f"-{sha256(batch.encode()).hexdigest()[:16]}" if batch else "")
 
 
 Topic = Broker | TopicFolder
@@ -175,15 +141,17 @@ def publish(
     topic: Topic,
     order_by: Sequence[str] = (),
     key: str = "msg_key",
-    encode: Encoder = _unchanged,
+    encode: Step = unchanged,
+    expand: Step = unchanged,
+    batch: str | None = None,
 ) -> None:
     """Send messages to the topic. With ``order_by``, those of one ``key`` arrive in that order; this takes a shuffle.
 
-    ``encode`` turns the rows into messages after that shuffle, and must keep their order. A message is several
-    times the size of its row, so it pays to sort first and encode last. Ordering reads ``rows`` more than once.
+    ``expand`` and ``encode`` turn the rows into messages after that shuffle (see ``Outbox``). The rows are counted
+    once and then sent, so they must be the same when read again; only those of an oversized key are read more often.
+    A folder doesn't take the ``batch`` of a stream twice in a row. A broker can't tell, and does.
     """
-    for portion in topic.in_order(rows, key, order_by) if order_by else [rows]:
-        topic.send(portion, encode)
+    topic.send(Outbox(rows, key, order_by, expand, encode), batch)
 
 
 def read_metrics(spark: SparkSession, topic: Topic, streaming: bool = False) -> DataFrame:

@@ -24,9 +24,10 @@ from hostmetrics.plans.publishing import migration, publisher, series_files
 from hostmetrics.plans.topic.delivery import out_of_order_messages, partition_stats
 from hostmetrics.schemas import TOPIC_RECORDS
 from hostmetrics.session import SLICE_ROWS, configured
+from hostmetrics.sources import offsets
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.table import Table
-from hostmetrics.sources.topic import Broker, TopicFolder, read_metrics, topic_at
+from hostmetrics.sources.topic import Broker, TopicFolder, publish, read_metrics, topic_at
 from hostmetrics.streaming.landing import land_topic
 from hostmetrics.streaming.monitor import monitor_samples
 from hostmetrics.streaming.replay import Replay
@@ -210,6 +211,50 @@ def test_offsets_go_on_without_gaps_and_show_disorder_between_sends(spark, tmp_p
     assert values(out_of_order_messages(records), "server_name", "published_at") == [("Server-07", at(-1))] * 3
 
 
+def test_a_batch_is_read_once_to_be_counted_and_once_to_be_sent(with_kafka, tmp_path):
+    reads = with_kafka.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    samples = make_samples(with_kafka, *({"host_id": n % 7} for n in range(100)))
+    for topic in (Broker(str(tmp_path), connector="mock_kafka"), TopicFolder(str(tmp_path), min_rows_per_task=20)):
+        reads.value = 0
+        publisher.publish_samples(samples.mapInArrow(counted, samples.schema), topic)
+        assert reads.value == 200
+    assert len(list(tmp_path.rglob("*.parquet"))) > 4
+
+
+@pytest.mark.parametrize(("order_by", "max_cells"), [(["id"], 1000), ([], 1000), ([], 20)])
+def test_many_tasks_fill_many_partitions_without_gaps(spark, tmp_path, monkeypatch, order_by, max_cells):
+    monkeypatch.setattr(offsets, "MAX_CELLS", max_cells)
+    key = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 'busy' WHEN 2 THEN 'busy' ELSE string(id % 97) END"
+    messages = spark.range(0, 1200, 1, 12).selectExpr("id", "'t' AS topic", f"{key} AS msg_key", "hex(id) AS msg_value")
+    topic = in_many_files(tmp_path)
+    topic.start_empty(spark, 7)
+    publish(messages, topic, order_by)
+    records = sorted(values(topic.read_sent(spark), "partition_no", "log_offset", "msg_key", "id"))
+    assert sorted(number for *_, number in records) == list(range(1200))
+    for partition, log in groupby(records, key=lambda record: record[0]):
+        latest = {}
+        for place, (_, offset, key, number) in enumerate(log):
+            assert offset == place and number > latest.get(key, -1)
+            assert key is None or murmur2(key.encode()) % 7 == partition
+            latest[key] = number if order_by else -1
+
+
+def test_a_folder_takes_a_named_batch_once_and_refuses_unknown_partitions(spark, tmp_path):
+    messages = make_table(spark, [("t", "k", "v")], "topic string, msg_key string, msg_value string")
+    topic = TopicFolder(str(tmp_path))
+    for batch in "aab":
+        publish(messages, topic, batch=batch)
+    with pytest.raises(ValueError, match="no partition 1"):
+        publish(messages.withColumn("partition", F.lit(1)), topic)
+    assert sorted(values(topic.read(spark), "log_offset")) == [0, 1]
+
+
 def murmur2(key: bytes) -> int:
     def times(value: int) -> int:
         return value * 0x5BD1E995 % 2**32
