@@ -1,5 +1,7 @@
 """Reading the envelope of a metric message from the bytes of a topic record."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ SECTIONS = {"header": HEADER_MEMBERS, "body": BODY_MEMBERS}
 USAGE_MEMBER = "usagePercent"
 MEMBERS = [*HEADER_MEMBERS, *BODY_MEMBERS]
 
+# Java looks single characters up in one table, but tests each range of a class by a call of its own.
+_USUAL_CHARACTER = f"[{string.ascii_letters}{string.digits} _.:/@+-]"
+
 
 def _envelope_type() -> str:
     def section(name: str) -> str:
@@ -22,12 +27,9 @@ def _envelope_type() -> str:
 
 
 def _usual_layout(wrapped: bool) -> str:
-    """A pattern for envelopes as producers write them: compact, in wire order, without nulls or escapes.
-
-    Bytes that are not UTF-8 reach a pattern as the replacement character, which this one doesn't accept.
-    """
+    """A pattern for envelopes as producers write them: compact, in wire order, in plain ASCII and without nulls."""
     outer, quote = ('"', r'\\"') if wrapped else ("", '"')
-    text, number = rf'{quote}([^"\\\x00-\x1f\uFFFD]*+){quote}', r"((?:0|[1-9]\d?\d?)\.\d{1,17})"
+    text, number = f"{quote}({_USUAL_CHARACTER}*+){quote}", r"((?:0|[1-9]\d?\d?)\.\d{1,17})"
 
     def section(name: str) -> str:
         members = (f"{quote}{member}{quote}:{number if member == USAGE_MEMBER else text}" for member in SECTIONS[name])
@@ -59,8 +61,8 @@ def usual_values(value: ColumnOrName) -> Column:
         return F.regexp_replace(text, rf"{_usual_layout(wrapped)}|\A(?s:.*)", groups)
 
     # No match leaves every group empty, which a matched usage never is.
-    values = F.split(F.when(text.startswith('"'), joined(wrapped=True)).otherwise(joined(wrapped=False)), '"')
-    return let(values, lambda it: F.when(it[MEMBERS.index(USAGE_MEMBER)] != "", it))
+    values = F.when(text.startswith('"'), joined(wrapped=True)).otherwise(joined(wrapped=False))
+    return F.split(F.nullif(values, F.lit('"' * (len(MEMBERS) - 1))), '"')
 
 
 def envelope_values(value: ColumnOrName) -> Column:

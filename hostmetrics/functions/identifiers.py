@@ -32,11 +32,12 @@ def _label(number: ColumnOrName, text_format: str) -> Column:
 
 def repeatable_trace_id(*parts: ColumnOrName) -> Column:
     """A name-based (version 3) UUID: the same parts always give the same id, so readers can drop repeats."""
-    text = F.md5(F.concat_ws("|", *(as_column(part).cast("string") for part in parts)))
+    # As bytes, positions need not be found by counting characters.
+    digits = F.md5(F.concat_ws("|", *(as_column(part).cast("string") for part in parts))).cast("binary")
     # From the back: hyphens go in, and the variant and version digits replace the 17th and 13th of the digest.
-    for inserted, position, replaced in (("-", 21, 0), ("-8", 17, 1), ("-3", 13, 1), ("-", 9, 0)):
-        text = F.overlay(text, F.lit(inserted), position, replaced)
-    return text
+    for inserted, position, replaced in ((b"-", 21, 0), (b"-8", 17, 1), (b"-3", 13, 1), (b"-", 9, 0)):
+        digits = F.overlay(digits, F.lit(inserted), position, replaced)
+    return digits.cast("string")
 
 
 def is_uuid(text: ColumnOrName) -> Column:

@@ -1,11 +1,15 @@
 """Strict reading and wire-exact writing of JSON text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hostmetrics.functions import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# Drawn anew by every process, so that no sender can know it.
+_SEAL = secrets.token_hex(12)
 
 
 def parse_strictly(text: ColumnOrName, data_type: str) -> Column:
@@ -13,19 +17,17 @@ def parse_strictly(text: ColumnOrName, data_type: str) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value and keeps the fields that fit when others
     don't. So the text is read as the first of exactly two members of an object, and the corrupt-record field of the
-    wrapper reveals wrong types. The members are named after a hash of the text, which therefore can't close the
-    object early and supply them itself.
+    wrapper reveals wrong types. The members have names that the text can't know, so it can't close the object early
+    and supply them itself.
     """
+    names = [_SEAL, f"end {_SEAL}"]
 
-    def parse(content: Column, name: Column) -> Column:
-        def unwrap(wrapper: Column) -> Column:
-            is_intact = F.map_keys(wrapper["values"]) == F.array(name, F.concat(F.lit("end "), name))
-            return F.when(wrapper["corrupt"].isNull() & is_intact, F.map_values(wrapper["values"])[0])
-
-        wrapped = F.concat(F.lit('{"values":{"'), name, F.lit('":'), content, F.lit(',"end '), name, F.lit('":null}}'))
-        return let(F.from_json(wrapped, f"values map<string, {data_type}>, corrupt string", _STRICT), unwrap)
+    def unwrap(wrapper: Column) -> Column:
+        is_intact = wrapper["corrupt"].isNull() & (F.map_keys(wrapper["values"]) == F.lit(names))
+        return F.when(is_intact, wrapper["values"][_SEAL])
 
-    return let(as_column(text), lambda content: let(F.md5(content), lambda name: parse(content, name)))
+    wrapped = F.concat(F.lit(f'{{"values":{{"{names[0]}":'), as_column(text), F.lit(f',"{names[1]}":null}}}}'))
+    return let(F.from_json(wrapped, f"values map<string, {data_type}>, corrupt string", _STRICT), unwrap)
 
 
 def compact_json(value: Column) -> Column:
