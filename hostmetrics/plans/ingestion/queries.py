@@ -1,17 +1,22 @@
 """The ingestion jobs, run on a folder of input tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostmetrics.plans.ingestion import archive, repair, samples
+from hostmetrics.plans.ingestion import archive, compaction, repair, samples
 from hostmetrics.schemas import HOST_SAMPLES
+from hostmetrics.session import PERIOD_HOURS, configured
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.scratch import scratch_folder
+from hostmetrics.sources.table import Table
 
 RETENTION_CUTOFF = datetime(2025, 2, 28)
 
+_APPENDS = 5
+_SMALL_DAILY_FILES = {PERIOD_HOURS: 24, "spark.sql.files.maxRecordsPerFile": compaction.FILE_ROWS // 100}
+
 
 def ingest_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collectors' lines as they end up in the sample table or in the quarantine."""
@@ -57,3 +62,14 @@ def repair_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history, folder = load_table(spark, data_dir, "metric_history"), scratch_folder(spark, "repair")
     clean, quarantine = repair.repair_archive(history, f"{folder}/clean", f"{folder}/quarantine")
     return clean.read().unionByName(quarantine.read())
+
+
+def compact_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive, appended in small files and then compacted, with the file and the place in it of every row."""
+    history, path = load_table(spark, data_dir, "metric_history"), scratch_folder(spark, "archive")
+    with configured(spark, _SMALL_DAILY_FILES):
+        table = Table(spark, path, "published_at")
+        for turn in range(_APPENDS):
+            table.append(history.where(F.pmod(F.hash("trace_id"), F.lit(_APPENDS)) == turn))
+    compaction.compact_archive(spark, path, grace=timedelta(0))
+    return compaction.with_file_positions(Table(spark, path))

@@ -1,10 +1,14 @@
 """Paths on any file system that Spark can reach."""
 
+import time
 import uuid
 from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
+# What this process has made, and when it was done with each. The library removes nothing else.
+_own_paths: dict[str, float] = {}
+
 
 class SharedPath:
     """A file or folder behind Hadoop's file system API, so that HDFS, object stores and local disks all work."""
@@ -30,6 +34,15 @@ class SharedPath:
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
+    def change_times(self) -> dict[str, float]:
+        """When each entry of the folder, if there is one, last changed, in seconds since 1970."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else ()
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def resolved(self) -> str:
+        """Where an existing path really lies, given the default file system and any mount table, with its scheme."""
+        return self._file_system.resolvePath(self._path).toString()
+
     def last_number(self, name_format: str) -> int:
         """The highest n in a folder whose entries are numbered 1, 2, ... n, found without listing it."""
 
@@ -57,12 +70,30 @@ class SharedPath:
         finally:
             stream.close()
         draft.rename(self)
+        self.note_as_own()
 
     def rename(self, target: "SharedPath") -> None:
-        if target.exists():
-            raise FileExistsError(str(target))
-        if not self._file_system.rename(self._path, target._path):
-            raise OSError(f"could not rename {self} to {target}")
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(str(target)) if target.exists() else OSError(f"could not rename {self} to {target}")
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
+
+    def note_as_own(self) -> None:
+        """Remember that this process has just made the file, or the folder with all that is in it."""
+        _own_paths[self._text] = time.time()
+
+    def remove_if_own(self, made_before: float) -> bool:
+        """Remove the path if this process had made it by that time, and say whether it had."""
+        made_at = _own_paths.get(self._text) or _own_paths.get(self._text.rpartition("/")[0])
+        if made_at is None or made_at > made_before:
+            return False
+        self._file_system.delete(self._path, True)
+        _own_paths.pop(self._text, None)
+        return True
+
+
+def search_path(number: int) -> set[int]:
+    """The entries that ``last_number`` looks at on its way to this one or any later one. It misses no others."""
+    bits = range(number.bit_length())
+    return {2**bit for bit in bits} | {number >> bit << bit for bit in bits}

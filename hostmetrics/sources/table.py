@@ -6,13 +6,15 @@ every change to a new folder and then publishes one small file that lists the fo
     <path>/versions/0000000007.json
     <path>/data/<write>/period=20150/part-*.parquet
 
-An interrupted change is never seen, and readers keep the version they started with. A table has one writer at a time.
+An interrupted change is never seen, and readers keep the version they started with. A table has one writer at a time,
+beside which ``Upkeep`` may run.
 """
 
 import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
@@ -33,7 +35,7 @@ Combiner = Callable[[DataFrame], DataFrame]
 FOLDERS_PER_MERGE = 8
 
 _VERSION_FILE = "{:010d}.json"
-_PERIOD = "period"
+PERIOD = "period"
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -47,6 +49,8 @@ class _Version:
     last_written: list[str] = field(default_factory=list)
     last_batch: str | None = None
     times_merged: dict[str, int] = field(default_factory=dict)
+    # Counts the versions that changed rows, as opposed to moving them into other files.
+    edition: int = 0
 
 
 class Table:
@@ -61,8 +65,10 @@ class Table:
         self.path = path.rstrip("/")
         folder = SharedPath(spark, self.path)
         self._versions = folder / "versions"
-        number = self._versions.last_number(_VERSION_FILE) if folder.is_folder() else 0
-        self._version = self._load(number) if number else _Version(time_column, period_hours(spark, default_hours))
+        self._version = _Version(time_column, period_hours(spark, default_hours))
+        self._unpublished: SharedPath | None = None
+        if folder.is_folder():
+            self._version = self._latest()
 
     @property
     def exists(self) -> bool:
@@ -139,10 +145,10 @@ class Table:
         return self._publish(self._folders(periods), self._write(rows, arrange=batch is not None), rows.schema, batch)
 
     def retired_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that none of the latest versions needs. The library never deletes them; the table's owner may."""
-        oldest_kept = max(self._version.number - keep_versions + 1, 1)
-        needed = self._load(oldest_kept).folders if self.exists else {}
-        written = (folder for number in range(1, oldest_kept) for folder in self._load(number).last_written)
+        """Folders that none of the latest versions needs, and that the table's owner may therefore remove."""
+        numbers = sorted(self._published())
+        needed = self._load(numbers[-keep_versions:][0]).folders if numbers else {}
+        written = (folder for number in numbers[:-keep_versions] for folder in self._load(number).last_written)
         return [f"{self.path}/{folder}" for folder in written if folder not in needed]
 
     def _compact(self, periods: Collection[Period], combine: Combiner | None) -> None:
@@ -155,7 +161,9 @@ class Table:
                 due[times] += folders
         for times, folders in due.items():
             rows = combine(self._read(folders)) if combine else self._read(folders)
-            self._publish(folders, self._write(rows, arrange=True), rows.schema, times_merged=times + 1)
+            # Upkeep may have got to these folders first.
+            with suppress(FileExistsError):
+                self._publish(folders, self._write(rows, arrange=True), rows.schema, times_merged=times + 1)
 
     @property
     def _schema(self) -> StructType:
@@ -168,25 +176,39 @@ class Table:
         name = self._version.time_column
         return F.col(name) if rows.schema[name].dataType == LongType() else bucket_number(name, self.period_length)
 
+    def _version_file(self, number: int) -> SharedPath:
+        return self._versions / _VERSION_FILE.format(number)
+
+    def _published(self) -> dict[int, float]:
+        """When each version that is still on file came into force."""
+        times = self._versions.change_times()
+        return {int(name.removesuffix(".json")): since for name, since in times.items() if name.endswith(".json")}
+
     def _load(self, number: int) -> _Version:
-        return _Version(**json.loads((self._versions / _VERSION_FILE.format(number)).read_text()))
+        return _Version(**json.loads(self._version_file(number).read_text()))
+
+    def _latest(self) -> _Version:
+        number = self._versions.last_number(_VERSION_FILE)
+        return self._load(number) if number > self._version.number else self._version
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, arrange: bool = False) -> dict[str, Period]:
+    def _write(self, rows: DataFrame, arrange: bool = False, **options: int) -> dict[str, Period]:
         """``arrange`` spends a shuffle on giving each period few files of even size, instead of one per task."""
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
+        self._unpublished = SharedPath(self.spark, target)
         if self._version.time_column is None:
             rows.write.parquet(target)
             return {folder: None}
-        rows = rows.withColumn(_PERIOD, self._period(rows))
-        (rows.hint("rebalance", _PERIOD) if arrange else rows).write.partitionBy(_PERIOD).parquet(target)
-        values = [name.partition("=")[2] for name in SharedPath(self.spark, target).names() if "=" in name]
-        return {f"{folder}/{_PERIOD}={value}": None if value == _NO_PERIOD else int(value) for value in values}
+        rows = rows if PERIOD in rows.columns else rows.withColumn(PERIOD, self._period(rows))
+        rows = rows.hint("rebalance", PERIOD) if arrange else rows
+        rows.write.options(**options).partitionBy(PERIOD).parquet(target)
+        values = [name.partition("=")[2] for name in self._unpublished.names() if "=" in name]
+        return {f"{folder}/{PERIOD}={value}": None if value == _NO_PERIOD else int(value) for value in values}
 
     def _publish(
         self,
@@ -196,24 +218,31 @@ class Table:
         batch: str | None = None,
         times_merged: int = 0,
     ) -> "Table":
-        kept, merged = dict(self._version.folders), dict(self._version.times_merged)
-        for folder in retired:
-            del kept[folder]
-            merged.pop(folder, None)
-        if kept and _columns(schema) != _columns(self._schema):
-            raise ValueError(f"rows with the columns {schema.names} don't fit the table at {self.path}")
-        version = replace(
-            self._version,
-            number=self._version.number + 1,
-            schema=schema.jsonValue(),
-            folders={**kept, **written},
-            last_written=list(written),
-            last_batch=batch or self._version.last_batch,
-            times_merged={**merged, **dict.fromkeys(written if times_merged else (), times_merged)},
-        )
-        (self._versions / _VERSION_FILE.format(version.number)).create_text(json.dumps(asdict(version)))
-        self._version = version
-        return self
+        while True:
+            base = self._latest()
+            if base.edition != self._version.edition or not base.folders.keys() >= set(retired):
+                raise FileExistsError(f"another job has changed the table at {self.path} meanwhile")
+            kept, merged = dict(base.folders), dict(base.times_merged)
+            for folder in retired:
+                del kept[folder]
+                merged.pop(folder, None)
+            if kept and _columns(schema) != _columns(self._schema):
+                raise ValueError(f"rows with the columns {schema.names} don't fit the table at {self.path}")
+            version = replace(
+                base,
+                number=base.number + 1,
+                schema=schema.jsonValue(),
+                folders={**kept, **written},
+                last_written=list(written),
+                last_batch=batch or base.last_batch,
+                times_merged={**merged, **dict.fromkeys(written if times_merged else (), times_merged)},
+                edition=base.edition + (not times_merged),
+            )
+            with suppress(FileExistsError):
+                self._version_file(version.number).create_text(json.dumps(asdict(version)))
+                self._unpublished.note_as_own()
+                self._version = version
+                return self
 
 
 def _columns(schema: StructType) -> set[str]:
