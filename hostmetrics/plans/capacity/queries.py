@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostmetrics.plans.capacity import correlation, failover, inventory, peers, sizing
+from hostmetrics.plans.capacity import consolidation, correlation, failover, inventory, peers, sizing
 from hostmetrics.sources.inputs import load_table
 from hostmetrics.sources.scratch import scratch_folder
 from hostmetrics.sources.table import Table
@@ -70,3 +70,9 @@ def correlated_host_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def rack_failover_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how loaded each role's other hosts would be after the loss of each rack."""
     return failover.rack_failover(_samples(spark, data_dir), _placements(spark, data_dir))
+
+
+def host_consolidation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts can be switched off, and which host at their site takes their work and still stays normal."""
+    demands = consolidation.host_demands(_samples(spark, data_dir), _placements(spark, data_dir))
+    return consolidation.plan_consolidation(demands)
