@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hostmetrics.functions.envelopes import unwrapped_text
 from hostmetrics.functions.identifiers import host_number
 from hostmetrics.functions.usage import alert_level
-from hostmetrics.operators.as_of import join_as_of
+from hostmetrics.operators.as_of import entries_in_force, join_as_of
 from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.operators.messages import stamp_time, to_messages
 from hostmetrics.operators.readings import READING_ORDER
@@ -29,14 +29,15 @@ _PLACEMENT_MEMBERS = {"site": "site", "rack": "rack", "hostRole": "host_role"}
 def route_alerts(records: DataFrame, placements_path: str, target: Topic, run: StreamRun) -> StreamingQuery:
     """Send each warning and critical reading to its level's topic once, however late a retry of it comes.
 
-    The level follows from the usage, whatever the record claims. The inventory is read anew for every batch, and a
-    host that it doesn't know is sent without a placement. After a crash the last batch may be sent again.
+    The level follows from the usage, whatever the record claims. Every batch takes from the inventory, as it
+    then is, the entries that its own alerts need. A host that it doesn't know is sent without a placement. After a
+    crash a broker may get the last batch again.
     """
 
     def handle(fresh: DataFrame, batch: str) -> None:
         if not fresh.isEmpty():
             placed = _with_placement(fresh, read_files(fresh.sparkSession, placements_path, HOST_PLACEMENTS))
-            publish(checkpoint(placed), target, READING_ORDER, "server_name", _encode)
+            publish(checkpoint(placed), target, READING_ORDER, "server_name", _encode, batch=batch)
 
     metrics = decode_messages(records).where(F.col("msg_type") == METRIC_MESSAGE.message_type)
     alerts = metrics.where(F.col("published_at").isNotNull() & F.col("usage_percent").between(THRESHOLDS.warning, 100))
@@ -56,7 +57,8 @@ def _with_placement(alerts: DataFrame, placements: DataFrame) -> DataFrame:
     details = _PLACEMENT_MEMBERS.values()
     entries = placements.selectExpr("host_id", "valid_from AS published_at", "placement_id", *details)
     hosted = alerts.withColumns({"host_id": host_number("server_name"), "reading": F.struct(*_READING)})
-    placed = join_as_of(hosted, entries, ["host_id"], "published_at", "reading")
+    needed = checkpoint(entries_in_force(entries, hosted, ["host_id"], "published_at"))
+    placed = join_as_of(hosted, needed, ["host_id"], "published_at", "reading")
     return placed.select(*alerts.columns, *(f"entry.{name}" for name in details))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Expired state can wait for the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -34,11 +37,16 @@ class StreamRun:
     """How a stream runs: a batch every ``interval``, or with ``drain`` only until it has caught up.
 
     Progress is kept in the ``checkpoint`` folder; a run with the same folder resumes where the last one ended.
+
+    A stream that drops copies knows every row for ever, so its state grows with the feed. With ``remember`` it knows a
+    row for at least that long after reading it and at most about twice as long, and a still later copy counts as new.
+    A checkpoint can't change between the two.
     """
 
     checkpoint: str
     interval: str = "60 seconds"
     drain: bool = False
+    remember: timedelta | None = None
 
     def start(self, stream: DataFrame, handler: BatchHandler, mode: str = "append") -> StreamingQuery:
         def handle(rows: DataFrame, batch_id: int) -> None:
@@ -68,10 +76,13 @@ class StreamRun:
         Unlike ``dropDuplicates``, an aggregate collapses a flood of copies before the shuffle. In a stream the current
         time is that of the batch, also when the batch is repeated.
         """
-        keys = list(keys or stream.columns)
+        keys, stamped = list(keys or stream.columns), stream.withColumn("_read_at", F.current_timestamp())
+        if self.remember is not None:
+            expiring = stamped.withWatermark("_read_at", f"{self.remember.total_seconds():f} seconds")
+            return self.start_on_changes(expiring.dropDuplicatesWithinWatermark(keys).drop("_read_at"), handler)
         others = (F.min(name).alias(name) for name in stream.columns if name not in keys)
         is_new = (F.min("_read_at") == F.max("_read_at")).alias("_is_new")
-        groups = stream.withColumn("_read_at", F.current_timestamp()).groupBy(keys).agg(is_new, *others)
+        groups = stamped.groupBy(keys).agg(is_new, *others)
 
         def handle(changed: DataFrame, batch: str) -> None:
             handler(changed.where("_is_new").select(stream.columns), batch)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import MINUTE
+from hostmetrics.operators.as_of import entries_in_force
 from hostmetrics.operators.messages import add_trace_ids, stamp_time, to_messages
 from hostmetrics.operators.metrics import to_metrics
 from hostmetrics.plans.publishing.publisher import republish_archive
@@ -25,7 +26,16 @@ from hostmetrics.streaming.notifications import read_notifications, track_notifi
 from hostmetrics.streaming.replay import Replay
 from hostmetrics.streaming.runner import StreamRun
 from hostmetrics.wire import METRIC_COLUMNS
-from tests.support import assert_same_rows, at, defined_result, make_history, make_samples, make_table, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    defined_result,
+    make_history,
+    make_samples,
+    make_table,
+    physical_plan,
+    values,
+)
 
 
 def read_table(spark, path: str):
@@ -202,6 +212,26 @@ def test_alerts_are_routed_once_with_the_placement_of_their_time(spark, tmp_path
     assert len(list(tmp_path.glob("alerts/segment-*"))) == 2
 
 
+def test_an_alert_needs_only_the_entries_in_force_however_long_the_inventory_is(spark):
+    log = [(host, at(minute), version) for host in (0, 1, 2) for minute in range(2000) for version in (1, 2)]
+    entries = make_table(spark, log, "host_id long, at timestamp_ntz, version int")
+    alerts = make_table(spark, [(0, at(700.5)), (0, at(702)), (1, at(-1)), (None, at(5))], entries.schema[:2])
+    needed = entries_in_force(entries, alerts, ["host_id"], "at")
+    assert "BroadcastHashJoin" in physical_plan(needed)
+    assert sorted(values(needed, *entries.columns)) == [(0, at(minute), 2) for minute in (700, 701, 702)]
+
+
+def test_a_stream_that_remembers_for_a_while_keeps_no_more_state_than_that(spark, tmp_path):
+    run, fresh, state_rows = StreamRun(f"{tmp_path}/p", drain=True, remember=timedelta(milliseconds=1)), [], []
+    for batch in range(4):
+        spark.range(20).selectExpr(f"id % 10 + {batch * 10} AS id").write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema("id long").parquet(f"{tmp_path}/in")
+        running = run.start_on_new_rows(stream, lambda rows, _: fresh.extend(values(rows, "id")))
+        running.awaitTermination()
+        state_rows.append(running.lastProgress.stateOperators[0].numRowsTotal)
+    assert (sorted(fresh), state_rows) == (list(range(40)), [10, 20, 20, 20])
+
+
 @pytest.mark.parametrize("name", [name for name, (source, _, _) in JOBS.items() if source == "metric_history"])
 def test_calm_batches_before_and_after_an_alert_change_nothing(spark, tmp_path, name):
     readings = [(0, "s", "CPU", 5), (1, "s", "CPU", 95), (1, "s", "Memory", 95), (2, "s", "CPU", 5)]
