@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hostmetrics.functions.times import epoch_micros
 from hostmetrics.operators.decoding import decode_messages
 from hostmetrics.sources.folders import SharedPath
 from hostmetrics.sources.inputs import input_path, load_table
 from hostmetrics.sources.scratch import scratch_folder
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import TopicFolder
-from hostmetrics.streaming import landing, notifications, pressure, rollups, routing, sessions
+from hostmetrics.streaming import landing, notifications, pressure, resequencing, rollups, routing, sessions
 from hostmetrics.streaming.monitor import monitor_lines, monitor_samples
-from hostmetrics.streaming.replay import Replay
+from hostmetrics.streaming.replay import Replay, deliveries_by
 from hostmetrics.streaming.runner import StreamRun
 from hostmetrics.wire import HEADER_COLUMNS, METRIC_COLUMNS
 
+_MANY_DELIVERIES = 8
+
 
 def _run_monitor(spark: SparkSession, data_dir: str, repeatable: bool, crash_in: int | None = None) -> TopicFolder:
     topic = TopicFolder(scratch_folder(spark, "topic"))
@@ -118,6 +121,17 @@ def route_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warning and critical readings as they reach their level's topic, each once and with its host's placement."""
     target, placements_path = TopicFolder(scratch_folder(spark, "alerts")), input_path(data_dir, "host_placements")
     SharedPath(spark, target.path).make_folder()
-    replay = Replay.of_rows(load_table(spark, data_dir, "topic_records"), deliveries=8)
+    replay = Replay.of_rows(load_table(spark, data_dir, "topic_records"), deliveries=_MANY_DELIVERIES)
     replay.run(lambda records, run: routing.route_alerts(records, placements_path, target, run))
     return routing.decode_alerts(target.read(spark))
+
+
+def resequence_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every record when the topic is relayed with each server's messages in order of their time."""
+    target, quarantine_path = TopicFolder(scratch_folder(spark, "topic")), scratch_folder(spark, "quarantine")
+    relay = resequencing.Resequencer(target, scratch_folder(spark, "waiting"), quarantine_path)
+    records = load_table(spark, data_dir, "topic_records")
+    by_arrival = deliveries_by(records, epoch_micros("appended_at"), _MANY_DELIVERIES)
+    Replay.of_rows(records, by_arrival, _MANY_DELIVERIES).run(relay.start)
+    relay.finish(spark)
+    return resequencing.read_outcomes(spark, target, quarantine_path)

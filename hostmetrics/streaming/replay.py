@@ -84,11 +84,16 @@ class Replay:
                 raise
 
 
+def deliveries_by(rows: DataFrame, place: Column, deliveries: int) -> Column:
+    """Numbers for about equal deliveries in which the rows come in order of a numeric ``place``."""
+    shares = [number / deliveries for number in range(1, deliveries)]
+    bounds = rows.select(place.alias("place")).approxQuantile("place", shares, relativeError=0.01)
+    return sum(((place > bound).cast("int") for bound in bounds), start=F.lit(0))
+
+
 def _in_stretches(rows: DataFrame, deliveries: int) -> DataFrame:
     placed = rows.withColumn("place", F.monotonically_increasing_id())
-    bounds = placed.approxQuantile("place", [n / deliveries for n in range(1, deliveries)], relativeError=0.01)
-    delivery = sum(((F.col("place") > bound).cast("int") for bound in bounds), start=F.lit(0))
-    return placed.withColumn("delivery", delivery).drop("place")
+    return placed.withColumn("delivery", deliveries_by(placed, F.col("place"), deliveries)).drop("place")
 
 
 def _stage(folder: SharedPath, dealt: DataFrameWriter, undivided: DataFrameWriter) -> None:
