@@ -4,14 +4,17 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hostmetrics import schemas
 from hostmetrics.catalog import QUERIES
 from hostmetrics.operators.decoding import accepted_messages
+from hostmetrics.plans.capacity.consolidation import host_demands, plan_consolidation
 from hostmetrics.plans.ingestion.archive import apply_retention, merge_topic, store_archive
+from hostmetrics.plans.ingestion.compaction import FILE_ROWS, compact_archive
 from hostmetrics.plans.ingestion.repair import repair_archive
 from hostmetrics.plans.ingestion.samples import ingest_lines, merge_corrections, screen_samples, store_samples
 from hostmetrics.plans.publishing import migration, publisher, series_files
@@ -20,13 +23,17 @@ from hostmetrics.session import create_session
 from hostmetrics.sources.inputs import read_files, read_sample_lines, read_samples
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import Topic, read_metrics, topic_at
+from hostmetrics.sources.upkeep import Upkeep
 from hostmetrics.streaming import landing, notifications, pressure, rollups, routing, sessions
 from hostmetrics.streaming.monitor import monitor_lines, monitor_samples
+from hostmetrics.streaming.resequencing import Resequencer
 from hostmetrics.streaming.runner import StreamRun
-from hostmetrics.wire import METRIC_MESSAGE, MessageKind, Thresholds
+from hostmetrics.wire import METRIC_MESSAGE, THRESHOLDS, MessageKind, Thresholds
 
 Args = argparse.Namespace
-Command = Callable[[SparkSession, Args], object]
+Command = Callable[[SparkSession, Args], StreamingQuery | None]
+
+_SECONDS_BETWEEN_RECLAIMS = 900
 
 
 def _key_value(text: str) -> tuple[str, str]:
@@ -34,6 +41,14 @@ def _key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _duration(purpose: str, default: timedelta | None = None) -> dict:
+    return {"type": _minutes, "default": default, "metavar": "MINUTES", "help": purpose}
+
+
 def _path(purpose: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": purpose}
 
@@ -88,7 +103,19 @@ _OPTIONS = {
         "--checkpoint": _path("where progress is kept; give the same folder to resume"),
         "--interval": {"default": StreamRun.interval, "help": "time between batches (default: %(default)s)"},
         "--drain": {"action": "store_true", "help": "process what is there and stop"},
+        "--grace": _duration("remove table files of this run once they have been out of use for so long"),
     },
+    "remember": {"--remember": _duration("recognise copies for so long only, which bounds the stream's state")},
+    "relay": {
+        "--waiting": _path("the table of the messages that are being held"),
+        "--hold": _duration("how long a message waits for older ones (default: 10)", Resequencer.hold),
+        "--end": {"action": "store_true", "help": "the stream has ended: drain it, then send all that still waits"},
+    },
+    "compaction": {
+        "--file-rows": {"type": int, "default": FILE_ROWS, "help": "rows that a file should hold at most"},
+        "--grace": _duration("how long replaced files stay for their readers (default: a day)", timedelta(days=1)),
+    },
+    "limit": {"--limit": {"type": float, "default": THRESHOLDS.info, "help": "usage that receivers must stay below"}},
     "thresholds": {"--thresholds": {"nargs": 3, "type": float, "default": [], "metavar": ("INFO", "WARN", "CRIT")}},
     "repeatable": {"--repeatable": {"action": "store_true", "help": "stamp sample times and derived trace ids"}},
     "kind": {
@@ -121,17 +148,17 @@ def _command(*option_groups: str) -> Callable[[Command], Command]:
 
 
 @_command("samples", "topic", "stream", "thresholds", "repeatable", "kind")
-def monitor(spark: SparkSession, args: Args) -> None:
+def monitor(spark: SparkSession, args: Args) -> StreamingQuery:
     """Follow a folder of samples, grade them and publish three messages for each."""
     samples, kind = _sample_stream(spark, args), _kind(args, METRIC_MESSAGE)
-    monitor_samples(samples, _topic(args), _run(args), args.repeatable, _thresholds(args), kind).awaitTermination()
+    return monitor_samples(samples, _topic(args), _run(args), args.repeatable, _thresholds(args), kind)
 
 
 @_command("drop_folder", "topic", "quarantine", "stream", "thresholds", "kind")
-def monitor_files(spark: SparkSession, args: Args) -> None:
+def monitor_files(spark: SparkSession, args: Args) -> StreamingQuery:
     """Follow a drop folder of CSV and JSON files, publish their samples and quarantine invalid lines."""
     lines, kind = read_sample_lines(spark, args.drop_folder, streaming=True), _kind(args, METRIC_MESSAGE)
-    monitor_lines(lines, _topic(args), args.quarantine, _run(args), _thresholds(args), kind).awaitTermination()
+    return monitor_lines(lines, _topic(args), args.quarantine, _run(args), _thresholds(args), kind)
 
 
 @_command("samples", "topic", "thresholds", "kind", "unordered")
@@ -226,6 +253,20 @@ def retention(spark: SparkSession, args: Args) -> None:
     apply_retention(Table(spark, args.table), args.cutoff, args.since)
 
 
+@_command("table", "compaction")
+def compact(spark: SparkSession, args: Args) -> None:
+    """Compact the archive into sorted files, and list the expired paths that other runs wrote."""
+    for path in compact_archive(spark, args.table, args.file_rows, args.grace):
+        print(path)
+
+
+@_command("samples", "placements", "limit", "output")
+def consolidate(spark: SparkSession, args: Args) -> None:
+    """Plan which hosts can be switched off, and which others take their work."""
+    demands = host_demands(_samples(spark, args), read_files(spark, args.placements, schemas.HOST_PLACEMENTS))
+    _emit(plan_consolidation(demands, args.limit), args)
+
+
 @_command("samples", "table")
 def rollup(spark: SparkSession, args: Args) -> None:
     """Downsample samples into the tables 5m, 1h and 1d below the table path."""
@@ -233,57 +274,67 @@ def rollup(spark: SparkSession, args: Args) -> None:
 
 
 @_command("topic", "table", "quarantine", "stream")
-def land(spark: SparkSession, args: Args) -> None:
+def land(spark: SparkSession, args: Args) -> StreamingQuery:
     """Continuously land the topic in a typed table, each message once."""
-    landing.land_topic(_record_stream(spark, args), args.table, args.quarantine, _run(args)).awaitTermination()
+    return landing.land_topic(_record_stream(spark, args), args.table, args.quarantine, _run(args))
 
 
-@_command("topic", "placements", "target", "stream")
-def route_alerts(spark: SparkSession, args: Args) -> None:
+@_command("topic", "placements", "target", "stream", "remember")
+def route_alerts(spark: SparkSession, args: Args) -> StreamingQuery:
     """Forward warning and critical readings to their level's topic, with their host's placement."""
-    routing.route_alerts(_record_stream(spark, args), args.placements, _target(args), _run(args)).awaitTermination()
+    return routing.route_alerts(_record_stream(spark, args), args.placements, _target(args), _run(args))
+
+
+@_command("topic", "target", "quarantine", "stream", "relay")
+def resequence(spark: SparkSession, args: Args) -> None:
+    """Relay the topic with each server's messages in order of their time, without retries and untimely records."""
+    relay = Resequencer(_target(args), args.waiting, args.quarantine, args.hold)
+    run = replace(_run(args), drain=args.drain or args.end)
+    _attend(spark, relay.start(_record_stream(spark, args), run), args)
+    if args.end:
+        relay.finish(spark)
 
 
 @_command("topic", "table", "stream")
-def track_status(spark: SparkSession, args: Args) -> None:
+def track_status(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep every server's current usage and level."""
-    landing.track_server_status(_record_stream(spark, args), args.table, _run(args)).awaitTermination()
+    return landing.track_server_status(_record_stream(spark, args), args.table, _run(args))
 
 
-@_command("topic", "table", "stream")
-def track_sliding_usage(spark: SparkSession, args: Args) -> None:
+@_command("topic", "table", "stream", "remember")
+def track_sliding_usage(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep fifteen-minute usage figures that advance every five minutes."""
-    rollups.track_sliding_usage(_record_stream(spark, args), args.table, _run(args)).awaitTermination()
+    return rollups.track_sliding_usage(_record_stream(spark, args), args.table, _run(args))
 
 
-@_command("samples", "table", "stream")
-def track_hourly_usage(spark: SparkSession, args: Args) -> None:
+@_command("samples", "table", "stream", "remember")
+def track_hourly_usage(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep hourly usage and level counts per host."""
-    rollups.track_hourly_usage(_sample_stream(spark, args), args.table, _run(args)).awaitTermination()
+    return rollups.track_hourly_usage(_sample_stream(spark, args), args.table, _run(args))
 
 
 @_command("samples", "table", "stream")
-def track_silences(spark: SparkSession, args: Args) -> None:
+def track_silences(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep hosts' spells of reporting and the silences between them."""
-    sessions.track_silent_hosts(_sample_stream(spark, args), args.table, _run(args)).awaitTermination()
+    return sessions.track_silent_hosts(_sample_stream(spark, args), args.table, _run(args))
 
 
-@_command("readings", "table", "stream")
-def track_sessions(spark: SparkSession, args: Args) -> None:
+@_command("readings", "table", "stream", "remember")
+def track_sessions(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep one session per troubled spell of a server."""
-    sessions.track_alert_sessions(_reading_stream(spark, args), args.table, _run(args)).awaitTermination()
+    return sessions.track_alert_sessions(_reading_stream(spark, args), args.table, _run(args))
 
 
-@_command("readings", "table", "stream")
-def track_notifications(spark: SparkSession, args: Args) -> None:
+@_command("readings", "table", "stream", "remember")
+def track_notifications(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep throttled notifications for warning and critical readings."""
-    notifications.track_notifications(_reading_stream(spark, args), args.table, _run(args)).awaitTermination()
+    return notifications.track_notifications(_reading_stream(spark, args), args.table, _run(args))
 
 
-@_command("readings", "table", "stream")
-def track_pressure(spark: SparkSession, args: Args) -> None:
+@_command("readings", "table", "stream", "remember")
+def track_pressure(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep the critical CPU readings that come with memory pressure."""
-    pressure.track_pressure(_reading_stream(spark, args), args.table, _run(args)).awaitTermination()
+    return pressure.track_pressure(_reading_stream(spark, args), args.table, _run(args))
 
 
 @_command("table", "view", "output")
@@ -334,7 +385,17 @@ def _target(args: Args) -> Topic:
 
 
 def _run(args: Args) -> StreamRun:
-    return StreamRun(args.checkpoint, args.interval, args.drain)
+    return StreamRun(args.checkpoint, args.interval, args.drain, getattr(args, "remember", None))
+
+
+def _attend(spark: SparkSession, stream: StreamingQuery, args: Args) -> None:
+    """Wait for a stream to end, and meanwhile reclaim what it has replaced in its tables."""
+    tables = [getattr(args, name) for name in ("table", "quarantine") if name in args and args.grace is not None]
+    has_ended = False
+    while not has_ended:
+        has_ended = stream.awaitTermination(_SECONDS_BETWEEN_RECLAIMS)
+        for path in tables:
+            Upkeep(spark, path).reclaim(args.grace)
 
 
 def _thresholds(args: Args) -> Thresholds:
@@ -375,4 +436,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("hostmetrics").setLevel(logging.INFO)
-    args.command(create_session(f"hostmetrics {args.command.__name__}"), args)
+    spark = create_session(f"hostmetrics {args.command.__name__}")
+    if stream := args.command(spark, args):
+        _attend(spark, stream, args)

@@ -6,7 +6,7 @@ import pytest
 
 from hostmetrics.catalog import QUERIES
 from hostmetrics.cli import main
-from hostmetrics.schemas import HOST_SAMPLES, SAMPLE_LINES
+from hostmetrics.schemas import HOST_PLACEMENTS, HOST_SAMPLES, SAMPLE_LINES
 from hostmetrics.sources.inputs import read_samples
 from hostmetrics.sources.table import Table
 from hostmetrics.sources.topic import TopicFolder
@@ -159,3 +159,29 @@ def test_queries_are_listed_with_their_purpose_and_run_by_name(run, data_dirs, c
     assert all(purpose.endswith(".") for purpose in listed.values())
     run(f"query topic_partition_stats --data {data_dirs['odd']}")
     assert "top_key_records" in capsys.readouterr().out
+
+
+def test_a_topic_is_relayed_archived_and_compacted(spark, tmp_path, run, stored, capsys):
+    run("monitor --samples @samples --topic @topic --checkpoint @p1 --drain")
+    relay = "resequence --topic @topic --target @ordered --waiting @held --quarantine @aside --checkpoint @p2 --grace 0"
+    for ending, sent in (("--drain", 0), ("--end", 6)):
+        run(f"{relay} {ending}")
+        assert TopicFolder(f"{tmp_path}/ordered").read(spark).count() == sent
+    run("archive --topic @ordered --table @archive")
+    run("compact --table @archive --file-rows 2 --grace 0")
+    assert (stored("archive").count(), len(list(tmp_path.glob("archive/**/*.parquet")))) == (6, 3)
+    assert capsys.readouterr().out == ""
+
+
+def test_a_stream_reclaims_what_it_has_replaced(tmp_path, run, stored):
+    for _ in range(2):
+        run("backfill --samples @samples --topic @topic")
+        run("track-status --topic @topic --table @status --checkpoint @p --drain --grace 0")
+    assert (stored("status").count(), len(list(tmp_path.glob("status/data/*")))) == (6, 1)
+
+
+def test_hosts_are_consolidated_up_to_a_chosen_limit(spark, tmp_path, run):
+    entries = [(host, host, at(0), "north", "r1", "web") for host in (7, 8)]
+    make_table(spark, entries, HOST_PLACEMENTS).write.parquet(f"{tmp_path}/placements")
+    run("consolidate --samples @samples --placements @placements --limit 151 --output @plan")
+    assert values(spark.read.parquet(f"{tmp_path}/plan"), "target_host_id") == [8, 8]
