@@ -12,14 +12,19 @@ from pyspark.sql.types import DataType
 _ROWS_AT_A_TIME = 512
 
 
-def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame,
+    function: Callable[[Iterator[tuple]], Iterator[tuple]],
+    schema: str,
+    results_at_a_time: int = _ROWS_AT_A_TIME,
+) -> DataFrame:
     """Stream each partition through a generator that takes and yields tuples. Arrays arrive as numpy arrays."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _slices(batch))
         results = function(row for part in parts for row in zip(*map(_objects, part.columns)))
-        while chunk := list(islice(results, _ROWS_AT_A_TIME)):
+        while chunk := list(islice(results, results_at_a_time)):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
             yield pa.record_batch(columns, schema=arrow_schema)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``benchmark`` or ``labels`` from a folder that holds it as ``<name>.parquet``."""
+    """A table such as ``documents``, ``pages`` or ``conversations`` from a folder that has ``<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
