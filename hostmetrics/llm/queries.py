@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hostmetrics.llm.corpus import load_corpus_table
 from hostmetrics.llm.decontamination import find_benchmark_items
+from hostmetrics.llm.licenses.scan import scan_licenses
 from hostmetrics.llm.near_duplicates import near_duplicate_groups
+from hostmetrics.llm.phrases.collocations import mine_collocations
 from hostmetrics.llm.quality import describe_documents, score_documents
 from hostmetrics.llm.recipe import fit_on_training_labels, is_held_out, plan_standard_mix
 from hostmetrics.llm.repeats.lempel_ziv import remove_copied_passages
@@ -16,6 +18,9 @@ from hostmetrics.llm.skip_merge import Similarity
 from hostmetrics.llm.warc.pages import archive_pages, read_page_records
 from hostmetrics.sources.scratch import scratch_folder
 
+# The notices whose places the licence report counts, also inside longer ones.
+COMMON_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its site's template."""
@@ -83,3 +88,29 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that belong together most."""
+    return mine_collocations(load_corpus_table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences: where the common notices stand, all labels, and how tight the terms are."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    common = F.filter("findings", lambda finding: finding.phrase.isin(*COMMON_NOTICES))
+    reports = scan_licenses(load_corpus_table(spark, data_dir, "documents")).withColumn("common", common)
+    return reports.select(
+        "doc_id",
+        "n_words",
+        F.size("common").cast("long").alias("n_base"),
+        F.array_min("common.word").alias("first_word"),
+        F.array_max("common.word").alias("last_word"),
+        listed(F.flatten("common.labels")).alias("base_labels"),
+        listed(F.concat("labels", F.flatten("common.labels"))).alias("labels"),
+        "score",
+        "terms",
+    )
