@@ -19,6 +19,7 @@ BLOCKS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot
     th thead tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
 _END_OF_UNPARSED = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNPARSED}
@@ -34,21 +35,22 @@ _ENDS = {
 
 
 class Element:
-    """An element holds the page's runs from ``start`` to before ``end``. Its ``digest`` ignores attributes."""
+    """An element holds the page's runs from ``start`` to before ``end``. Its ``digest`` ignores attributes.
+
+    Its ``opener`` is the child with which its text begins, and it ``is_closed`` if an end tag of its own ended it.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", start: int):
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.start = self.end = start
         self.block_tag = tag if tag in BLOCKS or parent is None else parent.block_tag
         self.length = self.link_length = self.links = self.digest = 0
-        self.content = [tag]
+        self.in_code = parent is not None and (parent.in_code or tag in ("code", "pre"))
+        self.content, self.opener, self.is_closed = [tag], None, False
 
     def holds(self, other: "Element") -> bool:
         return self.start <= other.start < self.end
 
-    def opens_with(self, child: "Element") -> bool:
-        return self.content[1:2] == [str(child.digest)]
-
 
 class Page:
     """``runs`` of decoded text, with a space around every block, and all ``elements`` in the order of their start."""
@@ -101,20 +103,23 @@ class Page:
         if tag in BLOCKS:
             self.runs.append(" ")
         if self._open[tag]:
-            while self._pop() != tag:
+            while (element := self._pop()).tag != tag:
                 pass
+            element.is_closed = True
 
-    def _pop(self) -> str:
+    def _pop(self) -> Element:
         element, parent = self._current, self._current.parent
         element.end = len(self.runs)
         element.digest = xxh3_64_intdigest("\0".join(element.content).encode()) >> 1
         if element.tag == "a":
             element.links, element.link_length = 1, element.length
         if parent and element.length:
+            if len(parent.content) == 1:
+                parent.opener = element
             parent.content.append(str(element.digest))
             parent.length += element.length
             parent.link_length += element.link_length
             parent.links += element.links
         self._open[element.tag] -= 1
         self._current = parent
-        return element.tag
+        return element

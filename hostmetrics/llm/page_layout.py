@@ -1,100 +1,169 @@
-"""What one page's own markup says about where its article is and what is only furniture around it."""
+"""Where on one page the article is, and which of the page's elements may be deleted.
+
+The article is chosen first, from the page alone, and nothing that holds it is furniture. Beside it, one sign is enough
+to delete an element: a word of its name, its links, or that it recurs on the host. Inside it, it takes two. Where the
+markup leaves open which part is the article, all parts in question stay.
+"""
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Container, Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator
 from itertools import accumulate, compress
 
-from hostmetrics.llm.markup import BLOCKS, Element, Page
-
-_TAG_ROLES = {
-    **dict.fromkeys("aside button dialog footer form menu nav select svg template".split(), "furniture"),
-    **{tag: tag for tag in ("article", "header", "main")},
-}
-# Words by which roles, classes and ids commonly name furniture, and the part of a page that is its own.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog foot footer masthead menu menubar
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share sidebar
-    signup social sponsor sponsored subscribe toolbar""".split()
+from hostmetrics.llm.markup import BLOCKS, HEADINGS, Element, Page
+from hostmetrics.llm.page_roles import ANY_TEXT, NOTHING, PLAIN, SURE, role_of
+
+_CONTAINERS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
+_BOXES = frozenset(("address", "center", "div", "section"))
+# The elements that give an article its structure. Articles of one kind repeat them, as recipes do their ingredients.
+_STRUCTURE = HEADINGS | {"dd", "dt", "li", "pre", "td", "th"}
+# How a site addresses its readers in the middle of an article, and how long such an appeal is at most.
+_APPEAL = re.compile(
+    r"\b(?:advertisement|affiliate|all rights reserved|follow us|newsletter|share (?:on|this)|sign up|sponsored"
+    r"|subscribe|uses? cookies)\b",
+    re.IGNORECASE,
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not its purpose.
-_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_NEVER_NAMED = _HEADINGS | {"a", "body", "html"}
-_CONTAINERS = frozenset(("", "article", "body", "div", "main", "section", "td"))
-_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+_APPEAL_LENGTH = 300
 
 
 class Layout:
-    """A parsed page, with its furniture and the elements that hold its content."""
+    """A parsed page, with its marked articles, the elements that hold its content, and its furniture."""
 
     def __init__(self, html: str):
         page = Page(html)
-        self._runs, self._elements = page.runs, page.elements
-        self._by_role = defaultdict(list)
-        for element in page.elements:
-            self._by_role[_role(element)].append(element)
-        self._furniture = self._find_furniture()
-        self._content = self._find_content()
-
-    def subtrees(self) -> tuple[set[int], set[int]]:
-        """The digests of the blocks around the article, and of those that are, hold or lie in it."""
-        touches_core = self._measure(self._mask(self._cores(self._furniture)))
-        blocks = [element for element in self._elements if element.length and element.tag in BLOCKS]
-        inner = {block.digest for block in blocks if touches_core(block)}
-        return {block.digest for block in blocks} - inner, inner
-
-    def text(self, templates: Container[int] = ()) -> str:
-        """The content without the subtrees that have those digests, and without the furniture that is left."""
-        recurring = [element for element in self._elements if element.digest in templates]
-        deleted = self._mask([*recurring, *self._captioned_boxes(recurring), *self._furniture])
-        runs = (" " if gone else run for run, gone in zip(self._runs, deleted))
+        self._runs, self._elements, self._page = page.runs, page.elements, page.elements[0]
+        self._roles = {element: role for element in page.elements if (role := role_of(element)) != PLAIN}
+        self._parts = defaultdict(list)
+        for element, role in self._roles.items():
+            self._parts[role.part].append(element)
+        self._barred = [element for element, role in self._roles.items() if role.wraps == NOTHING]
+        self._boxed = [element for element, role in self._roles.items() if role.wraps != ANY_TEXT]
+        self._main = self._outside(self._barred, self._parts["main"]) or [self._page]
+        self._has_title = self._measure(self._mask(self._parts["title"]))
+
+        self._articles = self._find_articles()
+        has_body = self._measure(self._lengths(self._parts["title"]))
+        is_settled = any(self._has_title(article) and has_body(article) for article in self._articles)
+        hearts = self._articles if is_settled else self._articles + self._find_running_text()
+        titles = self._inside(hearts, self._outside(self._barred, self._parts["title"]))
+        self._wrappers = _with_ancestors(self._main + hearts + titles)
+        suspects = [element for element in self._roles if self._signs(element)]
+        stories = self._articles if is_settled else self._find_stories(suspects)
+        self._furniture = self._find_furniture(suspects, hearts, stories)
+        self._content = stories if is_settled or self._stand_out(stories) else self._main
+
+    def subtrees(self) -> set[int]:
+        """The digests of the blocks that have any text."""
+        return {element.digest for element in self._elements if element.length and element.tag in BLOCKS}
+
+    def templates(self, recurring: Container[int], site_wide: Container[int]) -> list[Element]:
+        """What is to be deleted, given the digests that recur on the host and those that nearly all its pages have."""
+        repeated = [e for e in self._elements if e.length and e.tag in BLOCKS and e.digest in recurring]
+        everywhere = [element for element in repeated if element.digest in site_wide]
+        cores = self._articles if self._content == self._articles else self._find_cores(repeated, everywhere)
+        touches_core = self._measure(self._mask(cores))
+        # A box that opens with a recurring heading is template, whatever changes inside it.
+        boxes = [e.parent for e in repeated if e.tag in HEADINGS and e.parent.opener is e]
+        beside = [element for element in repeated + boxes if not touches_core(element)]
+        within = list(filter(touches_core, everywhere))
+        return [*beside, *filter(self._signs, repeated), *self._appeals(within), *self._frames(within, cores)]
+
+    def text(self, templates: Iterable[Element] = ()) -> str:
+        """The content without those elements and without its furniture."""
+        runs = (" " if gone else run for run, gone in zip(self._runs, self._mask([*templates, *self._furniture])))
         return " ".join("".join(compress(runs, self._mask(self._content))).split())
 
-    def _find_furniture(self) -> list[Element]:
-        # An article's own header holds its title and its own lists of links are part of it, but articles inside it are
-        # comments on it.
-        roles, in_article = self._by_role, self._mask(self._by_role["article"])
-        furniture = roles["furniture"] + [e for e in roles["header"] + roles["links"] if not in_article[e.start]]
-        furniture += [e for e in roles["article"] if in_article[e.parent.start]]
-        # A form around the whole page, or a menu whose end tag is missing, is no furniture.
-        hearts, half = (roles["main"] or roles["title"] or roles["article"])[:1], self._elements[0].length / 2
-        return [e for e in furniture if e.length <= half or not any(map(e.holds, hearts))]
-
-    def _find_content(self) -> list[Element]:
-        """The articles in the main part; else what is named as content, if that is much; else all of the main part."""
-        in_furniture = self._mask(self._furniture)
-
-        def inside(containers: list[Element], role: str) -> list[Element]:
-            held = self._mask(containers)
-            return [e for e in self._by_role[role] if held[e.start] and not in_furniture[e.start]]
-
-        main = inside(self._elements[:1], "main") or self._elements[:1]
-        if articles := inside(main, "article"):
-            has_title = self._measure(self._mask(self._by_role["title"]))
-            return list(filter(has_title, articles)) or articles
-        named, lengths = inside(main, "content"), self._lengths(self._furniture)
-        named_length, main_length = (sum(compress(lengths, self._mask(part))) for part in (named, main))
-        return named if 3 * named_length > main_length else main
-
-    def _cores(self, deleted: list[Element]) -> list[Element]:
-        """The marked articles, or else the innermost container with more than half of the text that is left."""
-        if self._content[0] in self._by_role["article"]:
-            return self._content
-        length, page = self._measure(self._lengths(deleted)), self._elements[0]
-        return [page, *(e for e in self._elements if e.tag in _CONTAINERS and length(e) > length(page) / 2)][-1:]
-
-    def _captioned_boxes(self, recurring: list[Element]) -> list[Element]:
-        """Boxes beside the article that open with a recurring heading are template, whatever changes inside them."""
-        headings = (e for e in recurring if e.tag in _HEADINGS)
-        boxes = [heading.parent for heading in headings if heading.parent.opens_with(heading)]
-        touches_core = self._measure(self._mask(self._cores(recurring + self._furniture))) if boxes else None
-        return [box for box in boxes if not touches_core(box)]
+    def _signs(self, element: Element) -> int:
+        return 0 if element in self._wrappers else self._roles.get(element, PLAIN).signs
+
+    def _find_articles(self) -> list[Element]:
+        """Those with a title before those without, and those in the open before those in something like furniture."""
+        marked = self._inside(self._main, self._parts["article"])
+        articles = _outermost(self._outside(self._barred, marked) or filter(self._has_title, marked))
+        articles = list(filter(self._has_title, articles)) or articles
+        return self._outside(self._boxed, articles) or articles
+
+    def _find_running_text(self) -> list[Element]:
+        """The containers of the titles, and the one with the most text in paragraphs."""
+        elsewhere, lengths = self._boxed + self._parts["header"], Counter()
+        homes = {self._page: self._page}
+        for element in self._elements[1:]:
+            is_home = element.tag in _CONTAINERS and element.tag != "section"
+            homes[element] = element if is_home else homes[element.parent]
+        for paragraph in self._outside(elsewhere, (element for element in self._elements if element.tag == "p")):
+            lengths[homes[paragraph]] += paragraph.length - paragraph.link_length
+        titled = [homes[title] for title in self._outside(elsewhere, self._parts["title"])]
+        return titled + [home for home, _ in lengths.most_common(1)]
+
+    def _find_stories(self, suspects: list[Element]) -> list[Element]:
+        """The articles and what is named like one. Without a title, the kind with far less text is only a teaser."""
+        touches_article = self._measure(self._mask(self._articles))
+        named = self._parts["story"] + self._parts["content"] * (not self._articles)
+        named = self._inside(self._main, self._outside(suspects + self._parts["header"], named))
+        kinds = [self._articles, _outermost(element for element in named if not touches_article(element))]
+        length = self._measure(self._lengths(suspects))
+        most = max(sum(map(length, kind)) for kind in kinds)
+        kinds = (kind for kind in kinds if any(map(self._has_title, kind)) or 2 * sum(map(length, kind)) >= most)
+        return [story for kind in kinds for story in kind]
+
+    def _find_furniture(self, suspects: list[Element], hearts: list[Element], stories: list[Element]) -> list[Element]:
+        furniture = [e for e in suspects if self._signs(e) >= SURE] + self._outside(hearts + stories, suspects)
+        # Text that stands directly in the body has no inside that could shelter a list of links.
+        shelters = stories + [heart for heart in hearts if heart.tag not in ("", "body")]
+        own_areas = stories + [main for main in self._main if main is not self._page]
+        others = self._outside(shelters, self._boxed) + self._outside(own_areas, self._parts["header"])
+        # Articles inside one that has text of its own are comments on it.
+        nested = [e for e in self._inside(self._articles, self._parts["article"]) if e not in self._wrappers]
+        nested = [element for element in nested if element.tag == "article"]
+        if nested and any(map(self._measure(self._lengths(nested + self._parts["title"])), self._articles)):
+            others += nested
+        return furniture + [element for element in others if element not in self._wrappers]
+
+    def _stand_out(self, stories: list[Element]) -> bool:
+        """Whether the stories stand in the open, and no more text than theirs is left beside them."""
+        length = self._measure(self._lengths(self._furniture))
+        has_most = 2 * sum(map(length, stories)) >= sum(map(length, self._main))
+        return has_most and bool(self._outside(self._boxed, stories))
+
+    def _find_cores(self, repeated: list[Element], everywhere: list[Element]) -> list[Element]:
+        """Where the article lies if no markup settles that: in the container of the text that only this page has.
+
+        A body that just a few pages share, as reprints do, is an article too.
+        """
+        lengths = self._lengths(self._furniture + repeated)
+        titles = self._outside(self._furniture + repeated, self._parts["title"])
+        opening = titles[0].start if titles else next(compress(range(len(lengths)), lengths), 0)
+        own = [container for container in self._holders(lengths) if container.start <= opening < container.end][-1]
+        shared = self._holders(self._lengths(self._furniture + everywhere))[-1]
+        return [*self._articles, own, *[shared] * (not shared.holds(own))]
+
+    def _holders(self, lengths: list[int]) -> list[Element]:
+        """The containers with more than half of some text, from the outermost to the innermost."""
+        length = self._measure(lengths)
+        return [self._page, *(e for e in self._elements if e.tag in _CONTAINERS and 2 * length(e) > length(self._page))]
+
+    def _appeals(self, everywhere: list[Element]) -> Iterator[Element]:
+        if short := [e for e in everywhere if e.length <= _APPEAL_LENGTH and (e.tag == "p" or e.tag in _BOXES)]:
+            yield from filter(self._measure(bool(_APPEAL.search(run)) for run in self._runs), short)
+
+    def _frames(self, everywhere: list[Element], cores: list[Element]) -> Iterator[Element]:
+        """In an unmarked article, the site-wide blocks before and after its own text, and plain boxes anywhere."""
+        if unmarked := [e for e in self._outside(self._articles, everywhere) if e.parent.tag in _CONTAINERS]:
+            lengths = compress(enumerate(self._lengths(self._furniture + unmarked)), self._mask(cores))
+            own = [place for place, length in lengths if length] or [0]
+            parts = self._inside(unmarked, (element for element in self._elements if element.tag in _STRUCTURE))
+            structure = self._measure(self._mask(parts))
+            for element in unmarked:
+                if element.end <= own[0] or element.start > own[-1] or element.tag in _BOXES and not structure(element):
+                    yield element
+
+    def _inside(self, containers: Iterable[Element], elements: Iterable[Element]) -> list[Element]:
+        held = self._mask(containers)
+        return [element for element in elements if element.length and held[element.start]]
+
+    def _outside(self, containers: Iterable[Element], elements: Iterable[Element]) -> list[Element]:
+        held = self._mask(containers)
+        return [element for element in elements if element.length and not held[element.start]]
 
     def _lengths(self, deleted: list[Element]) -> list[int]:
         return [0 if gone else len(run.strip()) for run, gone in zip(self._runs, self._mask(deleted))]
@@ -114,17 +183,18 @@ class Layout:
         return lambda element: before[element.end] - before[element.start]
 
 
-def _role(element: Element) -> str | None:
-    role, words = "title" if element.tag == "h1" else _TAG_ROLES.get(element.tag), set()
-    if element.attributes and element.tag not in _NEVER_NAMED and element.block_tag != "pre":
-        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop", "role"))
-        words = set(map(str.lower, _WORD.findall(_DESCRIPTION.sub("", names))))
-        if words & _FURNITURE_WORDS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-            return "furniture"
-        role = role or _TAG_ROLES.get(attributes.get("role"))
-    if role or "header" in words:
-        return role or "header"
-    if element.links >= _MENU_LINKS and element.link_length >= _MENU_LINK_SHARE * element.length:
-        return "links"
-    return "content" if words & _CONTENT_WORDS else None
+def _outermost(elements: Iterable[Element]) -> list[Element]:
+    kept = []
+    for element in sorted(elements, key=lambda element: element.start):
+        if not kept or not kept[-1].holds(element):
+            kept.append(element)
+    return kept
+
+
+def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element is not None and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

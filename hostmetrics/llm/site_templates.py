@@ -3,7 +3,7 @@
 Every block element is hashed with all that lies inside it. Spark counts on how many of a host's pages each hash
 occurs, and the subtrees that recur are deleted. Counting can't expose furniture that changes from page to page, such
 as rotating adverts and readers' comments, nor the template of a host with a page or two; there the page's own markup
-decides (see ``page_layout``).
+decides. It also keeps the counts from cutting into an article (see ``page_layout``).
 """
 
 from collections.abc import Iterator
@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from hostmetrics.llm.batches import map_rows
+from hostmetrics.llm.lookups import look_up
 from hostmetrics.llm.page_layout import Layout
 from hostmetrics.sources.scratch import finish_phase
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 3, article_share: float = 0.8) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 3, site_share: float = 0.8) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` and ``n_templates`` (distinct subtrees deleted) for every row.
 
-    A subtree around the article is template if ``min_pages`` of its host have it. Articles quote each other, so one
-    inside the article must be on twice as many, and on ``article_share`` of all the host's pages. Both bounds are
-    inclusive. In the text, character references are decoded and all white space and block breaks become one space.
+    A subtree beside the article is template if ``min_pages`` of its host have it. Articles quote each other and repeat
+    their headings, so one inside the article also needs a second sign. Its wording or its place is such a sign only if
+    ``site_share`` of the host's pages have it. Both bounds are inclusive. In the text, character references are decoded
+    and all white space and block breaks become one space.
 
     Pages with the same main text count as one, so repeated rows and mirrors of an article don't make it a template;
     each still gets its row. Null or empty HTML gives an empty text, and long or broken HTML is read to its end. A page
@@ -33,36 +35,34 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, article_share: float
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
     pages = pages.select(F.xxhash64("page_id", "url", "html").alias("page"), F.col("page_id").cast("long"), "url", html)
-    marked = pages.join(_templates_by_page(pages, min_pages, article_share).hint("shuffle_hash"), "page", "left")
-    texts = map_rows(marked.drop("page"), _clean, "page_id long, url string, text string, n_templates long")
+    site_wide = F.when(F.col("pages") >= F.col("host_pages") * site_share, F.col("subtree"))
+    digests = F.collect_set("subtree").alias("recurring"), F.collect_set(site_wide).alias("site_wide")
+    found = finish_phase(recurring_subtrees(pages, min_pages).groupBy("page").agg(*digests))
+    marked = pages.join(found.hint("shuffle_hash"), "page", "left").drop("page")
+    texts = map_rows(marked, _clean, "page_id long, url string, text string, n_templates long")
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_templates")
 
 
-def _templates_by_page(pages: DataFrame, min_pages: int, article_share: float) -> DataFrame:
+def recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
+    """For rows of ``page``, ``url`` and ``html``: each ``subtree`` that enough ``pages`` of its ``host_pages`` have."""
     hosted = pages.select("page", F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"), "html").where("host != ''")
-    schema = "page long, host string, article long, around array<long>, inside array<long>"
-    outlines = finish_phase(map_rows(hosted, _outline, schema))
-    subtrees = outlines.select(
-        "page", "host", "article", F.size("around").alias("n_around"), F.posexplode(F.concat("around", "inside"))
-    ).selectExpr("page", "host", "article", "col AS subtree", "pos >= n_around AS in_article")
-
-    host_pages = outlines.groupBy("host").agg(F.count_distinct("article").alias("host_pages"))
+    hosted = hosted.withColumn("host", F.xxhash64("host"))
+    outlines = finish_phase(map_rows(hosted, _outline, "page long, host long, article long, subtrees array<long>"))
+    subtrees = outlines.select("page", "host", "article", F.explode("subtrees").alias("subtree"))
     counts = subtrees.groupBy("host", "subtree").agg(F.count_distinct("article").alias("pages"))
-    site_wide = F.col("pages") >= F.greatest(F.col("host_pages") * article_share, F.lit(2 * min_pages))
-    recurring = counts.where(F.col("pages") >= min_pages).join(finish_phase(host_pages), "host")
-    recurring = finish_phase(recurring.select("host", "subtree", site_wide.alias("site_wide")))
-    deleted = subtrees.join(recurring, ["host", "subtree"]).where("site_wide OR NOT in_article")
-    return finish_phase(deleted.groupBy("page").agg(F.collect_set("subtree").alias("templates")))
+    hosts = outlines.groupBy("host").agg(F.count_distinct("article").alias("host_pages"))
+    recurring = look_up(finish_phase(counts.where(F.col("pages") >= min_pages)), hosts, ["host"], spread_by="subtree")
+    return look_up(subtrees.drop("article"), recurring, ["host", "subtree"], spread_by="page").drop("host")
 
 
 def _outline(pages: Iterator[tuple]) -> Iterator[tuple]:
     for page, host, html in pages:
         layout = Layout(html)
-        around, inside = layout.subtrees()
-        yield page, host, xxh3_64_intdigest(layout.text().encode()) >> 1, list(around), list(inside)
+        yield page, host, xxh3_64_intdigest(layout.text().encode()) >> 1, list(layout.subtrees())
 
 
 def _clean(pages: Iterator[tuple]) -> Iterator[tuple]:
-    for page_id, url, html, templates in pages:
-        templates = set() if templates is None else set(templates.tolist())
-        yield page_id, url, Layout(html).text(templates), len(templates)
+    for page_id, url, html, recurring, site_wide in pages:
+        layout = Layout(html)
+        templates = [] if recurring is None else layout.templates(set(recurring.tolist()), set(site_wide.tolist()))
+        yield page_id, url, layout.text(templates), len({template.digest for template in templates})

@@ -1,9 +1,12 @@
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hostmetrics.llm.page_layout import Layout
-from hostmetrics.llm.site_templates import extract_main_text
+from hostmetrics.llm.site_templates import extract_main_text, recurring_subtrees
 from tests.llm.corpora import by_id, prose, with_clashing_columns
 from tests.support import make_table, values
 
@@ -49,7 +52,87 @@ def test_one_page_by_its_markup(html, expected):
 @given(st.lists(st.sampled_from("< </ > /> p li td tr a nav article main script <!-- --> = \" ' x &".split() + [" "])))
 def test_no_markup_is_too_broken(parts):
     layout = Layout("".join(parts))
-    assert set(layout.text(set.union(*layout.subtrees())).split()) <= set(layout.text().split())
+    everything = layout.templates(layout.subtrees(), layout.subtrees())
+    assert set(layout.text(everything).split()) <= set(layout.text().split())
+
+
+@pytest.mark.parametrize("footer_words", [2, 400])
+@pytest.mark.parametrize("logo", ["", "<header><h1>Site</h1></header>"])
+@pytest.mark.parametrize("wrapper", ["form", 'div class="layout sidebar-right"', 'div id="search-results-page"'])
+@pytest.mark.parametrize("article", ["article", 'div class="post"', "main", "div"])
+@pytest.mark.parametrize("title", ["h1", "h2"])
+def test_nothing_that_holds_the_article_is_furniture(footer_words, logo, wrapper, article, title):
+    post = f"<{article}><{title}>Title</{title}><p>Short text.</p></{article.split()[0]}>"
+    wrapped = f"<{wrapper}><nav>Menu</nav>{post}<aside>Side</aside></{wrapper.split()[0]}>"
+    assert Layout(f"{logo}{wrapped}<footer><p>{prose(1, footer_words)}</footer>").text() == "Title Short text."
+
+
+@pytest.mark.parametrize("article", ["article", 'div class="post"', "div", "body"])
+def test_one_word_of_a_name_deletes_nothing_inside_the_article(article):
+    names = ("related-work", "binary-search", "search", "cookies")
+    sections = "".join(f'<section id="{name}"><h2>{name}</h2><p>text</p></section>' for name in names)
+    furniture = '<div class="ad-slot">Buy</div><div id="comments"><h2>Comments</h2><p>Nice</p></div>'
+    links = "<div class='{}'><a>a</a> <a>b</a> <a>c</a></div>".format
+    html = f"<{article}><h1>Paper</h1>{sections}{furniture}{links('more-related-reads')}{links('sources')}"
+    assert Layout(html).text() == f"Paper {' text '.join(names)} text" + " a b c" * (article != "body")
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ('<div class="post"><p>The whole long post.</p></div><article>teaser</article>', "The whole long post."),
+        ("<div><p>The whole long post.</p></div><article>teaser</article>", "The whole long post. teaser"),
+        ('<div class="post"><h1>Post</h1></div><article>a longer teaser</article>', "Post a longer teaser"),
+        ("<p>Post.</p><aside><article>a far longer teaser</article></aside>", "Post."),
+        ('<p>Post.</p><div class="sidebar"><article>a longer teaser</article>more</div>', "Post. a longer teaser more"),
+        ('<article><h1>Title</h1></article><div class="article-body">The body.</div>', "Title The body."),
+        ("<article><h1>Live</h1><article>One.</article><article>Two.</article></article>", "Live One. Two."),
+        ('<div>Logo</div><article class="post sponsored"><h1>Paid</h1>Text.</article>', "Paid Text."),
+        ('<article><code>x <span class="comment"># why</span></code></article>', "x # why"),
+    ],
+)
+def test_rivals_never_push_the_article_out(html, expected):
+    assert Layout(html).text() == expected
+
+
+def test_what_articles_repeat_stays_however_many_pages_a_host_has(spark):
+    def recipe(tag: str, n: int) -> str:
+        body = f"<h2>Ingredients</h2><ul><li>salt<li>thing {n}</ul><table><tr><td>Serves<td>4</table><h2>Method</h2>"
+        banner = '<div class="our-big-banner">Buy the book</div>'
+        return f"<{tag}><h1>Dish {n}</h1>{body}<p>Heat the oven.</p>{banner}<p>Cook {n}.</p></{tag}>"
+
+    cases = [(tag, size, n) for tag in ("article", "div") for size in (2, 3, 5, 6, 40) for n in range(size)]
+    rows = [(page_id, f"http://{tag}{size}.example", recipe(tag, n)) for page_id, (tag, size, n) in enumerate(cases)]
+    text = "Dish {0} Ingredients salt thing {0} Serves 4 Method Heat the oven. {1}Cook {0}.".format
+    expected = {page_id: text(n, "Buy the book " * (size < 3)) for page_id, (_, size, n) in enumerate(cases)}
+    assert by_id(extract_main_text(make_pages(spark, rows)), "text") == expected
+
+
+def test_subtree_counts_are_those_of_brute_force(spark):
+    draw = random.Random(0)
+
+    def grow(depth: int, found: set) -> str:
+        children = (grow(depth - 1, found) for _ in range(draw.randint(1, 2)))
+        found.add(html := f"<div>{''.join(children)}</div>" if depth else f"<p>word{draw.randrange(6)}</p>")
+        return html
+
+    rows, subtrees, counts = [], defaultdict(set), Counter()
+    for page, host in enumerate(draw.choices("aaaaaaaabbbcd", k=90)):
+        rows.append((page, f"//{host}/", f"own {page}" + "".join(grow(depth, subtrees[page]) for depth in range(3))))
+        counts.update((host, html) for html in [None, *subtrees[page]])
+    expected = [(page, counts[url[2], html], counts[url[2], None]) for page, url, _ in rows for html in subtrees[page]]
+    found = recurring_subtrees(make_table(spark, rows, "page long, url string, html string"), min_pages=3)
+    assert sorted(values(found, "page", "pages", "host_pages")) == sorted(row for row in expected if row[1] >= 3)
+
+
+def test_a_short_post_above_long_comments_and_a_reprinted_body_stay(spark):
+    def page(post: str, comments: str) -> str:
+        return unmarked(f"<div><h2>News</h2><p>{post}</div><div><h3>Readers say</h3><p>{comments}</div>", 0)
+
+    posts = [prose(0, 200) if n < 3 else prose(n, 5) for n in range(10)]
+    rows = [(n, "http://a.example", page(post, prose(n + 99, 50))) for n, post in enumerate(posts)]
+    texts = by_id(extract_main_text(make_pages(spark, rows)), "text")
+    assert all(post in texts[n] and "Welcome" not in texts[n] for n, post in enumerate(posts))
 
 
 def test_subtrees_that_recur_on_a_host_go_there_and_nowhere_else(spark):
