@@ -3,10 +3,13 @@
 import base64
 import binascii
 import json
+import re
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 _INTEGER, _OCTET_STRING, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _CONSTRUCTED = 0x20
-_MAX_NESTING = 16
 
 # The DER tags with which each kind of key begins: PKCS #1, OpenSSL's DSA form, SEC 1, and PKCS #8 plain and encrypted.
 _DER_LAYOUTS = {
@@ -16,10 +19,13 @@ _DER_LAYOUTS = {
     "pkcs8_key": (_INTEGER, _SEQUENCE, _OCTET_STRING),
     "encrypted_key": (_SEQUENCE, _OCTET_STRING),
 }
-_KEY_VERSIONS = (b"\x00", b"\x01")
+_LONGEST_LAYOUT = max(map(len, _DER_LAYOUTS.values()))
 # The object identifiers 1.2.840.113549.1.5 and 1.2.840.113549.1.12, under which the password-based ciphers lie.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\x00"
+# A key in DER is a sequence that opens with its version, or with a sequence that opens with an object identifier.
+_DER_OPENING = rb"\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+_KEY_START = re.compile(rb"%b|%b(?:\x02\x01[\x00\x01]|%b\x06)" % (_OPENSSH_MAGIC, *[_DER_OPENING] * 2), re.DOTALL)
 
 # The signature lengths, in bytes, that each algorithm of a JSON web token allows (RFC 7518 and RFC 8037).
 _SIGNATURE_BYTES = {
@@ -43,12 +49,18 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
-    """The kind and length of the private key that the data begin with. Public keys and certificates are none."""
-    try:
-        return _openssh_key(data) if data.startswith(_OPENSSH_MAGIC) else _der_key(data)
-    except ValueError:
-        return None
+def private_keys(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of every private key anywhere in the data. Public keys and certificates are none."""
+    verdicts, position = {}, 0
+    while opening := _KEY_START.search(data, position):
+        start = opening.start()
+        try:
+            is_openssh = opening[0] == _OPENSSH_MAGIC
+            kind, position = _openssh_key(data, opening.end()) if is_openssh else _der_key(data, start, verdicts)
+        except ValueError:
+            position = start + 1
+        else:
+            yield kind, start, position
 
 
 def is_signed_token(header: str, signature: str) -> bool:
@@ -61,62 +73,75 @@ def is_signed_token(header: str, signature: str) -> bool:
     return len(decode_base64(signature)) in _SIGNATURE_BYTES.get(algorithm, ())
 
 
-def _der_key(data: bytes) -> tuple[str, int] | None:
-    tag, body, length = _der_element(data, 0)
-    if tag != _SEQUENCE:
-        return None
-    members = _der_members(body, _MAX_NESTING)
-    tags = tuple(tag for tag, _ in members)
+class _Element(NamedTuple):
+    """A tag, and where its value lies."""
+
+    tag: int
+    start: int
+    end: int
+
+
+def _der_key(data: bytes, start: int, verdicts: dict[_Element, bool]) -> tuple[str, int]:
+    key = _der_element(data, start, len(data))
+    members = list(islice(_der_members(data, key), _LONGEST_LAYOUT))
+    tags = tuple(member.tag for member in members)
     kind = next((kind for kind, layout in _DER_LAYOUTS.items() if tags[: len(layout)] == layout), None)
-    values = [value for _, value in members]
-    if kind == "encrypted_key":
-        return (kind, length) if _algorithm(values[0]).startswith(_PASSWORD_CIPHERS) else None
-    if kind is None or values[0] not in _KEY_VERSIONS or (kind == "pkcs8_key" and not _algorithm(values[1])):
-        return None
-    return kind, length
-
-
-def _algorithm(identifier: bytes) -> bytes:
-    tag, value, _ = _der_element(identifier, 0)
-    return value if tag == _OBJECT_ID else b""
-
-
-def _der_members(body: bytes, nesting: int) -> list[tuple[int, bytes]]:
-    """The tags and values that fill a body exactly, as the members of each of them must in turn."""
-    if not nesting:
-        raise ValueError("nested more deeply than any key")
-    members, position = [], 0
-    while position < len(body):
-        tag, value, position = _der_element(body, position)
-        if tag & _CONSTRUCTED:
-            _der_members(value, nesting - 1)
-        members.append((tag, value))
-    return members
-
-
-def _der_element(data: bytes, position: int) -> tuple[int, bytes, int]:
-    (tag, length), position = _take(data, position, 2)
+    if kind in ("pkcs8_key", "encrypted_key"):
+        algorithm = _der_element(data, *members[tags.index(_SEQUENCE)][1:])
+        is_cipher = data.startswith(_PASSWORD_CIPHERS, algorithm.start, algorithm.end)
+        if algorithm.tag != _OBJECT_ID or is_cipher != (kind == "encrypted_key"):
+            raise ValueError("no algorithm of a key")
+    if kind is None or not _lengths_add_up(data, key, verdicts):
+        raise ValueError("not laid out like a key")
+    return kind, key.end
+
+
+def _lengths_add_up(data: bytes, outer: _Element, verdicts: dict[_Element, bool]) -> bool:
+    """Whether members fill their containers exactly, at any depth. ``verdicts`` spares nested candidates a new walk."""
+    path = [] if outer in verdicts else [(outer, _der_members(data, outer))]
+    try:
+        while path:
+            if (member := next(path[-1][1], None)) is None:
+                verdicts[path.pop()[0]] = True
+            elif member.tag & _CONSTRUCTED and member not in verdicts:
+                path.append((member, _der_members(data, member)))
+            elif not verdicts.get(member, True):
+                raise ValueError("a member is known to be broken")
+    except ValueError:
+        verdicts.update((container, False) for container, _ in path)
+    return verdicts[outer]
+
+
+def _der_members(data: bytes, container: _Element) -> Iterator[_Element]:
+    position = container.start
+    while position < container.end:
+        yield (member := _der_element(data, position, container.end))
+        position = member.end
+
+
+def _der_element(data: bytes, position: int, limit: int) -> _Element:
+    start = _within(position + 2, limit)
+    tag, length = data[position:start]
     if length & 0x80:
-        digits, position = _take(data, position, length & 0x7F)
-        length = int.from_bytes(digits, "big")
-    return tag, *_take(data, position, length)
+        start, length = start + length - 0x80, int.from_bytes(data[start : start + length - 0x80], "big")
+    return _Element(tag, start, _within(start + length, limit))
 
 
-def _openssh_key(data: bytes) -> tuple[str, int]:
-    """Cipher, key derivation and its options, a count, that many public keys, and the private section."""
-    position = _skip_strings(data, len(_OPENSSH_MAGIC), 3)
-    count, position = _take(data, position, 4)
-    return "openssh_key", _skip_strings(data, position, int.from_bytes(count, "big") + 1)
+def _openssh_key(data: bytes, position: int) -> tuple[str, int]:
+    """Cipher, key derivation and its options, a count that is always one, the public key, and the private section."""
+    position = _skip_strings(data, position, 3)
+    if int.from_bytes(data[position : position + 4], "big") != 1:
+        raise ValueError("not one key")
+    return "openssh_key", _skip_strings(data, position + 4, 2)
 
 
 def _skip_strings(data: bytes, position: int, count: int) -> int:
     for _ in range(count):
-        length, position = _take(data, position, 4)
-        _, position = _take(data, position, int.from_bytes(length, "big"))
+        position = _within(position + 4 + int.from_bytes(data[position : position + 4], "big"), len(data))
     return position
 
 
-def _take(data: bytes, position: int, length: int) -> tuple[bytes, int]:
-    if position + length > len(data):
+def _within(position: int, limit: int) -> int:
+    if position > limit:
         raise ValueError("a length reaches past its container")
-    return data[position : position + length], position + length
+    return position

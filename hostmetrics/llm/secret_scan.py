@@ -3,12 +3,10 @@
 Three patterns are reported as they match: ``assign`` (the value given to a name such as ``password``), ``access`` (a
 cloud access key id) and ``hex`` (a long hexadecimal run). Anything else is reported only once it has been decoded and
 parsed: private keys in base64 or hexadecimal, with or without armour, signed tokens, and ``encoded_secret``, which is
-text that holds one of these under another layer of encoding.
+text that holds one of these under any number of layers of encoding. Each may stand anywhere in a longer run of digits.
 """
 
-import math
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostmetrics.llm.key_formats import decode_base64, is_signed_token, private_key
+from hostmetrics.llm.encoded_runs import BASE64_START, HEX_START, encoded_runs
+from hostmetrics.llm.key_formats import is_signed_token, private_keys
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -26,21 +25,12 @@ _ASSIGNMENT = re.compile(rf"""(?:{_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)
 _MIN_VALUE_LENGTH = 6
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile("[0-9a-f]{24,}")
-
-_DIGIT = "[A-Za-z0-9+/_-]"
-# Encoded data may be wrapped into lines, also inside a quoted string, where the line breaks are escaped.
-_LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
-_NEXT_LINE = f"{_LINE_BREAK.pattern}(?!-----){_DIGIT}"
-_ENCODED = re.compile(rf"(?<!\\){_DIGIT}{{24,}}(?:{_NEXT_LINE}{{24,}})*(?:{_NEXT_LINE}+)?={{0,2}}")
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----(.*?)(?=-----|\Z)", re.DOTALL)
-# Escapes, tags, comment marks and the plus between two strings hold digits of base64 but are not part of the data.
-_ARMOURED_DIGITS = re.compile(r"""\\[nrt]|<[^<>]*>|(?<=[\s"'])(?://+|\+)(?=[\s"'])|([A-Za-z0-9+/]+)={0,2}""")
-_HEX_DIGITS = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2}){12,})")
 _TOKEN = re.compile(r"(?<![\w-])(?=((e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})))", re.ASCII)
-_MAX_LAYERS = 3
+# Decoded bytes that can be read as text, and are as many as the shortest finding needs.
+_LEGIBLE = re.compile(rb"[\t\n\r -~]{12,}")
 
 # Every finding needs one of these, and one linear pass in Arrow rules them out for most texts.
-_ANY_SIGN = f"""(?i:{_NAMES})["']? *[:=]|AKIA|-----BEGIN |{_DIGIT}{{24}}"""
+_ANY_SIGN = f"""(?i:{_NAMES})["']? *[:=]|AKIA|-----BEGIN |{BASE64_START}|{HEX_START}"""
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -71,7 +61,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """All rows and columns, with the mask in place of what ``find_secrets`` finds in ``text``. Null stays null."""
+    """All rows and columns, with the mask in place of what ``find_secrets`` finds in ``text``.
+
+    Spans that overlap become one mask. A null or empty text stays as it is, and a long one is scanned whole, in time
+    that grows with its length. Repeated rows are masked alike, and no rows give no rows.
+    """
 
     def replace(texts: pa.Array) -> pa.Array:
         suspect = _is_suspect(texts)
@@ -81,68 +75,38 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     return docs.withColumn("text", F.arrow_udf(replace, "string")(F.make_valid_utf8("text")))
 
 
-def scan_text(text: str, layers: int = _MAX_LAYERS) -> list[Span]:
-    """The secrets of one text, looking through so many layers of encoding."""
+def scan_text(text: str) -> list[Span]:
+    """The secrets of one text."""
+    confirmed, harmless = {}, set()
+    for run in encoded_runs(text):
+        for skipped, data in run.decodings():
+            hidden = (legible for legible in _LEGIBLE.finditer(data) if _hides_secret(legible[0], harmless))
+            for kind, *place in (*private_keys(data), *(("encoded_secret", *legible.span()) for legible in hidden)):
+                start, end = run.span(skipped, *place)
+                confirmed.setdefault(start, Span(kind, start, end))
+    return sorted([*_plain_spans(text), *confirmed.values()], key=lambda span: span.start)
+
+
+def _plain_spans(text: str) -> list[Span]:
     spans = [Span("assign", *m.span(1)) for m in _ASSIGNMENT.finditer(text) if len(m[1]) >= _MIN_VALUE_LENGTH]
     spans += [Span("access", *m.span()) for m in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *m.span()) for m in _HEX_RUN.finditer(text)]
-    spans += [Span("signed_token", *m.span(1)) for m in _TOKEN.finditer(text) if is_signed_token(m[2], m[3])]
-    confirmed = {span.start: span for span in map(_confirm_armoured, _ARMOURED.finditer(text)) if span}
-    position = 0
-    while candidate := _ENCODED.search(text, position):
-        if span := confirmed.get(candidate.start()) or _confirm(candidate, layers):
-            confirmed[span.start] = span
-        position = span.end if span else candidate.end()
-    return sorted([*spans, *confirmed.values()], key=lambda span: span.start)
-
-
-def _confirm_armoured(block: re.Match) -> Span | None:
-    """The key after an armour line, whatever has come between its lines.
-
-    Extracting a page turns line breaks into spaces, mail quotes the lines, and code puts them in comments or strings.
-    """
-    lines = [line for line in _ARMOURED_DIGITS.finditer(block.string, *block.span(1)) if line[1]]
-    if key := private_key(_decode_leading("".join(line[1] for line in lines))):
-        kind, missing = key[0], math.ceil(8 * key[1] / 6)
-        for line in lines:
-            if missing <= len(line[1]):
-                return Span(kind, lines[0].start(), line.end() if missing == len(line[1]) else line.start() + missing)
-            missing -= len(line[1])
-    return None
-
-
-def _confirm(candidate: re.Match, layers: int) -> Span | None:
-    """The secret that an encoded run begins with. A key's own length says where it ends."""
-    for data, digit_bits, prefix in _decodings(_LINE_BREAK.sub("", candidate[0]).rstrip("=")):
-        if key := private_key(data):
-            kind, length = key
-        elif layers > 1 and any(span.kind != "hex" for span in scan_text(data.decode("latin-1"), layers - 1)):
-            kind, length = "encoded_secret", len(data)
-        else:
-            continue
-        return Span(kind, candidate.start(), _end_of_digits(candidate, prefix + math.ceil(8 * length / digit_bits)))
-    return None
-
-
-def _decodings(digits: str) -> Iterator[tuple[bytes, int, int]]:
-    """The bytes as hexadecimal and as base64, each with the bits that a digit holds and the length of its prefix."""
-    if hexadecimal := _HEX_DIGITS.match(digits):
-        yield bytes.fromhex(hexadecimal[1]), 4, hexadecimal.start(1)
-    yield _decode_leading(digits), 6, 0
-
-
-def _decode_leading(digits: str) -> bytes:
-    """Base64 that may run on into other text, and so may end in a digit too many."""
-    return decode_base64(digits[:-1] if len(digits) % 4 == 1 else digits)
-
-
-def _end_of_digits(candidate: re.Match, count: int) -> int:
-    """Where the first so many digits of a candidate end, with the line breaks between and the padding after them."""
-    end = count
-    for line_break in _LINE_BREAK.finditer(candidate[0]):
-        if line_break.start() < end:
-            end += len(line_break[0])
-    return candidate.start() + end if candidate[0][end:].strip("=") else candidate.end()
+    return spans + [Span("signed_token", *m.span(1)) for m in _TOKEN.finditer(text) if is_signed_token(m[2], m[3])]
+
+
+def _hides_secret(decoded: bytes, harmless: set[bytes]) -> bool:
+    """Peel off layer after layer. Each is shorter than the one around it, and only legible ones are followed."""
+    waiting, seen = {decoded} - harmless, set()
+    while waiting:
+        seen.add(layer := waiting.pop())
+        if any(span.kind != "hex" for span in _plain_spans(layer.decode())):
+            return True
+        for _, data in (decoding for run in encoded_runs(layer.decode()) for decoding in run.decodings()):
+            if any(private_keys(data)):
+                return True
+            waiting.update(inner for inner in _LEGIBLE.findall(data) if inner not in seen and inner not in harmless)
+    harmless |= seen
+    return False
 
 
 def _masked(text: str, mask: str) -> str:
