@@ -1,149 +1,123 @@
-"""Finding benchmark items inside documents by size-partitioned MinHash containment search (after Zhu et al., 2016).
+"""Finding benchmark items inside documents, by the search that ``containment`` describes, in one scan of the documents.
 
-MinHash sees resemblance, and a short item hardly resembles the long document that contains it. So items are
-partitioned by size, in powers of two, and for each partition a document is sketched in segments of that size. An item
-then fills more than a third of its union with any segment. If a share t of its shingles is in the document, wherever
-they lie, each coordinate of its signature collides with some segment's with a chance above t / 3, and that fixes how
-many coordinates are needed. One collision makes a candidate, and the exact shingle sets decide.
-
-The items are broadcast in blocks of measured size, so documents are read once per block and never shuffled.
+A benchmark whose measured size fits is broadcast, and nothing is shuffled. A larger one stays a table. The signatures
+of both sides are then joined on partition, coordinate and value, and texts meet only where that gave a candidate.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import cache, partial
+from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.llm.batches import map_rows
+from hostmetrics.llm.containment import Containment, Partition, SignatureIndex
 from hostmetrics.llm.corpus import document_key, utf8
-from hostmetrics.llm.shingles import folded_words, minhash_permutations, shingle_hashes, shingle_set, upper_halves
-from hostmetrics.sources.scratch import broadcast_if_small, materialize
+from hostmetrics.llm.lookups import look_up
+from hostmetrics.llm.shingles import folded_words, shingle_set
+from hostmetrics.llm.sieve import Sieve
+from hostmetrics.sources.scratch import broadcast_if_small, finish_phase, interim_phase, materialize
 
-BLOCK_BYTES = 16 * 2**20
+BROADCAST_BYTES = 16 * 2**20
 _MATCHES = "key string, doc_id long, item_id long, n_item_shingles long, n_shared long, containment double"
-_SHINGLES_AT_A_TIME = 2**14
-_SLOTS_PER_VALUE = 16
-
-
-class Containment:
-    """A document contains an item if it has at least ``percent`` of the item's distinct shingles, in any case."""
-
-    def __init__(self, shingle_words: int = 5, percent: int = 80, max_miss: float = 1e-6):
-        """``max_miss`` bounds the chance that a pair exactly at the threshold has no collision."""
-        if shingle_words < 1 or not 0 < percent <= 100:
-            raise ValueError("shingles need at least one word, and the containment must be from 1 to 100 percent")
-        self.shingle_words, self.percent = shingle_words, percent
-        self._permutations = minhash_permutations(math.ceil(math.log(max_miss) / math.log(1 - percent / 300)))
-
-    def permuted(self, hashes: np.ndarray) -> np.ndarray:
-        """A row for each shingle, with its place in the order of each coordinate."""
-        return upper_halves(hashes)[:, None] * self._permutations
+_POSTINGS = "lists array<long>, coordinates array<long>"
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_item_shingles``, ``n_shared`` and ``containment`` for each item in each document.
 
-    A pair exactly at the threshold counts. Null and empty texts match nothing. An item shorter than a shingle matches
-    only a document of just those words. Long texts are searched whole. Every document row is searched by itself, so
-    repeated rows repeat their matches; repeated items count once. Null ids are passed on. Other columns are ignored,
-    and an empty table on either side gives no rows.
+    A pair exactly at the threshold counts. Null and empty texts match nothing. An item shorter than a shingle is found
+    wherever its words stand together, so leave out items such as "yes". Long texts are searched whole. Every document
+    row is searched by itself, so repeated rows repeat their matches; repeated items count once. Null ids are passed on.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
-    return _matches(docs, benchmark, rule, block_bytes).drop("key")
+    return _matches(docs, benchmark, rule, broadcast_bytes).drop("key")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, of the documents in which ``find_benchmark_items`` finds nothing.
 
     Rows that share an id stay or go together. Rows without an id are judged by their own text.
     """
-    found = materialize(_matches(docs, benchmark, rule, block_bytes).select("key").distinct())
+    found = materialize(_matches(docs, benchmark, rule, broadcast_bytes).select("key").distinct())
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     return keyed.join(broadcast_if_small(found), "key", "left_anti").select("row.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment, block_bytes: int) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment, broadcast_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), utf8().alias("text")).distinct()
-    schema = "item_id long, text binary, segment long, signature binary"
+    schema = f"item_id long, text binary, width long, segment long, signature binary, {_POSTINGS}"
     items = materialize(map_rows(items, partial(_sketch_items, rule), schema))
-    total_bytes = items.selectExpr("coalesce(sum(length(text) + length(signature)), 1)").first()[0]
-    blocks = math.ceil(total_bytes / block_bytes)
     texts = docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), utf8().alias("text"))
-
-    def search_block(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        return map_rows(texts, partial(_search, rule, docs.sparkSession.sparkContext.broadcast(block)), _MATCHES)
-
-    return reduce(DataFrame.union, map(search_block, range(blocks)))
+    if items.selectExpr("coalesce(sum(length(text) + length(signature) + 32), 0)").first()[0] > broadcast_bytes:
+        return _joined_matches(texts, items.withColumn("item", F.xxhash64("item_id", "text")), rule, broadcast_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(items.drop("lists", "coordinates").toArrow())
+    return map_rows(texts, partial(_search, rule, shared), _MATCHES)
+
+
+def _joined_matches(texts: DataFrame, items: DataFrame, rule: Containment, sieve_bytes: int) -> DataFrame:
+    # There is a partition for each width below a shingle's and for each power of two.
+    partitions = sorted(Partition(*row) for row in items.select(*Partition._fields).distinct().collect())
+    index = items.selectExpr("item", "inline(arrays_zip(lists, coordinates)) AS (list, wanted)")
+    post = partial(_post_documents, rule, partitions, Sieve(index, "list", sieve_bytes))
+    posted = map_rows(texts, post, f"key string, doc_id long, text binary, {_POSTINGS}")
+    with interim_phase(posted.withColumn("row", F.monotonically_increasing_id())) as suspects:
+        postings = suspects.selectExpr("row", "inline(arrays_zip(lists, coordinates)) AS (list, found)")
+        collisions = look_up(postings, index, ["list"], spread_by="row").where("found & wanted != 0")
+        candidates = finish_phase(collisions.select("row", "item").distinct())
+        quoting = suspects.join(broadcast_if_small(candidates.select("row")), "row", "left_semi")
+        quoted = look_up(candidates, items.select("item", "item_id", "text"), ["item"], spread_by="row").drop("item")
+        both = quoting.select("row", "key", "doc_id", "text").unionByName(quoted, allowMissingColumns=True)
+        document_first = both.repartition("row").sortWithinPartitions("row", F.isnull("key"))
+        return finish_phase(map_rows(document_first, partial(_verify, rule), _MATCHES))
 
 
 def _sketch_items(rule: Containment, items: Iterator[tuple]) -> Iterator[tuple]:
     for item_id, text in items:
-        hashes = np.unique(shingle_hashes(folded_words(text), rule.shingle_words))
-        if len(hashes):
-            yield item_id, text, 2 ** (len(hashes) - 1).bit_length(), rule.permuted(hashes).min(axis=0).tobytes()
-
-
-class _SizePartition:
-    """The signatures of the items of one size class, sorted by value, behind a table that rules out most values."""
-
-    def __init__(self, items: pa.Table, segment: int):
-        self.segment = segment
-        self._rows = np.flatnonzero(items["segment"].to_numpy() == segment)
-        values = np.frombuffer(b"".join(items["signature"].take(self._rows).to_pylist()), np.uint32)
-        self._coordinates = len(values) // len(self._rows)
-        keys = self._keys(values, np.arange(len(values)))
-        self._order = np.argsort(keys)
-        self._sorted_keys = keys[self._order]
-        self._occupied = np.zeros(2 ** (_SLOTS_PER_VALUE * len(values)).bit_length(), bool)
-        self._occupied[values & (len(self._occupied) - 1)] = True
-
-    def _keys(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return values[places].astype(np.int64) * self._coordinates + places % self._coordinates
-
-    def colliding(self, signatures: np.ndarray) -> Iterator[int]:
-        """The rows of the items that agree with one of the signatures in some coordinate."""
-        values = signatures.ravel()
-        keys = self._keys(values, np.flatnonzero(self._occupied.take(values & (len(self._occupied) - 1))))
-        starts = self._sorted_keys.searchsorted(keys)
-        for start in set(starts[self._sorted_keys.take(starts, mode="clip") == keys].tolist()):
-            end = self._sorted_keys.searchsorted(self._sorted_keys[start], "right")
-            yield from self._rows[self._order[start:end] // self._coordinates].tolist()
-
-
-def _search(rule: Containment, block: Broadcast, texts: Iterator[tuple]) -> Iterator[tuple]:
-    items = block.value
-    partitions = [_SizePartition(items, segment) for segment in sorted(items["segment"].unique().to_pylist())]
+        if words := folded_words(text):
+            sketch = rule.sketch_item(words)
+            yield item_id, text, *sketch.partition, sketch.signatures.tobytes(), *sketch.postings()
+
+
+def _search(rule: Containment, shared: Broadcast, texts: Iterator[tuple]) -> Iterator[tuple]:
+    items = shared.value
+    partitions = sorted(set(map(Partition, *(items[name].to_pylist() for name in Partition._fields))))
+    indexes = {partition: SignatureIndex(items, partition) for partition in partitions}
     for key, doc_id, text in texts:
         words = folded_words(text)
-        candidates = set(_candidates(rule, partitions, shingle_hashes(words, rule.shingle_words)))
-        shingles = shingle_set(words, rule.shingle_words) if candidates else None
-        for row in candidates:
-            wanted = shingle_set(folded_words(items["text"][row].as_py()), rule.shingle_words)
-            shared = len(wanted & shingles)
-            if 100 * shared >= rule.percent * len(wanted):
-                yield key, doc_id, items["item_id"][row].as_py(), len(wanted), shared, shared / len(wanted)
-
-
-def _candidates(rule: Containment, partitions: list[_SizePartition], hashes: np.ndarray) -> Iterator[int]:
-    """Each partition's segments are sketched by merging those of the partition below it."""
-    for start in range(0, len(hashes), _SHINGLES_AT_A_TIME):
-        signatures, segment = rule.permuted(hashes[start : start + _SHINGLES_AT_A_TIME]), 1
-        for partition in partitions:
-            signatures, segment = _minima(signatures, partition.segment // segment), partition.segment
-            yield from partition.colliding(signatures)
-
-
-def _minima(rows: np.ndarray, segment: int) -> np.ndarray:
-    """The minima of every so many rows, and of those left over."""
-    whole = len(rows) - len(rows) % segment
-    minima = rows[:whole].reshape(-1, segment, rows.shape[1]).min(axis=1)
-    return minima if whole == len(rows) else np.concatenate([minima, rows[whole:].min(axis=0, keepdims=True)])
+        sketches = rule.sketch_document(words, partitions)
+        if rows := {row for sketch in sketches for row in indexes[sketch.partition].colliding(sketch.signatures)}:
+            candidates = ((items["text"][row].as_py(), items["item_id"][row].as_py()) for row in rows)
+            yield from ((key, doc_id, *match) for match in _contained(rule, words, candidates))
+
+
+def _post_documents(
+    rule: Containment, partitions: list[Partition], sieve: Sieve, texts: Iterator[tuple]
+) -> Iterator[tuple]:
+    for key, doc_id, text in texts:
+        postings = [sketch.postings(sieve.passes) for sketch in rule.sketch_document(folded_words(text), partitions)]
+        if any(len(lists) for lists, _ in postings):
+            yield key, doc_id, text, *map(np.concatenate, zip(*postings))
+
+
+def _verify(rule: Containment, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        _, key, doc_id, text, _ = next(group)
+        yield from ((key, doc_id, *match) for match in _contained(rule, folded_words(text), (row[3:] for row in group)))
+
+
+def _contained(rule: Containment, words: list[bytes], candidates: Iterable[tuple[bytes, int]]) -> Iterator[tuple]:
+    shingles = cache(partial(shingle_set, words))
+    for text, item_id in candidates:
+        item = folded_words(text)
+        wanted = shingle_set(item, rule.shingle_words)
+        shared = len(wanted & shingles(rule.width(item)))
+        if 100 * shared >= rule.percent * len(wanted):
+            yield item_id, len(wanted), shared, shared / len(wanted)

@@ -1,5 +1,6 @@
 import pytest
 
+from hostmetrics.llm.batches import map_values
 from hostmetrics.llm.decontamination import drop_contaminated, find_benchmark_items
 from tests.llm.corpora import edited, make_documents, prose, with_clashing_columns
 from tests.support import make_table, physical_plan, values
@@ -9,14 +10,15 @@ def make_benchmark(spark, items):
     return with_clashing_columns(make_table(spark, items, "item_id long, text string"))
 
 
-def shingles(text: str | None) -> set:
+def shingles(text: str | None, width: int = 5) -> set:
     words = (text or "").lower().split()
-    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
 
 
-@pytest.mark.parametrize("block_bytes", [2**24, 8000])
-def test_matches_are_those_of_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [2**24, 8000])
+def test_matches_are_those_of_brute_force_in_one_scan(spark, broadcast_bytes):
     items = {size: prose(size, size) for size in (3, 5, 6, 9, 14, 20, 21, 24, 36, 37, 59, 130, 1000)} | {0: None, 1: ""}
+    items |= {-size: prose(size + 70, size) for size in (1, 2, 4)}
     texts = [None, "", prose(7, 3000), items[3], items[59].upper()]
     for seed, item in enumerate(filter(None, items.values())):
         words = item.split()
@@ -24,7 +26,7 @@ def test_matches_are_those_of_brute_force(spark, block_bytes):
         for passage in (item, edited(item, seed, 1), " ".join(words[2:]), first, f"{second} {prose(8, 500)} {first}"):
             texts.append(f"{prose(-seed - 5000, 41 * seed)}\n{passage} {prose(seed + 6000, 300)}")
     texts.append(f"{prose(9, 100_000)} {items[14]}")
-    sets = [shingles(text) for text in texts]
+    sets = [set().union(*(shingles(text, width) for width in range(1, 6))) for text in texts]
     expected = {
         (doc_id, item_id, len(wanted), len(wanted & found))
         for item_id, wanted in ((item_id, shingles(item)) for item_id, item in items.items())
@@ -32,17 +34,22 @@ def test_matches_are_those_of_brute_force(spark, block_bytes):
         if wanted and 10 * len(wanted & found) >= 8 * len(wanted)
     }
     docs, benchmark = make_documents(spark, dict(enumerate(texts))), make_benchmark(spark, list(items.items()))
-    matches = find_benchmark_items(docs, benchmark, block_bytes=block_bytes)
+    reads = spark.sparkContext.accumulator(0)
+    docs = docs.withColumn("text", map_values(docs["text"], lambda text: reads.add(1) or text, "string"))
+    matches = find_benchmark_items(docs, benchmark, broadcast_bytes=broadcast_bytes)
     assert sorted(values(matches, "doc_id", "item_id", "n_item_shingles", "n_shared")) == sorted(expected)
     assert {(len(texts) - 1, 14, 10, 10), (27, 14, 10, 8)} <= expected
     assert "Exchange" not in physical_plan(matches)
+    assert reads.value == len(texts)
 
 
-def test_repeated_rows_and_missing_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**24, 0])
+def test_repeated_rows_and_missing_ids(spark, broadcast_bytes):
     item = prose(1, 30)
     benchmark = make_benchmark(spark, [(None, item), (None, item)])
     docs = make_documents(spark, [(1, item), (1, item), (None, item), (None, "clean"), (2, None), (2, None)])
-    matches = values(find_benchmark_items(docs, benchmark), "doc_id", "item_id", "containment")
+    found = find_benchmark_items(docs, benchmark, broadcast_bytes=broadcast_bytes)
+    matches = values(found, "doc_id", "item_id", "containment")
     assert sorted(matches, key=str) == [(1, None, 1.0), (1, None, 1.0), (None, None, 1.0)]
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
