@@ -18,11 +18,15 @@ _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16"
 _SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030"}
 
 
+class PayloadTooLarge(Exception):
+    """A payload inflates to more than a task should hold."""
+
+
 def payload_text(http_headers: str | None, payload: bytes) -> str | None:
     """The payload without its chunking and compression, read in its declared character set, or else as UTF-8.
 
     Bytes that the character set lacks are replaced, and a payload that the crawler cut short gives what there is. One
-    that can't be inflated, with gzip or deflate and within ``MAX_INFLATED_BYTES``, has no text.
+    that neither gzip nor deflate can inflate has no text. One that inflates beyond ``MAX_INFLATED_BYTES`` is an error.
     """
     head = http_headers or ""
     for coding in reversed([*_listed(head, "content-encoding"), *_listed(head, "transfer-encoding")]):
@@ -55,7 +59,9 @@ def _inflated(payload: bytes, coding: str) -> bytes | None:
             data = zlib.decompressobj(window).decompress(payload, MAX_INFLATED_BYTES + 1)
         except zlib.error:
             continue
-        return data if len(data) <= MAX_INFLATED_BYTES else None
+        if len(data) > MAX_INFLATED_BYTES:
+            raise PayloadTooLarge(f"inflates to more than {MAX_INFLATED_BYTES} bytes")
+        return data
     return None
 
 

@@ -1,10 +1,10 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``.
 
-Files are opened with Arrow's file systems, so a path may be local, ``hdfs://``, ``s3://`` or ``gs://``.
+``read_warc`` and ``write_warc`` resolve a path as Spark does, so one without a scheme lies on the default file system.
+Files are then opened with Arrow, which knows local and mounted disks, HDFS, S3, Google Cloud Storage and Azure.
 """
 
 import json
-import os
 import re
 import uuid
 import zlib
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from gzip import BadGzipFile
 from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,9 +30,10 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hostmetrics.llm.warc.http_payloads import payload_text
+from hostmetrics.llm.warc.http_payloads import PayloadTooLarge, payload_text
 from hostmetrics.llm.warc.predicates import can_evaluate, evaluate
 from hostmetrics.llm.warc.records import encode_record, scan_range, split_block
+from hostmetrics.sources.folders import SharedPath
 
 # The columns that stand for standard headers.
 HEADER_COLUMNS = {
@@ -68,7 +70,8 @@ def read_warc(
 
     A task reads about ``split_bytes``. Larger files are shared out if their records are compressed one by one.
 
-    A missing header is null. An empty folder or file gives no rows, and a damaged file fails the job by name.
+    A missing header is null. An empty folder or file gives no rows, and a damaged file fails the job by name. So does
+    a record whose text would not fit into memory; a condition on ``record_id`` then leaves it out.
     """
     options = {
         "payloads": payloads,
@@ -77,18 +80,28 @@ def read_warc(
         "header_columns": json.dumps(dict(header_columns or {})),
         "min_partitions": spark.sparkContext.defaultParallelism,
     }
+    location = _checked(SharedPath(spark, path))
     # Spark plans a scan anew only if it has a filter to push, and else reuses the last plan with that one's filters.
-    return _with_source(spark).read.format("warc").options(**options).load(path).where("path IS NOT NULL")
+    return _with_source(spark).read.format("warc").options(**options).load(location).where("path IS NOT NULL")
 
 
 def write_warc(records: DataFrame, folder: str, level: int | None = _LEVEL, file_bytes: int = _FILE_BYTES) -> None:
     """Add the rows to a folder as records, compressed one by one unless ``level`` is None.
 
     It writes whichever of the ``HEADER_COLUMNS``, ``headers``, ``http_headers`` and ``payload`` the rows have, and
-    leaves out null headers. Files appear only once all tasks have succeeded, so a repeated task adds nothing twice.
+    leaves out null headers. Files appear only once all tasks have succeeded, so a repeated task adds nothing twice,
+    and a job that fails leaves nothing behind.
     """
-    _with_source(records.sparkSession)
-    records.write.format("warc").options(level=json.dumps(level), file_bytes=file_bytes).mode("append").save(folder)
+    target = SharedPath(_with_source(records.sparkSession), folder)
+    target.make_folder()
+    writer = records.write.format("warc").options(level=json.dumps(level), file_bytes=file_bytes)
+    writer.mode("append").save(_checked(target))
+
+
+def _checked(path: SharedPath) -> str:
+    """The path's full location. Fails here, and not in some task, if Arrow can't open it."""
+    _resolve(location := path.resolved())
+    return location
 
 
 def _with_source(spark: SparkSession) -> SparkSession:
@@ -192,40 +205,50 @@ class WarcReader(DataSourceReader):
                         if needs_text:
                             row["text"] = payload_text(row["http_headers"], row["payload"])
                         yield row
+        except PayloadTooLarge as error:
+            raise PayloadTooLarge(f"record {headers.get('warc-record-id')} of {path} {error}") from error
         except (BadGzipFile, EOFError, ValueError, zlib.error) as error:
             raise ValueError(f"{path} is damaged: {error}") from error
 
 
 @dataclass
 class _Drafts(WriterCommitMessage):
-    """The files of one task. Until the job commits, each has an underscore in front, which hides it from readers."""
+    """The files of one task."""
 
     names: list[str]
 
 
 class WarcWriter(DataSourceArrowWriter):
+    """Tasks write into a new folder of the job's own, under names that an underscore hides from readers."""
+
     def __init__(self, location: str, level: int | None, file_bytes: int):
         self._location, self._level, self._file_bytes = location, level, file_bytes
+        self._drafts = f"{location}/_drafts-{uuid.uuid4().hex}"
+        file_system, drafts = _resolve(self._drafts)
+        file_system.create_dir(drafts)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
-        file_system, folder = _resolve(self._location)
-        file_system.create_dir(folder)
+        file_system, drafts = _resolve(self._drafts)
         records = (self._encode(row) for batch in iterator for row in batch.to_pylist())
         names = []
         for record in records:
             names.append(f"{uuid.uuid4().hex}.warc{'' if self._level is None else '.gz'}")
-            with file_system.open_output_stream(f"{folder}/_{names[-1]}", None, _BUFFER_BYTES) as file:
+            with file_system.open_output_stream(f"{drafts}/_{names[-1]}", None, _BUFFER_BYTES) as file:
                 written = file.write(record)
                 while written < self._file_bytes and (record := next(records, None)):
                     written += file.write(record)
         return _Drafts(names)
 
     def commit(self, messages: list[_Drafts]) -> None:
-        file_system, folder = _resolve(self._location)
-        file_system.create_dir(folder)
-        names = [name for drafts in messages for name in drafts.names]
+        (file_system, drafts), (_, folder) = _resolve(self._drafts), _resolve(self._location)
+        names = [name for message in messages for name in message.names]
         with ThreadPoolExecutor() as pool:
-            list(pool.map(lambda name: file_system.move(f"{folder}/_{name}", f"{folder}/{name}"), names))
+            list(pool.map(lambda name: file_system.move(f"{drafts}/_{name}", f"{folder}/{name}"), names))
+        file_system.delete_dir(drafts)
+
+    def abort(self, messages: list[_Drafts | None]) -> None:
+        file_system, drafts = _resolve(self._drafts)
+        file_system.delete_dir(drafts)
 
     def _encode(self, row: dict) -> bytes:
         headers = {header: row[column] for column, header in HEADER_COLUMNS.items() if row.get(column) is not None}
@@ -237,9 +260,14 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", location))
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+    """Hadoop writes a location's path as it is, where Arrow would expect it percent-encoded."""
+    if not (parts := re.fullmatch(r"([a-z][a-z0-9+.-]*):(//[^/]*)?(.*)", location, re.DOTALL)):
+        raise ValueError(f"{location} names no file system; give its scheme, or use read_warc and write_warc")
+    scheme, authority, path = parts.groups("//")
+    try:
+        return fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{authority}{quote(path)}")
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"archives can't lie at {location}, because Arrow can't open it: {error}") from error
 
 
 def _splits(file: fs.FileInfo, split_bytes: float) -> list[_Split]:

@@ -13,7 +13,7 @@ from hostmetrics.llm.warc import http_payloads
 from hostmetrics.llm.warc.pages import archive_pages, read_page_records, restore_pages
 from hostmetrics.llm.warc.predicates import evaluate
 from hostmetrics.llm.warc.records import encode_record, scan_range, scan_records
-from hostmetrics.llm.warc.source import read_warc, write_warc
+from hostmetrics.llm.warc.source import WarcWriter, read_warc, write_warc
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import make_table, values
 
@@ -163,10 +163,42 @@ def test_payloads_are_decoded_as_they_were_sent(transfer):
     assert http_payloads.payload_text(head and f"HTTP/1.1 200 OK\r\n{head}", payload) == text
 
 
-def test_a_payload_that_inflates_too_far_has_no_text(monkeypatch):
-    monkeypatch.setattr(http_payloads, "MAX_INFLATED_BYTES", 1000)
-    texts = [http_payloads.payload_text("Content-Encoding: gzip", gzip.compress(b"a" * size)) for size in (1000, 1001)]
-    assert texts == ["a" * 1000, None]
+def test_a_payload_that_inflates_too_far_fails_by_name_and_can_be_left_out(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip"
+    for name, size in {"fine": 3, "bomb": http_payloads.MAX_INFLATED_BYTES + 1}.items():
+        headers = {"WARC-Record-ID": name, "Content-Type": "application/http; msgtype=response"}
+        record = encode_record(headers, head + b"\r\n\r\n" + gzip.compress(b"a" * size, 1), None)
+        (tmp_path / f"{name}.warc").write_bytes(record)
+    records = read_warc(spark, str(tmp_path), payloads=False, texts=True)
+    with pytest.raises(Exception, match=r"record bomb of .*bomb\.warc inflates to more than"):
+        records.collect()
+    assert values(records.where("record_id != 'bomb'"), "text") == ["aaa"]
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop, records = spark._jsc.hadoopConfiguration(), spark.sql("SELECT binary('x') AS payload")
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.archives.link./shared", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://archives/")
+    try:
+        write_warc(records, "/shared/a b%20#c")
+        assert values(read_warc(spark, "/shared/a b%20#c"), "payload") == [b"x"]
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+    assert len(list(tmp_path.glob("a b%20#c/*"))) == 1
+
+
+@pytest.mark.parametrize(("location", "reason"), [("/some/disk", "names no file system"), ("ftp://a/b", "can't open")])
+def test_a_place_that_tasks_might_not_share_is_refused(location, reason):
+    with pytest.raises(ValueError, match=reason):
+        WarcWriter(location, None, 100)
+
+
+def test_a_failed_write_leaves_no_drafts(spark, tmp_path):
+    payload = "binary(if(id = 39999, raise_error('disk on fire'), string(id))) AS payload"
+    with pytest.raises(Exception, match="disk on fire"):
+        write_warc(spark.range(40_000, numPartitions=2).selectExpr(payload), str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_a_crawl_is_read_as_text(spark, tmp_path):
