@@ -4,13 +4,16 @@ A sketch keeps every shingle hash that lies in the lowest ``1 / scale`` of the h
 in all documents or in none, and a sketch grows with its text. That makes the share of one sketch found in another a
 fair estimate of containment however unequal the texts are, and lets sketches be merged or thinned without the texts.
 
-A sketch is an ascending array of distinct 63-bit numbers. Sketches can be compared only at the same settings.
+A sketch is an ascending array of distinct 63-bit numbers. Sketches can be compared only at the same settings. That
+of a short text may be empty and then says nothing, so a fingerprint has a digest of the words beside its sketch.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
+from hostmetrics.functions import as_column
 from hostmetrics.llm.batches import map_values
 from hostmetrics.llm.corpus import utf8
 from hostmetrics.llm.shingles import folded_words, shingle_hashes, sorted_distinct
@@ -26,18 +29,34 @@ def sketch(text: Column | str, scale: int = 8, shingle_words: int = 5) -> Column
     columns play no part. A null or empty text has an empty sketch, and so may a text of a few words.
     """
     threshold = _threshold(scale)
+    return map_values(utf8(text), lambda data: _hashes(folded_words(data), shingle_words, threshold), "array<long>")
 
-    def sketch_text(content: bytes) -> np.ndarray:
-        hashes = (shingle_hashes(folded_words(content), shingle_words) >> np.uint64(1)).view(np.int64)
-        return sorted_distinct(hashes[hashes <= threshold])
 
-    return map_values(utf8(text), sketch_text, "array<long>")
+def fingerprint(text: Column | str, scale: int = 8, shingle_words: int = 5) -> Column:
+    """A struct of the ``digest`` of a whole text's words and the ``hashes`` of its ``sketch``.
+
+    A null text is an empty one, and a long one is read whole. Each row is taken by itself, so repeated rows get equal
+    fingerprints, other columns play no part, and no rows give no rows.
+    """
+    threshold = _threshold(scale)
+
+    def describe(data: bytes) -> tuple[str, np.ndarray]:
+        words = folded_words(data)
+        return xxh3_128_hexdigest(b" ".join(words)), _hashes(words, shingle_words, threshold)
+
+    return map_values(utf8(text), describe, "struct<digest string, hashes array<long>>")
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of the part's shingles that the whole has. An empty sketch is only in another empty one."""
-    shared = F.size(F.array_intersect(part, whole))
-    return F.coalesce(F.try_divide(shared, F.size(part)), (F.size(whole) == 0).cast("double"))
+    """The estimated share of the part's shingles that the whole has. An empty sketch is no evidence, and gives 0."""
+    shared = F.array_size(F.array_intersect(part, whole))
+    return F.coalesce(F.try_divide(shared, F.array_size(part)), F.lit(0.0))
+
+
+def likeness(one: Column | str, other: Column | str) -> Column:
+    """1 for the fingerprints of texts with the same words, and else the first one's ``containment`` in the other."""
+    one, other = as_column(one), as_column(other)
+    return F.when(one["digest"] == other["digest"], 1.0).otherwise(containment(one["hashes"], other["hashes"]))
 
 
 def merge(one: Column | str, other: Column | str) -> Column:
@@ -55,6 +74,11 @@ def as_text(hashes: Column | str) -> Column:
     return F.array_join(F.transform(hashes, F.hex), ",")
 
 
+def fingerprint_text(printed: Column | str) -> Column:
+    """A fingerprint as a string: its digest, a colon, and its sketch."""
+    return F.concat_ws(":", as_column(printed)["digest"], as_text(as_column(printed)["hashes"]))
+
+
 def containment_in_corpus(docs: DataFrame, corpus: DataFrame, scale: int = 8, shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_hashes`` and ``containment``: how much of each document another corpus has, in any of its texts.
 
@@ -68,6 +92,11 @@ def containment_in_corpus(docs: DataFrame, corpus: DataFrame, scale: int = 8, sh
     return looked_up.groupBy("doc_id").agg(F.count("hash").alias("n_hashes"), share.alias("containment"))
 
 
+def _hashes(words: list[bytes], shingle_words: int, threshold: int) -> np.ndarray:
+    hashes = (shingle_hashes(words, shingle_words) >> np.uint64(1)).view(np.int64)
+    return sorted_distinct(hashes[hashes <= threshold])
+
+
 def _threshold(scale: int) -> int:
     if scale < 1:
         raise ValueError(f"the scale must be at least 1, not {scale}")

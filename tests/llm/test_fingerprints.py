@@ -1,11 +1,39 @@
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from hostmetrics.llm.fingerprints import as_text, containment, containment_in_corpus, merge, sketch, thin
+from hostmetrics.llm.fingerprints import (
+    as_text,
+    containment,
+    containment_in_corpus,
+    fingerprint,
+    fingerprint_text,
+    likeness,
+    merge,
+    sketch,
+    thin,
+)
 from tests.llm.corpora import by_id, make_documents, prose
 from tests.support import make_table, values
 
 
+def plain_sketch(text: str) -> set[int]:
+    """Hash every shingle by itself, and keep those in the lowest eighth."""
+    words, hashes = text.encode().lower().split(), set()
+    for start in range(max(len(words) - 4, bool(words))):
+        state = 0
+        for word in words[start : start + 5]:
+            state = (state + xxh3_64_intdigest(word)) * 0x9E3779B97F4A7C15 % 2**64
+        hashes.add((state ^ state >> 32) * 0xBF58476D1CE4E5B9 % 2**64 // 2)
+    return {value for value in hashes if value < 2**63 // 8}
+
+
+def plain_likeness(one: str, other: str) -> float:
+    if one.encode().lower().split() == other.encode().lower().split():
+        return 1
+    return len(plain_sketch(one) & plain_sketch(other)) / max(len(plain_sketch(one)), 1)
+
+
 def sketched_pairs(spark, pairs):
     texts = make_table(spark, pairs, "one string, other string")
     return texts.withColumns({"a": sketch("one"), "b": sketch("other")})
@@ -31,11 +59,19 @@ def test_sketches_merge_and_thin_without_the_texts(spark):
 def test_equal_empty_and_missing_texts(spark):
     text = prose(4, 100)
     pairs = sketched_pairs(spark, [(text, text.upper()), (None, ""), ("", text), (text, None)])
-    assert values(pairs, containment("a", "b")) == [1, 1, 0, 0]
+    assert values(pairs, containment("a", "b")) == [1, 0, 0, 0]
+    assert values(pairs, likeness(fingerprint("one"), fingerprint("other"))) == [1, 1, 0, 0]
     assert values(pairs, as_text("a") == as_text("b")) == [True, True, False, False]
     assert values(sketched_pairs(spark, []), "a") == []
 
 
+def test_short_texts_are_alike_only_by_evidence(spark):
+    texts = [(prose(n, n % 40), prose(n + n % 2, n % 40)) for n in range(200)]
+    printed = sketched_pairs(spark, texts).withColumns({"x": fingerprint("one"), "y": fingerprint("other")})
+    found = values(printed, "a", likeness("x", "y"), fingerprint_text("x") == fingerprint_text("y"))
+    assert found == [(sorted(plain_sketch(one)), one == other, one == other) for one, other in texts]
+
+
 def test_a_corpus_contains_what_any_of_its_texts_has(spark):
     corpus = make_documents(spark, {1: prose(5, 2000), 2: prose(6, 2000), 3: None})
     stitched = f"{prose(5, 1000)} {prose(6, 1000)}"
