@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostmetrics.llm.sieve import Sieve
 from hostmetrics.llm.text_statistics import STATISTICS, text_statistics
 from hostmetrics.sources.scratch import materialize
 
@@ -68,6 +69,12 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", text_statistics().alias("statistics")))
 
 
+def describe_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``describe_documents`` for a fit alone. It spares nearly all texts without a label, and shuffles none."""
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    return describe_documents(docs.where(Sieve(labels.select(key.alias("key")), "key").condition(key)))
+
+
 def fit_quality_model(
     described: DataFrame, labels: DataFrame, n_features: int = 256, bandwidth: float = 8.0, ridge: float = 0.03
 ) -> QualityModel:

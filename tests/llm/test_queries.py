@@ -3,17 +3,21 @@
 import html
 import re
 import zlib
+from collections import defaultdict
 from hashlib import sha256
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from hostmetrics.definitions import sql_definition
 from hostmetrics.llm import queries
+from hostmetrics.llm.text_statistics import _statistics
 from tests.llm.corpora import by_id, make_documents
 from tests.llm.test_repeats import brute_force
-from tests.support import assert_same_rows, values
+from tests.llm.test_warc import PAGES, digest
+from tests.support import assert_same_rows, make_table, values
 
 
 @pytest.fixture(scope="module")
@@ -26,11 +30,109 @@ def column(folder: str, table: str, name: str) -> dict:
     return dict(zip(rows[0].to_pylist(), rows[name].to_pylist()))
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_components, queries.copied_passages])
-def test_a_query_equals_its_sql(spark, folder, query):
+def defined(folder: str, name: str):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
-        assert_same_rows(query(spark, folder), connection.sql(sql_definition(query.__name__)).to_arrow_table())
+        return connection.sql(sql_definition(name)).to_arrow_table()
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicate_components, queries.copied_passages, queries.collocations])
+def test_a_query_equals_its_sql(spark, folder, query):
+    assert_same_rows(query(spark, folder), defined(folder, query.__name__))
+
+
+def test_common_notices_stand_where_their_sql_finds_them(spark, folder):
+    expected, report = defined(folder, "common_notices"), queries.license_findings(spark, folder).toArrow()
+    assert_same_rows(report.select(expected.column_names), expected)
+    assert {"gpl-3", "all-rights-reserved"} < set(report["labels"].to_pylist())
+
+
+def test_archived_pages_are_those_of_a_dictionary_of_payloads(spark, folder, tmp_path):
+    pages = column(folder, "pages", "html")
+    pages |= {page_id * (-1) ** page_id * 1000: page for page_id, page in pages.items() if page_id % 3}
+    rows = [(page_id, "u", page) for page_id, page in pages.items()]
+    make_table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    holders = {page: page_id for page_id, page in sorted(pages.items())}
+    records = queries.archived_pages(spark, str(tmp_path))
+    kinds = {n: ("response", None) if holders[page] == n else ("revisit", holders[page]) for n, page in pages.items()}
+    expected = {n: (len(page.encode()), digest(page), *kinds[n]) for n, page in pages.items()}
+    assert by_id(records, *records.columns[1:]) == expected
+
+
+def rising_to(function, goal: float, low: float, high: float) -> float:
+    for _ in range(200):
+        low, high = ((low + high) / 2, high) if function((low + high) / 2) < goal else (low, (low + high) / 2)
+    return high
+
+
+def test_the_mix_has_the_targets_and_rates_that_bisection_finds(spark, folder):
+    texts, members = column(folder, "documents", "text"), defaultdict(list)
+    for doc_id, source in column(folder, "documents", "source").items():
+        members[source].append(doc_id)
+    sizes = {source: np.array([len(texts[n].encode().split()) for n in members[source]]) for source in sorted(members)}
+    totals, weights = np.array([words.sum() for words in sizes.values()]), np.resize([5, 2, 1], len(sizes))
+    level = rising_to(lambda it: np.minimum(it * weights, 2 * totals).sum(), 1.5 * totals.sum(), 0, totals.sum())
+    mix = by_id(queries.source_mix(spark, folder), "size", "source_size", "target", "rate", "taken")
+    for (source, words), target in zip(sizes.items(), np.minimum(level * weights, 2 * totals)):
+
+        def rates(tilt: float) -> np.ndarray:
+            return np.exp(np.minimum(tilt * words, np.log(2)))
+
+        expected = rates(rising_to(lambda tilt: rates(tilt) @ words, target, -10, 10))
+        size, source_size, its_target, rate, taken = np.array([mix[n] for n in members[source]]).T
+        assert (size == words).all() and set(source_size) == {words.sum()} and its_target == pytest.approx(target)
+        assert rate == pytest.approx(expected, abs=1e-3) and (abs(taken - expected * words) <= words).all()
+        assert taken.sum() == pytest.approx(target, rel=0.01)
+
+
+def test_quality_scores_are_those_of_refitting_without_each_example(spark, folder):
+    texts, labels = column(folder, "documents", "text"), column(folder, "labels", "quality")
+    statistics = np.array([_statistics(text.encode()) for text in texts.values()])
+    trains = np.array([n in labels and zlib.crc32(str(n).encode()) % 5 != 0 for n in texts])
+    known, y = statistics[trains], np.array([labels.get(n, 0) for n in texts])[trains]
+    standard = (statistics - known.mean(axis=0)) / np.where(known.std(axis=0) > 1e-9, known.std(axis=0), 1)
+    angles = standard @ np.random.default_rng(0).standard_normal((known.shape[1], 128)) / 8
+    features = np.hstack([np.cos(angles), np.sin(angles)]) / 128**0.5
+    examples = features[trains]
+
+    def fit(rows: np.ndarray) -> np.ndarray:
+        """Ridge regression by conjugate gradients."""
+        chosen, weights = examples[rows], np.zeros(256)
+        residual = direction = chosen.T @ (y[rows] - y.mean())
+        while (error := residual @ residual) > 1e-22:
+            image = chosen.T @ (chosen @ direction) + 0.03 * direction
+            step = error / (direction @ image)
+            weights, residual = weights + step * direction, residual - step * image
+            direction = residual + residual @ residual / error * direction
+        return weights
+
+    places = np.arange(len(y))
+    left_out = np.array([y.mean() + examples[n] @ fit(places != n) for n in places]).clip(-1, 2).round(3)
+    steps = np.unique(left_out)
+    seen, good = (np.append(0, [weight[left_out <= step].sum() for step in steps]) for weight in (y**0, y))
+    curve = [
+        max(((good[n + 1 :] - good[first]) / (seen[n + 1 :] - seen[first])).min() for first in range(n + 1))
+        for n in range(len(steps))
+    ]
+    expected = dict(zip(texts, np.interp(y.mean() + features @ fit(places), steps, curve)))
+    assert by_id(queries.quality_scores(spark, folder), "score") == pytest.approx(expected, abs=1e-3)
+
+
+def test_secret_findings_are_those_of_plain_patterns(spark, folder):
+    patterns = {
+        "assign": (r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+
+    def findings(text: str) -> tuple:
+        matches = ((kind, match) for kind, (pattern, _) in patterns.items() for match in re.finditer(pattern, text))
+        spans = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= patterns[kind][1]]
+        listed = ",".join("{}:{}:{}".format(*span) for span in sorted(spans, key=lambda span: span[1]))
+        return *(listed.count(kind) for kind in patterns), sha256(listed.encode()).hexdigest(), listed
+
+    report, texts = queries.secret_findings(spark, folder), column(folder, "documents", "text")
+    assert by_id(report, *report.columns[1:]) == {doc_id: findings(text) for doc_id, text in texts.items()}
 
 
 def test_repeated_bytes_equal_brute_force(spark, folder):
