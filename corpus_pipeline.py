@@ -14,7 +14,7 @@ from hostmetrics.llm.corpus import load_corpus_table
 from hostmetrics.llm.decontamination import drop_contaminated
 from hostmetrics.llm.mixing import apply_mix
 from hostmetrics.llm.near_duplicates import drop_near_duplicates
-from hostmetrics.llm.quality import describe_documents, drop_low_quality
+from hostmetrics.llm.quality import describe_labelled, drop_low_quality
 from hostmetrics.llm.recipe import fit_on_training_labels, plan_standard_mix
 from hostmetrics.llm.secret_scan import mask_secrets
 from hostmetrics.session import create_session
@@ -22,33 +22,48 @@ from hostmetrics.sources.scratch import finish_phase
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that score below 0.3. Each is judged by its text, and without any usable label all stay."""
-    model = fit_on_training_labels(describe_documents(docs), load_corpus_table(spark, sf_dir, "labels"))
+    """Drop the rows that score below 0.3. Without any usable label all stay.
+
+    Each row is judged by its whole text alone, however long, so repeated rows fare alike. Null and empty texts get one
+    and the same score, and go where the labels mark such texts as bad.
+    """
+    labels = load_corpus_table(spark, sf_dir, "labels")
+    model = fit_on_training_labels(describe_labelled(docs, labels), labels)
     return drop_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group at 80% similarity of five-word shingles, and one row of a repeated id.
 
-    Documents without words or without an id are in no group and stay.
+    Null and empty texts, and documents without an id, are in no group and stay. Long texts are compared whole.
     """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of the documents, with or without an id, that hold 80% of a benchmark item's five-word shingles."""
+    """Drop all rows of the documents, with or without an id, that hold 80% of a benchmark item's five-word shingles.
+
+    Null and empty texts stay. A long text goes even if the item is its very end.
+    """
     return drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked and ``n_chars`` counted again. A null text stays null, as its count."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with its secrets masked and ``n_chars``, if there is such a column, counted again.
+
+    A null text stays null, as does its count, and an empty one stays empty. A long text is masked to its end.
+    """
+    masked = mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that the sources meet their targets.
 
-    A null source is a source of its own, an empty text is taken once, and rows that repeat an id are one document.
+    A null source is a source of its own, and rows that repeat an id are one document. A null or empty text is taken
+    once, and a long one whole or not at all.
     """
     return apply_mix(docs, plan_standard_mix(docs))
 
