@@ -7,12 +7,13 @@
    make a neighbourhood, so a document travels about once and not once per list.
 4. Neighbourhoods are cut into blocks of bounded size. A task counts collisions by skip merging, confirms the pairs
    above the threshold on their full shingle sets, and reports only links that join two groups.
-5. Where a neighbourhood has several blocks, the members that didn't end up with the hub meet the other blocks too.
-6. Where those strays are many, as with pages that share most of their text as boilerplate, the neighbourhood is first
-   broken up by an exact filter (see ``rare_shingles``), and steps 4 and 5 are taken on its parts.
+5. Where a neighbourhood has several blocks, the members that didn't end up with the hub meet the other blocks too:
+   first as signatures (see ``screening``), and with their texts only where those collide often enough.
+6. Where those strays are very many, or collide with many others, as do pages that are mostly the same boilerplate, the
+   neighbourhood is instead broken up by an exact filter (see ``rare_shingles``), and its parts take steps 4 and 5.
 
-Pairs never become rows. Only a large family of strays that have hardly any rare shingles takes quadratic work, and
-that is spread over tiles of two blocks.
+Pairs never become rows. Only a large family of strays that have hardly any rare shingles takes quadratic work. That
+work is on signatures alone, and is spread over tasks of bounded size.
 """
 
 from collections.abc import Iterator
@@ -27,14 +28,15 @@ from pyspark.sql import functions as F
 from hostmetrics.llm.batches import map_rows
 from hostmetrics.llm.corpus import document_bytes, one_row_per_document
 from hostmetrics.llm.rare_shingles import rare_shingle_neighbourhoods
+from hostmetrics.llm.screening import BLOCKS_PER_SCREEN, screened_seats
 from hostmetrics.llm.shingles import folded_words, shingle_hashes, sorted_distinct
 from hostmetrics.llm.skip_merge import Similarity, link_groups
 from hostmetrics.operators.graphs import connected_components
 from hostmetrics.sources.scratch import finish_phase
 
 BLOCK_SHINGLES = 2**16
-# Each block of strays costs a copy of its neighbourhood. Beyond so many, breaking the neighbourhood up is cheaper.
-_CROWD_BLOCKS = 8
+# Where meeting the strays would copy each text or signature more often, breaking the neighbourhood up is cheaper.
+_CROWD_COPIES = 8
 
 
 def near_duplicate_groups(
@@ -138,34 +140,28 @@ def _components(
         .withColumn("label", F.coalesce("own", "doc_id"))
     )
     strays = divided.join(components.toDF("hub", "hubs"), "hub", "left").where("label != coalesce(hubs, hub)")
-    strays = finish_phase(strays.selectExpr("hub", "doc_id", "weight", "blocks AS host_blocks", "label", "text"))
+    strays = finish_phase(strays.select("hub", "doc_id", "weight"))
     if strays.isEmpty():
         return components
     parties = _in_blocks(strays, block_shingles).withColumnsRenamed({"block": "visit", "blocks": "visits"})
     visits = finish_phase(parties.select("hub", "visits").distinct())
-    is_crowded = F.lit(known is None) & (F.col("visits") > _CROWD_BLOCKS)
-    hosts = divided.join(visits.where(~is_crowded), "hub")
-    links = links.union(_links(_visits(parties.where(~is_crowded), hosts), similarity))
-    if visits.where(is_crowded).isEmpty():
+    may_break_up = F.lit(known is None) & (F.col("visits") > _CROWD_COPIES)
+    is_too_large = may_break_up & (F.col("visits") > _CROWD_COPIES * BLOCKS_PER_SCREEN)
+    screened = visits.where(~is_too_large).withColumn("max_partners", F.when(may_break_up, _CROWD_COPIES / 2))
+    visited = divided.join(screened, "hub").join(parties.select("hub", "doc_id", "visit"), ["hub", "doc_id"], "left")
+    seats = screened_seats(visited, similarity)
+    crowded = finish_phase(seats.where("doc_id IS NULL").select("hub").union(visits.where(is_too_large).select("hub")))
+    tiles = seats.join(crowded, "hub", "left_anti").join(divided.drop("block"), ["hub", "doc_id"])
+    links = links.union(_links(tiles, similarity))
+    if crowded.isEmpty():
         return connected_components(links)
 
-    crowd = divided.join(visits.where(is_crowded), "hub").select("doc_id", "text", "weight", "label")
+    crowd = divided.join(crowded, "hub", "left_semi").select("doc_id", "text", "weight", "label")
     crowd = finish_phase(crowd.dropDuplicates(["doc_id"]))
     parts = rare_shingle_neighbourhoods(crowd, similarity)
     return _components(parts, crowd.select("doc_id", "text"), similarity, block_shingles, links)
 
 
-def _visits(strays: DataFrame, members: DataFrame) -> DataFrame:
-    """The tiles in which each block of a neighbourhood's strays meets each block of its members."""
-    visitors = strays.selectExpr(
-        "hub", "explode(sequence(0, host_blocks - 1)) AS block", "visit", "true AS probe", "label", "text"
-    )
-    hosts = members.selectExpr(
-        "hub", "block", "explode(sequence(0, visits - 1)) AS visit", "false AS probe", "label", "text"
-    )
-    return visitors.union(hosts)
-
-
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` between labels. In each tile, the probes are compared with all other texts."""
 

@@ -27,9 +27,9 @@ class Similarity:
         if shingle_words < 1 or not 0 < percent <= 100:
             raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
         self.shingle_words, self.percent, self.coordinates = shingle_words, percent, coordinates
-        hit = percent / 100
-        exactly = (math.comb(coordinates, n) * hit**n * (1 - hit) ** (coordinates - n) for n in range(coordinates))
-        self.min_collisions = sum(at_most <= max_miss for at_most in accumulate(exactly))
+        outcomes, misses = 100**coordinates, 100 - percent
+        ways = (math.comb(coordinates, n) * percent**n * misses ** (coordinates - n) for n in range(coordinates))
+        self.min_collisions = sum(at_most / outcomes <= max_miss for at_most in accumulate(ways))
         if self.min_collisions == 0:
             raise ValueError(f"{coordinates} coordinates are too few to find pairs of {percent}% similarity")
         self._permutations = minhash_permutations(coordinates)[:, None]
@@ -40,6 +40,11 @@ class Similarity:
         firsts = [self._first_shingles(part) for part in parts]
         return firsts[0] if len(firsts) == 1 else self._first_shingles(np.concatenate(firsts))
 
+    def short_signature(self, hashes: np.ndarray) -> bytes:
+        """One byte for each coordinate. Signatures that collide still do, and others do once in 256 times."""
+        parts = np.array_split(upper_halves(hashes), len(hashes) // _SHINGLES_AT_A_TIME + 1)
+        return np.min([(self._permutations * part).min(axis=1) for part in parts], axis=0).astype(np.uint8).tobytes()
+
     def _first_shingles(self, hashes: np.ndarray) -> np.ndarray:
         return hashes[(self._permutations * upper_halves(hashes)).argmin(axis=1)]
 

@@ -59,6 +59,17 @@ def test_pages_that_share_boilerplate_are_not_all_compared_with_each_other(spark
     assert sum(travelled) < 4 * len(texts)
 
 
+def test_mixtures_of_stock_paragraphs_meet_as_signatures_and_lose_no_link(spark, monkeypatch):
+    draw, paragraphs = random.Random(0), [prose(n, 40) for n in range(16)]
+    texts = {n: " ".join(paragraphs[chosen] for chosen in sorted(draw.sample(range(16), 8))) for n in range(500)}
+    texts |= {-n: f"{texts[n]} {prose(n + 99, 79)}" for n in range(1, 60)}
+    link, travelled = near_duplicates._links, []
+    monkeypatch.setattr(near_duplicates, "_links", lambda *args: travelled.append(args[0].count()) or link(*args))
+    groups = near_duplicate_groups(make_documents(spark, texts), block_shingles=3000)
+    assert by_id(groups, "n_shingles", "component_id", "kept") == brute_force(texts, 5)
+    assert sum(travelled[1::2]) < 2 * len(texts)
+
+
 def test_rare_shingles_keep_every_linked_pair_together(spark):
     texts = [text.encode() for text in families().values() if text and text.strip()]
     for size in (10, 45, 100):
