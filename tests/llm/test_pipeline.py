@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from hostmetrics.llm.corpus import load_corpus_table
 from hostmetrics.sources.scratch import materialize
@@ -30,6 +32,31 @@ def test_each_stage_takes_effect_and_copes_with_awkward_rows(spark, tmp_path):
     assert set(values(docs.where("doc_id = 5"), "text", "n_chars")) == {(masked, len(masked))}
 
 
+@pytest.mark.parametrize("label_of_empty", [0, 1])
+def test_null_and_empty_texts_fare_as_their_labels_say_and_long_ones_are_judged_whole(spark, tmp_path, label_of_empty):
+    texts = {n: good(n, 20 * n - 1950) if n % 4 else junk(n) for n in range(100, 200)}
+    labels = [(n, int(n % 4 > 0)) for n in texts] + [(n, label_of_empty) for n in range(200, 220)]
+    make_table(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    texts |= dict.fromkeys(range(200, 220), "") | {1: None, 2: "", 3: good(3, 20_000), 4: good(4, 999) + junk(4) * 2000}
+    kept = corpus_pipeline.filter_quality(spark, make_documents(spark, texts), str(tmp_path))
+    assert sorted(values(kept.where("doc_id < 100"), "doc_id")) == [1, 2] * label_of_empty + [3]
+
+
+def test_what_the_later_stages_make_of_null_empty_and_very_long_texts(spark, tmp_path):
+    item, long_text = good(0, 30), good(1, 100_000)
+    make_table(spark, [(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # The password is made up for the test.
+    texts = [None, None, "", "", f"{long_text} password=made-up", long_text, f"{good(2, 100_000)} {item}"]
+    docs, wordless = make_documents(spark, dict(enumerate(texts))), list(enumerate(texts[:4]))
+    masked, columns, results = (4, f"{long_text} password=[SECRET]"), docs.columns, []
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+        assert docs.columns == columns
+        results.append(sorted(values(docs, "doc_id", "text")))
+    assert results[:3] == [[*wordless, (4, texts[4]), (6, texts[6])], [*wordless, (4, texts[4])], [*wordless, masked]]
+    assert results[3] in ([*wordless, masked], [*wordless, masked, masked])
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, data_dirs, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         load_corpus_table(spark, data_dirs["fleet"], table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
