@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostmetrics.llm.batches import map_values
-from hostmetrics.llm.corpus import document_key, one_row_per_document, utf8
+from hostmetrics.llm.corpus import document_key, one_row_per_document
 from hostmetrics.operators.scans import running_count
 from hostmetrics.operators.series import Series
 from hostmetrics.sources.scratch import materialize
@@ -29,7 +28,7 @@ _BALANCED = "abs(gradient) <= 0.01 + target * 1e-12"
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """``key``, ``doc_id``, ``source`` and ``size``, the number of words between ASCII white space, per document."""
-    size = map_values(utf8(), lambda text: len(text.split()), "long").alias("size")
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long").alias("size")
     return materialize(one_row_per_document(docs).select(document_key().alias("key"), "doc_id", "source", size))
 
 
