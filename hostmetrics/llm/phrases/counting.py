@@ -1,20 +1,24 @@
 """Counting the frequent phrases of a corpus exactly, in memory that the rare ones don't fill.
 
-The first pass knows phrases by their hashes only. The range of hashes is cut into partitions, every chunk of text sends
-each partition a summary of its share, and the partition merges these into one Misra-Gries summary. Its capacity exceeds
-the partition's mass divided by the threshold, so every frequent phrase survives. The second pass spells out the
-survivors' occurrences and counts them by their words, so neither the summaries' error nor equal hashes reach a result.
-
-Both passes add up within a chunk, so even the commonest phrase travels once per chunk. Texts are never shuffled.
+A phrase is hashed to a key, which names its partition and has 32 more bits. The first pass knows only keys. Every chunk
+of text sends each partition a summary of its share, and the partition merges these into one Misra-Gries summary. Its
+capacity exceeds the partition's mass divided by the threshold, so the key of every frequent phrase survives. In the
+second pass each partition gets the phrases themselves and counts those whose key survived, so neither the summaries'
+error nor equal keys reach a result.
+
+Both passes add up within a chunk, so even the commonest phrase travels once per chunk, and send a partition its share
+packed into one row. Texts are never shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +30,25 @@ from hostmetrics.sources.scratch import finish_phase
 
 NO_LANGUAGE = "und"
 
-# A partition of the hashes is sized to need about so many counters, if a word takes so many bytes.
+# A partition is sized to need about so many counters, if a word takes so many bytes.
 _COUNTERS_PER_PARTITION = 2_000_000
 _BYTES_PER_WORD = 6
-_SUMMARIES = "partition int, mass long, keys binary, counts binary"
-# The key under which the words of a language are counted.
-_ALL_WORDS = -1
+_KEYS_PER_PARTITION = 2**32
+
+
+class _Parcel(NamedTuple):
+    """A row for one partition: the mass of a task, or packed keys, perhaps with their counts and their phrases."""
+
+    partition: int
+    mass: int | None = None
+    keys: bytes | None = None
+    counts: bytes | None = None
+    lang: bytes | None = None
+    phrases: bytes | None = None
+
+
+_PARCELS = "partition int, mass long, keys binary, counts binary, lang binary, phrases binary"
+_PARCEL_TYPES = _Parcel(pa.int32(), pa.int64(), *[pa.binary()] * 4)
 
 
 def count_frequent_phrases(
@@ -48,70 +65,120 @@ def count_frequent_phrases(
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("a phrase needs at least one word and one occurrence")
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).cast("binary").alias("lang"), utf8().alias("text"))
-    survivors = finish_phase(_survivors(texts, min_count, max_words))
-    spelled = partial(_spelled_out, Sieve(survivors, "key", sieve_bytes), max_words)
-    wanted = survivors.union(spark.range(_ALL_WORDS, _ALL_WORDS + 1, numPartitions=1))
-    counts = (
-        texts.mapInArrow(spelled, "key long, lang binary, phrase binary, count long")
-        .join(wanted.hint("shuffle_hash"), "key", "left_semi")
-        .groupBy("key", F.col("lang").cast("string").alias("lang"), F.col("phrase").cast("string").alias("phrase"))
-        .agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= min_count) | (F.col("key") == _ALL_WORDS))
-    )
-    return finish_phase(counts.selectExpr("lang", "phrase", "regexp_count(phrase, '[^ ]+') AS n_words", "count"))
-
-
-def _survivors(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    (size,) = texts.selectExpr("coalesce(sum(length(text)), 0)").first()
-    counters = size / _BYTES_PER_WORD * max_words / min_count
-    fewest = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counters = texts.selectExpr("coalesce(sum(length(text)), 0)").first()[0] / _BYTES_PER_WORD * max_words / min_count
+    fewest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(math.ceil(counters / _COUNTERS_PER_PARTITION), fewest)
-    summaries = texts.mapInArrow(partial(_summarized, partitions, max_words), _SUMMARIES)
-    masses_first = summaries.repartitionById(partitions, "partition").sortWithinPartitions("partition", F.desc("mass"))
-    return masses_first.mapInArrow(partial(_merged, min_count), "key long")
+
+    def delivered(parcels: DataFrame) -> DataFrame:
+        """A partition first gets its masses, or its survivors, which have no language."""
+        in_tasks = parcels.repartitionById(partitions, "partition")
+        return in_tasks.sortWithinPartitions("partition", F.desc("mass"), "lang")
+
+    summaries = delivered(texts.mapInArrow(partial(_summarized, partitions, max_words), _PARCELS))
+    survivors = finish_phase(summaries.mapInArrow(partial(_merged, min_count), f"{_PARCELS}, unpacked array<long>"))
+    sieve = Sieve(survivors.select(F.explode("unpacked").alias("key")), "key", sieve_bytes)
+    spelled = texts.mapInArrow(partial(_spelled_out, partitions, max_words, sieve), _PARCELS)
+    both = delivered(survivors.drop("unpacked").union(spelled))
+    counts = both.mapInArrow(partial(_counted, min_count), "phrase binary, count long, lang binary")
+    n_words = "regexp_count(string(phrase), '[^ ]+') AS n_words"
+    return finish_phase(counts.selectExpr("string(lang) AS lang", "string(phrase) AS phrase", n_words, "count"))
 
 
 def _summarized(partitions: int, max_words: int, texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows without a mass that hold each chunk's summaries, then rows with just the task's mass in each partition."""
-    lowest_keys, masses = np.arange(partitions) * ((2**63 - 1) // partitions), np.zeros(partitions, np.int64)
+    masses = np.zeros(partitions, np.int64)
     for chunk in chunks(texts):
-        summary = Summary.of(np.concatenate([chunk.phrases(width)[1] for width in range(1, max_words + 1)]))
-        bounds = np.append(summary.keys.searchsorted(lowest_keys), len(summary.keys))
-        masses += np.diff(np.append(0, summary.counts.cumsum())[bounds])
-        filled = np.flatnonzero(np.diff(bounds))
-        cuts, counts = np.append(bounds[filled], len(summary.keys)), summary.counts.astype(np.int32)
-        yield _rows(filled, np.zeros_like(filled), _cut(summary.keys, cuts), _cut(counts, cuts))
-    filled = np.flatnonzero(masses)
-    yield _rows(filled, masses[filled], *[pa.nulls(len(filled), pa.binary())] * 2)
+        hashes = np.concatenate([chunk.phrases(width)[1] for width in range(1, max_words + 1)])
+        keys, counts, _ = Summary.of(hashes % (partitions * _KEYS_PER_PARTITION))
+        owners, cuts = _shares(keys)
+        masses[owners] += np.add.reduceat(counts, cuts[:-1])
+        yield _batch(_Parcel(owners, keys=_packed(keys, cuts), counts=_packed(counts, cuts)))
+    yield _batch(_Parcel(np.flatnonzero(masses), masses[masses > 0]))
 
 
-def _rows(partitions: np.ndarray, masses: np.ndarray, keys: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"partition": partitions.astype(np.int32), "mass": masses, "keys": keys, "counts": counts})
+def _merged(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (partition, are_masses), parcels in groupby(_parcels(batches), lambda it: (it.partition, it.mass is not None)):
+        if are_masses:
+            capacity = sum(parcel.mass for parcel in parcels) // min_count + 1
+            continue
+        summaries = (Summary(_unpacked(parcel.keys), _unpacked(parcel.counts)) for parcel in parcels)
+        keys = merge(summaries, capacity).may_reach(min_count)
+        survivors = _batch(_Parcel([partition], keys=[keys.astype(np.uint32).tobytes()]))
+        yield survivors.append_column("unpacked", pa.array([keys + partition * _KEYS_PER_PARTITION]))
+
+
+def _spelled_out(
+    partitions: int, max_words: int, sieve: Sieve, texts: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    all_keys = partitions * _KEYS_PER_PARTITION
+    for chunk in filter(lambda chunk: chunk.n_words, chunks(texts)):
+        tables = [pa.table({"key": [chunk.seed % all_keys], "phrase": [b""], "count": [chunk.n_words]})]
+        for width in range(1, max_words + 1):
+            starts, hashes = chunk.phrases(width)
+            passing = sieve.passes(keys := hashes % all_keys)
+            tables.append(chunk.count(width, starts[passing], keys[passing]))
+        table = pa.concat_tables(tables)
+        keys, phrases, counts = (it.combine_chunks() for it in table.take(table["key"].to_numpy().argsort()).columns)
+        owners, cuts = _shares(keys.to_numpy())
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, phrases), b"\n")
+        numbers = (_packed(column.to_numpy(), cuts) for column in (keys, counts))
+        yield _batch(_Parcel(owners, None, *numbers, [chunk.lang] * len(owners), lines))
 
 
-def _cut(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The bytes of the numbers from each cut to the next."""
-    offsets = (cuts * numbers.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+def _counted(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    survivors = _unpacked(b"")
+    for (_, lang), parcels in groupby(_parcels(batches), lambda parcel: (parcel.partition, parcel.lang)):
+        if lang is None:
+            survivors = _unpacked(next(parcels).keys)
+            continue
+        totals = _totals((_surviving(parcel, survivors) for parcel in parcels), rows_at_a_time=4 * len(survivors))
+        frequent = totals.filter(pc.or_(pc.greater_equal(totals["count"], min_count), pc.equal(totals["phrase"], b"")))
+        yield from frequent.append_column("lang", pa.repeat(lang, len(frequent))).to_batches()
 
 
-def _merged(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-    for (_, are_masses), group in groupby(rows, key=lambda row: (row[0], row[1] > 0)):
-        if are_masses:
-            capacity = sum(mass for _, mass, *_ in group) // min_count + 1
-        else:
-            shares = (Summary(np.frombuffer(keys, np.int64), np.frombuffer(ns, np.int32)) for *_, keys, ns in group)
-            yield pa.record_batch({"key": merge(shares, capacity).may_reach(min_count)})
+def _surviving(parcel: _Parcel, survivors: np.ndarray) -> pa.Table:
+    keys, phrases = _unpacked(parcel.keys), pc.split_pattern(pa.array([parcel.phrases]), b"\n").flatten()
+    is_wanted = survivors.take(survivors.searchsorted(keys), mode="clip") == keys if len(survivors) else False
+    table = pa.table({"phrase": phrases, "count": _unpacked(parcel.counts).astype(np.int64)})
+    return table.filter(is_wanted | (pc.binary_length(phrases).to_numpy() == 0))
 
 
-def _spelled_out(sieve: Sieve, max_words: int, texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(texts):
-        for width in range(1, max_words + 1):
-            starts, keys = chunk.phrases(width)
-            passing = sieve.passes(keys)
-            yield from chunk.count(width, starts[passing], keys[passing]).to_batches()
-            if width == 1:
-                yield from chunk.count(0, starts, np.full_like(keys, _ALL_WORDS)).to_batches()
+def _totals(tables: Iterable[pa.Table], rows_at_a_time: int) -> pa.Table:
+    def added_up(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"phrase": sums["phrase"], "count": sums["count_sum"]})
+
+    held, added = [], 0
+    for table in tables:
+        held.append(table)
+        added += len(table)
+        if added > rows_at_a_time:
+            held, added = [added_up(held)], 0
+    return added_up(held)
+
+
+def _shares(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The partitions of ascending keys, and where the share of each begins and the last one ends."""
+    owners = keys // _KEYS_PER_PARTITION
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    return owners[starts], np.append(starts, len(keys)).astype(np.int32)
+
+
+def _packed(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The lower four bytes of the numbers from each cut to the next."""
+    buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(numbers.astype(np.uint32))]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def _unpacked(numbers: bytes) -> np.ndarray:
+    return np.frombuffer(numbers, np.uint32)
+
+
+def _batch(columns: _Parcel) -> pa.RecordBatch:
+    size = len(columns.partition)
+    arrays = [pa.nulls(size, kind) if it is None else pa.array(it, kind) for it, kind in zip(columns, _PARCEL_TYPES)]
+    return pa.record_batch(arrays, _Parcel._fields)
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[_Parcel]:
+    return (_Parcel(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))

@@ -1,6 +1,8 @@
 """The phrases of a few megabytes of text, as arrays."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,52 +18,44 @@ _FOLD = bytes.maketrans(b"\t" + _PIECE_ENDS, bytes([_BLANK] + [_BREAK] * len(_PI
 
 
 class Chunk:
-    """Some texts as one row of words. A phrase's key is a hash of its words and its language, and is never negative."""
+    """Some texts of one language as one row of words."""
 
-    def __init__(self, langs: Sequence[bytes], texts: Sequence[bytes]):
+    def __init__(self, lang: bytes, texts: Sequence[bytes]):
         data = np.frombuffer(b"\n".join([b"", *texts, b""]).translate(_FOLD), np.uint8)
         in_word = (data != _BLANK) & (data != _BREAK)
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
         buffers = [None, pa.py_buffer(np.append(0, np.cumsum(ends - starts))), pa.py_buffer(data[in_word])]
-        self._words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        owners = np.cumsum([len(text) + 1 for text in texts]).searchsorted(starts)
-        self._langs = pa.array(langs, pa.binary()).dictionary_encode().take(owners)
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        self.lang, self.seed, self.n_words = lang, xxh3_64_intdigest(lang) >> 1, len(words)
+        self._vocabulary, self._words = words.dictionary.cast(pa.binary()), words.indices.to_numpy()
         self._pieces = np.flatnonzero(data == _BREAK).searchsorted(starts)
-        self._hashes = _hashed(self._words, seed=0) ^ _hashed(self._langs, seed=1)
+        hashes = [xxh3_64_intdigest(word, self.seed) for word in self._vocabulary.to_numpy(zero_copy_only=False)]
+        self._hashes = np.array(hashes, np.uint64)[self._words]
 
     def phrases(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the key of every run of so many words that lies within one piece."""
-        if len(self._words) < width:
+        """The first word of every run of so many words within one piece, and 63 bits that hash it with its language."""
+        if self.n_words < width:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        keys = (run_hashes(self._hashes, width) >> np.uint64(1)).view(np.int64)
-        starts = np.flatnonzero(self._pieces[: len(keys)] == self._pieces[width - 1 :])
-        return starts, keys[starts]
+        hashes = (run_hashes(self._hashes, width) >> np.uint64(1)).view(np.int64)
+        starts = np.flatnonzero(self._pieces[: len(hashes)] == self._pieces[width - 1 :])
+        return starts, hashes[starts]
 
     def count(self, width: int, starts: np.ndarray, keys: np.ndarray) -> pa.Table:
-        """``key``, ``lang``, ``phrase`` and ``count`` of some runs, which are told apart by their words themselves."""
-        numbers = self._words.indices.to_numpy()
-        places = {str(place): numbers[starts + place] for place in range(width)}
-        runs = pa.table({"key": keys, "lang": self._langs.indices.take(starts), **places})
+        """``key``, ``phrase`` and ``count`` of some runs, which are told apart by their words themselves."""
+        places = {str(place): self._words[starts + place] for place in range(width)}
+        runs = pa.table({"key": keys, **places})
         counted = runs.group_by(runs.column_names, use_threads=False).aggregate([([], "count_all")])
-        words = [self._words.dictionary.take(counted[place]).cast(pa.binary()) for place in places]
-        phrases = pc.binary_join_element_wise(*words, b" ") if words else pa.repeat(b"", len(counted))
-        langs = self._langs.dictionary.take(counted["lang"])
-        return pa.table({"key": counted["key"], "lang": langs, "phrase": phrases, "count": counted["count_all"]})
+        phrases = pc.binary_join_element_wise(*(self._vocabulary.take(counted[place]) for place in places), b" ")
+        return pa.table({"key": counted["key"], "phrase": phrases, "count": counted["count_all"]})
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     """A task's rows of language and text, a few megabytes at a time."""
-    rows, size = [], 0
-    for lang, text in (row for batch in batches for row in zip(*batch.columns)):
-        rows.append((lang.as_py(), text.as_py()))
-        size += len(rows[-1][1]) + 1
+    held, size = defaultdict(list), 0
+    for lang, text in ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns)):
+        held[lang].append(text)
+        size += len(text) + 1
         if size >= _CHUNK_BYTES:
-            yield Chunk(*zip(*rows))
-            rows, size = [], 0
-    if rows:
-        yield Chunk(*zip(*rows))
-
-
-def _hashed(values: pa.DictionaryArray, seed: int) -> np.ndarray:
-    hashes = np.array([xxh3_64_intdigest(value, seed) for value in values.dictionary.to_pylist()], np.uint64)
-    return hashes[values.indices.to_numpy()]
+            yield from starmap(Chunk, held.items())
+            held, size = defaultdict(list), 0
+    yield from starmap(Chunk, held.items())

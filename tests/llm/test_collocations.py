@@ -105,7 +105,7 @@ def test_merging_in_any_grouping_loses_no_frequent_key(streams, threshold, split
 
 
 def test_phrases_with_equal_hashes_are_counted_apart():
-    chunk = Chunk([b"en", b"de"], [b"a b. a b c", b"A b"])
+    chunk = Chunk(b"en", [b"a b. a b c", b"A b"])
     starts, keys = chunk.phrases(2)
     counted = chunk.count(2, starts, np.zeros_like(keys)).drop_columns("key").to_pylist()
-    assert [tuple(row.values()) for row in counted] == [(b"en", b"a b", 2), (b"en", b"b c", 1), (b"de", b"a b", 1)]
+    assert [tuple(row.values()) for row in counted] == [(b"a b", 3), (b"b c", 1)]
