@@ -31,7 +31,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     seats = F.array_compact(F.array(F.when(F.col("doc_id").isNull(), apart).otherwise(F.col("range")), "lent_to"))
     seated = ranged.join(loans, "doc_id", "left").select("doc_id", "text", F.posexplode(seats).alias("lent", "seat"))
-    before = F.lag(F.struct("text", "fingerprint")).over(Window.partitionBy("seat").orderBy(F.desc("lent"), "doc_id"))
+    in_seat = Window.partitionBy("seat").orderBy(F.desc("lent"), "doc_id")
+    # The lag of a struct would build that struct first, and so shuffle its fields twice.
+    before = F.struct(*(F.lag(name).over(in_seat).alias(name) for name in ("text", "fingerprint")))
     printed = seated.withColumn("fingerprint", fingerprint("text"))
     paired = printed.withColumn("next", F.when(F.col("doc_id").isNotNull(), before)).where("lent = 0")
     return paired.select(
