@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.partitioning import key_partition
-from hostmetrics.sources.outbox import COPY, Lanes, Outbox, broadcast_numbers, task_limit
+from hostmetrics.sources.outbox import COPY, UNCOUNTED, Lanes, Outbox, broadcast_numbers, task_limit
 from hostmetrics.sources.scratch import cached
 
 MAX_CELLS = 500_000
@@ -82,13 +82,13 @@ class Numbering(ExitStack):
         for (task, partition), count in sorted(counts.items()):
             if not 0 <= partition < len(self.ends):
                 raise ValueError(f"the topic has no partition {partition}")
-            shifts.append((task, partition, self.ends[partition] - places.setdefault(task, 0)))
-            places[task] += count
+            places[task] = places.get(task, 0) + count
             self.ends[partition] += count
-        table = broadcast_numbers(messages.sparkSession, shifts, "_task", "partition_no", "_shift")
+            shifts.append((task, partition, places[task], self.ends[partition] - places[task]))
+        table = broadcast_numbers(messages.sparkSession, shifts, "_task", "partition_no", "_end", "_shift")
         placed = messages.withColumn("_place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
         shifted = placed.join(table, ["_task", "partition_no"], "left")
-        offset = F.expr("_place + coalesce(_shift, raise_error('the rows changed after they had been counted'))")
+        offset = F.expr(f"if(_place < _end, _place + _shift, {UNCOUNTED})")
         return shifted.select(*messages.columns, offset.alias("log_offset")).drop("_task")
 
 

@@ -21,8 +21,11 @@ Step = Callable[[DataFrame], DataFrame]
 COPY = "_copy"
 # With so many tasks at most, the counts that the driver gathers and broadcasts stay below some tens of megabytes.
 MAX_TASKS = 50_000
+# Stops a send that would otherwise lose messages or give two of them one offset.
+UNCOUNTED = "raise_error('the rows changed after they had been counted')"
 
 _LANES_PER_TASK = 16
+_BUSY = -1
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -59,36 +62,37 @@ class Lanes:
         self._outbox = outbox
         most_tasks = task_limit(outbox.rows.sparkSession)
         width = math.ceil(most_tasks * _LANES_PER_TASK / partitions)
-        self._lane = partition * width + F.pmod(F.xxhash64(outbox.key), F.lit(width))
-        sizes = dict(outbox.expand(outbox.rows).groupBy(self._lane).count().collect())
+        lane_of_row = partition * width + F.pmod(F.xxhash64(outbox.key), F.lit(width))
+        sizes = dict(outbox.expand(outbox.rows).groupBy(lane_of_row).count().collect())
         limit = max(sum(sizes.values()) / most_tasks, min_busy)
         ordinary = {lane: size for lane, size in sorted(sizes.items()) if size <= limit}
         self.has_busy = len(ordinary) < len(sizes)
 
         total, dealt = sum(ordinary.values()), 0
         self._tasks = min(total // min_per_task + 1, most_tasks)
-        self.counts, seats = Counter(), []
+        self.counts, seats = Counter(), [(lane, _BUSY) for lane in sizes.keys() - ordinary]
         for lane, size in ordinary.items():
             # A lane goes to the task into whose share its middle falls.
             task = (dealt + size // 2) * self._tasks // total
             seats.append((lane, task))
             self.counts[task, lane // width] += size
             dealt += size
-        self._seats = broadcast_numbers(outbox.rows.sparkSession, seats, "_lane", "_seat")
+        table = broadcast_numbers(outbox.rows.sparkSession, seats, "_lane", "_seat")
+        seated = outbox.rows.withColumn("_lane", lane_of_row).join(table, "_lane", "left").drop("_lane")
+        self._seated = seated.withColumn("_seat", F.expr(f"int(coalesce(_seat, {UNCOUNTED}))"))
 
     def ordinary(self) -> DataFrame:
         """The expanded rows of all but the busy lanes, each key's in one task and in order."""
         outbox = self._outbox
-        seated = outbox.rows.withColumn("_lane", self._lane).join(self._seats, "_lane")
-        in_tasks = seated.repartitionById(self._tasks, F.col("_seat").cast("int")).drop("_lane", "_seat")
+        in_tasks = self._seated.where(F.col("_seat") != _BUSY).repartitionById(self._tasks, "_seat").drop("_seat")
         return outbox.expand(in_tasks).sortWithinPartitions(outbox.key, *outbox.order)
 
     def busy(self) -> DataFrame:
         """The expanded rows of the busy lanes as they lie, numbered by ``COPY`` so that even a flood can be cut."""
-        outbox = self._outbox
-        rows = outbox.rows.join(self._seats, self._lane == F.col("_lane"), "left_anti")
+        rows = self._seated.where(F.col("_seat") == _BUSY).drop("_seat")
         # The local sort makes a retried task give every row the same number again.
-        return outbox.expand(rows.sortWithinPartitions(*rows.columns)).withColumn(COPY, F.monotonically_increasing_id())
+        expanded = self._outbox.expand(rows.sortWithinPartitions(*rows.columns))
+        return expanded.withColumn(COPY, F.monotonically_increasing_id())
 
 
 def task_limit(spark: SparkSession) -> int:

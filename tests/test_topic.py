@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from itertools import accumulate, groupby, islice
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -245,6 +246,18 @@ def test_many_tasks_fill_many_partitions_without_gaps(spark, tmp_path, monkeypat
             latest[key] = number if order_by else -1
 
 
+@pytest.mark.parametrize("later_key", ["k", "another"])
+def test_rows_that_were_not_counted_stop_the_send(spark, tmp_path, later_key):
+    def growing(batches):
+        keys = ["k", later_key] if (tmp_path / "counted").exists() else ["k"]
+        (tmp_path / "counted").touch()
+        return (pa.record_batch({"topic": keys, "msg_key": keys, "msg_value": keys}) for _ in batches)
+
+    messages = spark.range(1, numPartitions=1).mapInArrow(growing, "topic string, msg_key string, msg_value string")
+    with pytest.raises(Exception, match="changed after they had been counted"):
+        publish(messages, TopicFolder(f"{tmp_path}/topic"), ["msg_value"])
+
+
 def test_a_folder_takes_a_named_batch_once_and_refuses_unknown_partitions(spark, tmp_path):
     messages = make_table(spark, [("t", "k", "v")], "topic string, msg_key string, msg_value string")
     topic = TopicFolder(str(tmp_path))
