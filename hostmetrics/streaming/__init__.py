@@ -4,4 +4,7 @@ Telemetry arrives up to days late and must still count, so these jobs drop nothi
 store tells copies from new rows by key, without a scan. Sums are appended and added up when they are read or merged;
 other results are revised only around the new rows of their own key. Every table records the batch that changed it
 last, which makes a repeated batch harmless.
+
+Two things give that up for bounded state: the relay in ``resequencing``, and a run that is told to ``remember`` rows
+for a while only.
 """
