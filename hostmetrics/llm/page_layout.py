@@ -84,16 +84,25 @@ class Layout:
         return self._outside(self._boxed, articles) or articles
 
     def _find_running_text(self) -> list[Element]:
-        """The containers of the titles, and the one with the most text in paragraphs."""
-        elsewhere, lengths = self._boxed + self._parts["header"], Counter()
+        """The containers of the titles, the one with the most text in paragraphs, and the longest named content."""
         homes = {self._page: self._page}
         for element in self._elements[1:]:
             is_home = element.tag in _CONTAINERS and element.tag != "section"
             homes[element] = element if is_home else homes[element.parent]
-        for paragraph in self._outside(elsewhere, (element for element in self._elements if element.tag == "p")):
-            lengths[homes[paragraph]] += paragraph.length - paragraph.link_length
-        titled = [homes[title] for title in self._outside(elsewhere, self._parts["title"])]
-        return titled + [home for home, _ in lengths.most_common(1)]
+
+        def wordiest(shunned: list[Element]) -> list[Element]:
+            lengths = Counter()
+            for paragraph in self._outside(shunned, (element for element in self._elements if element.tag == "p")):
+                lengths[homes[paragraph]] += paragraph.length - paragraph.link_length
+            return [home for home, _ in lengths.most_common(1)]
+
+        elsewhere, stories = self._boxed + self._parts["header"], self._parts["story"]
+        found = [homes[title] for title in self._outside(elsewhere, self._parts["title"])] + wordiest(elsewhere)
+        named = self._outside(elsewhere, stories + self._parts["content"] * (not found))
+        # Under a name such as "sidebar-right" it also takes a title, or the name of a story.
+        boxed = wordiest(self._barred + self._parts["header"])
+        vouched = [*filter(self._has_title, boxed), *self._inside(stories, boxed)]
+        return found + vouched + sorted(named, key=lambda element: element.length)[-1:]
 
     def _find_stories(self, suspects: list[Element]) -> list[Element]:
         """The articles and what is named like one. Without a title, the kind with far less text is only a teaser."""

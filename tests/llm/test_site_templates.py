@@ -88,6 +88,11 @@ def test_one_word_of_a_name_deletes_nothing_inside_the_article(article):
         ('<article><h1>Title</h1></article><div class="article-body">The body.</div>', "Title The body."),
         ("<article><h1>Live</h1><article>One.</article><article>Two.</article></article>", "Live One. Two."),
         ('<div>Logo</div><article class="post sponsored"><h1>Paid</h1>Text.</article>', "Paid Text."),
+        ('<form><div class="post">No paragraph.</div></form><footer>A longer footer.</footer>', "No paragraph."),
+        ('<form><div id="content">No paragraph.</div></form>', "No paragraph."),
+        ('<div class="sidebar-right"><div class="post"><p>Post.</div><div class="sidebar"><p>Side</div>', "Post."),
+        ('<div class="content-sidebar-wrap"><div><h1>Title</h1><p>Post.</div></div>', "Title Post."),
+        ('<div class="cookie-notice"><p>We use cookies.</div><article></article>', ""),
         ('<article><code>x <span class="comment"># why</span></code></article>', "x # why"),
     ],
 )
