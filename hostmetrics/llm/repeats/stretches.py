@@ -27,6 +27,7 @@ from hostmetrics.sources.scratch import finish_phase, interim_phase
 
 BLOCK_STRETCHES = 10_000
 _HEATS_PER_BLOCK = 4
+_MAX_BLOCKS_PER_TASK = 100
 _WINDOWS_AT_A_TIME = 2**16
 # All that travels with a stretch. These small numbers take far less room than the hash of its anchor would.
 _PLACE = ("start", "windows", "anchor", "heats", "heat", "block")
@@ -63,10 +64,11 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, block_stretches: int = BLO
     if matcher.window < 1:
         raise ValueError(f"a window needs at least one unit, not {matcher.window}")
     texts = document_bytes(docs)
-    stretches = _shared_stretches(texts.where("doc_id IS NOT NULL"), matcher, block_stretches)
-    passes = [_judge(stretches, matcher)]
+    wanted, blocks = _shared_places(texts.where("doc_id IS NOT NULL"), matcher, block_stretches)
+    passes = [_judge(_shared_stretches(texts, wanted, matcher), blocks, matcher)]
     while count := (winners := passes[-1].where("text IS NOT NULL")).count():
-        passes.append(_judge(_next_heats(winners, count, block_stretches), matcher))
+        blocks = math.ceil(count / block_stretches)
+        passes.append(_judge(_next_heats(winners, blocks, block_stretches), blocks, matcher))
     spans = reduce(DataFrame.union, passes).where("text IS NULL")
     by_document = spans.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans"))
     return map_rows(
@@ -76,46 +78,47 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, block_stretches: int = BLO
     )
 
 
-def _shared_stretches(texts: DataFrame, matcher: Matcher, block_stretches: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, wanted: DataFrame, matcher: Matcher) -> DataFrame:
     """The stretches whose anchor occurs more than once, each with its text, its heat and its block."""
-    wanted = _shared_places(texts, matcher, block_stretches)
     schema = f"doc_id long, text array<binary>, {', '.join(f'{name} array<int>' for name in _PLACE)}"
     cut = map_rows(texts.join(wanted.hint("shuffle_hash"), "doc_id"), partial(_cut_out, matcher), schema)
     return cut.select("doc_id", F.inline(F.arrays_zip("text", *_PLACE)))
 
 
-def _shared_places(texts: DataFrame, matcher: Matcher, block_stretches: int) -> DataFrame:
-    """Per document the ``places`` of those stretches, one after the other in a flat array."""
+def _shared_places(texts: DataFrame, matcher: Matcher, block_stretches: int) -> tuple[DataFrame, int]:
+    """Per document the ``places`` of those stretches, one after the other in a flat array; and the block count."""
     schema = "doc_id long, key array<long>, start array<int>, windows array<int>, anchor array<int>"
     with (
         interim_phase(map_rows(texts, partial(_outline, matcher), schema)) as outlines,
         interim_phase(outlines.selectExpr("explode(key) AS key").groupBy("key").count().where("count > 1")) as crowds,
     ):
-        return finish_phase(
+        blocks = math.ceil((crowds.agg(F.sum("count")).first()[0] or 1) / block_stretches)
+        places = finish_phase(
             outlines.select("doc_id", F.inline(F.arrays_zip("key", "start", "windows", "anchor")))
             .join(crowds.hint("shuffle_hash"), "key")
             .withColumn("heats", F.ceil(F.col("count") / _heat_size(block_stretches)).cast("int"))
             .withColumn("heat", F.pmod(F.hash("doc_id", "start"), F.col("heats")))
-            .withColumn("block", _block(crowds.agg(F.sum("count")).first()[0] or 1, block_stretches))
+            .withColumn("block", _block(blocks))
             .groupBy("doc_id")
             .agg(F.flatten(F.collect_list(F.array(*_PLACE))).alias("places"))
         )
+        return places, blocks
 
 
-def _next_heats(winners: DataFrame, count: int, block_stretches: int) -> DataFrame:
+def _next_heats(winners: DataFrame, blocks: int, block_stretches: int) -> DataFrame:
     """A heat has one winner for a given text, so the winners of as many heats as a heat has places fit into one."""
     size = _heat_size(block_stretches)
     heats = {"heats": F.expr(f"int(ceil(heats / {size}))"), "heat": F.expr(f"int(heat DIV {size})")}
     windows = winners.withColumns({"key": F.xxhash64("text"), "windows": F.lit(1), **heats})
-    return windows.withColumn("block", _block(count, block_stretches)).select("doc_id", "text", *_PLACE)
+    return windows.withColumn("block", _block(blocks)).select("doc_id", "text", *_PLACE)
 
 
 def _heat_size(block_stretches: int) -> int:
     return max(block_stretches // _HEATS_PER_BLOCK, 2)
 
 
-def _block(stretches: int, block_stretches: int) -> Column:
-    return F.pmod(F.xxhash64("key", "heat"), F.lit(math.ceil(stretches / block_stretches))).cast("int")
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("key", "heat"), F.lit(blocks)).cast("int")
 
 
 def _outline(matcher: Matcher, texts: Iterator[tuple]) -> Iterator[tuple]:
@@ -147,7 +150,7 @@ def _cut_out(matcher: Matcher, texts: Iterator[tuple]) -> Iterator[tuple]:
         yield doc_id, [matcher.join([units[start:end]]) for start, end in zip(starts.tolist(), ends.tolist())], *columns
 
 
-def _judge(stretches: DataFrame, matcher: Matcher) -> DataFrame:
+def _judge(stretches: DataFrame, blocks: int, matcher: Matcher) -> DataFrame:
     """Repeated spans, which have no ``text``, and the windows that won one of several heats."""
 
     def judge_block(block: pa.Table) -> pa.Table:
@@ -157,8 +160,9 @@ def _judge(stretches: DataFrame, matcher: Matcher) -> DataFrame:
         return pa.concat_tables(found, promote_options="default")
 
     schema = "doc_id long, start int, end int, heats int, heat int, anchor int, text binary"
+    usual_tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Blocks are equally large, so dealing them out in turn is more even than hashing their numbers.
-    dealt = stretches.repartitionById(int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+    dealt = stretches.repartitionById(max(min(blocks, usual_tasks), math.ceil(blocks / _MAX_BLOCKS_PER_TASK)), "block")
     return finish_phase(dealt.groupBy("block").applyInArrow(judge_block, schema))
 
 
