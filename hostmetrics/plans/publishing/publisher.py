@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hostmetrics.functions.usage import resource_rank
 from hostmetrics.operators.messages import Body, add_trace_ids, stamp_time, to_messages
