@@ -273,7 +273,7 @@ def rollup(spark: SparkSession, args: Args) -> None:
     store_tiers(_samples(spark, args), args.table)
 
 
-@_command("topic", "table", "quarantine", "stream")
+@_command("topic", "table", "quarantine", "stream", "remember")
 def land(spark: SparkSession, args: Args) -> StreamingQuery:
     """Continuously land the topic in a typed table, each message once."""
     return landing.land_topic(_record_stream(spark, args), args.table, args.quarantine, _run(args))
@@ -394,8 +394,9 @@ def _attend(spark: SparkSession, stream: StreamingQuery, args: Args) -> None:
     has_ended = False
     while not has_ended:
         has_ended = stream.awaitTermination(_SECONDS_BETWEEN_RECLAIMS)
-        for path in tables:
-            Upkeep(spark, path).reclaim(args.grace)
+        for table in (Upkeep(spark, path) for path in tables):
+            for part in (table, *table.side_tables):
+                part.reclaim(args.grace)
 
 
 def _thresholds(args: Args) -> Thresholds:

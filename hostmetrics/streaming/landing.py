@@ -1,10 +1,12 @@
 """Tables that follow the topic: every metric message once, and the latest one of each series."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hostmetrics.functions.times import HOUR, floor_time
+from hostmetrics.functions.times import HOUR, MICROSECOND, floor_time
 from hostmetrics.operators.decoding import DELIVERY_ORDER, decode_messages, rejection_reason
 from hostmetrics.operators.readings import SERIES_KEYS
 from hostmetrics.sources.scratch import broadcast_if_small
@@ -21,30 +23,43 @@ def land_topic(records: DataFrame, table_path: str, quarantine_path: str, run: S
 
     The record that the broker took first wins, even if it is read after a retry of it. The stream's state holds each
     id's winner so far, so the table is only opened where a stored row loses its place.
+
+    A run that is told to ``remember`` ids for a while has bounded state. A still later retry then lands again.
     """
 
     def handle(deliveries: DataFrame, batch: str) -> None:
         spark = deliveries.sparkSession
         winners = deliveries.where("winner.read_at = last_read_at").select("*", "winner.*")
+        if run.remember is not None:
+            winners = winners.where(F.col("memory.start") + run.remember <= F.col("last_read_at"))
         rejected = winners.where("trace_id IS NULL").select("rejected.*")
         Table(spark, quarantine_path, "appended_at").append(rejected, batch)
         _store_winners(hourly_table(spark, table_path, "published_at"), winners.where("trace_id IS NOT NULL"), batch)
 
-    return run.start_on_changes(_deliveries(records), handle)
+    return run.start_on_changes(_deliveries(records, run.remember), handle)
 
 
-def _deliveries(records: DataFrame) -> DataFrame:
+def _deliveries(records: DataFrame, remember: timedelta | None) -> DataFrame:
     """Per trace id, its ``winner``, the ``hours`` that its messages claim, and when it was first and last read.
 
     A rejected record is a group of its own. In a stream the current time is that of the batch, also when repeated.
+
+    With ``remember``, a record counts in two overlapping stretches of reading time, each a ``memory`` that expires as a
+    whole. The older of the two reaches back far enough to judge it.
     """
     is_rejected = F.col("reason").isNotNull()
     checked = decode_messages(records).withColumns({"reason": rejection_reason(), "read_at": F.current_timestamp()})
     rejected = F.when(is_rejected, F.struct(*records.columns, "reason")).alias("rejected")
-    return checked.groupBy(
+    keys = [
         F.when(~is_rejected, F.col("trace_id")).alias("trace_id"),
         F.when(is_rejected, F.struct("partition_no", "log_offset")).alias("position"),
-    ).agg(
+    ]
+    if remember is not None:
+        step, length = (f"{times * remember // MICROSECOND} microseconds" for times in (1, 2))
+        # The delay keeps records from being dropped as late if a restart finds the clock a little behind.
+        checked = checked.withWatermark("read_at", step)
+        keys.append(F.window("read_at", length, step).alias("memory"))
+    return checked.groupBy(keys).agg(
         F.min(F.struct(*DELIVERY_ORDER, "read_at", "published_at", *METRIC_COLUMNS, rejected)).alias("winner"),
         F.collect_set(floor_time("published_at", HOUR)).alias("hours"),
         F.min("read_at").alias("first_read_at"),
@@ -57,11 +72,18 @@ def _store_winners(table: Table, winners: DataFrame, batch: str) -> None:
     displacing = winners.where("first_read_at < last_read_at")
     periods = table.periods & table.periods_of(displacing.select(F.explode("hours").alias("published_at")))
     if periods:
-        displaced = broadcast_if_small(displacing.select("trace_id"))
-        rows = rows.unionByName(table.read(periods).join(displaced, "trace_id", "left_anti"))
+        stored, contested = table.read(periods), broadcast_if_small(displacing.select("trace_id"))
+        rows = _first_delivered(rows.unionByName(stored.join(contested, "trace_id", "left_semi")))
+        rows = rows.unionByName(stored.join(contested, "trace_id", "left_anti"))
     table.replace(periods, rows, batch)
 
 
+def _first_delivered(rows: DataFrame) -> DataFrame:
+    """One row per trace id. A stored row that the state has forgotten may be older than all that it remembers."""
+    first = F.min_by(F.struct(*rows.columns), F.struct(*DELIVERY_ORDER))
+    return rows.groupBy("trace_id").agg(first.alias("first")).select("first.*")
+
+
 def track_server_status(records: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Keep a table with the newest reading of every server and resource. An older message never replaces a newer."""
 

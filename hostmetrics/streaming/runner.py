@@ -48,6 +48,10 @@ class StreamRun:
     drain: bool = False
     remember: timedelta | None = None
 
+    def __post_init__(self):
+        if self.remember is not None and self.remember <= timedelta(0):
+            raise ValueError(f"a stream must remember its rows for some time, not for {self.remember}")
+
     def start(self, stream: DataFrame, handler: BatchHandler, mode: str = "append") -> StreamingQuery:
         def handle(rows: DataFrame, batch_id: int) -> None:
             # Batch ids start over with every new checkpoint; the query id tells such runs apart.
