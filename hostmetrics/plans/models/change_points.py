@@ -1,5 +1,7 @@
 """When a host's CPU load changed for good."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -7,28 +9,77 @@ from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import MINUTE, floor_time
 from hostmetrics.operators.readings import cpu_samples, host_series
+from hostmetrics.operators.scans import SUM, overall, overall_count, running, running_count
+from hostmetrics.operators.series import Series
+from hostmetrics.session import slice_rows
+from hostmetrics.sources.scratch import broadcast_if_small, checkpoint
+
+_SEGMENT = ["host_id", "start"]
 
 
 def steady_periods(samples: DataFrame, min_points: int = 4, min_gain: float = 0.1) -> DataFrame:
     """Each host's quarter-hour loads, divided by binary segmentation into periods of steady load.
 
-    A host brings at most 96 points a day to the segmentation, however many samples it sends.
+    A host brings at most 96 points a day to the segmentation, however many samples it sends. A history of more points
+    than a task takes on gets its first cuts from aggregates, so no task ever holds it whole.
+    """
+    limit = slice_rows(samples.sparkSession)
+    quarter = floor_time("sampled_at", 15 * MINUTE).alias("at")
+    quarters = host_series(cpu_samples(samples)).rows.groupBy("host_id", quarter)
+    points = checkpoint(quarters.agg(F.avg("cpu_ratio").alias("load")))
+    long_hosts = points.groupBy("host_id").count().where(F.col("count") > limit).select("host_id")
+    if long_hosts.isEmpty():
+        return _periods(points, ["host_id"], min_points, min_gain)
+    long_hosts = broadcast_if_small(checkpoint(long_hosts))
+    short, steady = _cut_down(checkpoint(points.join(long_hosts, "host_id", "left_semi")), limit, min_points, min_gain)
+    return (
+        _periods(points.join(long_hosts, "host_id", "left_anti"), ["host_id"], min_points, min_gain)
+        .union(_periods(short, _SEGMENT, min_points, min_gain))
+        .union(steady.groupBy(_SEGMENT).agg(F.min("at"), F.max("at"), F.count("*"), F.avg("load")).drop("start"))
+    )
+
+
+def _cut_down(points: DataFrame, limit: int, min_points: int, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """Cut segments while they have more than ``limit`` points. Returns the points of the short and of the steady ones.
+
+    A point knows the ``number`` and ``total`` of its host's loads up to ``here``, and up to the ``start`` and ``end``
+    of its segment. From these alone follows what a cut behind it gains.
     """
+    sums = Series.of(points, ["host_id"], ["at"]).annotate(
+        number=running_count(), total=running(SUM, "load"), last_number=overall_count(), last_total=overall(SUM, "load")
+    )
+    bounds = "struct(0L AS number, 0D AS total) AS start", "struct(last_number AS number, last_total AS total) AS end"
+    long = checkpoint(sums.rows.selectExpr(*points.columns, "struct(number, total) AS here", *bounds))
+    left, length = F.expr("here.number - start.number"), F.expr("end.number - start.number")
+    excess = F.expr("here.total - start.total") - F.expr("end.total - start.total") * left / length
+    gain = F.try_divide(excess * excess * length, left * (length - left))
+    moved = {
+        "start": F.expr("if(here.number > cut.number, cut, start)"),
+        "end": F.expr("if(here.number <= cut.number, cut, end)"),
+    }
+    short, steady = [], []
+    while not long.isEmpty():
+        worthwhile = long.where((F.least(left, length - left) >= min_points) & (gain > min_gain))
+        cuts = checkpoint(worthwhile.groupBy(_SEGMENT).agg(F.max_by("here", F.struct(gain, -left)).alias("cut")))
+        judged = checkpoint(long.join(broadcast_if_small(cuts), _SEGMENT, "left").withColumns(moved))
+        halves = judged.where("cut IS NOT NULL").drop("cut")
+        steady.append(judged.where("cut IS NULL"))
+        short.append(halves.where(length <= limit))
+        long = halves.where(length > limit)
+    return reduce(DataFrame.union, short), reduce(DataFrame.union, steady)
+
+
+def _periods(points: DataFrame, segment: list[str], min_points: int, min_gain: float) -> DataFrame:
+    """The periods of segments that each fit into one array."""
 
     @F.pandas_udf("array<int>")
     def boundaries(loads: pd.Series) -> pd.Series:
         return loads.map(lambda values: _segment(values, min_points, min_gain))
 
-    hosts = (
-        host_series(cpu_samples(samples))
-        .rows.groupBy("host_id", floor_time("sampled_at", 15 * MINUTE).alias("at"))
-        .agg(F.avg("cpu_ratio").alias("load"))
-        .groupBy("host_id")
-        .agg(F.expr("sort_array(collect_list(struct(at, load)))").alias("points"))
-    )
+    segments = points.groupBy(segment).agg(F.expr("sort_array(collect_list(struct(at, load)))").alias("points"))
     periods = "transform(sequence(1, size(cuts) - 1), i -> slice(points, cuts[i - 1] + 1, cuts[i] - cuts[i - 1]))"
     return (
-        hosts.withColumn("cuts", boundaries("points.load"))
+        segments.withColumn("cuts", boundaries("points.load"))
         .selectExpr("host_id", f"explode({periods}) AS period")
         .selectExpr(
             "host_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hostmetrics.plans.alerting import incidents
 from hostmetrics.plans.capacity.correlation import correlated_pairs, tile_meetings
 from hostmetrics.plans.models import forecasts, outage_risk, profiles
+from hostmetrics.plans.models.change_points import steady_periods
 from hostmetrics.plans.models.queries import SAMPLE_CUTOFF
 from hostmetrics.plans.usage.smoothing import exponential_smoothing
 from hostmetrics.schemas import HOST_OUTAGES, HOST_PLACEMENTS
@@ -62,6 +63,25 @@ def test_change_points(query, result, data_dir):
     assert {tuple(row.values())[:4]: row["mean_cpu_ratio"] for row in result.to_pylist()} == pytest.approx(expected)
 
 
+def test_a_history_too_long_for_one_task_gets_the_same_cuts(spark):
+    session, noise = spark.newSession(), np.random.default_rng(0)
+    session.conf.set(SLICE_ROWS, "30")
+    levels = {1: [(0.2, 70), (0.8, 9), (0.4, 12), (0.9, 40), (0.1, 3)], 2: [(0.5, 31)], 3: [(0.1, 15), (0.7, 15)]}
+    points = {}
+    for host, steps in levels.items():
+        loads = np.repeat(*map(list, zip(*steps)))
+        points[host] = [(at(15 * n), float(load + noise.uniform(-0.02, 0.02))) for n, load in enumerate(loads)]
+    changes = ({"host_id": host, "sampled_at": time, "cpu_ratio": it} for host in points for time, it in points[host])
+    expected = {
+        (host, part[0][0], part[-1][0], len(part)): np.mean([load for _, load in part])
+        for host in points
+        for part in split_by_brute_force(points[host])
+    }
+    periods = steady_periods(make_samples(session, *changes)).collect()
+    assert len(periods) == len(expected)
+    assert {row[:4]: row.mean_cpu_ratio for row in periods} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("query", ["escalation_odds"])
 def test_escalation_odds_equal_matrix_powers(query, result, data_dir):
     sql = "SELECT resource_name, previous_level, level FROM {it} WHERE published_at <= previous_at + INTERVAL 90 SECOND"
