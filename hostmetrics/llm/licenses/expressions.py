@@ -7,7 +7,8 @@ from typing import NamedTuple
 from hostmetrics.llm.licenses.catalog import TERMS, label_of, terms_of
 
 _PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
-_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?)")
+_NAME = "[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*"
+_TOKEN = re.compile(rf"[ \t]*([()/]|(?:DocumentRef-{_NAME}:)?{_NAME}\+?)")
 # Exceptions that let other code use a copyleft work freely, and a rider that forbids selling.
 _LINKING_EXCEPTION = re.compile("autoconf|bison|classpath|font|gcc|libtool|linking|llvm|syscall")
 _NO_SELLING = "commons-clause"
@@ -25,7 +26,8 @@ class Expression(NamedTuple):
 def read_expression(text: str, position: int = 0) -> Expression:
     """The expression that starts there and runs up to the first thing that can't go on with it.
 
-    One that breaks off after an operator or inside brackets has unknown terms.
+    One that breaks off after an operator or inside brackets has unknown terms. A slash before a known licence means OR,
+    as in older package manifests.
     """
     postfix, end, is_whole = _to_postfix(text, position)
     operands = (token for token, after in zip_longest(postfix, postfix[1:]) if after != "WITH")
@@ -37,7 +39,7 @@ def read_expression(text: str, position: int = 0) -> Expression:
 def _to_postfix(text: str, position: int) -> tuple[list[str], int, bool]:
     output, waiting, depth, needs_operand = [], [], 0, True
     while match := _TOKEN.match(text, position):
-        token, operator = match[1], match[1].upper()
+        token, operator = match[1], match[1].upper().replace("/", "OR")
         if needs_operand and token == "(":
             waiting.append(token)
             depth += 1
@@ -60,9 +62,10 @@ def _to_postfix(text: str, position: int) -> tuple[list[str], int, bool]:
 
 
 def _operand_follows(operator: re.Match) -> bool:
-    """An "and" in lower case may as well be the start of prose."""
-    match = _TOKEN.match(operator.string, operator.end())
-    return bool(match) and (not match[1].isalpha() or terms_of(match[1]) != "unknown")
+    """An "and" in lower case may as well be the start of prose, and a slash that of a comment."""
+    if not (match := _TOKEN.match(operator.string, operator.end())):
+        return False
+    return terms_of(match[1]) != "unknown" or not (match[1].isalpha() or "/" in (operator[1], match[1]))
 
 
 def _evaluate(postfix: list[str]) -> tuple[str, list[str]]:

@@ -41,6 +41,11 @@ SCANNER = Scanner()
         (f"{TAG} MIT WITH", ["mit"], "unknown"),
         (f"write {TAG} <name>", [], None),
         ('{"license": "(MIT OR Apache-2.0)"}', ["apache-2", "mit"], "permissive"),
+        ('license = "GPL-3.0/MIT"', ["gpl-3", "mit"], "permissive"),
+        (f"{TAG} GPL-3.0 // not MIT", ["gpl-3"], "copyleft"),
+        (f"{TAG} GPL-3.0 / 2024 and/or later", ["gpl-3"], "copyleft"),
+        (f"{TAG} GPL-3.0 and/or later", ["gpl-3"], "copyleft"),
+        (f"{TAG} DocumentRef-a-1.2:LicenseRef-b OR MIT", ["documentref-a-1.2:licenseref-b", "mit"], "permissive"),
         pytest.param(f"{TAG} {'(MIT AND ' * 9999}MPL-2.0{')' * 9999}", ["mit", "mpl-2"], "weak_copyleft", id="deep"),
     ],
 )
