@@ -1,5 +1,6 @@
 """The phrases of a few megabytes of text, as arrays."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import starmap
@@ -13,6 +14,7 @@ from hostmetrics.llm.shingles import run_hashes
 
 _CHUNK_BYTES = 4 * 2**20
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
+_PIECE_END = re.compile(b"[%b]" % _PIECE_ENDS)
 _BLANK, _BREAK = b" \n"
 _FOLD = bytes.maketrans(b"\t" + _PIECE_ENDS, bytes([_BLANK] + [_BREAK] * len(_PIECE_ENDS))).lower()
 
@@ -49,13 +51,23 @@ class Chunk:
         return pa.table({"key": counted["key"], "phrase": phrases, "count": counted["count_all"]})
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES) -> Iterator[Chunk]:
     """A task's rows of language and text, a few megabytes at a time."""
     held, size = defaultdict(list), 0
-    for lang, text in ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns)):
-        held[lang].append(text)
-        size += len(text) + 1
-        if size >= _CHUNK_BYTES:
+    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+    for lang, portion in ((lang, portion) for lang, text in rows for portion in _portions(text, chunk_bytes)):
+        held[lang].append(portion)
+        size += len(portion) + 1
+        if size >= chunk_bytes:
             yield from starmap(Chunk, held.items())
             held, size = defaultdict(list), 0
     yield from starmap(Chunk, held.items())
+
+
+def _portions(text: bytes, size: int) -> Iterator[bytes]:
+    """A long text is cut where a piece ends, which no phrase reaches across."""
+    start = 0
+    while cut := _PIECE_END.search(text, start + size):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]

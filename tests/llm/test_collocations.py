@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from hostmetrics.llm.phrases import collocations
 from hostmetrics.llm.phrases.collocations import mine_collocations
 from hostmetrics.llm.phrases.counting import count_frequent_phrases
 from hostmetrics.llm.phrases.misra_gries import Summary, merge
-from hostmetrics.llm.phrases.ngrams import Chunk
+from hostmetrics.llm.phrases.ngrams import Chunk, chunks
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import make_table, values
 
@@ -109,3 +110,16 @@ def test_phrases_with_equal_hashes_are_counted_apart():
     starts, keys = chunk.phrases(2)
     counted = chunk.count(2, starts, np.zeros_like(keys)).drop_columns("key").to_pylist()
     assert [tuple(row.values()) for row in counted] == [(b"a b", 3), (b"b c", 1)]
+
+
+def test_a_long_text_is_counted_in_small_chunks_with_the_same_result():
+    def counted(chunk_bytes: int) -> tuple[Counter, int]:
+        counts, parts = Counter(), list(chunks(iter([pa.record_batch({"lang": [b"en"], "text": [text]})]), chunk_bytes))
+        for chunk in parts:
+            for row in (row for width in (1, 2, 3) for row in chunk.count(width, *chunk.phrases(width)).to_pylist()):
+                counts[row["phrase"]] += row["count"]
+        return counts, max(chunk.n_words for chunk in parts)
+
+    text = "".join(f"é{n % 7} b{n % 3} c d{'.,;:!?'[n % 6]}" for n in range(1000)).encode()
+    (in_chunks, most_words), (whole, all_words) = counted(100), counted(len(text))
+    assert (in_chunks, all_words) == (whole, 4000) and most_words <= 40
