@@ -38,19 +38,26 @@ class Layout:
             self._parts[role.part].append(element)
         self._barred = [element for element, role in self._roles.items() if role.wraps == NOTHING]
         self._boxed = [element for element, role in self._roles.items() if role.wraps != ANY_TEXT]
-        self._main = self._outside(self._barred, self._parts["main"]) or [self._page]
         self._has_title = self._measure(self._mask(self._parts["title"]))
+        if misnamed := self._find_misnamed():
+            self._barred = [element for element in self._barred if element not in misnamed]
+            self._boxed = [element for element in self._boxed if element not in misnamed]
+        self._main = self._outside(self._barred, self._parts["main"]) or [self._page]
 
         self._articles = self._find_articles()
         has_body = self._measure(self._lengths(self._parts["title"]))
         is_settled = any(self._has_title(article) and has_body(article) for article in self._articles)
         hearts = self._articles if is_settled else self._articles + self._find_running_text()
+        pieces = self._find_pieces()
+        hearts = hearts + pieces
         titles = self._inside(hearts, self._outside(self._barred, self._parts["title"]))
         self._wrappers = _with_ancestors(self._main + hearts + titles)
         suspects = [element for element in self._roles if self._signs(element)]
         stories = self._articles if is_settled else self._find_stories(suspects)
         self._furniture = self._find_furniture(suspects, hearts, stories)
-        self._content = stories if is_settled or self._stand_out(stories) else self._main
+        self._content = stories + pieces if is_settled or self._stand_out(stories) else self._main
+        if is_settled:
+            self._articles = self._content
 
     def subtrees(self) -> set[int]:
         """The digests of the blocks that have any text."""
@@ -76,13 +83,54 @@ class Layout:
     def _signs(self, element: Element) -> int:
         return 0 if element in self._wrappers else self._roles.get(element, PLAIN).signs
 
+    def _find_misnamed(self) -> set[Element]:
+        """What holds the page's only story although it is named like an advert, or hidden until a script has run."""
+        stories, is_barred = self._parts["article"] + self._parts["story"], self._mask(self._barred)
+        if not all(is_barred[story.start] for story in stories):
+            return set()
+        certain = [element for element in self._barred if not self._roles[element].is_inferred]
+        claims = self._inside(stories, self._outside(certain, self._parts["title"]))
+        elsewhere = self._boxed + self._parts["header"]
+        if not any(self._lengths(elsewhere)):
+            claims += self._outside(certain + self._parts["header"], self._parts["title"])
+            claims += self._inside(stories, self._outside(certain, self._subtitles()))
+        elif self._outside(elsewhere, self._parts["title"]):
+            return set()
+        return _with_ancestors(claim for claim in claims[:1] if is_barred[claim.start])
+
     def _find_articles(self) -> list[Element]:
-        """Those with a title before those without, and those in the open before those in something like furniture."""
+        """Those with a title before those without, and those in the open before those in something like furniture.
+
+        A main area without a title doesn't push a titled article out, nor does a title push out a longer article that
+        has a heading of the second rank.
+        """
         marked = self._inside(self._main, self._parts["article"])
+        if not marked and not any(map(self._has_title, self._main)):
+            beside = list(filter(self._has_title, self._outside(self._boxed, self._parts["article"])))
+            return _outermost(self._main + beside) if beside else []
         articles = _outermost(self._outside(self._barred, marked) or filter(self._has_title, marked))
-        articles = list(filter(self._has_title, articles)) or articles
+        if longest := max((article.length for article in filter(self._has_title, articles)), default=0):
+            longer = [article for article in articles if article.length > longest]
+            headed = _with_ancestors(self._inside(longer, self._subtitles())) if longer else ()
+            articles = [article for article in articles if self._has_title(article) or article in headed]
         return self._outside(self._boxed, articles) or articles
 
+    def _find_pieces(self) -> list[Element]:
+        """A story's header, if no article has a title, and its body, if it has most of the story's text."""
+        pieces = [element for element, role in self._roles.items() if role.piece]
+        if not pieces:
+            return []
+        bodies = {element for element in pieces if self._roles[element].piece == "body"}
+        others = set(self._parts["article"]).difference(self._articles, bodies)
+        pieces = self._inside(self._main, self._outside(_outermost([*self._boxed, *others]), pieces))
+        headers = [] if any(map(self._has_title, self._articles)) else list(filter(self._has_title, pieces))
+        bodies = _outermost(piece for piece in pieces if piece in bodies)
+        rest = sum(map(self._measure(self._lengths(bodies)), self._articles))
+        return headers + bodies * (0 < rest < sum(body.length for body in bodies))
+
+    def _subtitles(self) -> Iterator[Element]:
+        return (element for element in self._elements if element.tag == "h2")
+
     def _find_running_text(self) -> list[Element]:
         """The containers of the titles, the one with the most text in paragraphs, and the longest named content."""
         homes = {self._page: self._page}

@@ -2,16 +2,19 @@
 
 import re
 from functools import lru_cache
+from itertools import product
 from typing import NamedTuple
 
-from hostmetrics.llm.markup import HEADINGS, Element
+from hostmetrics.llm.markup import BLOCKS, HEADINGS, Element
 
 # What an element that looks like furniture may yet be a wrapper of.
 NOTHING, MARKED_ARTICLE, ANY_TEXT = range(3)
 # So many signs make an element furniture even inside an article. Beside the article one is enough.
 SURE = 2
 
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav select svg template video".split())
+_FORM_TAGS = frozenset(("fieldset", "form"))
+_OFTEN_LEFT_OPEN = frozenset("audio button canvas header video".split())
 _FURNITURE_ROLES = frozenset("alertdialog complementary contentinfo dialog menubar navigation toolbar".split())
 _PARTS = {"article": "article", "articleBody": "article", "h1": "title", "header": "header", "main": "main"}
 
@@ -19,7 +22,7 @@ _PARTS = {"article": "article", "articleBody": "article", "h1": "title", "header
 # area, and words that only say where or how something stands.
 _FOREIGN_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts comment comments disqus promo related replies reply
-    sponsor sponsored""".split()
+    respond sponsor sponsored""".split()
 )
 _FURNITURE_WORDS = _FOREIGN_WORDS.union(
     """alert aside banner breadcrumb breadcrumbs consent cookie cookies copyright dialog foot footer masthead menu
@@ -27,67 +30,107 @@ _FURNITURE_WORDS = _FOREIGN_WORDS.union(
     subscribe toolbar""".split()
 )
 _STORY_WORDS = frozenset("article entry post story".split())
+_BODY_WORDS = frozenset("body content text".split())
 _CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
 _LAYOUT_WORDS = _CONTENT_WORDS.union(
-    """area articles bar block blog body bottom box button buttons container form inline inner item left links list
-    outer page panel posts primary reader right section single site slot text thread top unit user widget wrap
-    wrapper""".split()
+    """area articles bar block blog body bottom box button buttons container cta form icons inline inner item left links
+    list outer page panel posts primary reader right section single site slot stories text thread top unit user widget
+    wrap wrapper""".split()
 )
+_KNOWN_WORDS = sorted(_FURNITURE_WORDS | _LAYOUT_WORDS | {"header"})
+_COMPOUNDS = {first + second: (first, second) for first, second in product(_KNOWN_WORDS, repeat=2)}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not its purpose.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NEVER_NAMED = HEADINGS | {"", "a", "body", "html"}
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
 class Role(NamedTuple):
-    """The ``part`` of a page that an element claims to be, its ``signs`` of being furniture, and what it ``wraps``."""
+    """The ``part`` of a page that an element claims to be, its ``signs`` of being furniture, and what it ``wraps``.
+
+    A role ``is_inferred`` if it comes from a name or a style, which a site may as well give to a wrapper of everything.
+    ``piece`` is "header" or "body" where the element is named as that of a story.
+    """
 
     part: str | None = None
     signs: int = 0
     wraps: int = ANY_TEXT
+    is_inferred: bool = True
+    piece: str | None = None
 
 
 PLAIN = Role()
 
 
 def role_of(element: Element) -> Role:
+    if element.tag == "footer" and element.parent.tag in ("blockquote", "figure") or _has_overrun(element):
+        return PLAIN
     is_named = element.tag not in _NEVER_NAMED and not element.in_code
     has_heading = element.opener is not None and element.opener.tag in HEADINGS
-    role = _marked_role(element.tag, element.attributes if is_named else "", has_heading)
+    role = _marked_role(element.tag, element.attributes if is_named else "", has_heading, _is_in_sentence(element))
     if role.wraps == NOTHING and not element.is_closed:
         role = role._replace(wraps=ANY_TEXT)
     if is_named and element.links >= _MENU_LINKS and element.link_length >= _MENU_LINK_SHARE * element.length:
-        return Role(role.part, role.signs + 1, min(role.wraps, MARKED_ARTICLE))
+        return role._replace(signs=role.signs + 1, wraps=min(role.wraps, MARKED_ARTICLE))
     return role
 
 
+def _has_overrun(element: Element) -> bool:
+    """Whether an element holds what follows it only because a slash was meant to end it, or its end tag is missing."""
+    if element.tag in ("div", "section") and element.attributes.endswith(('"/', "'/", " /")):
+        return True
+    return not element.is_closed and element.tag in _OFTEN_LEFT_OPEN
+
+
+def _is_in_sentence(element: Element) -> bool:
+    if element.tag in BLOCKS:
+        return False
+    return element.block_tag in HEADINGS or element.block_tag == "p" and element.length < element.parent.length
+
+
 @lru_cache(maxsize=4096)
-def _marked_role(tag: str, attribute_text: str, has_heading: bool) -> Role:
+def _marked_role(tag: str, attribute_text: str, has_heading: bool, in_sentence: bool) -> Role:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
     role = attributes.get("role", "")
-    classes, ids = _names(f"{attributes.get('class', '')} {role}"), _names(attributes.get("id", ""))
+    classes = _names(f"{attributes.get('class', '')} {role}")
+    # The id of some words is an anchor, made from those words.
+    ids = [] if in_sentence else _names(attributes.get("id", ""))
     part = _PARTS.get(tag) or _PARTS.get(role) or _PARTS.get(attributes.get("itemprop")) or _named_part(classes + ids)
-    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    is_hidden = attributes.get("hidden") not in (None, "until-found") or _HIDING.search(attributes.get("style", ""))
     hints = [name for name in classes + ids if name & _FURNITURE_WORDS]
     # "share-buttons" is the name of furniture, while "binary-search" only has a word in common with one.
     outright = [name for name in hints if name - _FURNITURE_WORDS <= _LAYOUT_WORDS]
     is_foreign = any(name & _FOREIGN_WORDS for name in outright)
-    if is_hidden or is_foreign or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+        return Role(part, SURE, NOTHING, is_inferred=False)
+    if is_hidden or is_foreign:
         return Role(part, SURE, NOTHING)
     # The id of a section that opens with a heading is usually made from that heading.
-    if any(name in classes or not has_heading for name in outright):
+    if not in_sentence and any(name in classes or not has_heading for name in outright):
         return Role(part, SURE, ANY_TEXT if len(outright) < len(classes) else MARKED_ARTICLE)
     wraps = MARKED_ARTICLE if any(name & _FOREIGN_WORDS for name in classes) else ANY_TEXT
-    return Role(part, SURE if tag == "form" else min(len(hints), 1), wraps)
+    piece = "body" if attributes.get("itemprop") == "articleBody" else _named_piece(classes + ids)
+    return Role(part, SURE if tag in _FORM_TAGS else min(len(hints), 1), wraps, piece=piece)
 
 
 def _names(text: str) -> list[frozenset[str]]:
     """The words of each name in an attribute."""
-    return [frozenset(map(str.lower, _WORD.findall(name))) for name in _DESCRIPTION.sub("", text).split()]
+    names = (_WORD.findall(name) for name in _DESCRIPTION.sub("", text).split())
+    return [frozenset(half for word in name for half in _halves(word.lower())) for name in names]
+
+
+def _halves(word: str) -> tuple[str, ...]:
+    """Two known words that are written as one, as in "topnav", or else the word itself."""
+    return _COMPOUNDS.get(word, (word,))
+
+
+def _named_piece(names: list[frozenset[str]]) -> str | None:
+    words = frozenset().union(*(name for name in names if name & _STORY_WORDS and name - {"header"} <= _LAYOUT_WORDS))
+    return "header" if "header" in words else "body" if words & _BODY_WORDS else None
 
 
 def _named_part(names: list[frozenset[str]]) -> str | None:

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -100,6 +101,62 @@ def test_rivals_never_push_the_article_out(html, expected):
     assert Layout(html).text() == expected
 
 
+@pytest.mark.parametrize("wrapper", ['class="page ads"', 'id="content-comments"', 'style="display:none"', "hidden"])
+@pytest.mark.parametrize(
+    ("article", "title"), [*product(["article", 'div class="post"'], ["h1", "h2"]), ("main", "h1"), ("div", "h1")]
+)
+def test_a_name_or_a_style_never_takes_the_only_story_away(wrapper, article, title):
+    post = f"<{article}><{title}>Title</{title}><p>Short text.</p></{article.split()[0]}>"
+    others = f'<div class="ad">Buy</div><div class="comment"><div class="post"><h2>Re</h2>{prose(1, 50)}</div></div>'
+    html = f"<header><h1>Site</h1></header><div {wrapper}>{post}{others}</div><footer>{prose(2, 50)}</footer>"
+    assert Layout(html).text() == "Title Short text."
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<article><h2>Post</h2>Its text.</article><article><h1>Next</h1>Up</article>", "Post Its text. Next Up"),
+        ("<main>Welcome.</main><article><h1>Title</h1>Text.</article>", "Welcome. Title Text."),
+        ("<article><h1>Title</h1><main>Text.</main></article>", "Title Text."),
+        ('<p>Post.</p><div class="related"><article><h2>Teaser</h2>Its text.</article></div>', "Post."),
+        ('<h1>Title</h1><p>Post.</p><div class="promo"><div class="story"><h1>Buy</h1></div></div>', "Title Post."),
+        ('<article></article><div class="comments"><article><h2>Re</h2>Nice.</article></div>', ""),
+        ('<div id="comments"><h2>Comments</h2><p>Nice.</p></div>', ""),
+        ('<div class="post-header"><h1>Title</h1></div><div class="post-body">The text.</div>', "Title The text."),
+        ('<article><h1>T</h1>Lead.</article><div class="story-body">The whole text.</div>', "T Lead. The whole text."),
+        ('<article><h1>T</h1>Lead.</article><p itemprop="articleBody">The whole text.</p>', "T Lead. The whole text."),
+        ('<article><h1>T</h1>By me.<article class="post-body">The text.</article></article>', "T By me. The text."),
+        ('<article><h1>T</h1>Text.</article><article><p class="post-text">A longer teaser.</article>', "T Text."),
+        ('<article><h1>T</h1>Text.<div id="comments"><p class="post-text">A longer reply.</div></article>', "T Text."),
+        ("<header><div><h1>Title</h1><p>Text.</div>", "Title Text."),
+        ("<aside><div class='post'><h1>Teaser</h1></div></aside>", ""),
+    ],
+)
+def test_a_story_in_doubt_stays_and_one_beside_the_article_goes(html, expected):
+    assert Layout(html).text() == expected
+
+
+@pytest.mark.parametrize(
+    ("part", "expected"),
+    [
+        ('<h2><span class="headline" id="Navigation">Navigation</span></h2>', "Navigation"),
+        ('<h2><span id="Advertising">Advertising</span></h2>', "Advertising"),
+        ('<p>It is <em class="alert">very</em> hot.</p>', "It is very hot."),
+        ('<p>It is <span class="ad">Buy ice</span> hot.</p>', "It is hot."),
+        ('<p><span class="share-buttons">Share</span></p>', ""),
+        ("<blockquote>Less is more.<footer>A builder</footer></blockquote>", "Less is more. A builder"),
+        ('<div hidden="until-found">Folded.</div>', "Folded."),
+        ("<video>This browser can't play videos.</video><fieldset><legend>Log in</legend></fieldset>", ""),
+        ('<ol class="commentlist"><li>Nice</ol><div id="respond"><h3>Leave a reply</h3></div>', ""),
+        ('<div class="cookiebar">Accept</div><div class="topnav">Home</div><div class="newsletter-cta">Join</div>', ""),
+        ('<div class="ad"/><p>One.</p><video src="a"><p>Two.</p><button><p>Three.</p>', "One. Two. Three."),
+        ('<div class="research">Found.</div><div class="commentary">Mused.</div>', "Found. Mused."),
+    ],
+)
+def test_what_stays_of_a_part_of_an_article(part, expected):
+    assert Layout(f"<article><h1>Title</h1><p>Text.</p>{part}</article>").text() == f"Title Text. {expected}".strip()
+
+
 def test_what_articles_repeat_stays_however_many_pages_a_host_has(spark):
     def recipe(tag: str, n: int) -> str:
         body = f"<h2>Ingredients</h2><ul><li>salt<li>thing {n}</ul><table><tr><td>Serves<td>4</table><h2>Method</h2>"
