@@ -20,7 +20,10 @@ _DIGIT, _HEX_DIGIT = "[A-Za-z0-9+/_-]", r"(?:0x|\\x)?[0-9A-Fa-f]"
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 # After a line as long as those of wrapped data, whatever quotes, comments or joins lines may stand before the next.
 _FULL_LINE = f"(?<={_DIGIT}{{{_MIN_DIGITS}}})(?<!{_DIGIT}{{81}})"
-_JOINT = rf"""{_BREAK}|\\(?=/)|{_FULL_LINE}[\s>#*"',]+"""
+# A comment mark, or the plus between two strings. Both are made of digits of base64 but are not part of the data.
+_SIGN = r"""(?<=[\s"'])(?://+|\+)(?=[\s"'])"""
+_JOINT = rf"""{_FULL_LINE}(?:[\s>#*"',]|\\[rn]?|<br ?/?>|{_SIGN})++|{_BREAK}|\\(?=/)"""
+_PATCH_MARK = "^[+-]"
 _BETWEEN_BYTES = r"(?:[ \t\r\n:,-]|\\[rn])"
 
 # How a run without armour begins. Arrow reads these patterns too.
@@ -47,14 +50,20 @@ def _from_hex(digits: str) -> bytes:
 
 _ARMOURED = _Encoding(
     re.compile(r"-----BEGIN [A-Z0-9 ]+-----(.*?)(?=-----|\Z)", re.DOTALL),
-    # Escapes, tags, comment marks and the plus between two strings hold digits of base64 but are not part of the data.
-    re.compile(r"""\\[nrt]|<[^<>]*>|(?<=[\s"'])(?://+|\+)(?=[\s"'])|([A-Za-z0-9+/]+)={0,2}"""),
+    re.compile(rf"\\[nrt]|<[^<>]*>|{_SIGN}|([A-Za-z0-9+/]+)={{0,2}}"),
     6,
     _from_base64,
 )
 _BASE64 = _Encoding(
     re.compile(f"(?<!{_DIGIT})(?={BASE64_START})({_DIGIT}++(?:(?:{_JOINT})(?!-----){_DIGIT}++)*+={{0,2}})"),
-    re.compile(rf"\\[rn]|({_DIGIT}+)={{0,2}}"),
+    re.compile(rf"\\[rn]|<br ?/?>|{_SIGN}|({_DIGIT}+)={{0,2}}"),
+    6,
+    _from_base64,
+)
+# The lines that a patch adds or removes, from the first one that has a long row of digits.
+_PATCHED = _Encoding(
+    re.compile(rf"({_PATCH_MARK}(?=.*?{_DIGIT}{{{_MIN_DIGITS}}}).*+(?:\n{_PATCH_MARK}.*+)++)", re.MULTILINE),
+    re.compile(f"{_PATCH_MARK}|{_BASE64.groups.pattern}", re.MULTILINE),
     6,
     _from_base64,
 )
@@ -95,5 +104,5 @@ class Run:
 
 
 def encoded_runs(text: str) -> Iterator[Run]:
-    for encoding in (_ARMOURED, _BASE64, _HEXADECIMAL):
+    for encoding in (_ARMOURED, _BASE64, _PATCHED, _HEXADECIMAL):
         yield from (Run(match, encoding) for match in encoding.runs.finditer(text))

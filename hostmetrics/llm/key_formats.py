@@ -38,6 +38,8 @@ _SIGNATURE_BYTES = {
     "EdDSA": (64, 114),
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), range(128, 1025)),
 }
+# A brace or a string of JSON that is read backwards, so that an escaped quote comes before its backslash.
+_REVERSED_JSON = re.compile(rb'[{}]|"(?:[^"]|"\\)*+"?')
 
 
 def decode_base64(text: str) -> bytes:
@@ -63,6 +65,20 @@ def private_keys(data: bytes) -> Iterator[tuple[str, int, int]]:
             yield kind, start, position
 
 
+def header_start(digits: str) -> int | None:
+    """The digit at which a JSON object begins that ends with this run of base64, whatever stands before it."""
+    for skipped in range(4):
+        data, depth = decode_base64(digits[skipped:]).rstrip(), 0
+        for part in _REVERSED_JSON.finditer(data[::-1]) if data.endswith(b"}") else ():
+            depth += (part[0] == b"}") - (part[0] == b"{")
+            if depth == 0:
+                groups, rest = divmod(len(data) - part.end(), 3)
+                if rest == 0:
+                    return skipped + 4 * groups
+                break
+    return None
+
+
 def is_signed_token(header: str, signature: str) -> bool:
     """Whether the header is a JSON object that names an algorithm, and the signature has that algorithm's length."""
     try:

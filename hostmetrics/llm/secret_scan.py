@@ -3,10 +3,12 @@
 Three patterns are reported as they match: ``assign`` (the value given to a name such as ``password``), ``access`` (a
 cloud access key id) and ``hex`` (a long hexadecimal run). Anything else is reported only once it has been decoded and
 parsed: private keys in base64 or hexadecimal, with or without armour, signed tokens, and ``encoded_secret``, which is
-text that holds one of these under any number of layers of encoding. Each may stand anywhere in a longer run of digits.
+text that holds one of these under any number of layers of encoding. Each may stand anywhere in a longer run of digits,
+and the digits of a key may be escaped as in an address, JSON or markup.
 """
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.llm.encoded_runs import BASE64_START, HEX_START, encoded_runs
-from hostmetrics.llm.key_formats import is_signed_token, private_keys
+from hostmetrics.llm.escapes import ESCAPE, Unescaped
+from hostmetrics.llm.key_formats import header_start, is_signed_token, private_keys
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -25,12 +28,12 @@ _ASSIGNMENT = re.compile(rf"""(?:{_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)
 _MIN_VALUE_LENGTH = 6
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile("[0-9a-f]{24,}")
-_TOKEN = re.compile(r"(?<![\w-])(?=((e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})))", re.ASCII)
-# Decoded bytes that can be read as text, and are as many as the shortest finding needs.
-_LEGIBLE = re.compile(rb"[\t\n\r -~]{12,}")
+_TOKEN = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.[\w-]*+\.([\w-]{40,}))", re.ASCII)
+# Decoded bytes that can be read as text, in ASCII or UTF-16, and are as many as the shortest finding needs.
+_LEGIBLE = re.compile(rb"[\t\n\r -~](?:[\t\n\r -~]{11,}|\0(?:[\t\n\r -~]\0){11,}+)")
 
 # Every finding needs one of these, and one linear pass in Arrow rules them out for most texts.
-_ANY_SIGN = f"""(?i:{_NAMES})["']? *[:=]|AKIA|-----BEGIN |{BASE64_START}|{HEX_START}"""
+_ANY_SIGN = f"""(?i:{_NAMES})["']? *[:=]|AKIA|-----BEGIN |{BASE64_START}|{HEX_START}|{ESCAPE}"""
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -76,22 +79,32 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 
 
 def scan_text(text: str) -> list[Span]:
-    """The secrets of one text."""
-    confirmed, harmless = {}, set()
+    """The secrets of one text. Where digits can be read in several ways, the reading that reaches furthest counts."""
+    decoded, unescaped, confirmed = list(_decoded_spans(text)), Unescaped(text), {}
+    if unescaped.text != text:
+        decoded += (Span(kind, *map(unescaped.origin, place)) for kind, *place in _decoded_spans(unescaped.text))
+    for span in sorted(decoded, key=lambda span: -span.end):
+        confirmed.setdefault(span.start, span)
+    return sorted([*_plain_spans(text), *confirmed.values()], key=lambda span: span.start)
+
+
+def _decoded_spans(text: str) -> Iterator[Span]:
+    harmless = set()
     for run in encoded_runs(text):
         for skipped, data in run.decodings():
             hidden = (legible for legible in _LEGIBLE.finditer(data) if _hides_secret(legible[0], harmless))
             for kind, *place in (*private_keys(data), *(("encoded_secret", *legible.span()) for legible in hidden)):
-                start, end = run.span(skipped, *place)
-                confirmed.setdefault(start, Span(kind, start, end))
-    return sorted([*_plain_spans(text), *confirmed.values()], key=lambda span: span.start)
+                yield Span(kind, *run.span(skipped, *place))
 
 
 def _plain_spans(text: str) -> list[Span]:
     spans = [Span("assign", *m.span(1)) for m in _ASSIGNMENT.finditer(text) if len(m[1]) >= _MIN_VALUE_LENGTH]
     spans += [Span("access", *m.span()) for m in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *m.span()) for m in _HEX_RUN.finditer(text)]
-    return spans + [Span("signed_token", *m.span(1)) for m in _TOKEN.finditer(text) if is_signed_token(m[2], m[3])]
+    for m in _TOKEN.finditer(text):
+        if (start := header_start(m[1])) is not None and is_signed_token(m[1][start:], m[2]):
+            spans.append(Span("signed_token", m.start() + start, m.end(2)))
+    return spans
 
 
 def _hides_secret(decoded: bytes, harmless: set[bytes]) -> bool:
@@ -99,9 +112,11 @@ def _hides_secret(decoded: bytes, harmless: set[bytes]) -> bool:
     waiting, seen = {decoded} - harmless, set()
     while waiting:
         seen.add(layer := waiting.pop())
-        if any(span.kind != "hex" for span in _plain_spans(layer.decode())):
+        text = layer.replace(b"\0", b"").decode()
+        if any(span.kind != "hex" for span in _plain_spans(text)):
             return True
-        for _, data in (decoding for run in encoded_runs(layer.decode()) for decoding in run.decodings()):
+        runs = (run for reading in {text, Unescaped(text).text} for run in encoded_runs(reading))
+        for _, data in (decoding for run in runs for decoding in run.decodings()):
             if any(private_keys(data)):
                 return True
             waiting.update(inner for inner in _LEGIBLE.findall(data) if inner not in seen and inner not in harmless)
