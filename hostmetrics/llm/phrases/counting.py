@@ -87,7 +87,7 @@ def count_frequent_phrases(
 
 def _summarized(partitions: int, max_words: int, texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     masses = np.zeros(partitions, np.int64)
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, max_words):
         hashes = np.concatenate([chunk.phrases(width)[1] for width in range(1, max_words + 1)])
         keys, counts, _ = Summary.of(hashes % (partitions * _KEYS_PER_PARTITION))
         owners, cuts = _shares(keys)
@@ -111,7 +111,7 @@ def _spelled_out(
     partitions: int, max_words: int, sieve: Sieve, texts: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     all_keys = partitions * _KEYS_PER_PARTITION
-    for chunk in filter(lambda chunk: chunk.n_words, chunks(texts)):
+    for chunk in filter(lambda chunk: chunk.n_words, chunks(texts, max_words)):
         tables = [pa.table({"key": [chunk.seed % all_keys], "phrase": [b""], "count": [chunk.n_words]})]
         for width in range(1, max_words + 1):
             starts, hashes = chunk.phrases(width)

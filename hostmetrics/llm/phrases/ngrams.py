@@ -3,7 +3,6 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,32 +13,34 @@ from hostmetrics.llm.shingles import run_hashes
 
 _CHUNK_BYTES = 4 * 2**20
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
-_PIECE_END = re.compile(b"[%b]" % _PIECE_ENDS)
+_WORD_END = re.compile(b"[ \t%b]" % _PIECE_ENDS)
 _BLANK, _BREAK = b" \n"
 _FOLD = bytes.maketrans(b"\t" + _PIECE_ENDS, bytes([_BLANK] + [_BREAK] * len(_PIECE_ENDS))).lower()
 
 
 class Chunk:
-    """Some texts of one language as one row of words."""
+    """Some texts of one language as one row of words. The first ``carried`` words repeat the end of another chunk."""
 
-    def __init__(self, lang: bytes, texts: Sequence[bytes]):
+    def __init__(self, lang: bytes, texts: Sequence[bytes], carried: int = 0):
         data = np.frombuffer(b"\n".join([b"", *texts, b""]).translate(_FOLD), np.uint8)
         in_word = (data != _BLANK) & (data != _BREAK)
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
         buffers = [None, pa.py_buffer(np.append(0, np.cumsum(ends - starts))), pa.py_buffer(data[in_word])]
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        self.lang, self.seed, self.n_words = lang, xxh3_64_intdigest(lang) >> 1, len(words)
+        self.lang, self.seed, self.n_words = lang, xxh3_64_intdigest(lang) >> 1, len(words) - carried
+        self._carried = carried
         self._vocabulary, self._words = words.dictionary.cast(pa.binary()), words.indices.to_numpy()
         self._pieces = np.flatnonzero(data == _BREAK).searchsorted(starts)
         hashes = [xxh3_64_intdigest(word, self.seed) for word in self._vocabulary.to_numpy(zero_copy_only=False)]
         self._hashes = np.array(hashes, np.uint64)[self._words]
 
     def phrases(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every run of so many words within one piece, and 63 bits that hash it with its language."""
-        if self.n_words < width:
+        """The first word of every new run of so many words in one piece, and 63 bits that hash it with its language."""
+        if len(self._words) < width:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         hashes = (run_hashes(self._hashes, width) >> np.uint64(1)).view(np.int64)
         starts = np.flatnonzero(self._pieces[: len(hashes)] == self._pieces[width - 1 :])
+        starts = starts[starts.searchsorted(self._carried - width, "right") :]
         return starts, hashes[starts]
 
     def count(self, width: int, starts: np.ndarray, keys: np.ndarray) -> pa.Table:
@@ -51,23 +52,27 @@ class Chunk:
         return pa.table({"key": counted["key"], "phrase": phrases, "count": counted["count_all"]})
 
 
-def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES) -> Iterator[Chunk]:
-    """A task's rows of language and text, a few megabytes at a time."""
-    held, size = defaultdict(list), 0
-    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-    for lang, portion in ((lang, portion) for lang, text in rows for portion in _portions(text, chunk_bytes)):
-        held[lang].append(portion)
-        size += len(portion) + 1
-        if size >= chunk_bytes:
-            yield from starmap(Chunk, held.items())
-            held, size = defaultdict(list), 0
-    yield from starmap(Chunk, held.items())
+def chunks(batches: Iterator[pa.RecordBatch], max_words: int, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[Chunk]:
+    """A task's rows of language and text, a few megabytes at a time. Each run of up to ``max_words`` is new in one."""
+    held, carried, size = defaultdict(list), {}, 0
+    for lang, text in ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns)):
+        for portion, repeated in _portions(text, chunk_bytes, overlap=max_words - 1):
+            held[lang].append(portion)
+            # A portion that was cut off fills its chunk, so the next one is the first of another.
+            carried.setdefault(lang, repeated)
+            size += len(portion) + 1
+            if size >= chunk_bytes:
+                yield from map(Chunk, held, held.values(), carried.values())
+                held, carried, size = defaultdict(list), {}, 0
+    yield from map(Chunk, held, held.values(), carried.values())
 
 
-def _portions(text: bytes, size: int) -> Iterator[bytes]:
-    """A long text is cut where a piece ends, which no phrase reaches across."""
-    start = 0
-    while cut := _PIECE_END.search(text, start + size):
-        yield text[start : cut.start()]
-        start = cut.end()
-    yield text[start:]
+def _portions(text: bytes, size: int, overlap: int) -> Iterator[tuple[bytes, int]]:
+    """A long text cut between words, and how many words of an unfinished piece each portion repeats at its start."""
+    start, tail = 0, []
+    while cut := _WORD_END.search(text, start + size):
+        portion = b" ".join([*tail, text[start : cut.start()]])
+        yield portion, len(tail)
+        last_piece = portion.translate(_FOLD).rpartition(b"\n")[2]
+        start, tail = cut.start(), last_piece.rsplit(maxsplit=overlap)[-overlap:] if overlap else []
+    yield b" ".join([*tail, text[start:]]), len(tail)

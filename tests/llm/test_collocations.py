@@ -112,14 +112,30 @@ def test_phrases_with_equal_hashes_are_counted_apart():
     assert [tuple(row.values()) for row in counted] == [(b"a b", 3), (b"b c", 1)]
 
 
-def test_a_long_text_is_counted_in_small_chunks_with_the_same_result():
-    def counted(chunk_bytes: int) -> tuple[Counter, int]:
-        counts, parts = Counter(), list(chunks(iter([pa.record_batch({"lang": [b"en"], "text": [text]})]), chunk_bytes))
-        for chunk in parts:
-            for row in (row for width in (1, 2, 3) for row in chunk.count(width, *chunk.phrases(width)).to_pylist()):
-                counts[row["phrase"]] += row["count"]
-        return counts, max(chunk.n_words for chunk in parts)
-
-    text = "".join(f"é{n % 7} b{n % 3} c d{'.,;:!?'[n % 6]}" for n in range(1000)).encode()
-    (in_chunks, most_words), (whole, all_words) = counted(100), counted(len(text))
-    assert (in_chunks, all_words) == (whole, 4000) and most_words <= 40
+def count_in_chunks(rows: list[tuple], max_words: int, chunk_bytes: int) -> tuple[Counter, int]:
+    """What ``count_all`` gives, and the words of the largest chunk."""
+    batch = pa.record_batch([pa.array(column, pa.binary()) for column in zip(*rows)], ["lang", "text"])
+    counts, parts = Counter(), list(chunks(iter([batch]), max_words, chunk_bytes))
+    for chunk in parts:
+        counts[chunk.lang.decode(), ()] += chunk.n_words
+        for width in range(1, max_words + 1):
+            for row in chunk.count(width, *chunk.phrases(width)).to_pylist():
+                counts[chunk.lang.decode(), tuple(row["phrase"].decode().split(" "))] += row["count"]
+    return +counts, max(chunk.n_words for chunk in parts)
+
+
+@pytest.mark.parametrize("gaps", [".,;:!?", " \t"])
+def test_a_long_text_is_counted_in_small_chunks_with_the_same_result(gaps):
+    rows = [("en", "".join(f"é{n % 7} b{n % 3} c d{gaps[n % len(gaps)]}" for n in range(1000)))]
+    counts, most_words = count_in_chunks(rows, max_words=3, chunk_bytes=100)
+    assert (counts, counts["en", ()]) == (count_all(rows, 3), 4000) and most_words <= 40
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["en", "de"]), st.text("aBé \t.\n", max_size=60)), min_size=1, max_size=4),
+    st.integers(1, 4),
+    st.integers(1, 20),
+)
+def test_wherever_texts_are_cut_every_phrase_counts_once(rows, max_words, chunk_bytes):
+    assert count_in_chunks(rows, max_words, chunk_bytes)[0] == count_all(rows, max_words)
