@@ -11,6 +11,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,38 +78,37 @@ def _report(notices: Mapping[str, str]) -> Column:
 
 class Scanner:
     def __init__(self, notices: Mapping[str, str] = NOTICES):
-        self._labels = {b" ".join(_words(phrase.encode())).decode(): label for phrase, label in notices.items()}
+        self._labels = {" ".join(_words(phrase)): label for phrase, label in notices.items()}
         if "" in self._labels:
             raise ValueError("a notice needs at least one word")
 
     def report(self, text: bytes) -> tuple[int, list[Finding], list[str], str | None, float]:
-        words = _words(text)
-        findings = list(_with_superseded(self._findings(text, words)))
+        line = _line(text)
+        findings = list(_with_superseded(self._findings(text, line)))
         standing = [finding for finding in findings if not finding.is_superseded]
         grants = [finding for finding in standing if finding.labels != [ALL_RIGHTS_RESERVED]]
         terms = max((finding.terms for finding in grants or standing), key=TERMS.index, default=None)
         score = (TERMS.index(terms) + 1) / len(TERMS) if terms else 0.0
-        return len(words), findings, sorted({label for finding in standing for label in finding.labels}), terms, score
+        labels = sorted({label for finding in standing for label in finding.labels})
+        return line.count(" ") - 1, findings, labels, terms, score
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for phrase in (*self._labels, *_TAGS):
-            line = _line(phrase.encode().split())
+            line = _line(phrase.encode())
             automaton.add_word(line, (len(line), phrase))
         automaton.make_automaton()
         return automaton
 
-    def _findings(self, data: bytes, words: list[bytes]) -> Iterator[Finding]:
-        line = _line(words)
+    def _findings(self, data: bytes, line: str) -> Iterator[Finding]:
         matches = sorted((last + 1 - length, phrase) for last, (length, phrase) in self._automaton.iter(line))
         if not matches:
             return
-        text, word, counted = data.decode(), 0, 0
-        spans = [match.span() for match in _WORD.finditer(text)]
+        text, spans, word, counted = data.decode(), _word_spans(data), 0, 0
         for position, phrase in matches:
             word, counted = word + line.count(" ", counted, position), position
-            start, end = spans[word][0], spans[word + phrase.count(" ")][1]
+            start, end = spans.item(word, 0), spans.item(word + phrase.count(" "), 1)
             if label := self._labels.get(phrase):
                 yield Finding("notice", phrase, word, start, end, [label], [label], terms_of(label))
             if phrase in _TAGS and (sign := _AFTER_TAG.match(text, end)):
@@ -117,13 +117,26 @@ class Scanner:
                     yield Finding("tag", phrase, word, start, *expression)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_FOLD).split()
+def _words(phrase: str) -> list[str]:
+    return [word.decode() for word in phrase.encode().translate(_FOLD).split()]
 
 
-def _line(words: list[bytes]) -> str:
-    """With a space on either side of every word, a phrase matches whole words only."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _folded(text: bytes) -> np.ndarray:
+    return np.frombuffer(b" %b " % text.translate(_FOLD), np.uint8)
+
+
+def _line(text: bytes) -> str:
+    """With one space on either side of every word, a phrase matches whole words only."""
+    folded = _folded(text)
+    in_word = folded != ord(" ")
+    return " " + folded[1:][in_word[1:] | in_word[:-1]].tobytes().decode("latin-1")
+
+
+def _word_spans(text: bytes) -> np.ndarray:
+    """The start and end of every word in code points, which are the bytes that don't continue a character."""
+    edges = np.flatnonzero(np.diff(_folded(text) != ord(" ")))
+    edges -= np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10).searchsorted(edges)
+    return edges.reshape(-1, 2)
 
 
 def _with_superseded(findings: Iterator[Finding]) -> Iterator[Finding]:

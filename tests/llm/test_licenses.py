@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from itertools import product
 
 import pytest
@@ -86,6 +87,18 @@ def test_the_automaton_finds_what_comparing_at_every_word_finds():
         assert all(re.findall(r"[^\W_]+", text[it.start : it.end].lower()) == it.phrase.split() for it in findings)
 
 
+def test_a_long_text_takes_memory_of_a_few_times_its_size():
+    text = ("some plain wörds here " * 100_000 + "GPLv3").encode()
+    tracemalloc.start()
+    try:
+        n_words, [finding], *_ = SCANNER.report(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (n_words, finding.word, finding.start, finding.end) == (400_001, 400_000, 2_200_000, 2_200_005)
+    assert peak < 10 * len(text)
+
+
 def test_awkward_rows_are_scanned_and_filtered_without_a_shuffle(spark):
     rows = [(1, None), (2, ""), (None, "MIT License"), (3, "CC BY-NC"), (3, "CC BY-NC")]
     docs = make_documents(spark, [*rows, (4, f"{prose(1, 300_000)} GPLv3")])
