@@ -23,6 +23,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
 _END_OF_UNPARSED = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNPARSED}
+_STORY_START = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
 _ENDS = {
     "dd": {"dd", "dt"},
@@ -61,7 +62,7 @@ class Page:
         self._current: Element | None = None
         self._open = Counter()
         self._push("", "")
-        position = 0
+        position, has_fallback = 0, False
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
             position = markup.end()
@@ -70,7 +71,11 @@ class Page:
             if closing:
                 self._end(tag)
             elif tag in _END_OF_UNPARSED and not attributes.endswith("/"):
-                position = _END_OF_UNPARSED[tag].search(html, position).end()
+                end = _END_OF_UNPARSED[tag].search(html, position).end()
+                if tag == "noscript" and not has_fallback and _holds_every_story(html, position, end):
+                    has_fallback = True
+                else:
+                    position = end
             elif tag:
                 self._start(tag, attributes)
         self._add_text(html[position:])
@@ -123,3 +128,9 @@ class Page:
         self._open[element.tag] -= 1
         self._current = parent
         return element
+
+
+def _holds_every_story(html: str, start: int, end: int) -> bool:
+    """Pages that scripts put together have their article only in the part for readers without scripts."""
+    find = _STORY_START.search
+    return bool(find(html, start, end)) and not find(html, end) and not find(html, 0, start)

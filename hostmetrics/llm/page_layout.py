@@ -58,6 +58,8 @@ class Layout:
         self._content = stories + pieces if is_settled or self._stand_out(stories) else self._main
         if is_settled:
             self._articles = self._content
+        else:
+            self._content = self._find_introduction() + self._content
 
     def subtrees(self) -> set[int]:
         """The digests of the blocks that have any text."""
@@ -128,6 +130,25 @@ class Layout:
         rest = sum(map(self._measure(self._lengths(bodies)), self._articles))
         return headers + bodies * (0 < rest < sum(body.length for body in bodies))
 
+    def _find_introduction(self) -> list[Element]:
+        """The title that stands before a content without one, and the paragraphs between the two.
+
+        Outside a main area, a title is the site's name if it is a link or if the content opens with its own heading.
+        """
+        if any(map(self._has_title, self._content)):
+            return []
+        lengths = compress(enumerate(self._lengths(self._furniture)), self._mask(self._content))
+        opening = next((place for place, length in lengths if length), 0)
+        titles = [title for title in self._outside(self._furniture, self._parts["title"]) if title.end <= opening]
+        if not titles:
+            return []
+        title = titles[-1]
+        is_headed = any(e.tag in HEADINGS and e.start <= opening < e.end for e in self._elements)
+        if (is_headed or _is_link(title)) and not self._inside(self._parts["main"], [title]):
+            return []
+        between = (e for e in self._elements if e.tag == "p" and title.end <= e.start and e.end <= opening)
+        return [title, *self._outside(self._parts["article"], between)]
+
     def _subtitles(self) -> Iterator[Element]:
         return (element for element in self._elements if element.tag == "h2")
 
@@ -169,9 +190,9 @@ class Layout:
         shelters = stories + [heart for heart in hearts if heart.tag not in ("", "body")]
         own_areas = stories + [main for main in self._main if main is not self._page]
         others = self._outside(shelters, self._boxed) + self._outside(own_areas, self._parts["header"])
-        # Articles inside one that has text of its own are comments on it.
+        # Articles inside one that has text of its own are comments on it, unless they are headed like its chapters.
         nested = [e for e in self._inside(self._articles, self._parts["article"]) if e not in self._wrappers]
-        nested = [element for element in nested if element.tag == "article"]
+        nested = [element for element in nested if element.tag == "article" and not _is_chapter(element)]
         if nested and any(map(self._measure(self._lengths(nested + self._parts["title"])), self._articles)):
             others += nested
         return furniture + [element for element in others if element not in self._wrappers]
@@ -240,6 +261,18 @@ class Layout:
         return lambda element: before[element.end] - before[element.start]
 
 
+def _is_link(element: Element) -> bool:
+    return element.link_length >= element.length
+
+
+def _is_chapter(element: Element) -> bool:
+    """Whether it opens with a heading of the second rank that, unlike a teaser's, doesn't lead elsewhere."""
+    opener = element.opener
+    if opener is not None and opener.tag == "header":
+        opener = opener.opener
+    return opener is not None and opener.tag == "h2" and not _is_link(opener)
+
+
 def _outermost(elements: Iterable[Element]) -> list[Element]:
     kept = []
     for element in sorted(elements, key=lambda element: element.start):

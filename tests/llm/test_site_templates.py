@@ -157,6 +157,41 @@ def test_what_stays_of_a_part_of_an_article(part, expected):
     assert Layout(f"<article><h1>Title</h1><p>Text.</p>{part}</article>").text() == f"Title Text. {expected}".strip()
 
 
+@pytest.mark.parametrize("body", ["article", "main", 'div class="content"', 'div class="entry-content"'])
+@pytest.mark.parametrize(
+    "page", ["<div>{}{}</div>", "<main><header>{}</header>{}</main>", '<section class="hero">{}</section>{}']
+)
+def test_a_title_and_a_lead_before_the_body_stay(page, body):
+    introduction = '<h1>Title</h1><div class="ad"><p>Buy</p></div><p>Lead.</p>'
+    story = page.format(introduction, f"<{body}><p>{prose(1, 50)}</p></{body.split()[0]}>")
+    assert Layout(f"<header><h1>Site</h1><p>Motto</p></header>{story}").text() == f"Title Lead. {prose(1, 50)}"
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<header><h1>Site</h1></header><article>The whole text.</article>", "The whole text."),
+        ("<h1><a>Site</a></h1><article>The whole text.</article>", "The whole text."),
+        ("<h1>Site</h1><article><h2>Title</h2>The whole text.</article>", "Title The whole text."),
+        ("<main><h1>Title</h1><article><h2>One</h2>The whole text.</article></main>", "Title One The whole text."),
+        ("<article><h1>Live</h1>Lead.<article><h2>Noon</h2>Rain.</article></article>", "Live Lead. Noon Rain."),
+        ("<article><h1>Live</h1>Lead.<article><h2><a>Next</a></h2>Teaser.</article></article>", "Live Lead."),
+        ("<noscript><nav>Menu</nav><article><h1>Title</h1>Text.</article></noscript>", "Title Text."),
+        ("<article>Text.</article><noscript><article>Text.</article></noscript>", "Text."),
+        ("<noscript>Turn scripts on.</noscript><p>Text.</p>", "Text."),
+    ],
+)
+def test_logos_teasers_and_fallbacks_are_told_from_parts_of_the_story(html, expected):
+    assert Layout(html).text() == expected
+
+
+def test_a_title_before_the_article_goes_only_where_it_recurs(spark):
+    titles = {n: "Our site" if n < 4 else f"Story {n}" for n in range(8)}
+    rows = [(n, f"//host{n // 4}", f"<h1>{title}</h1><article>{prose(n, 30)}</article>") for n, title in titles.items()]
+    expected = {n: f"{title} " * (n >= 4) + prose(n, 30) for n, title in titles.items()}
+    assert by_id(extract_main_text(make_pages(spark, rows)), "text") == expected
+
+
 def test_what_articles_repeat_stays_however_many_pages_a_host_has(spark):
     def recipe(tag: str, n: int) -> str:
         body = f"<h2>Ingredients</h2><ul><li>salt<li>thing {n}</ul><table><tr><td>Serves<td>4</table><h2>Method</h2>"
