@@ -35,8 +35,12 @@ def route_alerts(records: DataFrame, placements_path: str, target: Topic, run: S
     """
 
     def handle(fresh: DataFrame, batch: str) -> None:
-        if not fresh.isEmpty():
-            placed = _with_placement(fresh, read_files(fresh.sparkSession, placements_path, HOST_PLACEMENTS))
+        host = host_number("server_name")
+        count, lowest, highest = fresh.select(F.count("*"), F.min(host), F.max(host)).first()
+        if count:
+            inventory = read_files(fresh.sparkSession, placements_path, HOST_PLACEMENTS)
+            # Unlike the join that follows, this range reaches the scan, which skips the row groups of other hosts.
+            placed = _with_placement(fresh, inventory.where(F.col("host_id").between(lowest, highest)))
             publish(checkpoint(placed), target, READING_ORDER, "server_name", _encode, batch=batch)
 
     metrics = decode_messages(records).where(F.col("msg_type") == METRIC_MESSAGE.message_type)

@@ -212,6 +212,23 @@ def test_alerts_are_routed_once_with_the_placement_of_their_time(spark, tmp_path
     assert len(list(tmp_path.glob("alerts/segment-*"))) == 2
 
 
+@pytest.mark.parametrize(("server", "site"), [("Server-07", "north"), ("no such host", None)])
+def test_routing_reads_no_inventory_rows_beyond_the_hosts_of_its_batch(spark, tmp_path, server, site):
+    source, target, inventory = TopicFolder(f"{tmp_path}/in"), TopicFolder(f"{tmp_path}/out"), tmp_path / "placements"
+    inventory.mkdir()
+    for host in (7, 900):
+        entries = make_table(spark, [(host, host, at(0), "north", "r1", "web")], HOST_PLACEMENTS)
+        pq.write_table(entries.toArrow(), inventory / f"{host}.parquet")
+    # Corrupted for the test: the file's statistics stay readable, but reading its rows fails.
+    with open(inventory / "900.parquet", "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 200)
+    republish_archive(make_history(spark, [(4, server, "CPU", 95)]), source)
+    run = StreamRun(f"{tmp_path}/progress", drain=True)
+    routing.route_alerts(source.read(spark, streaming=True), str(inventory), target, run).awaitTermination()
+    assert values(routing.decode_alerts(target.read(spark)), "msg_key", "site") == [(server, site)]
+
+
 def test_an_alert_needs_only_the_entries_in_force_however_long_the_inventory_is(spark):
     log = [(host, at(minute), version) for host in (0, 1, 2) for minute in range(2000) for version in (1, 2)]
     entries = make_table(spark, log, "host_id long, at timestamp_ntz, version int")
