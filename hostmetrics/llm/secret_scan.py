@@ -45,18 +45,21 @@ class Span(NamedTuple):
     end: int
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """``doc_id`` and the ``spans`` (kind, start, end) of all secrets, for every row.
 
     Spans are ordered by start. Spans of different kinds may overlap, and on a tie the ``PATTERN_KINDS`` come first, in
     their order. A null or empty text has no spans, and a long one is scanned whole. Repeated rows and null ids are
     passed on, other columns are ignored, and no rows give no rows.
+
+    An ``assign`` span is the value, which is what has to be masked. ``with_names`` makes it the whole match, from the
+    name to the end of the value.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
         spans = [()] * len(texts)
         for row in np.flatnonzero(_is_suspect(texts)):
-            spans[row] = scan_text(texts[row].as_py())
+            spans[row] = scan_text(texts[row].as_py(), with_names)
         return pa.array(spans, _SPANS)
 
     spans = F.arrow_udf(scan, "array<struct<kind: string, start: long, end: long>>")
@@ -78,14 +81,14 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     return docs.withColumn("text", F.arrow_udf(replace, "string")(F.make_valid_utf8("text")))
 
 
-def scan_text(text: str) -> list[Span]:
+def scan_text(text: str, with_names: bool = False) -> list[Span]:
     """The secrets of one text. Where digits can be read in several ways, the reading that reaches furthest counts."""
     decoded, unescaped, confirmed = list(_decoded_spans(text)), Unescaped(text), {}
     if unescaped.text != text:
         decoded += (Span(kind, *map(unescaped.origin, place)) for kind, *place in _decoded_spans(unescaped.text))
     for span in sorted(decoded, key=lambda span: -span.end):
         confirmed.setdefault(span.start, span)
-    return sorted([*_plain_spans(text), *confirmed.values()], key=lambda span: span.start)
+    return sorted([*_plain_spans(text, with_names), *confirmed.values()], key=lambda span: span.start)
 
 
 def _decoded_spans(text: str) -> Iterator[Span]:
@@ -97,8 +100,9 @@ def _decoded_spans(text: str) -> Iterator[Span]:
                 yield Span(kind, *run.span(skipped, *place))
 
 
-def _plain_spans(text: str) -> list[Span]:
-    spans = [Span("assign", *m.span(1)) for m in _ASSIGNMENT.finditer(text) if len(m[1]) >= _MIN_VALUE_LENGTH]
+def _plain_spans(text: str, with_names: bool = False) -> list[Span]:
+    assignments = (m for m in _ASSIGNMENT.finditer(text) if len(m[1]) >= _MIN_VALUE_LENGTH)
+    spans = [Span("assign", *m.span(0 if with_names else 1)) for m in assignments]
     spans += [Span("access", *m.span()) for m in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *m.span()) for m in _HEX_RUN.finditer(text)]
     for m in _TOKEN.finditer(text):

@@ -127,7 +127,7 @@ def test_secret_findings_are_those_of_plain_patterns(spark, folder):
 
     def findings(text: str) -> tuple:
         matches = ((kind, match) for kind, (pattern, _) in patterns.items() for match in re.finditer(pattern, text))
-        spans = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= patterns[kind][1]]
+        spans = [(kind, *match.span()) for kind, match in matches if len(match[1]) >= patterns[kind][1]]
         listed = ",".join("{}:{}:{}".format(*span) for span in sorted(spans, key=lambda span: span[1]))
         return *(listed.count(kind) for kind in patterns), sha256(listed.encode()).hexdigest(), listed
 
@@ -170,9 +170,17 @@ def test_quality_is_predicted_on_held_out_labels(spark, folder):
 def test_secret_findings_list_and_digest_their_spans(spark, tmp_path):
     # A made-up token.
     make_documents(spark, {1: 'token = "' + "ab12" * 6 + '"', 2: None}).write.parquet(f"{tmp_path}/documents.parquet")
-    listed = "assign:9:33,hex:9:33"
+    listed = "assign:0:33,hex:9:33"
     findings = queries.secret_findings(spark, str(tmp_path))
     assert by_id(findings, "n_assign", "n_access", "n_hex", "base_sha256", "spans") == {
         1: (1, 0, 1, sha256(listed.encode()).hexdigest(), listed),
         2: (0, 0, 0, sha256().hexdigest(), ""),
     }
+
+
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # Made-up credentials.
+    texts = {1: "😀 API_Key': 'AKIA" + "MADEUP00" * 2, 2: "password = 12345", 3: "0" * 23 + "apikey=123456"}
+    make_documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    findings = queries.secret_findings(spark, str(tmp_path))
+    assert by_id(findings, "spans") == {1: "assign:2:33,access:13:33", 2: "", 3: "hex:0:24,assign:23:36"}
