@@ -99,10 +99,18 @@ def publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a topic holds after the cheapest way of publishing: plain JSON in no particular order, without a shuffle."""
     folder = topic.TopicFolder(scratch_folder(spark, "topic"))
     plain = replace(METRIC_MESSAGE, double_encode=False)
-    topic.publish(messages.to_messages(_addressed(spark, data_dir), kind=plain), folder)
+
+    def encode(records: DataFrame) -> DataFrame:
+        return messages.to_messages(_address(records), kind=plain)
+
+    topic.publish(read_samples(spark, data_dir), folder, encode=encode, expand=metrics.to_metrics)
     return folder.read_sent(spark).select("topic", "msg_key", "msg_value")
 
 
 def _addressed(spark: SparkSession, data_dir: str) -> DataFrame:
-    traced = messages.add_trace_ids(metric_records(spark, data_dir), ["sample_id", "resource_name"])
+    return _address(metric_records(spark, data_dir))
+
+
+def _address(records: DataFrame) -> DataFrame:
+    traced = messages.add_trace_ids(records, ["sample_id", "resource_name"])
     return messages.stamp_time(traced, "sampled_at")
