@@ -26,3 +26,18 @@ def files_per_period(spark, folder: Path, track) -> set[int]:
 def test_notifications_write_one_file_per_small_period(spark, tmp_path):
     assert files_per_period(spark.newSession(), tmp_path, track_notifications) == {1}
     assert read_notifications(spark, f"{tmp_path}/table").count() == 2 * SERVERS * HOURS
+
+
+def test_the_jobs_of_a_handler_leave_the_state_and_its_metrics_behind(spark, tmp_path):
+    session, lineages, files = spark.newSession(), [], []
+
+    def handle(rows, batch: str) -> None:
+        assert rows.count() == 10
+        lineages.append(rows.rdd.toDebugString().decode())
+        files.extend(Path(name.removeprefix("file:")) for name in rows.inputFiles())
+
+    session.range(20).selectExpr("id % 10 AS id").write.parquet(f"{tmp_path}/in")
+    stream = session.readStream.schema("id long").parquet(f"{tmp_path}/in")
+    StreamRun(f"{tmp_path}/progress", drain=True).start_on_new_rows(stream, handle).awaitTermination()
+    assert len(lineages) == 1 and "StateStore" not in lineages[0]
+    assert files and not any(path.exists() for path in files)
