@@ -6,8 +6,9 @@ from pathlib import Path
 from hostmetrics.schemas import METRIC_HISTORY
 from hostmetrics.sources.inputs import read_files
 from hostmetrics.streaming.notifications import read_notifications, track_notifications
+from hostmetrics.streaming.pressure import read_pressure, track_pressure
 from hostmetrics.streaming.runner import StreamRun
-from tests.support import make_history
+from tests.support import make_history, values
 
 SERVERS, HOURS = 10, 4
 
@@ -41,3 +42,8 @@ def test_the_jobs_of_a_handler_leave_the_state_and_its_metrics_behind(spark, tmp
     StreamRun(f"{tmp_path}/progress", drain=True).start_on_new_rows(stream, handle).awaitTermination()
     assert len(lineages) == 1 and "StateStore" not in lineages[0]
     assert files and not any(path.exists() for path in files)
+
+
+def test_pressure_writes_one_file_per_small_period(spark, tmp_path):
+    assert files_per_period(spark.newSession(), tmp_path, track_pressure) == {1}
+    assert values(read_pressure(spark, f"{tmp_path}/table"), "memory_readings") == [2] * (2 * SERVERS * HOURS)
