@@ -3,10 +3,13 @@
 from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from hostmetrics.schemas import METRIC_HISTORY
 from hostmetrics.sources.inputs import read_files
 from hostmetrics.streaming.notifications import read_notifications, track_notifications
 from hostmetrics.streaming.pressure import read_pressure, track_pressure
+from hostmetrics.streaming.replay import Replay
 from hostmetrics.streaming.runner import StreamRun
 from tests.support import make_history, values
 
@@ -47,3 +50,16 @@ def test_the_jobs_of_a_handler_leave_the_state_and_its_metrics_behind(spark, tmp
 def test_pressure_writes_one_file_per_small_period(spark, tmp_path):
     assert files_per_period(spark.newSession(), tmp_path, track_pressure) == {1}
     assert values(read_pressure(spark, f"{tmp_path}/table"), "memory_readings") == [2] * (2 * SERVERS * HOURS)
+
+
+def test_a_replay_fills_one_state_partition_per_core_before_it_takes_more(spark):
+    session, cores, runs = spark.newSession(), spark.sparkContext.defaultParallelism, []
+    session.conf.set("spark.sql.shuffle.partitions", str(100 * cores))
+
+    def job(stream, run: StreamRun):
+        runs.append(run.start_on_new_rows(stream, lambda rows, batch: None))
+        return runs[-1]
+
+    Replay.of_rows(session.range(30_000 * cores), F.lit(0), deliveries=1).run(job)
+    state = runs[0].lastProgress.stateOperators[0]
+    assert (state.numShufflePartitions, state.numRowsTotal) == (cores, 30_000 * cores)
