@@ -11,6 +11,7 @@ from hostmetrics.streaming.notifications import read_notifications, track_notifi
 from hostmetrics.streaming.pressure import read_pressure, track_pressure
 from hostmetrics.streaming.replay import Replay
 from hostmetrics.streaming.runner import StreamRun
+from hostmetrics.streaming.sessions import read_alert_sessions, track_alert_sessions
 from tests.support import make_history, values
 
 SERVERS, HOURS = 10, 4
@@ -63,3 +64,8 @@ def test_a_replay_fills_one_state_partition_per_core_before_it_takes_more(spark)
     Replay.of_rows(session.range(30_000 * cores), F.lit(0), deliveries=1).run(job)
     state = runs[0].lastProgress.stateOperators[0]
     assert (state.numShufflePartitions, state.numRowsTotal) == (cores, 30_000 * cores)
+
+
+def test_alert_sessions_write_one_file_per_small_period(spark, tmp_path):
+    assert files_per_period(spark.newSession(), tmp_path, track_alert_sessions) == {1}
+    assert values(read_alert_sessions(spark, f"{tmp_path}/table"), "readings") == [4] * (SERVERS * HOURS)
