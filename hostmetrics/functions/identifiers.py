@@ -44,6 +44,19 @@ def is_uuid(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_UUID)
 
 
+def uuid_bytes(text: ColumnOrName) -> Column:
+    """A lower-case UUID as its 16 bytes; null if the text is anything else."""
+    return F.when(is_uuid(text), F.unhex(F.replace(text, F.lit("-"))))
+
+
+def uuid_text(packed: ColumnOrName) -> Column:
+    """The text that ``uuid_bytes`` was given."""
+    digits = F.lower(F.hex(packed)).cast("binary")
+    for position in (21, 17, 13, 9):
+        digits = F.overlay(digits, F.lit(b"-"), position, 0)
+    return digits.cast("string")
+
+
 def ipv4_number(address: ColumnOrName) -> Column:
     """A dotted decimal address as its 32-bit number; null if it is anything else."""
     address = as_column(address)

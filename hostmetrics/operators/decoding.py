@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.envelopes import envelope_values
+from hostmetrics.functions.identifiers import uuid_bytes, uuid_text
 from hostmetrics.functions.rules import first_broken_rule
 from hostmetrics.functions.times import parse_iso
 from hostmetrics.operators.columns import with_column_once
@@ -44,6 +45,13 @@ def accepted_messages(records: DataFrame) -> DataFrame:
     return decode_messages(records).where(rejection_reason().isNull())
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """``distinct`` for rows with a ``trace_id``. A UUID is most of a compressed row, so it travels as 16 bytes."""
+    packed = messages.withColumn("_uuid", uuid_bytes("trace_id"))
+    distinct = packed.withColumn("trace_id", F.when(F.isnull("_uuid"), F.col("trace_id"))).distinct()
+    return distinct.withColumn("trace_id", F.coalesce("trace_id", uuid_text("_uuid"))).drop("_uuid")
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per trace id: the metric record that reached the topic first, and where it lies there."""
     first = F.min(F.struct(*DELIVERY_ORDER, "published_at", *METRIC_COLUMNS)).alias("first")

@@ -27,6 +27,8 @@ from hostmetrics.wire import HEADER_COLUMNS, METRIC_COLUMNS, METRIC_MESSAGE
 _END_OFFSETS = "_offsets/{:010d}.json"
 # Encoding costs by the message. Left to itself, Spark would size the tasks by compressed bytes.
 _MIN_MESSAGES_PER_TASK = 15_000
+# Messages differ mostly in digits, which Spark's default codec leaves at a byte each. On those, level 1 beats level 3.
+_COMPRESSION = {"parquet.compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ class Broker:
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """Topic records as Parquet files; ``options`` go to the Parquet reader and writer.
+    """Topic records as Parquet files, by default in Zstandard; ``options`` go to the Parquet reader and writer.
 
     The folder is one log, whatever topics its messages name. As with a broker, a key stays in its partition and the
     offsets of a partition go on from send to send; only a send that fails leaves a gap. There is one partition unless
@@ -103,7 +105,7 @@ class TopicFolder:
             as_bytes = {name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")}
             records = numbering.records(outbox).withColumns({**as_bytes, "appended_at": F.localtimestamp()})
             (folder / _END_OFFSETS.format(number + 1)).create_text(json.dumps(numbering.ends))
-            records.write.options(**self.options).parquet(str(folder / _segment(number + 1, batch)))
+            records.write.options(**{**_COMPRESSION, **self.options}).parquet(str(folder / _segment(number + 1, batch)))
 
     def start_empty(self, spark: SparkSession, partitions: int) -> None:
         """Create the topic with so many partitions. Fails if it exists."""

@@ -1,9 +1,13 @@
 """How many bytes messages take on their way to a topic, in it, and back."""
 
+from hostmetrics.functions.identifiers import uuid_bytes
+from hostmetrics.operators.decoding import distinct_messages
+from hostmetrics.plans.publishing.publisher import publish_samples
 from hostmetrics.plans.stages import queries as stages
 from hostmetrics.sources import offsets
 from hostmetrics.sources.scratch import cached
-from tests.support import make_samples
+from hostmetrics.sources.topic import TopicFolder
+from tests.support import assert_same_rows, make_samples, make_table, values
 
 
 def test_unordered_publishing_holds_on_to_samples_and_not_to_their_messages(spark, tmp_path, monkeypatch):
@@ -17,3 +21,20 @@ def test_unordered_publishing_holds_on_to_samples_and_not_to_their_messages(spar
     make_samples(spark, *[{}] * 10).write.parquet(f"{tmp_path}/host_samples.parquet")
     assert stages.publish(spark, str(tmp_path)).distinct().count() == 30
     assert held == [(10, False)]
+
+
+def test_a_topic_folder_is_compact_unless_another_codec_is_asked_for(spark, tmp_path):
+    def size(name: str, **options: str) -> int:
+        publish_samples(make_samples(spark, *[{}] * 2000), TopicFolder(f"{tmp_path}/{name}", options))
+        return sum(path.stat().st_size for path in tmp_path.glob(f"{name}/**/*.parquet"))
+
+    assert size("default") < 0.6 * size("snappy", compression="snappy")
+
+
+def test_repeats_are_dropped_by_packed_ids_without_confusing_any_two(spark):
+    # Made-up ids. The second is the UUID whose bytes spell the third.
+    uuid, spelling, short = "00a1b2c3-d4e5-3f60-8000-0123456789ff", "61616161-6161-6161-6161-616161616161", "a" * 16
+    ids = [uuid, spelling, short, uuid.upper(), uuid.replace("-", ""), f"{uuid}\n", "", None]
+    rows = make_table(spark, [(it, usage) for usage in (1, 1, None) for it in ids], "trace_id string, usage int")
+    assert_same_rows(distinct_messages(rows), rows.distinct())
+    assert [packed and len(packed) for packed in values(rows, uuid_bytes("trace_id"))] == [16, 16, *[None] * 6] * 3
