@@ -19,6 +19,11 @@ _IS_TRIGGER = f"resource_name = 'CPU' AND usage_percent >= {THRESHOLDS.critical}
 _IS_PARTNER = f"resource_name = 'Memory' AND usage_percent >= {THRESHOLDS.warning}D"
 
 
+def pressure_readings(history: DataFrame) -> DataFrame:
+    """The archived readings that can be part of a match: critical ones of CPU and high ones of memory."""
+    return archive_readings(history).where(f"{_IS_TRIGGER} OR {_IS_PARTNER}")
+
+
 def match_pressure(readings: DataFrame, tolerance: timedelta) -> DataFrame:
     """Critical CPU readings with the number and peak of the high memory readings within ``tolerance`` of them."""
     at = F.col("published_at")
@@ -56,8 +61,7 @@ def track_pressure(
             matches = _match_again(journal, fresh, tolerance) if table.exists else match_pressure(fresh, tolerance)
             table.append(matches, batch, _latest_versions)
 
-    relevant = archive_readings(history).where(f"{_IS_TRIGGER} OR {_IS_PARTNER}")
-    return run.start_on_new_rows(relevant, handle)
+    return run.start_on_new_rows(pressure_readings(history), handle)
 
 
 def read_pressure(spark: SparkSession, table_path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from hostmetrics.catalog import QUERIES
 from hostmetrics.schemas import METRIC_HISTORY
 from hostmetrics.sources.inputs import read_files
 from hostmetrics.streaming.notifications import read_notifications, track_notifications
@@ -15,6 +16,7 @@ from hostmetrics.streaming.sessions import read_alert_sessions, track_alert_sess
 from tests.support import make_history, values
 
 SERVERS, HOURS = 10, 4
+CALM_READINGS = 60_000
 
 
 def files_per_period(spark, folder: Path, track) -> set[int]:
@@ -28,6 +30,25 @@ def files_per_period(spark, folder: Path, track) -> set[int]:
     return set(Counter(path.parent for path in folder.glob("table/**/*.parquet")).values())
 
 
+def replay_among_calm_readings(spark, folder: Path, monkeypatch, name: str, alerts: list[tuple]):
+    """Run a query on a few alerts in a calm archive. Every row must be delivered, and the state must stay small."""
+    session, replays, run = spark.newSession(), [], Replay.run
+    calm = [(number / 1000, f"calm{number % SERVERS}", "CPU", 5) for number in range(CALM_READINGS)]
+    make_history(session, [*alerts[:1], *calm, *alerts[1:]]).write.parquet(f"{folder}/metric_history.parquet")
+
+    def note_and_run(replay: Replay, *args, **options) -> None:
+        replays.append(replay)
+        run(replay, *args, **options)
+
+    monkeypatch.setattr(Replay, "run", note_and_run)
+    found = QUERIES[name](session, str(folder))
+    (staged,) = (replay.folder for replay in replays if replay.stream.sparkSession is session)
+    assert session.read.parquet(f"{staged}/inbox").count() == CALM_READINGS + len(alerts)
+    partitions = [entry for entry in (staged / "checkpoint/state/0").names() if entry.isdigit()]
+    assert len(partitions) == min(2, spark.sparkContext.defaultParallelism)
+    return found
+
+
 def test_notifications_write_one_file_per_small_period(spark, tmp_path):
     assert files_per_period(spark.newSession(), tmp_path, track_notifications) == {1}
     assert read_notifications(spark, f"{tmp_path}/table").count() == 2 * SERVERS * HOURS
@@ -69,3 +90,9 @@ def test_a_replay_fills_one_state_partition_per_core_before_it_takes_more(spark)
 def test_alert_sessions_write_one_file_per_small_period(spark, tmp_path):
     assert files_per_period(spark.newSession(), tmp_path, track_alert_sessions) == {1}
     assert values(read_alert_sessions(spark, f"{tmp_path}/table"), "readings") == [4] * (SERVERS * HOURS)
+
+
+def test_calm_readings_add_no_state_partitions_to_pressure(spark, tmp_path, monkeypatch):
+    alerts = [(2, "s", "CPU", 95), (0, "s", "Memory", 85), (4, "s", "Memory", 80), (5, "s", "Memory", 99)]
+    found = replay_among_calm_readings(spark, tmp_path, monkeypatch, "stream_cpu_memory_pressure", alerts)
+    assert values(found, "cpu_percent", "memory_readings", "peak_memory_percent") == [(95, 2, 85)]
