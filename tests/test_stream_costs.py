@@ -96,3 +96,15 @@ def test_calm_readings_add_no_state_partitions_to_pressure(spark, tmp_path, monk
     alerts = [(2, "s", "CPU", 95), (0, "s", "Memory", 85), (4, "s", "Memory", 80), (5, "s", "Memory", 99)]
     found = replay_among_calm_readings(spark, tmp_path, monkeypatch, "stream_cpu_memory_pressure", alerts)
     assert values(found, "cpu_percent", "memory_readings", "peak_memory_percent") == [(95, 2, 85)]
+
+
+def test_calm_readings_add_no_state_partitions_to_alert_sessions(spark, tmp_path, monkeypatch):
+    alerts = [(0, "s", "CPU", 95), (20, "s", "Disk", 85), (10, "s", "CPU", 80)]
+    found = replay_among_calm_readings(spark, tmp_path, monkeypatch, "stream_alert_sessions", alerts)
+    assert values(found, "readings", "criticals", "resources", "peak_usage") == [(3, 1, 2, 95)]
+
+
+def test_calm_readings_add_no_state_partitions_to_notifications(spark, tmp_path, monkeypatch):
+    alerts = [(0, "s", "CPU", 85), (1, "s", "CPU", 85), (2, "s", "CPU", 95)]
+    found = replay_among_calm_readings(spark, tmp_path, monkeypatch, "stream_throttled_notifications", alerts)
+    assert values(found.orderBy("published_at"), "reason", "suppressed_before") == [("first", 0), ("escalation", 1)]
